@@ -20,8 +20,6 @@ from lendwheel.functions.columns import ColumnOrName, as_column
 
 # Doubles from here on are whole numbers, so there is nothing left to round.
 _WHOLE_FROM = 2.0**52
-# Multiplying by this splits a double into two halves of 26 bits (Dekker, 1971).
-_SPLITTER = 2.0**27 + 1
 
 
 def round_half_away(value: ColumnOrName, places: int) -> Column:
@@ -44,15 +42,16 @@ def round_binary(value: ColumnOrName, places: int) -> Column:
     """Round the double's exact binary value, ties to even, as Python's ``round`` does.
 
     Scaling can land on a half that the value itself just misses. The exact error of that product
-    then tells on which side the value lies. This holds for up to eleven places.
+    then tells on which side the value lies. It comes from scaling the value's leading and trailing
+    bits apart (Dekker, 1971), which loses nothing for up to ten places.
     """
     value, scale = as_column(value), 10.0**places
     scaled = value * scale
-    spread = value * _SPLITTER
-    high = spread - (spread - value)
-    error = (high * scale - scaled) + (value - high) * scale
+    leading = value.cast("float")
+    error = (leading * scale - scaled) + (value - leading) * scale
     on_half = F.abs(scaled - F.rint(scaled)) == 0.5
-    return _settle(value, F.when(on_half, scaled + F.signum(error) * 0.5).otherwise(scaled), places)
+    nudged = scaled + F.when(on_half, F.signum(error) * 0.5).otherwise(0.0)
+    return _in_own_method(_settle(value, nudged, places))
 
 
 def _noise(scaled: Column) -> Column:
@@ -64,3 +63,13 @@ def _settle(value: Column, scaled: Column, places: int) -> Column:
     scale = 10.0**places
     # Adding zero turns a negative zero into a plain one.
     return F.when(F.abs(value) < _WHOLE_FROM / scale, F.rint(scaled) / scale + 0.0).otherwise(value)
+
+
+def _in_own_method(value: Column) -> Column:
+    """The same value, computed in a generated method of its own.
+
+    Spark compiles a chain of projections into one Java method, and the JVM only ever interprets a
+    method of over 8,000 bytes. Underwriting's roundings would take it past that, and make it eight
+    times slower. An expression that occurs twice is computed once, in a separate method.
+    """
+    return F.least(value, value)

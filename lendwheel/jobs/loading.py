@@ -12,11 +12,11 @@ from lendwheel.operators.audits import preview
 from lendwheel.relational.rows import first_per_key
 from lendwheel.sources.order_lines import LINE_ORDER, TYPED_ORDERS, parse_order_lines
 from lendwheel.sources.request_messages import MESSAGE_ORDER, parse_request_messages
-from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDERS
+from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDER_FEED, ORDERS, REQUEST_MESSAGES
 from lendwheel.sources.tables import read_loan_book, read_table
-from lendwheel.sources.validation import invalid_deliveries, valid_deliveries
+from lendwheel.sources.validation import separated
 from lendwheel.storage.files import FILE_FORMATS
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 
@@ -31,11 +31,10 @@ def load_order_table(
     output_dir = output_dir or scratch_folder(spark, "orders")
     feed = read_table(spark, data_dir, "order_feed")
     orders = StoredTable(spark, output_dir, "orders")
-    with cached(parse_order_lines(feed)) as lines:
-        refused = _insert_first(orders, valid_deliveries(lines), TYPED_ORDERS.names, LINE_ORDER)
-        rejected = invalid_deliveries(lines, feed.columns).union(
-            refused.select(*feed.columns, F.lit("DUPLICATE_KEY"))
-        )
+    with separated(parse_order_lines(feed), ORDER_FEED) as (valid, invalid):
+        refused = _insert_first(orders, valid, TYPED_ORDERS.names, LINE_ORDER)
+        duplicates = refused.select(*LINE_ORDER, "order_id", F.lit("DUPLICATE_KEY").alias("reason"))
+        rejected = invalid.unionByName(duplicates, allowMissingColumns=True)
         StoredTable(spark, output_dir, "order_quarantine").insert_new(rejected, "line_id")
     return orders.read().selectExpr(*TYPED_ORDERS.names)
 
@@ -51,12 +50,11 @@ def load_request_messages(
     output_dir = output_dir or scratch_folder(spark, "requests")
     messages = read_table(spark, data_dir, "request_messages")
     requests = StoredTable(spark, output_dir, "requests")
-    with cached(parse_request_messages(messages)) as parsed:
-        valid = valid_deliveries(parsed)
+    with separated(parse_request_messages(messages), REQUEST_MESSAGES) as (valid, invalid):
         repeats = _insert_first(requests, valid, CREDIT_REQUESTS.names, MESSAGE_ORDER)
         set_aside = {
             "request_repeats": repeats.select("message_id", "received_at", "request_id"),
-            "message_quarantine": invalid_deliveries(parsed, messages.columns),
+            "message_quarantine": invalid,
         }
         run_together(
             spark,

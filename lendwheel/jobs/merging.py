@@ -7,9 +7,9 @@ from lendwheel.operators import servicing
 from lendwheel.sources.order_lines import DATE_COLUMNS, LINE_ORDER, parse_order_lines
 from lendwheel.sources.schemas import LOAN_UPDATES, LOANS, ORDER_FEED, ORDERS
 from lendwheel.sources.tables import read_table
-from lendwheel.sources.validation import invalid_deliveries, valid_deliveries
+from lendwheel.sources.validation import separated
 from lendwheel.storage.keyed import KeyedTable
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 
@@ -38,14 +38,10 @@ def upsert_order_feed(
         book.start_from(read_table(spark, data_dir, "bike_orders"), ORDER_FEED)
 
     feed = read_table(spark, data_dir, "order_feed")
-    with cached(parse_order_lines(feed)) as lines:
-        quarantine = StoredTable(spark, output_dir, "order_book_quarantine")
-        quarantine.insert_new(invalid_deliveries(lines, feed.columns), "line_id")
-        book.merge(
-            valid_deliveries(lines)
-            .withColumns({name: F.col(name).cast("string") for name in DATE_COLUMNS})
-            .selectExpr(*ORDERS.names, *LINE_ORDER)
-        )
+    dates_as_text = {name: F.col(name).cast("string") for name in DATE_COLUMNS}
+    with separated(parse_order_lines(feed), ORDER_FEED) as (valid, invalid):
+        StoredTable(spark, output_dir, "order_book_quarantine").insert_new(invalid, "line_id")
+        book.merge(valid.withColumns(dates_as_text))
     return book.read().selectExpr(*ORDERS.names)
 
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.operators import memos, review
-from lendwheel.operators.underwriting import OUTCOME_COLUMNS, underwrite
+from lendwheel.operators.underwriting import OUTCOME_COLUMNS, decide, underwrite
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import read_table
 from lendwheel.storage.scratch import scratch_folder
@@ -44,9 +44,12 @@ def manual_review_run(
     as_of: date = STANDARD_AS_OF,
 ) -> DataFrame:
     """Store the analysts' ``review_queue``, and return every request with its recommendation."""
-    decisions = underwrite(read_table(spark, data_dir, "credit_requests"), policy, as_of)
-    queue = _store(review.review_queue(decisions, policy.review), output_dir, "review_queue")
-    return review.review_recommendations(decisions, queue)
+    requests = read_table(spark, data_dir, "credit_requests")
+    decisions = decide(requests, policy, as_of)
+    queue = review.review_queue(decisions, policy.review).selectExpr(
+        *requests.columns, *OUTCOME_COLUMNS, *review.REVIEW_COLUMNS
+    )
+    return review.review_recommendations(decisions, _store(queue, output_dir, "review_queue"))
 
 
 def review_memos(

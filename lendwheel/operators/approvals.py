@@ -192,7 +192,7 @@ def loan_rank_in_tier(applications: DataFrame) -> DataFrame:
     return with_running_figures(
         join_lookup(approved, means, "credit_tier"),
         descending("loan_amount"),
-        within=["credit_tier"],
+        within="credit_tier",
         rank="rank_in_tier",
     ).select(*approved.columns, "rank_in_tier", "tier_avg_loan")
 

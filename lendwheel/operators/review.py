@@ -15,6 +15,8 @@ from lendwheel.relational.rows import keep_where
 # The income types that count for and against a request.
 WAGE_INCOME, SELF_EMPLOYED_INCOME = "W2", "Self-Employed"
 
+REVIEW_COLUMNS = ("strengths", "concerns", "checklist", "scorecard", "recommendation")
+
 
 def needs_review() -> Column:
     return F.col("decision").isin(DECLINE, CONDITIONAL_APPROVE)

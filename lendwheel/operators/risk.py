@@ -171,7 +171,7 @@ def separation(rows: DataFrame, targets: dict[str, Column], factors: Sequence[st
     running = with_running_figures(
         frequencies,
         ["value"],
-        within=["position"],
+        within="position",
         sums={f"{target}_negatives_so_far": f"{target}_negatives" for target in targets},
     )
     tallies = (

@@ -72,7 +72,7 @@ def customer_revenue_concentration(orders: DataFrame) -> DataFrame:
     )
     largest_first = descending("total_revenue")
     in_country = materialize(
-        with_running_figures(customers, largest_first, within=["country"], rank="country_rank")
+        with_running_figures(customers, largest_first, within="country", rank="country_rank")
     )
     overall = with_running_figures(
         in_country, largest_first, sums={"cumulative": "total_revenue"}, rank="overall_rank"

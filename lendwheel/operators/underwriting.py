@@ -114,20 +114,23 @@ def screen_requests(
         F.col("discount"),
     )
     codes = (F.when(raised, code) for code, raised in _flags().items())
-    return (
-        assess_requests(requests, policy, as_of)
-        .withColumn("max_loan_by_income", affordable)
-        .withColumns(
-            {
-                "credit_tier": F.when(passed, F.col("credit_tier")),
-                "rate": F.when(passed, F.col("rate")),
-                "ltv": F.when(passed, round_binary("exact_ltv", 3)),
-                "proposed_payment": round_binary("exact_payment", 2),
-                "back_end_dti": round_binary("exact_dti", 3),
-                "max_loan_by_income": round_binary("max_loan_by_income", 2),
-                "flag_codes": F.concat_ws(",", *codes),
-            }
-        )
+    unrounded = assess_requests(requests, policy, as_of).withColumns(
+        {
+            "credit_tier": F.when(passed, F.col("credit_tier")),
+            "rate": F.when(passed, F.col("exact_rate")),
+            "ltv": F.when(passed, F.col("exact_ltv")),
+            "max_loan_by_income": affordable,
+            "flag_codes": F.concat_ws(",", *codes),
+        }
+    )
+    return unrounded.withColumns(
+        {
+            "rate": round_binary("rate", 4),
+            "ltv": round_binary("ltv", 3),
+            "proposed_payment": round_binary("exact_payment", 2),
+            "back_end_dti": round_binary("exact_dti", 3),
+            "max_loan_by_income": round_binary("max_loan_by_income", 2),
+        }
     )
 
 
@@ -174,26 +177,24 @@ def decide(
     """
     clean, viable = F.col("passed") & ~has_breach(), F.col("viable")
     gate = F.col("gate")
-    return add_counter_offers(screen_requests(requests, policy, as_of), policy).withColumns(
-        {
-            "decision": first_match(
-                [(clean, APPROVE), (viable, CONDITIONAL_APPROVE), (gate == INVALID, INVALID)],
-                DECLINE,
-            ),
-            "decline_code": first_match(
-                [
-                    (F.col("over_dti") | F.col("over_income"), POLICY_BREACH),
-                    (~viable, COUNTER_TOO_LOW),
-                    (gate.isin(LOW_SCORE, NO_TIER), gate),
-                ]
-            ),
-            "approved_amount": first_match(
-                [(clean, F.col("loan_amount_requested")), (viable, F.col("counter_amount"))]
-            ),
-            "monthly_payment": first_match(
-                [(clean, F.col("proposed_payment")), (viable, F.col("counter_payment"))]
-            ),
-        }
+    decision = [(clean, APPROVE), (viable, CONDITIONAL_APPROVE), (gate == INVALID, INVALID)]
+    decline_code = [
+        (F.col("over_dti") | F.col("over_income"), POLICY_BREACH),
+        (~viable, COUNTER_TOO_LOW),
+        (gate.isin(LOW_SCORE, NO_TIER), gate),
+    ]
+    amount = [(clean, F.col("loan_amount_requested")), (viable, F.col("counter_amount"))]
+    return (
+        add_counter_offers(screen_requests(requests, policy, as_of), policy)
+        .withColumns(
+            {
+                "decision": first_match(decision, DECLINE),
+                "decline_code": first_match(decline_code),
+                "approved_amount": first_match(amount),
+            }
+        )
+        .withColumn("monthly_payment", _payment_on(F.col("approved_amount")))
+        .withColumn("monthly_payment", round_binary("monthly_payment", 2))
     )
 
 

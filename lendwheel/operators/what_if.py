@@ -1,5 +1,6 @@
 """Deciding requests again, under another policy or for another amount."""
 
+import math
 from dataclasses import replace
 from datetime import date
 from functools import reduce
@@ -71,17 +72,16 @@ def largest_approvable_amount(
     nearest = breaching.withColumn("asked", amount).withColumn(
         "loan_amount_requested", F.least(F.rint(_amount_at_limits(policy)), asked - asked % 1)
     )
+    corrected = amount - has_breach().cast("double")
     settled = assess_requests(nearest, policy, as_of).withColumn(
-        "loan_amount_requested", amount - has_breach().cast("double")
+        "loan_amount_requested", F.when(corrected >= 1, corrected)
     )
-    offer = {
-        "max_amount": amount,
-        "rate": F.col("rate"),
-        "monthly_payment": F.col("proposed_payment"),
-        "extra_down_payment": asked - amount,
-    }
     return screen_requests(settled, policy, as_of).select(
-        "request_id", *(F.when(amount >= 1, figure).alias(name) for name, figure in offer.items())
+        "request_id",
+        amount.alias("max_amount"),
+        "rate",
+        F.col("proposed_payment").alias("monthly_payment"),
+        (asked - amount).alias("extra_down_payment"),
     )
 
 
@@ -96,10 +96,10 @@ def _amount_at_limits(policy: Policy) -> Column:
         income * policy.payment_cap, income * F.col("max_dti") - F.col("existing_monthly_debt")
     )
 
-    def within_band(ceiling: float, premium: float) -> Column:
+    def within_band(ceiling: Column, premium: Column) -> Column:
         rate = (F.col("exact_rate") - F.col("ltv_premium") + premium) / 12
         affordable = present_value(payment, rate, term, discount_share(rate, term))
-        return F.least(affordable, F.col("vehicle_value") * F.least("max_ltv", F.lit(ceiling)))
+        return F.least(affordable, F.col("vehicle_value") * F.least("max_ltv", ceiling))
 
-    bands = [*policy.ltv_premiums.steps, (float("inf"), policy.ltv_premiums.beyond)]
-    return F.greatest(F.lit(0.0), *(within_band(*band) for band in bands))
+    ceilings, premiums = zip(*policy.ltv_premiums.steps, (math.inf, policy.ltv_premiums.beyond))
+    return F.array_max(F.zip_with(F.lit(list(ceilings)), F.lit(list(premiums)), within_band))

@@ -27,7 +27,7 @@ def box_statistics(rows: DataFrame, group: str, names: Sequence[str], value: str
     # Both broadcast tables have at most one row per name.
     sizes = frequencies.groupBy(group).agg(F.sum("occurrences").alias("count"))
     quartiles = (
-        with_running_figures(frequencies, ["value"], within=[group], sums={"seen": "occurrences"})
+        with_running_figures(frequencies, ["value"], within=group, sums={"seen": "occurrences"})
         .join(F.broadcast(sizes), group)
         .groupBy(group, "count")
         .agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))

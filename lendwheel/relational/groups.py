@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import total
-from lendwheel.relational.rows import literal_table
+from lendwheel.relational.rows import keep_where, literal_table
 from lendwheel.sources.schemas import DOUBLE, INT, LONG, TEXT, schema_of
 
 
@@ -36,5 +36,5 @@ def in_tier_layout(groups: DataFrame, column: str, tiers: Sequence[str]) -> Data
         [(tier, order) for order, tier in enumerate(tiers, start=1)],
         schema_of(**{column: TEXT, "tier_order": INT}),
     )
-    at_most_one_per_tier = groups.where(F.col(column).isin(*tiers))
+    at_most_one_per_tier = keep_where(groups, F.col(column).isin(*tiers))
     return layout.join(F.broadcast(at_most_one_per_tier), column, "left").orderBy("tier_order")

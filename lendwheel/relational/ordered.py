@@ -4,9 +4,15 @@ A plain window sends each group through one task. Here the sort order is cut at
 slots of about equal size. A window runs within each slot, and what came before the slot is added
 from a small table of offsets. The rows are shuffled once and come out sorted.
 
-Rows that tie share one result, and a tie can hold much of the table. A tie that large is sampled
-as an edge, usually several times over. Rows on an edge take their result from the offsets alone,
-so they can be dealt out over as many slots as the edge occurs.
+Only rows whose group reaches an edge can have anything before their slot, so the rows from one
+edge to the next need at most three offsets, one for each of these cells:
+
+- the tail of the group that holds the lower edge;
+- the head of the group that holds the upper edge;
+- the rows that tie with the upper edge.
+
+A tie can hold much of the table, and is then sampled as several edges. Its rows share one result,
+which the offsets give without any window, so they are dealt out over that many slots.
 """
 
 import json
@@ -16,18 +22,21 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from lendwheel.functions.aggregates import join_cents, split_cents
-from lendwheel.functions.columns import ColumnOrName, as_column
+from lendwheel.functions.columns import ColumnOrName, as_column, first_match
+from lendwheel.sources.schemas import INT
 
 MIN_ROWS_PER_SLOT = 100
-TARGET_ROWS_PER_SLOT = 2_000_000
+TARGET_ROWS_PER_SLOT = 1_000_000
 # These two bound the sample and the offsets, whatever the size of the table.
 MAX_SLOTS = 2**15
-SAMPLES_PER_SLOT = 40
+MAX_SAMPLE = 1_000_000
+SAMPLES_PER_SLOT = 200
 
-_PLACE = ["_group", "_range", "_on_edge"]
+_CELLS = 3
+_TAIL, _HEAD, _TIE = range(_CELLS)
 
 
 def descending(number: ColumnOrName) -> list[Column]:
@@ -40,7 +49,7 @@ def with_running_figures(
     rows: DataFrame,
     order_by: Sequence[ColumnOrName],
     *,
-    within: Sequence[str] = (),
+    within: str | None = None,
     sums: Mapping[str, ColumnOrName] | None = None,
     rank: str | None = None,
 ) -> DataFrame:
@@ -57,18 +66,18 @@ def with_running_figures(
     for name, amount in sums.items():
         parts[f"_{name}_cents"], parts[f"_{name}_remainder"] = split_cents(amount)
 
-    keyed = rows.withColumn("_key", _struct([_struct([F.lit(0), *within]), *order_by]))
+    keyed = _with_key(rows, within, order_by)
     edges = _Edges(keyed.select("_key"))
     placed = edges.place(keyed)
 
-    in_slot = Window.partitionBy("_slot", *within).orderBy(*order_by)
+    in_slot = Window.partitionBy("_slot", *filter(None, [within])).orderBy(*order_by)
     combined = (
         placed.repartitionById(edges.slots, "_slot")
         .withColumns(
             {f"{name}_in_slot": F.sum(part).over(in_slot) for name, part in parts.items()}
             | {"_rank_in_slot": F.rank().over(in_slot)}
         )
-        .join(F.broadcast(_offsets(placed, edges, parts)), _PLACE, "left")
+        .join(F.broadcast(_offsets(placed, edges, parts)), "_cell", "left")
     )
 
     figures = [
@@ -76,87 +85,97 @@ def with_running_figures(
         for name in sums
     ]
     if rank:
-        rank_in_range = F.when(F.col("_on_edge"), 1).otherwise(F.col("_rank_in_slot"))
-        figures.append((F.coalesce("_rows_before", F.lit(0)) + rank_in_range).alias(rank))
+        rank_in_cell = F.when(_on_edge(), 1).otherwise(F.col("_rank_in_slot"))
+        figures.append((F.zeroifnull("_rows_before") + rank_in_cell).alias(rank))
     return combined.select(*rows.columns, *figures)
 
 
 class _Edges:
-    """Sampled keys that cut the sort order into slots, held as a constant of the plan.
+    """Sampled keys that cut the sort order into slots, held as constants of the plan.
 
-    Being a constant, they put a row in the same range however often a task is retried.
+    Being constants, they put a row in the same cell however often a task is retried.
     """
 
     def __init__(self, keys: DataFrame):
-        as_json = _sample_edges(keys)
-        texts = [json.dumps(edge) for edge in json.loads(as_json)]
-        occurrences = Counter(texts)
-        repeats = json.dumps([occurrences[text] for text in texts])
-        self.slots = len(texts) + 1
-        self._keys = F.from_json(F.lit(as_json), ArrayType(keys.schema["_key"].dataType))
-        self._repeats = F.from_json(F.lit(repeats), "array<int>")
+        edges = _sample_edges(keys)
+        occurrences = Counter(tuple(edge.items()) for edge in edges)
+        group_numbers = {edge.get("group"): at for at, edge in enumerate(edges)}
+        self.slots = len(edges) + 1
+        self._keys = _constants(edges, keys.schema["_key"].dataType)
+        self._repeats = _constants([occurrences[tuple(edge.items())] for edge in edges], INT)
+        self._groups = _constants([group_numbers[edge.get("group")] for edge in edges], INT)
 
     def place(self, keyed: DataFrame) -> DataFrame:
-        """Add ``_range`` (the edges below the key), ``_on_edge``, ``_group`` and ``_slot``."""
-        key, position = F.col("_key"), F.col("_range")
-        searched = keyed.withColumn("_range", F.lit(0))
+        """Add each row's ``_slot`` and ``_cell``, by a binary search for the edges below it."""
+        key, below = F.col("_key"), F.col("_edges_below")
+        searched = keyed.withColumn("_edges_below", F.lit(0))
         for bit in reversed(range((self.slots - 1).bit_length())):
-            beyond = F.get(self._keys, position + (2**bit - 1)) < key
-            searched = searched.withColumn("_range", position + F.when(beyond, 2**bit).otherwise(0))
-        on_edge = F.get(self._keys, position).eqNullSafe(key)
-        spread = F.when(on_edge, F.spark_partition_id() % F.get(self._repeats, position))
-        return searched.withColumns(
-            {"_on_edge": on_edge, "_group": _group_of(key), "_slot": position + spread.otherwise(0)}
+            step = F.when(F.get(self._keys, below + (2**bit - 1)) < key, 2**bit).otherwise(0)
+            searched = searched.withColumn("_edges_below", below + step)
+        # Spark traces a join key back through projections, which triples in size with every step
+        # of the search. It stops at a generator.
+        searched = searched.withColumn("_edges_below", F.explode(F.array(below)))
+
+        lower, upper = F.get(self._keys, below - 1), F.get(self._keys, below)
+        kind = first_match(
+            [(key == upper, _TIE), (key.group.eqNullSafe(upper.group) & upper.isNotNull(), _HEAD)],
+            F.when(key.group.eqNullSafe(lower.group) & lower.isNotNull(), _TAIL),
         )
+        spread = F.when(_on_edge(), F.spark_partition_id() % F.get(self._repeats, below))
+        celled = searched.withColumn("_cell", below * _CELLS + kind)
+        return celled.withColumn("_slot", below + spread.otherwise(0))
+
+    def group_of_cell(self) -> Column:
+        """A number that the cells of one group share."""
+        edge_in_the_group = F.floor((F.col("_cell") - _HEAD) / _CELLS).cast(INT)
+        return F.get(self._groups, edge_in_the_group)
+
 
-    def group_meets_edge(self) -> Column:
-        """Whether a row's group reaches an end of its range, and so may go on in another slot."""
-        below, above = (F.get(self._keys, F.col("_range") + step) for step in (-1, 0))
-        return (_group_of(below) == F.col("_group")) | (_group_of(above) == F.col("_group"))
+def _with_key(rows: DataFrame, within: str | None, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Add ``_key``, a struct that sorts as the rows should and has the type of the edges."""
+    fields = (as_column(key).alias(f"key{at}") for at, key in enumerate(order_by))
+    keyed = rows.withColumn("_key", F.struct(as_column(within or F.lit(0)).alias("group"), *fields))
+    return keyed.withColumn("_key", F.col("_key").cast(keyed.schema["_key"].dataType.toNullable()))
 
 
-def _sample_edges(keys: DataFrame) -> str:
-    """Evenly spaced keys of a bounded sample, in order, as a JSON array."""
+def _sample_edges(keys: DataFrame) -> list[dict]:
+    """Evenly spaced keys of a bounded sample, in order."""
     row_count = keys.count()
     cores = keys.sparkSession.sparkContext.defaultParallelism
     wanted = max(cores, math.ceil(row_count / TARGET_ROWS_PER_SLOT))
-    slots = min(wanted, MAX_SLOTS, row_count // MIN_ROWS_PER_SLOT)
-    if slots < 2:
-        return "[]"
-    sample = keys.sample(min(1.0, slots * SAMPLES_PER_SLOT / row_count), seed=0)
+    slots = max(2, min(wanted, MAX_SLOTS, row_count // MIN_ROWS_PER_SLOT))
+    sample_size = min(slots * SAMPLES_PER_SLOT, MAX_SAMPLE)
+    sample = keys.sample(sample_size / max(row_count, sample_size), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     spaced = F.transform(
         F.sequence(F.lit(1), F.lit(slots - 1)),
-        lambda slot: F.get("keys", (slot / slots * F.size("keys")).cast("int")),
+        lambda slot: F.get("keys", (slot / slots * F.size("keys")).cast(INT)),
     )
-    return in_order.select(F.to_json(F.array_compact(spaced))).first()[0]
+    return json.loads(in_order.select(F.to_json(F.array_compact(spaced))).first()[0])
+
+
+def _constants(values: list, data_type: DataType) -> Column:
+    """An array literal that is sent to the JVM in one piece, not value by value."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(data_type))
 
 
 def _offsets(placed: DataFrame, edges: _Edges, parts: Mapping[str, Column]) -> DataFrame:
-    """Each part's sum before and through every range and edge; at most three rows per slot."""
-    subtotals = (
-        placed.groupBy(*_PLACE)
-        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
-        .where(edges.group_meets_edge())
-    )
-    in_group = Window.partitionBy("_group").orderBy("_range", "_on_edge")
+    """Each part's sum over the group, before and through every cell."""
+    subtotals = placed.groupBy("_cell").agg(*(F.sum(parts[name]).alias(name) for name in parts))
+    in_group = Window.partitionBy(edges.group_of_cell()).orderBy("_cell")
     before = in_group.rowsBetween(Window.unboundedPreceding, -1)
     return subtotals.select(
-        *_PLACE,
+        "_cell",
         *(F.sum(name).over(before).alias(f"{name}_before") for name in parts),
         *(F.sum(name).over(in_group).alias(f"{name}_through") for name in parts),
     )
 
 
-def _running(part: str) -> Column:
-    before, in_slot = F.col(f"{part}_before"), F.col(f"{part}_in_slot")
-    within_range = F.coalesce(before + in_slot, before, in_slot)
-    return F.when(F.col("_on_edge"), F.col(f"{part}_through")).otherwise(within_range)
-
+def _on_edge() -> Column:
+    return F.col("_cell") % _CELLS == _TIE
 
-def _struct(values: Sequence[ColumnOrName]) -> Column:
-    return F.struct(*(as_column(value).alias(f"k{at}") for at, value in enumerate(values)))
 
-
-def _group_of(key: Column) -> Column:
-    return key["k0"]
+def _running(part: str) -> Column:
+    before, in_slot = F.col(f"{part}_before"), F.col(f"{part}_in_slot")
+    between_edges = F.coalesce(before + in_slot, before, in_slot)
+    return F.when(_on_edge(), F.col(f"{part}_through")).otherwise(between_edges)

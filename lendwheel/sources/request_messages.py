@@ -1,12 +1,17 @@
-"""Dealers' JSON messages, checked strictly and turned into credit requests."""
+"""Dealers' JSON messages, checked strictly and turned into credit requests.
+
+A message is first read straight into typed columns, which is all that a sound one needs. If that
+fails it is read again with every member as a variant. Variants are several times slower, but they
+remember how each member was sent, and so tell which one is at fault.
+"""
 
 import sys
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, VariantType
 
-from lendwheel.functions.columns import first_match, is_true
 from lendwheel.policy import DEFAULT_INCOME_TYPE, STANDARD_POLICY
 from lendwheel.sources.schemas import BOOLEAN, CREDIT_REQUESTS, DOUBLE, INT, LONG, TEXT, schema_of
 
@@ -14,10 +19,15 @@ from lendwheel.sources.schemas import BOOLEAN, CREDIT_REQUESTS, DOUBLE, INT, LON
 MESSAGE_ORDER = ("received_at", "message_id")
 
 _MEMBERS = {field.name: field.dataType for field in CREDIT_REQUESTS if field.name != "submitted_at"}
-# Members are read as variants, which remember whether they were sent as text or as a number.
-_ENVELOPE = ArrayType(schema_of(**dict.fromkeys([*_MEMBERS, "_seal"], VariantType())))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_KINDS = {TEXT: "STRING", BOOLEAN: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
+_AS_VARIANTS = dict.fromkeys(_MEMBERS, VariantType())
+# Spark reads any JSON value into a text column, so text members are variants in both readings.
+_AS_TYPED = _AS_VARIANTS | {name: kind for name, kind in _MEMBERS.items() if kind != TEXT}
+_VARIANT_KINDS = {TEXT: "STRING", BOOLEAN: "BOOLEAN", INT: "BIGINT", LONG: "BIGINT"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unreadable",
+}
 
 
 def parse_request_messages(
@@ -29,46 +39,64 @@ def parse_request_messages(
     is converted from text, unknown members are ignored, and of a repeated name the last counts.
     An absent or null term, repossession mark or income type takes its default.
     """
-    members = {name: F.col("_object")[name] for name in _MEMBERS}
-    kinds = {name: F.col(f"_kind_of_{name}") for name in _MEMBERS}
-    typed = (
-        _with_object(messages)
-        .withColumns({f"_kind_of_{name}": F.schema_of_variant(members[name]) for name in _MEMBERS})
-        .withColumns({name: _typed(members[name], kinds[name], _MEMBERS[name]) for name in _MEMBERS})
+    typed, variants = F.col("_typed"), F.col("_variants")
+    numbers = [F.abs(typed[name]) for name, kind in _MEMBERS.items() if kind == DOUBLE]
+    read = (
+        _with_object(messages, "_typed", F.col("payload"), _AS_TYPED)
+        .withColumn("_typed", F.when(_is_finite(F.greatest(F.lit(0.0), *numbers)), typed))
+        .transform(_with_object, "_variants", F.when(typed.isNull(), F.col("payload")), _AS_VARIANTS)
     )
-    fault = first_match(
-        [
-            (F.isnull("_object"), "NOT_A_JSON_OBJECT"),
-            *((F.isnull(name) & (kinds[name] != "VOID"), f"BAD_VALUE:{name}") for name in _MEMBERS),
-            (F.isnull("request_id"), "MISSING_REQUEST_ID"),
-        ]
+
+    values, misfits = {}, []
+    for name, data_type in _MEMBERS.items():
+        if data_type == TEXT:
+            member = F.coalesce(typed[name], variants[name])
+            values[name] = _from_variant(member, data_type)
+        else:
+            member = variants[name]
+            values[name] = F.coalesce(typed[name], _from_variant(member, data_type))
+        misfit = member.isNotNull() & F.isnull(name) & ~F.is_variant_null(member)
+        misfits.append(F.when(misfit, f"BAD_VALUE:{name}"))
+    fault = F.coalesce(
+        F.when(typed.isNull() & variants.isNull(), "NOT_A_JSON_OBJECT"),
+        F.get(F.array_compact(F.array(*misfits)), 0),
+        F.when(F.isnull("request_id"), "MISSING_REQUEST_ID"),
     )
-    return typed.select(
-        *messages.columns, *_MEMBERS, F.col("received_at").alias("submitted_at"), fault.alias("fault")
-    ).fillna(
-        {"term_months": default_term, "previous_repo": False, "income_type": DEFAULT_INCOME_TYPE}
+
+    defaults = {"term_months": default_term, "previous_repo": False, "income_type": DEFAULT_INCOME_TYPE}
+    return (
+        read.withColumns(values)
+        .withColumns({"submitted_at": F.col("received_at"), "fault": fault})
+        .selectExpr(*messages.columns, *CREDIT_REQUESTS.names, "fault")
+        .fillna(defaults)
     )
 
 
-def _with_object(messages: DataFrame) -> DataFrame:
-    """Add ``_object``: the payload's members, or null unless it is exactly one JSON object.
+def _with_object(
+    rows: DataFrame, name: str, payload: Column, members: Mapping[str, DataType]
+) -> DataFrame:
+    """Add the payload as a struct; null unless it is exactly one JSON object whose members fit.
 
-    ``from_json`` ignores whatever follows the first value. So the payload is read as the first of
-    two array elements, and the second, a hash that the payload cannot forge, must arrive intact.
+    ``from_json`` ignores whatever follows the first value. So the payload is read from between two
+    seals, hashes that it cannot forge, and both must arrive in their places.
     """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal.cast(TEXT), F.lit("}]"))
-    elements = F.col("_elements")
-    received_seal = F.get(elements, 1)["_seal"].try_cast(LONG)
-    return messages.withColumn("_elements", F.from_json(sealed, _ENVELOPE, _STRICT_JSON)).withColumn(
-        "_object", F.when(is_true(received_seal == seal), F.get(elements, 0))
-    )
+    seal = F.xxhash64(payload).cast(TEXT)
+    mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"parts":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
+    schema = schema_of(parts=ArrayType(schema_of(**members, _seal=TEXT)), unreadable=TEXT)
+    opening, content, closing = (F.get(f"{name}.parts", position) for position in range(3))
+    intact = F.isnull(f"{name}.unreadable") & (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    opened = rows.withColumn(name, F.from_json(envelope, schema, _STRICT_JSON))
+    return opened.withColumn(name, F.when(intact, content))
 
 
-def _typed(member: Column, kind: Column, data_type: DataType) -> Column:
+def _from_variant(member: Column, data_type: DataType) -> Column:
     """The member's value, or null if it was sent as another kind or is out of range."""
-    value = member.try_cast(data_type)
+    kind, value = F.schema_of_variant(member), member.try_cast(data_type)
     if data_type == DOUBLE:
-        is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(is_number & (F.abs(value) <= sys.float_info.max), value)
-    return F.when(kind == _JSON_KINDS[data_type], value)
+        return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") & _is_finite(value), value)
+    return F.when(kind == _VARIANT_KINDS[data_type], value)
+
+
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) <= sys.float_info.max

@@ -1,19 +1,25 @@
-"""Splitting parsed lines or messages by their ``fault``.
+"""Separating parsed lines or messages by their ``fault``."""
 
-Cache the parsed rows first: both halves are then served by a single run of the parser.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from lendwheel.storage.scratch import cached
 
-def valid_deliveries(parsed: DataFrame) -> DataFrame:
-    """The deliveries that passed every check."""
-    return parsed.where(F.isnull("fault")).drop("fault")
 
+@contextmanager
+def separated(parsed: DataFrame, raw_schema: StructType) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The valid deliveries, typed, and the invalid ones as they arrived with a ``reason``.
 
-def invalid_deliveries(parsed: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
-    """The other deliveries as they arrived, each with the ``reason`` to quarantine it."""
-    return parsed.where(F.isnotnull("fault")).select(*raw_columns, F.col("fault").alias("reason"))
+    Within the block both are served by a single run of the parser. The raw text, which is the last
+    column of ``raw_schema``, is kept only for the invalid ones.
+    """
+    text, faulty = raw_schema.names[-1], F.isnotnull("fault")
+    with cached(parsed.withColumn(text, F.when(faulty, F.col(text)))) as checked:
+        yield (
+            checked.where(~faulty).drop(text, "fault"),
+            checked.where(faulty).select(*raw_schema.names, F.col("fault").alias("reason")),
+        )

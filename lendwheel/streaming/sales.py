@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lendwheel.functions.dates import month_prefix
 from lendwheel.functions.rounding import round_half_away
 from lendwheel.sources.order_lines import LINE_ORDER, parse_order_lines
-from lendwheel.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from lendwheel.sources.validation import invalid_deliveries, valid_deliveries
+from lendwheel.sources.schemas import DOUBLE, LONG, ORDER_FEED, TEXT, schema_of
+from lendwheel.sources.validation import separated
 from lendwheel.storage.keyed import KeyedTable
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.ledger import Ledger
 from lendwheel.streaming.runner import UNTIL_CAUGHT_UP, Pacing, run_stream, stream_table
@@ -50,9 +50,9 @@ def stream_monthly_sales(
     feed = stream_table(spark, data_dir, "order_feed", pacing)
 
     def post(lines: DataFrame, label: str) -> None:
-        with cached(lines):
-            quarantine.append(invalid_deliveries(lines, feed.columns), label)
-            with orders.merging(valid_deliveries(lines).select(*_REMEMBERED), label) as change:
+        with separated(lines, ORDER_FEED) as (valid, invalid):
+            quarantine.append(invalid, label)
+            with orders.merging(valid, label) as change:
                 published.replace(_figures(ledger.post(change, label)), label)
 
     parsed = parse_order_lines(feed).select(*_REMEMBERED, "csv_line", "fault")

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwheel.operators.loan_book import is_delinquent
 from lendwheel.operators.portfolio import describe_statuses
 from lendwheel.operators.servicing import REPORT_KEY, UPDATE_ORDER, current_delinquencies
 from lendwheel.relational.joins import KeyFilter, summarize_for_join
@@ -74,7 +75,7 @@ def stream_delinquency_watchlist(
     """Keep a ``watchlist`` of delinquent loans, with since when and the borrower's lowest score.
 
     A late correction can lengthen or break a delinquent run, so each loan's reports are kept in
-    ``watchlist_reports``. A batch revisits only the loans that it mentions.
+    ``watchlist_reports``. A batch revisits only the loans whose entry it can change.
     """
     output_dir = output_dir or scratch_folder(spark, "watchlist")
     table = partial(StoredTable, spark, output_dir)
@@ -83,26 +84,36 @@ def stream_delinquency_watchlist(
     applications = read_table(spark, data_dir, "applications")
 
     def revise(updates: DataFrame, label: str) -> None:
-        with cached(updates), cached(updates.select("loan_id").distinct()) as loan_ids:
-            reports.merge(updates, label)
-            mentioned = KeyFilter(loan_ids)
-            with cached(current_delinquencies(reports.read(mentioned))) as delinquent:
-                entries = _entries(delinquent, watchlist.read(mentioned), applications)
-                revision = F.lit(watchlist.table.next_number()).cast(LONG)
-                watchlist.put(entries.withColumn("revision", revision).select(WATCHLIST.names), label)
+        reports.merge(updates, label)
+        listed = watchlist.read().where("listed").select("loan_id")
+        with (
+            cached(_loans_in_question(updates, listed)) as in_question,
+            cached(current_delinquencies(reports.read(KeyFilter(in_question)))) as delinquent,
+        ):
+            revision = F.lit(watchlist.table.next_number()).cast(LONG)
+            entries = _entries(in_question, delinquent, applications).withColumn("revision", revision)
+            watchlist.put(entries.select(WATCHLIST.names), label)
 
     stream = stream_table(spark, data_dir, "loan_updates", pacing)
     run_stream(stream.drop("funded_date", "monthly_payment"), output_dir, "watchlist", pacing, revise)
     return watchlist.read().where("listed").drop("listed", "revision")
 
 
-def _entries(delinquent: DataFrame, former_entries: DataFrame, applications: DataFrame) -> DataFrame:
-    """An entry with its score for each delinquent loan, and one that unlists each cured loan."""
+def _loans_in_question(updates: DataFrame, listed: DataFrame) -> DataFrame:
+    """The loans with a delinquent update, and the listed loans with any update."""
+    mentions = updates.select(
+        "loan_id", F.lit(True).alias("updated"), is_delinquent().alias("troubled")
+    ).union(listed.select("loan_id", F.lit(False), F.lit(True)))
+    in_question = (F.max("updated") & F.max("troubled")).alias("in_question")
+    return mentions.groupBy("loan_id").agg(in_question).where("in_question").select("loan_id")
+
+
+def _entries(loans: DataFrame, delinquent: DataFrame, applications: DataFrame) -> DataFrame:
+    """An entry with its score for each delinquent loan, and one that unlists each of the others."""
     borrowers = KeyFilter(delinquent.select("application_id").distinct())(applications)
     scores = summarize_for_join(
         borrowers, "application_id", F.min("credit_score").alias("credit_score")
     )
     listed = delinquent.join(scores, "application_id", "left").withColumn("listed", F.lit(True))
-    cured = former_entries.where("listed").join(delinquent, "loan_id", "left_anti")
-    unlisted = cured.select("loan_id", F.lit(False).alias("listed"))
+    unlisted = loans.join(delinquent, "loan_id", "left_anti").withColumn("listed", F.lit(False))
     return listed.unionByName(unlisted, allowMissingColumns=True)

@@ -11,9 +11,10 @@ from lendwheel.operators.decisions import tier_label
 from lendwheel.operators.underwriting import OUTCOME_COLUMNS, decide
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.request_messages import MESSAGE_ORDER, parse_request_messages
-from lendwheel.sources.validation import invalid_deliveries, valid_deliveries
+from lendwheel.sources.schemas import REQUEST_MESSAGES
+from lendwheel.sources.validation import separated
 from lendwheel.storage.keyed import KeyedTable
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.runner import UNTIL_CAUGHT_UP, Pacing, run_stream, stream_table
 
@@ -40,9 +41,9 @@ def stream_underwriting(
     quarantine = StoredTable(spark, output_dir, "live_decisions_quarantine")
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            quarantine.append(invalid_deliveries(batch, messages.columns), label)
-            decisions.merge(valid_deliveries(batch).select(*kept), label)
+        with separated(batch, REQUEST_MESSAGES) as (valid, invalid):
+            quarantine.append(invalid, label)
+            decisions.merge(valid, label)
 
     run_stream(decided.select(*kept, "payload", "fault"), output_dir, "live_decisions", pacing, store)
     return decisions.read().select("request_id", *OUTCOME_COLUMNS, "message_id")

@@ -36,12 +36,13 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("within", [[], ["team"]])
+@pytest.mark.parametrize("within", [None, "team"])
 @pytest.mark.parametrize(("teams", "hot_share"), [(2, 0.0), (2, 0.5), (900, 0.3), (1, 1.0)])
 def test_running_figures_equal_a_plain_window(spark, monkeypatch, within, teams, hot_share):
     monkeypatch.setattr(ordered, "TARGET_ROWS_PER_SLOT", 130)
     rows = points(spark, teams, hot_share)
-    window = Window.partitionBy(*within).orderBy(F.desc("x"))
+    group = [within] if within else []
+    window = Window.partitionBy(*group).orderBy(F.desc("x"))
     expected = rows.withColumns({"sum": F.sum("amount").over(window), "rank": F.rank().over(window)})
 
     actual = records(
@@ -49,7 +50,7 @@ def test_running_figures_equal_a_plain_window(spark, monkeypatch, within, teams,
     )
 
     assert_same_rows(actual, records(expected))
-    sequence = [*within, "rank"]
+    sequence = [*group, "rank"]
     in_order = records(expected.select(sequence).orderBy(sequence))
     assert [{name: row[name] for name in sequence} for row in actual] == in_order
 

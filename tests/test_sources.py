@@ -48,6 +48,7 @@ PAYLOAD_FAULTS = {
     '{"request_id": 1, "annual_income": 1e5, "vehicle_value": 123456789012345678901234567890}': None,
     '{"request_id": "x", "request_id": 1}': None,
     '{"request_id": 1, "Credit_Score": "x", "more": {"a": 1, "a": [2]}, "_seal": 3}': None,
+    '{"request_id": 1, "_seal": "x", "unreadable": "x"}': None,
     '{"request_id": 1, "submitted_at": false, "credit_score": null}': None,
     **dict.fromkeys(
         [
@@ -63,7 +64,8 @@ PAYLOAD_FAULTS = {
             '{"request_id": 1} and more',
             '{"request_id": 1}]',
             '{"request_id": 1}{"request_id": 2}',
-            '{"request_id": 1},{"_seal": 0}]',
+            '{"request_id": 1},{"_seal": 0}]}',
+            '{}],"parts":[{},{"request_id": 1}',
             '{"request_id": 1, "annual_income": NaN}',
         ],
         "NOT_A_JSON_OBJECT",
