@@ -17,27 +17,27 @@ from lendwheel.streaming.runner import Pacing
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    runnable = options.runnable
+    runnable, output_dir = options.runnable, options.output_dir
     parameters = inspect.signature(runnable).parameters
     if "pacing" in parameters:
         options.pacing = Pacing(max_files=options.max_files, interval=options.every)
 
     spark = build_session(f"lendwheel {runnable.__name__}")
     result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
-    if options.output_dir and "output_dir" not in parameters:
-        table = StoredTable(spark, options.output_dir, runnable.__name__, file_format=options.format)
+    if output_dir and "output_dir" not in parameters:
+        table = StoredTable(spark, output_dir, runnable.__name__, file_format=options.format)
         result = table.replace(result)
     if options.show:
         result.show(options.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("lendwheel", description="Lending and sales analytics on Spark.")
+    parser = argparse.ArgumentParser("lendwheel", description="Lending and sales analytics.")
     commands = parser.add_subparsers(required=True, metavar="NAME", title="jobs and queries")
     for name, runnable in sorted(runnables().items()):
         description = inspect.getdoc(runnable)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        _add_options(command, runnable)
+        summary = description.splitlines()[0]
+        _add_options(commands.add_parser(name, help=summary, description=description), runnable)
     return parser
 
 

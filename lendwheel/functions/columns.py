@@ -1,10 +1,12 @@
-"""Small builders for conditional expressions."""
+"""Small builders for constants and conditional expressions."""
 
+import json
 from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 type ColumnOrName = Column | str
 
@@ -14,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literal_array(values: list, data_type: DataType) -> Column:
+    """A long constant array of numbers or dicts, sent to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(data_type))
+
+
 def first_match(cases: Iterable[tuple[Column, Any]], otherwise: Any = None) -> Column:
     """The value of the first (condition, value) pair that holds. A null condition does not."""
     chain = None

@@ -38,20 +38,23 @@ def round_half_even(value: ColumnOrName, places: int) -> Column:
     return _settle(value, F.when(on_half, nearest_half).otherwise(scaled), places)
 
 
-def round_binary(value: ColumnOrName, places: int) -> Column:
-    """Round the double's exact binary value, ties to even, as Python's ``round`` does.
+def round_binary(column: str, places: int) -> Column:
+    """Round the named column's exact binary value, ties to even, as Python's ``round`` does.
 
     Scaling can land on a half that the value itself just misses. The exact error of that product
     then tells on which side the value lies. It comes from scaling the value's leading and trailing
     bits apart (Dekker, 1971), which loses nothing for up to ten places.
     """
-    value, scale = as_column(value), 10.0**places
-    scaled = value * scale
-    leading = value.cast("float")
-    error = (leading * scale - scaled) + (value - leading) * scale
-    on_half = F.abs(scaled - F.rint(scaled)) == 0.5
-    nudged = scaled + F.when(on_half, F.signum(error) * 0.5).otherwise(0.0)
-    return _in_own_method(_settle(value, nudged, places))
+    value, scale = f"`{column}`", f"{10**places}D"
+    scaled, leading = f"({value} * {scale})", f"float({value})"
+    error = f"({leading} * {scale} - {scaled}) + ({value} - {leading}) * {scale}"
+    nudge = f"if(abs({scaled} - rint({scaled})) = 0.5D, signum({error}) * 0.5D, 0D)"
+    roundable = f"abs({value}) < {_WHOLE_FROM / 10**places}D"
+    rounded = f"if({roundable}, rint({scaled} + {nudge}) / {scale} + 0D, {value})"
+    # Spark compiles a chain of projections into one method, which the JVM only interprets once it
+    # passes 8,000 bytes; underwriting then runs eight times slower. An expression that occurs
+    # twice is computed once, in a method of its own.
+    return F.expr(f"least({rounded}, {rounded})")
 
 
 def _noise(scaled: Column) -> Column:
@@ -63,13 +66,3 @@ def _settle(value: Column, scaled: Column, places: int) -> Column:
     scale = 10.0**places
     # Adding zero turns a negative zero into a plain one.
     return F.when(F.abs(value) < _WHOLE_FROM / scale, F.rint(scaled) / scale + 0.0).otherwise(value)
-
-
-def _in_own_method(value: Column) -> Column:
-    """The same value, computed in a generated method of its own.
-
-    Spark compiles a chain of projections into one Java method, and the JVM only ever interprets a
-    method of over 8,000 bytes. Underwriting's roundings would take it past that, and make it eight
-    times slower. An expression that occurs twice is computed once, in a separate method.
-    """
-    return F.least(value, value)

@@ -4,6 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendwheel.concurrency import run_together
 from lendwheel.functions.aggregates import total
@@ -13,12 +14,14 @@ from lendwheel.relational.rows import first_per_key
 from lendwheel.sources.order_lines import LINE_ORDER, TYPED_ORDERS, parse_order_lines
 from lendwheel.sources.request_messages import MESSAGE_ORDER, parse_request_messages
 from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDER_FEED, ORDERS, REQUEST_MESSAGES
-from lendwheel.sources.tables import read_loan_book, read_table
+from lendwheel.sources.tables import read_for_all_cores, read_loan_book
 from lendwheel.sources.validation import separated
 from lendwheel.storage.files import FILE_FORMATS
 from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 
+STORED_ORDERS = StructType([*TYPED_ORDERS, *(ORDER_FEED[name] for name in LINE_ORDER)])
+
 
 def load_order_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -29,8 +32,9 @@ def load_order_table(
     ``order_quarantine`` with a reason, so every line ends up in exactly one of the two tables.
     """
     output_dir = output_dir or scratch_folder(spark, "orders")
-    feed = read_table(spark, data_dir, "order_feed")
-    orders = StoredTable(spark, output_dir, "orders")
+    feed = read_for_all_cores(spark, data_dir, "order_feed")
+    orders = StoredTable(spark, output_dir, "orders", STORED_ORDERS)
+    orders.create_unless_exists()
     with separated(parse_order_lines(feed), ORDER_FEED) as (valid, invalid):
         refused = _insert_first(orders, valid, TYPED_ORDERS.names, LINE_ORDER)
         duplicates = refused.select(*LINE_ORDER, "order_id", F.lit("DUPLICATE_KEY").alias("reason"))
@@ -48,7 +52,7 @@ def load_request_messages(
     Invalid messages go to ``message_quarantine`` with a reason.
     """
     output_dir = output_dir or scratch_folder(spark, "requests")
-    messages = read_table(spark, data_dir, "request_messages")
+    messages = read_for_all_cores(spark, data_dir, "request_messages")
     requests = StoredTable(spark, output_dir, "requests")
     with separated(parse_request_messages(messages), REQUEST_MESSAGES) as (valid, invalid):
         repeats = _insert_first(requests, valid, CREDIT_REQUESTS.names, MESSAGE_ORDER)
@@ -95,7 +99,7 @@ def order_files_round_trip(
     Returns what is read back from each ``file_format``, which is exactly what was written.
     """
     output_dir = output_dir or scratch_folder(spark, "export")
-    orders = read_table(spark, data_dir, "bike_orders")
+    orders = read_for_all_cores(spark, data_dir, "bike_orders")
 
     def export(file_format: str) -> DataFrame:
         table = StoredTable(spark, output_dir, f"orders_{file_format}", ORDERS, file_format)

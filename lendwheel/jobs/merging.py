@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendwheel.operators import servicing
 from lendwheel.sources.order_lines import DATE_COLUMNS, LINE_ORDER, parse_order_lines
 from lendwheel.sources.schemas import LOAN_UPDATES, LOANS, ORDER_FEED, ORDERS
-from lendwheel.sources.tables import read_table
+from lendwheel.sources.tables import read_for_all_cores, read_table
 from lendwheel.sources.validation import separated
 from lendwheel.storage.keyed import KeyedTable
 from lendwheel.storage.scratch import scratch_folder
@@ -37,7 +37,7 @@ def upsert_order_feed(
     if not book.table.exists():
         book.start_from(read_table(spark, data_dir, "bike_orders"), ORDER_FEED)
 
-    feed = read_table(spark, data_dir, "order_feed")
+    feed = read_for_all_cores(spark, data_dir, "order_feed")
     dates_as_text = {name: F.col(name).cast("string") for name in DATE_COLUMNS}
     with separated(parse_order_lines(feed), ORDER_FEED) as (valid, invalid):
         StoredTable(spark, output_dir, "order_book_quarantine").insert_new(invalid, "line_id")
@@ -65,7 +65,7 @@ def merge_loan_updates(
 def loan_status_periods(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store each loan's status history as ``loan_status_periods``, to read the book as of any day."""
+    """Store ``loan_status_periods``, from which the book can be read as of any day."""
     output_dir = output_dir or scratch_folder(spark, "loan-history")
     periods = servicing.loan_status_periods(read_table(spark, data_dir, "loan_updates"))
     return StoredTable(spark, output_dir, "loan_status_periods").replace(periods)

@@ -44,7 +44,9 @@ class ReportRun:
     def publish(self, name: str, report: Report) -> DataFrame:
         """Compute and store a report unless this run already has, and return it as stored."""
         table = StoredTable(self._spark, self._output_dir, name)
-        return table.read() if self._label in table.labels() else table.replace(report(), self._label)
+        if self._label in table.labels():
+            return table.read()
+        return table.replace(report(), self._label)
 
     def publish_all(self, reports: Mapping[str, Report]) -> dict[str, DataFrame]:
         """Publish independent reports side by side."""

@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT 'applications' AS source, application_date AS text, loan_amount AS amount FROM applications
+    SELECT 'applications' AS source, application_date AS text, loan_amount AS amount
+    FROM applications
     UNION ALL
     SELECT 'loan_performance', funded_date, remaining_balance FROM loan_performance
 ), dated AS (

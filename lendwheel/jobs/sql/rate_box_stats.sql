@@ -10,7 +10,8 @@ WITH rates AS (
     FROM rates
     WINDOW tier AS (PARTITION BY tier)
 )
-SELECT tier AS credit_tier, tier_order, count(rate) AS rates, q[1] AS q1, q[2] AS median, q[3] AS q3,
+SELECT tier AS credit_tier, tier_order, count(rate) AS rates, q[1] AS q1, q[2] AS median,
+       q[3] AS q3,
        low AS whisker_low, high AS whisker_high,
        count(*) FILTER (rate < low OR rate > high) AS outliers
 FROM ${tiers} LEFT JOIN whiskers USING (tier)

@@ -7,8 +7,10 @@ WITH totals(report, row_count, total) AS (
     UNION ALL SELECT 'fast_shipments', count(*), sum(days_to_ship) FROM ${fast_shipments}
     UNION ALL SELECT 'top_customers', count(*), fsum(total_revenue) FROM ${top_customers}
     UNION ALL SELECT 'monthly_sales', count(*), sum(total_units) FROM ${monthly_sales}
-    UNION ALL SELECT 'running_revenue', count(*), fsum(running_total_revenue) FROM ${running_revenue}
-    UNION ALL SELECT 'country_revenue_rank', count(*), sum(revenue_rank) FROM ${country_revenue_rank}
+    UNION ALL SELECT 'running_revenue', count(*), fsum(running_total_revenue)
+              FROM ${running_revenue}
+    UNION ALL SELECT 'country_revenue_rank', count(*), sum(revenue_rank)
+              FROM ${country_revenue_rank}
     UNION ALL SELECT 'order_vs_country_average', count(*), fsum(country_avg_revenue)
               FROM ${order_vs_country_average}
     UNION ALL SELECT 'above_average_countries', count(*), fsum(total_revenue)

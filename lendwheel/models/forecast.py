@@ -1,9 +1,9 @@
 """A seasonal forecast of each country's monthly revenue, tested on the latest months.
 
 Last year's month is a noisy guide, above all in a small country, and it misses growth. The forecast
-instead spreads a country's last twelve months over the seasonal pattern of all countries in the
-last two years, and grows it as the market grew. The country's own departures from that pattern are
-added only as far as they repeated from the one year to the other.
+instead gives a country its yearly share of what all countries sold in that month last year. The
+country's own departures from that common season are added only as far as they repeated from the
+year before. Growth is that of the market's median month, which no one freak month can move.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -52,7 +52,7 @@ def country_revenue_forecast(
 
 
 def _calendar_years(monthly: DataFrame, first_test_month: int, min_history: int) -> DataFrame:
-    """Twelve rows per country: each month ``ahead``, with its revenue then and in two past years."""
+    """Twelve rows per country: each month ``ahead``, with its revenue then and in past years."""
     offset = F.col("month") - first_test_month
     entry = F.when(offset >= -2 * _YEAR, F.struct(offset, "revenue"))
 
@@ -73,32 +73,28 @@ def _calendar_years(monthly: DataFrame, first_test_month: int, min_history: int)
 
 
 def _with_forecast(calendar: DataFrame) -> DataFrame:
-    def over_year(figure: Column) -> Column:
-        return F.sum(figure).over(Window.partitionBy("country"))
-
-    def ratio(part: Column, whole: Column, otherwise: float) -> Column:
-        return F.when(whole > 0, part / whole).otherwise(otherwise)
-
-    last, before = F.col("last_year"), F.col("year_before")
-    market_last, market_before = F.col("market_last_year"), F.col("market_year_before")
-    both_years = market_last + market_before
-    season, growth = F.col("season"), F.col("growth")
-    departure, earlier_departure = F.col("departure"), F.col("earlier_departure")
-    repeating = ratio(over_year(departure * earlier_departure), over_year(earlier_departure**2), 0.0)
+    whole_year = Window.partitionBy("country")
+
+    def ratio_of_sums(part: Column, whole: Column) -> Column:
+        sums = F.sum(part).over(whole_year), F.sum(whole).over(whole_year)
+        return F.zeroifnull(F.try_divide(*sums))
+
+    def departure_in(year: str) -> Column:
+        own, market = F.col(year), F.col(f"market_{year}")
+        return own - market * ratio_of_sums(own, market)
+
+    monthly_growth = F.try_divide("market_last_year", "market_year_before")
+    growth = clamp(F.coalesce("growth", F.lit(1.0)), *_GROWTH_BOUNDS)
+    departure, foretold = F.col("departure"), F.col("earlier_departure") * growth
+    chance_part = (1 - clamp(F.col("repeating"), 0, 1)) * departure
     return (
         calendar.withColumns(
             {
-                "season": ratio(both_years, over_year(both_years), 1 / _YEAR),
-                "growth": ratio(over_year(market_last), over_year(market_before), 1.0),
-            }
-        )
-        .withColumn("growth", clamp(growth, *_GROWTH_BOUNDS))
-        .withColumns(
-            {
-                "departure": last - over_year(last) * season,
-                "earlier_departure": (before - over_year(before) * season) * growth,
+                "growth": F.median(monthly_growth).over(whole_year),
+                "departure": departure_in("last_year"),
+                "earlier_departure": departure_in("year_before"),
             }
         )
-        .withColumn("repeating", repeating)
-        .withColumn("forecast", (last - (1 - clamp(F.col("repeating"), 0, 1)) * departure) * growth)
+        .withColumn("repeating", ratio_of_sums(departure * foretold, foretold**2))
+        .withColumn("forecast", (F.col("last_year") - chance_part) * growth)
     )

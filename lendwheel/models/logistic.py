@@ -27,7 +27,11 @@ def probability(log_odds: Column) -> Column:
 
 
 def fit_logistic(
-    rows: DataFrame, label: str, positive_share: float, figures: Sequence[Column], ridge: float = 0.0
+    rows: DataFrame,
+    label: str,
+    positive_share: float,
+    figures: Sequence[Column],
+    ridge: float = 0.0,
 ) -> np.ndarray | None:
     """The intercept and each figure's weight, for a ``label`` of ones and zeros.
 
@@ -66,13 +70,14 @@ class _Likelihood:
         self._figures = [F.col(name) for name in named]
 
         terms = [F.lit(1.0), *self._figures]
+        upper_triangle = combinations_with_replacement(terms, 2)
         margin, miss = F.col("margin"), F.col("miss")
         residual, curvature = F.col("sign") * miss, miss * (1 - miss)
         self._sums = [
             F.count("*"),
             F.sum(F.log1p(F.exp(-F.abs(margin))) + F.greatest(-margin, F.lit(0.0))),
             F.array(*(F.sum(residual * term) for term in terms)),
-            F.array(*(F.sum(curvature * a * b) for a, b in combinations_with_replacement(terms, 2))),
+            F.array(*(F.sum(curvature * a * b) for a, b in upper_triangle)),
         ]
 
     def at(self, coefficients: np.ndarray) -> tuple[int, float, np.ndarray, np.ndarray]:

@@ -5,6 +5,8 @@ are partitioned. So Spark first reduces all rows to a grid of bounded size, on w
 are tried cheaply. The best is then refined over the rows themselves until it has settled.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ def segment_profiles(segmented: DataFrame) -> DataFrame:
     return profiles.orderBy("segment")
 
 
-def _per_axis(aggregate, name: str) -> Column:
+def _per_axis(aggregate: Callable[[str], Column], name: str) -> Column:
     return F.array(*map(aggregate, _AXES)).alias(name)
 
 
@@ -136,7 +138,7 @@ def _split_widest(means: np.ndarray, widths: np.ndarray) -> np.ndarray:
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """The position of the nearest centre. A point's own length is the same for all and drops out."""
+    """The position of the nearest centre. The point's own length drops out of the comparison."""
     point = [F.col(axis) for axis in _AXES]
     nearness = F.array(*(weighted_sum(-centre @ centre / 2, centre, point) for centre in centres))
     return (F.array_position(nearness, F.array_max(nearness)) - 1).cast("int")

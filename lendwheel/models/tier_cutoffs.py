@@ -1,5 +1,6 @@
 """The credit-score bands that best separate defaults, as a check on the policy's tiers."""
 
+import math
 from fractions import Fraction
 from itertools import pairwise
 
@@ -33,10 +34,11 @@ def learned_tier_cutoffs(
     )
     funded = np.cumsum([0] + [row.funded for row in per_score])
     defaulted = np.cumsum([0] + [row.defaulted for row in per_score])
-    smallest_band = max(1, -(-int(funded[-1]) * min_percent // 100))
+    smallest_band = max(1, math.ceil(Fraction(int(funded[-1]) * min_percent, 100)))
+    cuts = _best_cuts(funded, defaulted, bands, smallest_band)
 
     rows = []
-    for at, (start, end) in enumerate(pairwise(_best_cuts(funded, defaulted, bands, smallest_band))):
+    for at, (start, end) in enumerate(pairwise(cuts)):
         size, defaults = int(funded[end] - funded[start]), int(defaulted[end] - defaulted[start])
         scores = per_score[start].credit_score, per_score[end - 1].credit_score
         rows.append((bands - at, *scores, size, defaults, 100 * defaults / size))
@@ -65,9 +67,10 @@ def _best_cuts(
             rough = rest + defaults / np.maximum(sizes, 1) * (sizes - defaults)
             close = allowed & (rough <= rough[allowed].min() * (1 + 1e-12))
             shortlist = zip(ends[close].tolist(), sizes[close].tolist(), defaults[close].tolist())
-            extended[start] = min(
-                (Fraction(bad * (size - bad), size) + best_from[end][0], (start, *best_from[end][1]))
+            impurity, best_end = min(
+                (Fraction(bad * (size - bad), size) + best_from[end][0], end)
                 for end, size, bad in shortlist
             )
+            extended[start] = impurity, (start, *best_from[best_end][1])
         best_from = extended
     return best_from[0][1] if 0 in best_from else ()

@@ -23,8 +23,9 @@ _COLLINEAR = 1e-11
 
 def priced_loans(applications: DataFrame) -> DataFrame:
     """The approved applications that have a rate and plausible predictors."""
-    plausible = has_plausible_score() & has_plausible_ratio("ltv_ratio") & (F.col("term_months") > 0)
-    return applications.where(is_approved() & F.isnotnull("interest_rate") & plausible)
+    plausible = has_plausible_score() & has_plausible_ratio("ltv_ratio")
+    has_terms = F.isnotnull("interest_rate") & (F.col("term_months") > 0)
+    return applications.where(is_approved() & has_terms & plausible)
 
 
 def fit(priced: DataFrame) -> DataFrame:
@@ -52,15 +53,15 @@ def fit(priced: DataFrame) -> DataFrame:
 
     intercept = means[-1] - slopes @ means[:-1]
     rms_error = math.sqrt(max(covariance[-1, -1] - slopes @ with_rate, 0.0))
-    return literal_table(priced.sparkSession, [(count, intercept, *slopes, rms_error)], MODEL_SCHEMA)
+    fitted = count, intercept, *slopes, rms_error
+    return literal_table(priced.sparkSession, [fitted], MODEL_SCHEMA)
 
 
 def flag_unusual_rates(priced: DataFrame, model: DataFrame) -> DataFrame:
     """Each loan with its ``expected_rate`` under a fitted model, and whether it is ``unusual``."""
     fitted = model.first()
-    expected = weighted_sum(
-        fitted.intercept, [fitted[name] for name in PREDICTORS], [F.col(name) for name in PREDICTORS]
-    )
+    slopes = [fitted[name] for name in PREDICTORS]
+    expected = weighted_sum(fitted.intercept, slopes, [F.col(name) for name in PREDICTORS])
     tolerance = max(UNUSUAL_POINTS, UNUSUAL_ERRORS * fitted.rms_error)
     return priced.select(
         "application_id",

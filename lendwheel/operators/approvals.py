@@ -31,7 +31,7 @@ LOWEST_SCORE_BAND = "400-549 (Deep Subprime)"
 
 
 def approval_overview(applications: DataFrame) -> DataFrame:
-    """Approvals and declines in one row. ``not_approved`` also takes in other and null decisions."""
+    """Approvals and declines in one row. ``not_approved`` includes other and null decisions."""
     counts = applications.agg(
         F.count("*").alias("total_applications"),
         F.sum(F.when(is_approved(), 1).otherwise(0)).alias("approved"),
@@ -51,15 +51,14 @@ def approval_overview(applications: DataFrame) -> DataFrame:
 def approval_split(applications: DataFrame) -> DataFrame:
     """The two-way split of the review's first chart, where whatever is not approved is declined."""
     everything = F.col("total_applications")
-    shares = {
-        f"{side}_pct": round_binary(F.try_divide(side, everything) * 100, 1)
-        for side in ("approved", "declined")
-    }
+    sides = ("approved", "declined")
+    shares = {f"{side}_pct": F.try_divide(side, everything) * 100 for side in sides}
     return (
         approval_overview(applications)
         .select(everything, "approved", F.col("not_approved").alias("declined"))
         .fillna(0)
         .withColumns(shares)
+        .withColumns({name: round_binary(name, 1) for name in shares})
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import is_true
 from lendwheel.operators.loan_book import is_approved
+from lendwheel.operators.pricing import assign_tiers
+from lendwheel.policy import STANDARD_POLICY, Policy
 from lendwheel.storage.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -51,6 +53,16 @@ def loan_book_key_violations(applications: DataFrame, loans: DataFrame) -> DataF
     return reduce(DataFrame.union, named)
 
 
+def tier_mismatches(applications: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
+    """How often the stored tier, which the reports trust, is not the one for the score."""
+    return (
+        assign_tiers(applications.withColumnRenamed("credit_tier", "stored_tier"), policy)
+        .groupBy("stored_tier", F.col("credit_tier").alias("score_tier"))
+        .agg(F.count("*").alias("applications"), F.count_if(is_approved()).alias("approved"))
+        .where(~F.equal_null("stored_tier", "score_tier"))
+    )
+
+
 def funding_reconciliation(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Where approvals and loans disagree: one row per ``issue``, application and loan.
 

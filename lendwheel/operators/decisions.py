@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwheel.functions.aggregates import percent
+from lendwheel.functions.aggregates import percent, total_or_zero
 from lendwheel.functions.rounding import round_binary, round_half_even
 from lendwheel.functions.text import NOT_AVAILABLE
 from lendwheel.operators.underwriting import APPROVE, CONDITIONAL_APPROVE, DECLINE
@@ -57,6 +57,23 @@ def decision_mix(facts: DataFrame) -> DataFrame:
     )
 
 
+def decline_reasons(decisions: DataFrame) -> DataFrame:
+    """Why requests are declined: the count and requested volume per tier, code and set of flags.
+
+    ``share_pct`` is the share of the tier's declines, which shows the limit that costs most.
+    """
+    in_tier = F.sum("requests").over(Window.partitionBy("tier"))
+    return (
+        keep_where(decisions, F.col("decision") == DECLINE)
+        .groupBy(tier_label().alias("tier"), "decline_code", F.col("flag_codes").alias("flags"))
+        .agg(
+            F.count("*").alias("requests"),
+            total_or_zero("loan_amount_requested").alias("requested_amount"),
+        )
+        .withColumn("share_pct", percent("requests", in_tier))
+    )
+
+
 def decision_matrix(
     facts: DataFrame, tiers: Sequence[str] = STANDARD_POLICY.tier_names
 ) -> DataFrame:

@@ -51,7 +51,8 @@ def has_plausible_ratio(ratio: str) -> Column:
 
 def has_plausible_profile() -> Column:
     """Whether all of the ``RISK_PROFILE`` is plausible."""
-    return has_plausible_score() & has_plausible_ratio("ltv_ratio") & has_plausible_ratio("dti_ratio")
+    ratios = has_plausible_ratio("ltv_ratio") & has_plausible_ratio("dti_ratio")
+    return has_plausible_score() & ratios
 
 
 def funded_loans(applications: DataFrame, loans: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ PREMIUMS = ("tier_premium", "term_premium", "ltv_premium", "age_premium")
 
 
 def assign_tiers(rows: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
-    """Add the ``credit_tier`` of each score, with its ``tier_premium``, ``max_dti`` and ``max_ltv``.
+    """Add each score's ``credit_tier``, with its ``tier_premium``, ``max_dti`` and ``max_ltv``.
 
     All four are null for a score outside every tier. The minimum score plays no part here.
     """
@@ -104,7 +104,8 @@ def rate_sheet(
     return (
         standard.union(scenarios.select("scenario_id", "base_rate"))
         .select("scenario_id", F.inline(F.array(*tiers)))
-        .withColumns({name: round_binary(rate, 2) for name, rate in rates.items()})
+        .withColumns(rates)
+        .withColumns({name: round_binary(name, 2) for name in rates})
         .drop("tier_rate")
         .orderBy("scenario_id", "tier_order")
     )

@@ -7,6 +7,7 @@ A test on a missing figure does not hold, and zero savings or months count as no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.functions.aggregates import total_or_zero
 from lendwheel.functions.columns import first_match, is_true
 from lendwheel.operators.underwriting import CONDITIONAL_APPROVE, DECLINE
 from lendwheel.policy import DEFAULT_INCOME_TYPE, STANDARD_POLICY, ReviewRules
@@ -46,10 +47,8 @@ def review_queue(decisions: DataFrame, rules: ReviewRules = STANDARD_POLICY.revi
     weighed = F.size("strengths") - F.size("concerns") * float(rules.concern_weight)
     return (
         keep_where(decisions, needs_review())
-        .withColumns(
-            {"strengths": _strengths(rules), "concerns": _concerns(rules), "checklist": _checklist()}
-        )
-        .withColumn("scorecard", weighed)
+        .withColumns({"strengths": _strengths(rules), "concerns": _concerns(rules)})
+        .withColumns({"checklist": _checklist(), "scorecard": weighed})
         .withColumn("recommendation", recommendation)
     )
 
@@ -85,6 +84,15 @@ def review_recommendations(decisions: DataFrame, queue: DataFrame) -> DataFrame:
     return reviewed.unionByName(skipped, allowMissingColumns=True)
 
 
+def review_workload(queue: DataFrame) -> DataFrame:
+    """What the review would change: the queue by automatic decision and recommendation."""
+    return queue.groupBy("decision", "recommendation").agg(
+        F.count("*").alias("requests"),
+        total_or_zero("loan_amount_requested").alias("requested_amount"),
+        F.avg("scorecard").alias("avg_scorecard"),
+    )
+
+
 def _strengths(rules: ReviewRules) -> Column:
     tenure, savings = F.col("months_at_job"), F.col("savings_balance")
     reserves = F.col("loan_amount_requested") * rules.savings_share
@@ -124,7 +132,8 @@ def _checklist() -> Column:
         "JOB_TENURE": F.isnotnull("months_at_job"),
         "INCOME_TYPE": always,
     }
-    return F.array(*(F.struct(F.lit(item).alias("item"), done[item].alias("done")) for item in done))
+    items = (F.struct(F.lit(item).alias("item"), done[item].alias("done")) for item in done)
+    return F.array(*items)
 
 
 def _those_that_hold(*codes: Column) -> Column:

@@ -4,6 +4,8 @@ Reports arrive late, twice, or as corrections. They are first reduced to one per
 month, so a window over a loan sees no more rows than the calendar has, however often it was sent.
 """
 
+from datetime import date
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -51,6 +53,11 @@ def loan_status_periods(updates: DataFrame) -> DataFrame:
     )
 
 
+def statuses_as_of(periods: DataFrame, day: date) -> DataFrame:
+    """From ``loan_status_periods``: the period that each loan was in on that day."""
+    return periods.where((F.col("valid_from") <= day) & ~is_true(F.col("valid_to") <= day))
+
+
 def current_delinquencies(reports: DataFrame) -> DataFrame:
     """From ``counted_reports``: each loan's newest one if it is delinquent.
 

@@ -145,7 +145,7 @@ def add_counter_offers(screened: DataFrame, policy: Policy = STANDARD_POLICY) ->
     at_limit = F.when(only_collateral, F.col("vehicle_value") * F.col("max_ltv"))
     return (
         screened.withColumn("counter_amount", at_limit)
-        .withColumn("counter_amount", round_binary(offer, 2))
+        .withColumn("counter_amount", round_binary("counter_amount", 2))
         .withColumn("viable", offer >= amount * policy.min_counter_share)
         .withColumns(
             {

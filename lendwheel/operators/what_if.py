@@ -6,12 +6,12 @@ from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from lendwheel.functions.aggregates import total_or_zero
 from lendwheel.functions.annuity import discount_share, present_value
+from lendwheel.functions.columns import literal_array
 from lendwheel.operators.underwriting import assess_requests, decide, has_breach, screen_requests
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.relational.rows import keep_where
@@ -40,8 +40,8 @@ def policy_what_if(
     )
     varied_policy = replace(policy, **{lever: F.col(lever) for lever in LEVERS})
 
-    def movements(scenarios_as_json: tuple[str, ...]) -> DataFrame:
-        constants = F.from_json(F.lit(f"[{','.join(scenarios_as_json)}]"), ArrayType(settings.schema))
+    def movements(batch: tuple[Row, ...]) -> DataFrame:
+        constants = literal_array([scenario.asDict() for scenario in batch], settings.schema)
         return (
             decide(standard.select("*", F.inline(constants)), varied_policy, as_of)
             .withColumnRenamed("decision", "scenario_decision")
@@ -53,8 +53,7 @@ def policy_what_if(
             )
         )
 
-    as_json = (row[0] for row in settings.select(F.to_json(F.struct("*"))).toLocalIterator())
-    scans = list(batched(as_json, SCENARIOS_PER_SCAN)) or [()]
+    scans = list(batched(settings.toLocalIterator(), SCENARIOS_PER_SCAN)) or [()]
     return reduce(DataFrame.union, map(movements, scans))
 
 

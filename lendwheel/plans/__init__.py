@@ -1 +1 @@
-"""Ready-made queries: each takes a session and a data folder, and applies operators to its tables."""
+"""Ready-made queries: each applies operators to the tables of a data folder."""

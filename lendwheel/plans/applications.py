@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwheel.operators import amortization, approvals, distributions
+from lendwheel.operators import amortization, approvals, audits, distributions
 from lendwheel.sources.tables import read_table
 
 
@@ -67,6 +67,11 @@ def monthly_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return approvals.monthly_decisions(_applications(spark, data_dir))
 
 
+def tier_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the stored tier disagrees with the credit score."""
+    return audits.tier_mismatches(_applications(spark, data_dir))
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit-score histograms of approved and of declined applications."""
     return distributions.score_histogram(_applications(spark, data_dir))

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT 'applications' AS table_name, 'application_id' AS key_column, application_id AS key_value,
+    SELECT 'applications' AS table_name, 'application_id' AS key_column,
+           application_id AS key_value,
            count(*) AS row_count, count(DISTINCT a) AS distinct_rows
     FROM applications a GROUP BY application_id
     UNION ALL

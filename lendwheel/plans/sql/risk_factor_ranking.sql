@@ -16,7 +16,8 @@ WITH labelled AS (
     WINDOW ascending AS (PARTITION BY target, factor ORDER BY figure)
 ), layout AS (
     SELECT target,
-           unnest(['credit_score', 'annual_income', 'loan_amount', 'ltv_ratio', 'dti_ratio']) AS factor
+           unnest(['credit_score', 'annual_income', 'loan_amount', 'ltv_ratio', 'dti_ratio'])
+               AS factor
     FROM (VALUES ('approval'), ('default')) AS targets(target)
 ), tallies AS (
     SELECT target, factor, count(*) FILTER (positive) AS p, count(*) FILTER (NOT positive) AS n,

@@ -1,6 +1,7 @@
 -- Every request decided under the standard policy (null scenario_id) and under each scenario.
 WITH policies AS (
-    SELECT scenario_id, base_rate, min_score, payment_cap, dti_shift, ltv_shift FROM policy_scenarios
+    SELECT scenario_id, base_rate, min_score, payment_cap, dti_shift, ltv_shift
+    FROM policy_scenarios
     UNION ALL SELECT NULL, 0.055, 500, 0.15, 0, 0
 ), gated AS (
     SELECT *,
@@ -11,7 +12,8 @@ WITH policies AS (
                      AND existing_monthly_debt IS NOT NULL AND loan_amount_requested IS NOT NULL
                      AND vehicle_year IS NOT NULL THEN 'PASSED'
                 ELSE 'INVALID' END AS gate
-    FROM (SELECT *, unnest((SELECT list(policies) FROM policies), recursive := true) FROM ${premiums})
+    FROM (SELECT *, unnest((SELECT list(policies) FROM policies), recursive := true)
+    FROM ${premiums})
 ), priced AS (
     SELECT *,
            loan_amount_requested AS amount,

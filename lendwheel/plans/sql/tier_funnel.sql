@@ -1,5 +1,6 @@
 WITH funnel AS (
-    SELECT credit_tier, count(*) AS applications, count(*) FILTER (decision = 'Approved') AS approved,
+    SELECT credit_tier, count(*) AS applications,
+           count(*) FILTER (decision = 'Approved') AS approved,
            count(*) FILTER (funded) AS funded, count(*) FILTER (defaulted) AS defaulted
     FROM ${application_outcomes}
     GROUP BY credit_tier

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwheel.operators import decisions, pricing, review, underwriting, what_if
-from lendwheel.sources.tables import read_table
+from lendwheel.sources.tables import read_for_all_cores, read_table
 
 
 def assign_credit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +47,16 @@ def review_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.review_checklist(review.review_queue(_decisions(spark, data_dir)))
 
 
+def review_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review queue by automatic decision and recommendation."""
+    return review.review_workload(review.review_queue(_decisions(spark, data_dir)))
+
+
+def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declined requests and volume per tier, decline code and set of breaches."""
+    return decisions.decline_reasons(_decisions(spark, data_dir))
+
+
 def decision_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and their decisions as one flat table."""
     return decisions.decision_facts(_decisions(spark, data_dir))
@@ -84,8 +94,8 @@ def decision_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """How decisions and approved volume move under each alternative policy."""
-    scenarios = read_table(spark, data_dir, "policy_scenarios")
-    return what_if.policy_what_if(_requests(spark, data_dir), scenarios)
+    requests = read_for_all_cores(spark, data_dir, "credit_requests")
+    return what_if.policy_what_if(requests, read_table(spark, data_dir, "policy_scenarios"))
 
 
 def largest_approvable_amount(spark: SparkSession, data_dir: str) -> DataFrame:

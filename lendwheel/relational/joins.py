@@ -1,8 +1,16 @@
-"""Joins that stay balanced under a hot key, and that broadcast only what they have measured."""
+"""Joins that stay balanced under a hot key, and that broadcast only what they have measured.
+
+Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
+straight from a shuffle. A side that was just aggregated by the key needs no shuffle, and so
+silently turns that protection off for the other side. Such sides are ``detach``ed here: shuffling
+one narrow row per key again is cheap next to a third of a table in one task.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.relational.rows import detach
+
 BROADCAST_MAX_BYTES = 32 * 2**20
 LOOKUP_MAX_ROWS = 50_000
 _ROW_OVERHEAD_BYTES = 32
@@ -23,18 +31,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def summarize_for_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row of aggregates per non-null ``key``, ready to be joined on that key.
+    """One row of aggregates per non-null ``key``, ready to be joined on that key."""
+    return detach(rows.where(F.isnotnull(key)).groupBy(key).agg(*aggregates), key)
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a
-    shuffle. Returning the key as an aggregate makes the join shuffle this summary again, which is
-    cheap, instead of running it inside the aggregation, where the other side could not be split.
-    """
-    return (
-        rows.where(F.isnotnull(key))
-        .groupBy(F.col(key).alias("_grouped_by"))
-        .agg(F.max(key).alias(key), *aggregates)
-        .drop("_grouped_by")
-    )
+
+def having_keys(rows: DataFrame, keys: DataFrame, broadcast: bool = False) -> DataFrame:
+    """The rows that match a row of ``keys`` in all of its columns."""
+    keys = F.broadcast(keys) if broadcast else detach(keys, keys.columns[0])
+    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
 class KeyFilter:
@@ -50,8 +54,8 @@ class KeyFilter:
         row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
         size, low, high = keys.agg(F.sum(row_bytes), F.min(leading), F.max(leading)).first()
         self._in_range = F.col(leading).between(low, high)
-        self._keys = F.broadcast(keys) if (size or 0) <= BROADCAST_MAX_BYTES else keys
+        self._keys = keys
+        self._few = (size or 0) <= BROADCAST_MAX_BYTES
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        matching = rows.where(self._in_range).join(self._keys, self._keys.columns, "left_semi")
-        return matching.selectExpr(*rows.columns)
+        return having_keys(rows.where(self._in_range), self._keys, broadcast=self._few)

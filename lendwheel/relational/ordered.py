@@ -22,10 +22,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from lendwheel.functions.aggregates import join_cents, split_cents
-from lendwheel.functions.columns import ColumnOrName, as_column, first_match
+from lendwheel.functions.columns import ColumnOrName, as_column, first_match, literal_array
+from lendwheel.relational.rows import detach
 from lendwheel.sources.schemas import INT
 
 MIN_ROWS_PER_SLOT = 100
@@ -101,9 +101,9 @@ class _Edges:
         occurrences = Counter(tuple(edge.items()) for edge in edges)
         group_numbers = {edge.get("group"): at for at, edge in enumerate(edges)}
         self.slots = len(edges) + 1
-        self._keys = _constants(edges, keys.schema["_key"].dataType)
-        self._repeats = _constants([occurrences[tuple(edge.items())] for edge in edges], INT)
-        self._groups = _constants([group_numbers[edge.get("group")] for edge in edges], INT)
+        self._keys = literal_array(edges, keys.schema["_key"].dataType)
+        self._repeats = literal_array([occurrences[tuple(edge.items())] for edge in edges], INT)
+        self._groups = literal_array([group_numbers[edge.get("group")] for edge in edges], INT)
 
     def place(self, keyed: DataFrame) -> DataFrame:
         """Add each row's ``_slot`` and ``_cell``, by a binary search for the edges below it."""
@@ -112,9 +112,8 @@ class _Edges:
         for bit in reversed(range((self.slots - 1).bit_length())):
             step = F.when(F.get(self._keys, below + (2**bit - 1)) < key, 2**bit).otherwise(0)
             searched = searched.withColumn("_edges_below", below + step)
-        # Spark traces a join key back through projections, which triples in size with every step
-        # of the search. It stops at a generator.
-        searched = searched.withColumn("_edges_below", F.explode(F.array(below)))
+        # Spark traces a join key back to the scan, which would triple in size with every step.
+        searched = detach(searched, "_edges_below")
 
         lower, upper = F.get(self._keys, below - 1), F.get(self._keys, below)
         kind = first_match(
@@ -154,11 +153,6 @@ def _sample_edges(keys: DataFrame) -> list[dict]:
     return json.loads(in_order.select(F.to_json(F.array_compact(spaced))).first()[0])
 
 
-def _constants(values: list, data_type: DataType) -> Column:
-    """An array literal that is sent to the JVM in one piece, not value by value."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(data_type))
-
-
 def _offsets(placed: DataFrame, edges: _Edges, parts: Mapping[str, Column]) -> DataFrame:
     """Each part's sum over the group, before and through every cell."""
     subtotals = placed.groupBy("_cell").agg(*(F.sum(parts[name]).alias(name) for name in parts))

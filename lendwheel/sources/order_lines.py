@@ -4,8 +4,6 @@ Spark's CSV reader is forgiving: it accepts stray quotes, ``1e3`` or ``NaN`` for
 timestamp for a date. A feed that is loaded under a primary key needs a clear verdict on each line.
 """
 
-import sys
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -25,22 +23,22 @@ LINE_ORDER = ("received_at", "line_id")
 # One field and its comma, right where the previous one ended: quoted, or free of quotes.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _INTEGER = r"\A-?[0-9]++\z"
-_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+# A number with more than 308 digits before the point is too large for a double.
+_DECIMAL = r"\A-?(?=[0-9])0*+[0-9]{0,308}+(?:\.[0-9]++)?\z"
 
 
 def parse_order_lines(feed: DataFrame) -> DataFrame:
     """Add the typed order columns and a ``fault``, which is null for a valid line.
 
-    The faults are ``BAD_QUOTING``, ``FIELD_COUNT``, ``MISSING_ORDER_ID`` and ``BAD_VALUE:<column>``.
+    A fault is ``BAD_QUOTING``, ``FIELD_COUNT``, ``MISSING_ORDER_ID`` or ``BAD_VALUE:<column>``.
     Nothing is trimmed, and an empty field is null whether quoted or not.
     """
     line, raw, text = F.col("csv_line"), F.col("_raw_fields"), F.col("_fields")
     split = feed.withColumn(
         "_raw_fields", F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
     ).withColumn("_fields", F.transform(raw, _unquoted))
-    typed = split.withColumns(
-        {field.name: _typed(F.get(text, at), field.dataType) for at, field in enumerate(TYPED_ORDERS)}
-    )
+    texts = {field: F.get(text, at) for at, field in enumerate(TYPED_ORDERS)}
+    typed = split.withColumns({field.name: _typed(texts[field], field.dataType) for field in texts})
     fault = first_match(
         [
             # Splitting stops at a quote that is out of place, so the fields fall short of the line.
@@ -48,8 +46,8 @@ def parse_order_lines(feed: DataFrame) -> DataFrame:
             (line.isNull() | (F.size(text) != len(TYPED_ORDERS)), "FIELD_COUNT"),
             (F.isnull("order_id"), "MISSING_ORDER_ID"),
             *(
-                (F.isnull(field.name) & F.get(text, at).isNotNull(), f"BAD_VALUE:{field.name}")
-                for at, field in enumerate(TYPED_ORDERS)
+                (F.isnull(field.name) & texts[field].isNotNull(), f"BAD_VALUE:{field.name}")
+                for field in texts
                 if field.dataType != TEXT
             ),
         ]
@@ -69,7 +67,5 @@ def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == INT:
         return F.when(text.rlike(_INTEGER), text.try_cast(INT))
     if data_type == DOUBLE:
-        number = text.try_cast(DOUBLE)
-        short = F.octet_length(text) < sys.float_info.max_10_exp
-        return F.when(text.rlike(_DECIMAL) & (short | (F.abs(number) <= sys.float_info.max)), number)
+        return F.when(text.rlike(_DECIMAL), text.try_cast(DOUBLE))
     return text

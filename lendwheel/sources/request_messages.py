@@ -39,12 +39,13 @@ def parse_request_messages(
     is converted from text, unknown members are ignored, and of a repeated name the last counts.
     An absent or null term, repossession mark or income type takes its default.
     """
-    typed, variants = F.col("_typed"), F.col("_variants")
+    payload, typed, variants = F.col("payload"), F.col("_typed"), F.col("_variants")
     numbers = [F.abs(typed[name]) for name, kind in _MEMBERS.items() if kind == DOUBLE]
+    finite = _is_finite(F.greatest(F.lit(0.0), *numbers))
     read = (
-        _with_object(messages, "_typed", F.col("payload"), _AS_TYPED)
-        .withColumn("_typed", F.when(_is_finite(F.greatest(F.lit(0.0), *numbers)), typed))
-        .transform(_with_object, "_variants", F.when(typed.isNull(), F.col("payload")), _AS_VARIANTS)
+        messages.transform(_with_object, "_typed", payload, _AS_TYPED)
+        .withColumn("_typed", F.when(finite, typed))
+        .transform(_with_object, "_variants", F.when(typed.isNull(), payload), _AS_VARIANTS)
     )
 
     values, misfits = {}, []
@@ -63,7 +64,11 @@ def parse_request_messages(
         F.when(F.isnull("request_id"), "MISSING_REQUEST_ID"),
     )
 
-    defaults = {"term_months": default_term, "previous_repo": False, "income_type": DEFAULT_INCOME_TYPE}
+    defaults = {
+        "term_months": default_term,
+        "previous_repo": False,
+        "income_type": DEFAULT_INCOME_TYPE,
+    }
     return (
         read.withColumns(values)
         .withColumns({"submitted_at": F.col("received_at"), "fault": fault})
@@ -81,13 +86,15 @@ def _with_object(
     seals, hashes that it cannot forge, and both must arrive in their places.
     """
     seal = F.xxhash64(payload).cast(TEXT)
-    mark = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
-    envelope = F.concat(F.lit('{"parts":['), mark, F.lit(","), payload, F.lit(","), mark, F.lit("]}"))
+    before = F.concat(F.lit('{"parts":[{"_seal":"'), seal, F.lit('"},'))
+    after = F.concat(F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     schema = schema_of(parts=ArrayType(schema_of(**members, _seal=TEXT)), unreadable=TEXT)
+    envelope = F.from_json(F.concat(before, payload, after), schema, _STRICT_JSON)
+
     opening, content, closing = (F.get(f"{name}.parts", position) for position in range(3))
-    intact = F.isnull(f"{name}.unreadable") & (opening["_seal"] == seal) & (closing["_seal"] == seal)
-    opened = rows.withColumn(name, F.from_json(envelope, schema, _STRICT_JSON))
-    return opened.withColumn(name, F.when(intact, content))
+    sealed = (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    intact = sealed & F.isnull(f"{name}.unreadable")
+    return rows.withColumn(name, envelope).withColumn(name, F.when(intact, content))
 
 
 def _from_variant(member: Column, data_type: DataType) -> Column:

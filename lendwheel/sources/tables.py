@@ -7,6 +7,7 @@ from lendwheel.storage.files import read_files
 from lendwheel.storage.filesystem import child
 
 LOAN_BOOK = ("applications", "loan_performance")
+_TASKS_PER_SPLIT = 8
 
 
 class MissingColumnsError(ValueError):
@@ -18,24 +19,25 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
-def require_columns(spark: SparkSession, name: str, path: str) -> None:
-    """Refuse Parquet files that lack a declared column.
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """The rows with exactly the named table's columns and types. A missing column is refused.
 
-    Left to itself Spark fills it with nulls, which would turn into plausible but wrong reports.
+    Handing the schema to the Parquet reader instead would fill such a column with nulls, which
+    would turn into plausible but wrong reports.
     """
-    stored = set(spark.read.parquet(path).columns)
-    if missing := [column for column in SCHEMAS[name].names if column not in stored]:
-        raise MissingColumnsError(f"{name} at {path} lacks {', '.join(missing)}")
+    schema = SCHEMAS[name]
+    if missing := [column for column in schema.names if column not in rows.columns]:
+        raise MissingColumnsError(f"{name} lacks {', '.join(missing)}")
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    return rows.selectExpr(*(f"CAST({column} AS {types[column]}) AS {column}" for column in types))
 
 
 def load_table(
     spark: SparkSession, name: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the named table from Parquet, CSV or JSON files. Undeclared columns are ignored."""
-    schema = SCHEMAS[name]
-    if file_format == "parquet":
-        require_columns(spark, name, path)
-    return read_files(spark, schema, [path], file_format).selectExpr(*schema.names)
+    """Read the named table from Parquet, CSV or JSON files."""
+    text_schema = None if file_format == "parquet" else SCHEMAS[name]
+    return conform(read_files(spark, text_schema, [path], file_format), name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,6 +45,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, name, table_path(data_dir, name))
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose first column is unique and whose rows each take much work.
+
+    Spark gives a task at least a few megabytes, so a day's delivery would be worked off by one
+    core. Only a table too small to fill the cores is dealt out; a larger one is not shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if not 0 < 2 * splits <= cores:
+        return rows
+    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT), rows.columns[0])
+
+
 def read_loan_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the applications and the funded loans."""
     applications, loans = (read_table(spark, data_dir, name) for name in LOAN_BOOK)

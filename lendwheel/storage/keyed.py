@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwheel.relational.joins import KeyFilter
+from lendwheel.relational.joins import KeyFilter, having_keys
 from lendwheel.relational.rows import first_per_key, last_per_key
 from lendwheel.storage.scratch import cached
 from lendwheel.storage.stored import StoredTable
@@ -29,7 +29,8 @@ class KeyedTable:
     The winner is the last row by ``order_by``, or the first with ``keep_first``. A merge appends
     only the rows that beat what is stored, in one write. So it costs as much as the change, is
     never half done, and gives the same table however its input is repeated, ordered or batched.
-    Reading lays the appended rows over the first write, in which keys may repeat.
+    Reading lays the appended rows over the first write, in which keys may repeat. A winner
+    whose ``removal_mark`` column is true takes its key out of the table.
     """
 
     def __init__(
@@ -38,28 +39,23 @@ class KeyedTable:
         key: Sequence[str],
         order_by: Sequence[str],
         keep_first: bool = False,
+        removal_mark: str | None = None,
     ):
         self.table = table
         self._key = list(key)
         self._order_by = list(order_by)
         self._keep_first = keep_first
+        self._removal_mark = removal_mark
 
-    def start_from(self, rows: DataFrame, delivery_schema: StructType) -> None:
+    def start_from(self, rows: DataFrame, feed_schema: StructType) -> None:
         """Fill the table with rows that no delivery has touched, so that any merged row wins."""
-        untouched = {name: F.lit(None).cast(delivery_schema[name].dataType) for name in self._order_by}
+        untouched = {name: F.lit(None).cast(feed_schema[name].dataType) for name in self._order_by}
         self.table.replace(rows.withColumns(untouched))
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or those of some keys."""
-        narrow = only or (lambda rows: rows)
-        writes = len(self.table.labels())
-        base = narrow(self.table.read(slice(1)))
-        if writes < 2:
-            return base
-        merged = narrow(self.table.read(slice(1, None)))
-        untouched = base.join(merged.select(*self._key), self._key, "left_anti")
-        # A single merge holds each key once already.
-        return (merged if writes == 2 else self._winners(merged)).unionByName(untouched)
+        rows, mark = self._resolved(only), self._removal_mark
+        return rows.where(~F.col(mark)).drop(mark) if mark else rows
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
         """Update and insert the rows that win."""
@@ -75,9 +71,9 @@ class KeyedTable:
         """
         with cached(self._winners(rows)) as offered:
             if self.table.exists():
-                with cached(self.read(KeyFilter(offered.select(*self._key)))) as stored:
+                with cached(self._resolved(KeyFilter(offered.select(*self._key)))) as stored:
                     added = self._beating(offered, stored)
-                    yield Change(added, stored.join(added, self._key, "left_semi"))
+                    yield Change(added, having_keys(stored, added.select(*self._key)))
                     self.put(added, label)
             else:
                 yield Change(offered, offered.limit(0))
@@ -91,7 +87,17 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one write in key order, in which a key's file is quick to find."""
-        self.table.replace(self.read().orderBy(*self._key))
+        self.table.replace(self._resolved().orderBy(*self._key))
+
+    def _resolved(self, only: KeyFilter | None = None) -> DataFrame:
+        narrow = only or (lambda rows: rows)
+        base, added, appends = self.table.read_layers()
+        if not appends:
+            return narrow(base)
+        merged = narrow(added)
+        untouched = narrow(base).join(merged.select(*self._key), self._key, "left_anti")
+        # A single merge holds each key once already.
+        return (merged if appends == 1 else self._winners(merged)).unionByName(untouched)
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         pick = first_per_key if self._keep_first else last_per_key

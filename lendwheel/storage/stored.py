@@ -36,6 +36,14 @@ class _Write(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
+class Layers(NamedTuple):
+    """A table's first write, the rows appended since if any, and the number of those appends."""
+
+    base: DataFrame
+    added: DataFrame | None
+    appends: int
+
+
 class StoredTable:
     """The table ``name`` within an output folder.
 
@@ -68,14 +76,15 @@ class StoredTable:
         """The number that the next write will have, greater than that of any before it."""
         return max((write.number for write in self._attempts()), default=0) + 1
 
-    def read(self, writes: slice = slice(None)) -> DataFrame:
-        """The table's rows, or those of some of its writes. Later writes do not change them."""
-        folders = [child(self.location, write.folder) for write in self._current()[writes]]
-        if folders:
-            return read_files(self.spark, self._schema, folders, self._file_format)
-        if self._schema is None:
-            raise FileNotFoundError(f"no complete table at {self.location}")
-        return literal_table(self.spark, [], self._schema)
+    def read(self) -> DataFrame:
+        """The table's rows. Later writes do not change them."""
+        return self._read(self._current())
+
+    def read_layers(self) -> Layers:
+        """The same rows, with those of the first write apart from those appended since."""
+        writes = self._current()
+        first, appended = writes[:1], writes[1:]
+        return Layers(self._read(first), self._read(appended) if appended else None, len(appended))
 
     def create_unless_exists(self) -> None:
         """Store the table empty, under its schema, so that readers find it before any rows come."""
@@ -106,6 +115,13 @@ class StoredTable:
             if current and write < current[-1] and write not in current
         ]
 
+    def _read(self, writes: list[_Write]) -> DataFrame:
+        if folders := [child(self.location, write.folder) for write in writes]:
+            return read_files(self.spark, self._schema, folders, self._file_format)
+        if self._schema is None:
+            raise FileNotFoundError(f"no complete table at {self.location}")
+        return literal_table(self.spark, [], self._schema)
+
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         self._schema = rows.schema
         if label is not None and label in self.labels():

@@ -54,5 +54,6 @@ class Ledger:
         for name in self._amounts:
             values = F.sum(f"{name}_values")
             rescaled = F.col(f"{name}_sum").cast("double") * F.pow(F.lit(10), f"{name}_exponent")
-            figures += [F.when(values > 0, F.sum(rescaled)).alias(name), values.alias(f"{name}_values")]
+            amount = F.when(values > 0, F.sum(rescaled))
+            figures += [amount.alias(name), values.alias(f"{name}_values")]
         return balances.groupBy(*self._groups).agg(*figures)

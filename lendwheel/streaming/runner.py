@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.sources.schemas import SCHEMAS
-from lendwheel.sources.tables import require_columns, table_path
+from lendwheel.sources.tables import conform, table_path
 from lendwheel.storage.filesystem import Location, child
 
 
@@ -31,8 +31,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing)
     """The named table's files as a stream, under its declared schema."""
     path = table_path(data_dir, name)
     location = Location(spark, path)
-    if any(not entry.startswith(("_", ".")) for entry in location.entries()):
-        require_columns(spark, name, path)
+    has_files = any(not entry.startswith(("_", ".")) for entry in location.entries())
+    schema = spark.read.parquet(path).schema if has_files else SCHEMAS[name]
     if location.is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r".$", r"[\g<0>]", path)
@@ -41,10 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing)
         if pacing.max_files
         else {"maxBytesPerTrigger": pacing.max_bytes}
     )
-    schema = SCHEMAS[name]
     # By default the source ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(**limit, maxFileAge="36500d")
-    return reader.parquet(path).selectExpr(*schema.names)
+    return conform(reader.parquet(path), name)
 
 
 def run_stream(

@@ -45,7 +45,8 @@ def stream_monthly_sales(
     published = table("live_monthly_sales", MONTHLY_SALES)
     quarantine = table("live_monthly_sales_quarantine")
     orders = KeyedTable(table("live_monthly_sales_orders"), ["order_id"], LINE_ORDER)
-    groups = {"year_month": month_prefix(F.col("order_date").cast(TEXT)), "country": F.col("country")}
+    month = month_prefix(F.col("order_date").cast(TEXT))
+    groups = {"year_month": month, "country": F.col("country")}
     ledger = Ledger(table("live_monthly_sales_ledger"), groups, _AMOUNTS)
     feed = stream_table(spark, data_dir, "order_feed", pacing)
 

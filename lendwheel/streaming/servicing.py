@@ -9,7 +9,16 @@ from lendwheel.operators.loan_book import is_delinquent
 from lendwheel.operators.portfolio import describe_statuses
 from lendwheel.operators.servicing import REPORT_KEY, UPDATE_ORDER, current_delinquencies
 from lendwheel.relational.joins import KeyFilter, summarize_for_join
-from lendwheel.sources.schemas import BOOLEAN, DATE, DOUBLE, INT, LOAN_UPDATES, LONG, TEXT, schema_of
+from lendwheel.sources.schemas import (
+    BOOLEAN,
+    DATE,
+    DOUBLE,
+    INT,
+    LOAN_UPDATES,
+    LONG,
+    TEXT,
+    schema_of,
+)
 from lendwheel.sources.tables import read_table
 from lendwheel.storage.keyed import Change, KeyedTable
 from lendwheel.storage.scratch import cached, scratch_folder
@@ -25,11 +34,17 @@ WATCHLIST = schema_of(
     remaining_balance=DOUBLE,
     delinquent_since=DATE,
     credit_score=INT,
-    listed=BOOLEAN,  # false on the entry that takes a cured loan off the list
+    cured=BOOLEAN,
     revision=LONG,
 )
 
 
+def watchlist(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that ``stream_delinquency_watchlist`` maintains."""
+    table = StoredTable(spark, output_dir, "watchlist", WATCHLIST)
+    return KeyedTable(table, ["loan_id"], ["revision"], removal_mark="cured")
+
+
 def stream_portfolio_status(
     spark: SparkSession,
     data_dir: str,
@@ -78,25 +93,25 @@ def stream_delinquency_watchlist(
     ``watchlist_reports``. A batch revisits only the loans whose entry it can change.
     """
     output_dir = output_dir or scratch_folder(spark, "watchlist")
-    table = partial(StoredTable, spark, output_dir)
-    reports = KeyedTable(table("watchlist_reports"), REPORT_KEY, UPDATE_ORDER)
-    watchlist = KeyedTable(table("watchlist", WATCHLIST), ["loan_id"], ["revision"])
+    history = StoredTable(spark, output_dir, "watchlist_reports")
+    reports = KeyedTable(history, REPORT_KEY, UPDATE_ORDER)
+    listed = watchlist(spark, output_dir)
     applications = read_table(spark, data_dir, "applications")
 
     def revise(updates: DataFrame, label: str) -> None:
         reports.merge(updates, label)
-        listed = watchlist.read().where("listed").select("loan_id")
         with (
-            cached(_loans_in_question(updates, listed)) as in_question,
+            cached(_loans_in_question(updates, listed.read())) as in_question,
             cached(current_delinquencies(reports.read(KeyFilter(in_question)))) as delinquent,
         ):
-            revision = F.lit(watchlist.table.next_number()).cast(LONG)
-            entries = _entries(in_question, delinquent, applications).withColumn("revision", revision)
-            watchlist.put(entries.select(WATCHLIST.names), label)
+            revision = F.lit(listed.table.next_number()).cast(LONG)
+            entries = _entries(in_question, delinquent, applications)
+            listed.put(entries.withColumn("revision", revision).select(WATCHLIST.names), label)
 
     stream = stream_table(spark, data_dir, "loan_updates", pacing)
-    run_stream(stream.drop("funded_date", "monthly_payment"), output_dir, "watchlist", pacing, revise)
-    return watchlist.read().where("listed").drop("listed", "revision")
+    remembered = stream.drop("funded_date", "monthly_payment")
+    run_stream(remembered, output_dir, "watchlist", pacing, revise)
+    return listed.read().drop("revision")
 
 
 def _loans_in_question(updates: DataFrame, listed: DataFrame) -> DataFrame:
@@ -114,6 +129,6 @@ def _entries(loans: DataFrame, delinquent: DataFrame, applications: DataFrame) -
     scores = summarize_for_join(
         borrowers, "application_id", F.min("credit_score").alias("credit_score")
     )
-    listed = delinquent.join(scores, "application_id", "left").withColumn("listed", F.lit(True))
-    unlisted = loans.join(delinquent, "loan_id", "left_anti").withColumn("listed", F.lit(False))
+    listed = delinquent.join(scores, "application_id", "left").withColumn("cured", F.lit(False))
+    unlisted = loans.join(delinquent, "loan_id", "left_anti").withColumn("cured", F.lit(True))
     return listed.unionByName(unlisted, allowMissingColumns=True)

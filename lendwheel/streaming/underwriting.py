@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendwheel.functions.aggregates import total_or_zero
 from lendwheel.functions.dates import utc_day
@@ -19,6 +20,14 @@ from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.runner import UNTIL_CAUGHT_UP, Pacing, run_stream, stream_table
 
 
+def live_decisions(
+    spark: SparkSession, output_dir: str, schema: StructType | None = None
+) -> KeyedTable:
+    """The table that ``stream_underwriting`` maintains."""
+    table = StoredTable(spark, output_dir, "live_decisions", schema)
+    return KeyedTable(table, ["request_id"], MESSAGE_ORDER, keep_first=True)
+
+
 def stream_underwriting(
     spark: SparkSession,
     data_dir: str,
@@ -27,7 +36,7 @@ def stream_underwriting(
     as_of: date = STANDARD_AS_OF,
     pacing: Pacing = UNTIL_CAUGHT_UP,
 ) -> DataFrame:
-    """Decide dealers' messages as they come, keeping one decision per request in ``live_decisions``.
+    """Decide dealers' messages as they come, with one row per request in ``live_decisions``.
 
     A request's first valid message counts, however it is changed when sent again. Invalid messages
     go to ``live_decisions_quarantine`` with a reason.
@@ -36,8 +45,7 @@ def stream_underwriting(
     messages = stream_table(spark, data_dir, "request_messages", pacing)
     kept = ["request_id", *OUTCOME_COLUMNS, *MESSAGE_ORDER]
     decided = decide(parse_request_messages(messages, policy.default_term), policy, as_of)
-    table = StoredTable(spark, output_dir, "live_decisions", decided.select(*kept).schema)
-    decisions = KeyedTable(table, ["request_id"], MESSAGE_ORDER, keep_first=True)
+    decisions = live_decisions(spark, output_dir, decided.select(*kept).schema)
     quarantine = StoredTable(spark, output_dir, "live_decisions_quarantine")
 
     def store(batch: DataFrame, label: str) -> None:
@@ -45,7 +53,8 @@ def stream_underwriting(
             quarantine.append(invalid, label)
             decisions.merge(valid, label)
 
-    run_stream(decided.select(*kept, "payload", "fault"), output_dir, "live_decisions", pacing, store)
+    stream = decided.select(*kept, "payload", "fault")
+    run_stream(stream, output_dir, "live_decisions", pacing, store)
     return decisions.read().select("request_id", *OUTCOME_COLUMNS, "message_id")
 
 
@@ -60,12 +69,13 @@ def stream_daily_decisions(
     """Keep requests, approved volume and mean rate per UTC day, tier and decision current.
 
     There is no watermark, because a late request must still count on its own day. The state stays
-    small all the same, at a few rows per day, and each batch stores it whole as ``daily_decisions``.
+    small all the same, a few rows per day, and each batch stores it whole as ``daily_decisions``.
     """
     output_dir = output_dir or scratch_folder(spark, "daily-decisions")
+    day = utc_day("submitted_at").alias("submitted_day")
     daily = (
         decide(stream_table(spark, data_dir, "credit_requests", pacing), policy, as_of)
-        .groupBy(utc_day("submitted_at").alias("submitted_day"), tier_label().alias("tier"), "decision")
+        .groupBy(day, tier_label().alias("tier"), "decision")
         .agg(
             F.count("*").alias("requests"),
             total_or_zero("approved_amount").alias("approved_total"),

@@ -1,4 +1,4 @@
-"""Small tables, made up for the tests, that are dense with nulls, ties, limits and repeated keys."""
+"""Small tables, made up for the tests, dense with nulls, ties, limits and repeated keys."""
 
 import json
 import random
@@ -53,7 +53,9 @@ LOAN_VALUES = {
 }
 REQUEST_VALUES = {
     "applicant_name": NAMES,
-    "credit_score": [0, 299, 300, 499, 500, 539, 540, 550, 569, 570, 600, 620, 680, 720, 850, 851, None],
+    "credit_score": [
+        0, 299, 300, 499, 500, 539, 540, 550, 569, 570, 600, 620, 680, 720, 850, 851, None
+    ],
     "annual_income": [36_000.0, 72_000.0, 240_000.0] * 5 + [-1.0, 0.0, None],
     "existing_monthly_debt": [0.0, 450.0] * 4 + [-100.0, 1_980.0, 2_580.0, 3_000.0, None],
     "loan_amount_requested": [20e3, 21e3, 22e3, 23e3, 24e3, 30e3, 30_001.0] * 2 + [0.0, -5.0, None],
@@ -111,11 +113,14 @@ def write_awkward_tables(data_dir, size, seed):
             ]
         ),
         "credit_requests": [
-            {"request_id": number, "submitted_at": minute(720 * sometime() - 1)} | draw(REQUEST_VALUES)
+            {"request_id": number, "submitted_at": minute(720 * sometime() - 1)}
+            | draw(REQUEST_VALUES)
             for number in range(5 * size)
         ],
         "request_messages": [
-            message(number, json.dumps({"request_id": some_id()} | draw(REQUEST_VALUES)), sometime())
+            message(
+                number, json.dumps({"request_id": some_id()} | draw(REQUEST_VALUES)), sometime()
+            )
             for number in numbers
         ],
         "policy_scenarios": [

@@ -60,7 +60,9 @@ def csv_line(order_id, **changes):
 
 
 def feed_line(line_id, text, at=None):
-    return {"line_id": line_id, "received_at": minute(line_id if at is None else at), "csv_line": text}
+    return {
+        "line_id": line_id, "received_at": minute(line_id if at is None else at), "csv_line": text
+    }
 
 
 def message(message_id, payload, at=None):
@@ -98,7 +100,9 @@ def loan(loan_id, application_id, **changes):
 
 
 def update(update_id, loan_id, month, **changes):
-    sent = {"update_id": update_id, "report_date": date(2025, month, 1), "sent_at": minute(update_id)}
+    sent = {
+        "update_id": update_id, "report_date": date(2025, month, 1), "sent_at": minute(update_id)
+    }
     return loan(loan_id, loan_id) | sent | changes
 
 

@@ -58,7 +58,9 @@ def test_the_implied_rate_recovers_any_rate(spark):
 
 def test_payments_without_interest_imply_zero_or_nothing(spark):
     free = [(1_200.0, 100.0, 12), (1_200.005, 100.0, 12), (1_199.995, 100.0, 12)]
-    unusable = [(1_200.01, 100.0, 12), (0.0, 1.0, 1), (-9.0, -9.0, 1), (9.0, 9.0, -1), (9.0, None, 1)]
+    unusable = [
+        (1_200.01, 100.0, 12), (0.0, 1.0, 1), (-9.0, -9.0, 1), (9.0, 9.0, -1), (9.0, None, 1)
+    ]
     assert implied_rates(spark, free + unusable) == [(0.0, False)] * 3 + [(None, None)] * 5
 
 

@@ -34,7 +34,8 @@ def test_percentiles_are_values_near_their_position(spark, data_dir):
         rows = [estimates[*key, percentile] for percentile in PERCENTILES]
         assert [row.estimate for row in rows] == sorted(row.estimate for row in rows)
         for row in rows:
-            first, last = bisect_left(ascending, row.estimate) + 1, bisect_right(ascending, row.estimate)
+            first = bisect_left(ascending, row.estimate) + 1
+            last = bisect_right(ascending, row.estimate)
             wanted, slack = len(ascending) * row.percentile / 100, len(ascending) * 0.002 + 1
             assert row.value_count == len(ascending)
             assert first <= last and first - slack <= wanted <= last + slack

@@ -4,7 +4,6 @@ from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import mean_threshold, total, total_or_zero
 from lendwheel.functions.dates import month_label, month_number, strict_date, utc_day
@@ -25,7 +24,9 @@ def evaluate(spark, expression, values, data_type=DOUBLE):
 def decimals_around_halves(places):
     chance = random.Random(places)
     wholes = [*range(-300, 300), *(chance.randrange(10**11) for _ in range(500))]
-    return [Decimal(whole * 100 + rest).scaleb(-places - 2) for whole in wholes for rest in (49, 50, 51)]
+    return [
+        Decimal(whole * 100 + rest).scaleb(-places - 2) for whole in wholes for rest in (49, 50, 51)
+    ]
 
 
 @pytest.mark.parametrize("places", [0, 1, 2, 3])
@@ -46,7 +47,9 @@ def test_binary_rounding_agrees_with_python(spark, places):
 
 
 def test_a_half_is_seen_through_floating_noise(spark):
-    assert evaluate(spark, round_half_away("x", 3), [0.9674999999999999, 0.967499]) == [0.968, 0.967]
+    assert evaluate(
+        spark, round_half_away("x", 3), [0.9674999999999999, 0.967499]
+    ) == [0.968, 0.967]
 
 
 @pytest.mark.parametrize("function", [round_half_away, round_half_even, round_binary])
@@ -81,7 +84,9 @@ def test_a_value_equal_to_the_mean_is_not_above_it(spark, values):
 
 def test_only_real_iso_days_are_dates(spark):
     others = ["2023-02-29", "2024-2-09", "2024-02-09\n", " 2024-02-09", "2024-02-09T", "0000-01-01"]
-    parsed = evaluate(spark, strict_date("x"), ["2024-02-29", "0001-01-01", *others, "", None], TEXT)
+    parsed = evaluate(
+        spark, strict_date("x"), ["2024-02-29", "0001-01-01", *others, "", None], TEXT
+    )
     assert parsed == [date(2024, 2, 29), date(1, 1, 1)] + [None] * 8
 
 

@@ -2,11 +2,13 @@
 
 import json
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from lendwheel.jobs import loading, merging, reports, underwriting
+from lendwheel.operators.servicing import statuses_as_of
 from lendwheel.policy import STANDARD_POLICY
 from lendwheel.statements import named_statement, statement_of
 from lendwheel.storage.stored import StoredTable
@@ -24,6 +26,7 @@ from tests.support import (
     run_sql,
     stopping_at,
     table_rows,
+    update,
 )
 
 
@@ -95,8 +98,12 @@ def test_every_message_is_stored_set_aside_or_quarantined_once(spark, large_data
 def test_an_invalid_message_does_not_claim_its_request(spark, tmp_path):
     scores = ["unknown", 700, 650]
     sent = [json.dumps({"request_id": 1, "credit_score": score}) for score in scores]
-    data_dir = deliver(tmp_path, request_messages=[message(*numbered) for numbered in enumerate(sent)])
-    assert [row.credit_score for row in loading.load_request_messages(spark, data_dir).collect()] == [700]
+    data_dir = deliver(
+        tmp_path, request_messages=[message(*numbered) for numbered in enumerate(sent)]
+    )
+    assert [
+        row.credit_score for row in loading.load_request_messages(spark, data_dir).collect()
+    ] == [700]
 
 
 def test_unparsable_dates_and_previews_are_stored(spark, tmp_path, output_dir):
@@ -138,13 +145,28 @@ def test_merging_in_batches_gives_the_same_table(spark, medium_data, tmp_path, j
         (reports.rate_box_stats, "rate_box_stats", 1),
     ],
 )
-def test_each_stored_report_matches_its_statement(spark, small_data, output_dir, run, summary, tables):
+def test_each_stored_report_matches_its_statement(
+    spark, small_data, output_dir, run, summary, tables
+):
     run(spark, small_data, output_dir)
     names = write_counts(output_dir).keys() - {summary}
     assert len(names) == tables
     assert_same_rows(stored(spark, output_dir, summary), run_sql(small_data, statement_of(run)))
     for name in names:
-        assert_same_rows(stored(spark, output_dir, name), run_sql(small_data, named_statement(name)))
+        assert_same_rows(
+            stored(spark, output_dir, name), run_sql(small_data, named_statement(name))
+        )
+
+
+def test_the_status_history_gives_the_book_as_of_any_day(spark, tmp_path):
+    updates = [update(1, 1, 1), update(2, 1, 3, status="Late"), update(3, 2, 3)]
+    periods = merging.loan_status_periods(spark, deliver(tmp_path, loan_updates=updates))
+
+    def book(day):
+        return {row.loan_id: row.status for row in statuses_as_of(periods, day).collect()}
+
+    assert book(date(2025, 2, 28)) == {1: "Current"}
+    assert book(date(2025, 3, 1)) == book(date(2030, 1, 1)) == {1: "Late", 2: "Current"}
 
 
 def test_a_restarted_run_writes_only_what_is_missing(spark, small_data, output_dir):

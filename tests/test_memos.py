@@ -14,7 +14,8 @@ COUNTERED = {"loan_amount_requested": 30_000, "vehicle_value": 20_000, "months_a
 
 
 def credit_memo(spark, **changes):
-    return credit_memos(underwrite(frame(spark, "credit_requests", [request(7, **changes)]))).first().memo
+    decided = underwrite(frame(spark, "credit_requests", [request(7, **changes)]))
+    return credit_memos(decided).first().memo
 
 
 def review_memo(spark, **changes):

@@ -47,7 +47,9 @@ def funded_book(spark, borrowers):
 
 
 def random_profile(chance):
-    return dict(zip(PROFILE, (chance.randrange(500, 800), chance.uniform(0.5, 1.5), chance.random())))
+    return dict(
+        zip(PROFILE, (chance.randrange(500, 800), chance.uniform(0.5, 1.5), chance.random()))
+    )
 
 
 def area_under_curve(risk, defaulted):
@@ -65,14 +67,20 @@ def test_odds_ratios_maximise_the_likelihood(spark, medium_data):
 
     for target, label in labels.items():
         terms = [row for row in fitted if row.target == target]
-        assert [row[1:3] for row in terms] == [(name, len(label)) for name in ["intercept", *PROFILE]]
+        assert [row[1:3] for row in terms] == [
+            (name, len(label)) for name in ["intercept", *PROFILE]
+        ]
         figures = rows.loc[label.index, PROFILE].to_numpy()
-        design = np.column_stack([np.ones(len(label)), (figures - figures.mean(0)) / figures.std(0)])
+        design = np.column_stack(
+            [np.ones(len(label)), (figures - figures.mean(0)) / figures.std(0)]
+        )
         predicted = 1 / (1 + np.exp(-design @ np.log([row.odds_ratio for row in terms])))
         assert np.abs(design.T @ (label - predicted)).max() / len(label) < 1e-9
 
 
-@pytest.mark.parametrize("flaw", ["empty", "one class", "constant", "collinear", "separated", "touching"])
+@pytest.mark.parametrize(
+    "flaw", ["empty", "one class", "constant", "collinear", "separated", "touching"]
+)
 def test_odds_ratios_are_null_without_a_unique_finite_fit(spark, flaw):
     chance, borrowers = random.Random(5), []
     for _ in range(0 if flaw == "empty" else 80):
@@ -111,7 +119,9 @@ def test_the_default_model_is_calibrated_and_beats_the_score_alone(spark, large_
 
 def test_the_default_model_learns_nothing_from_newer_loans(spark, medium_data, tmp_path):
     applications = table_rows(medium_data, "applications")
-    older = {row["application_id"] for row in applications if (row["application_date"] or "") < "2024"}
+    older = {
+        row["application_id"] for row in applications if (row["application_date"] or "") < "2024"
+    }
     loans = [
         row if row["application_id"] in older else row | {"status": "Default"}
         for row in table_rows(medium_data, "loan_performance")
@@ -134,21 +144,31 @@ def test_every_awkward_application_gets_a_probability(spark, tmp_path, size):
     assert all(0 < row.default_probability < 1 for row in scored)
 
 
-@pytest.mark.parametrize(("scores", "default_share"), [(12, 0.3), (12, 0.0), (9, 0.5), (5, 0.2), (4, 0.2)])
+@pytest.mark.parametrize(
+    ("scores", "default_share"), [(12, 0.3), (12, 0.0), (9, 0.5), (5, 0.2), (4, 0.2)]
+)
 def test_tier_cutoffs_equal_a_search_of_every_split(spark, scores, default_share):
     chance = random.Random(scores)
     loans = [
-        (600 + min(chance.randrange(scores), chance.randrange(scores)), chance.random() < default_share)
+        (
+            600 + min(chance.randrange(scores), chance.randrange(scores)),
+            chance.random() < default_share,
+        )
         for _ in range(100)
     ] + [(600 + scores - 1, False)] * 3
     best = None
     for cuts in combinations(sorted({score for score, _ in loans})[1:], 4):
-        bands = [[row for row in loans if low <= row[0] < high] for low, high in pairwise([0, *cuts, 999])]
-        tallies = [(min(band)[0], max(band)[0], len(band), sum(bad for _, bad in band)) for band in bands]
+        bounds = pairwise([0, *cuts, 999])
+        bands = [[row for row in loans if low <= row[0] < high] for low, high in bounds]
+        tallies = [
+            (min(band)[0], max(band)[0], len(band), sum(bad for _, bad in band)) for band in bands
+        ]
         impurity = sum(Fraction(bad * (size - bad), size) for *_, size, bad in tallies)
         if min(map(len, bands)) * 20 >= len(loans) and (best is None or impurity < best[0]):
             best = impurity, tallies[::-1]
-    borrowers = [({"credit_score": score}, bad) for score, bad in [*loans, (999, True), (None, True)]]
+    borrowers = [
+        ({"credit_score": score}, bad) for score, bad in [*loans, (999, True), (None, True)]
+    ]
 
     learned = learned_tier_cutoffs(*funded_book(spark, borrowers)).collect()
 
@@ -204,8 +224,10 @@ def least_error_found(points):
 
 @pytest.mark.parametrize("source", ["small", "medium", "awkward"])
 def test_segments_are_settled_and_near_the_best(spark, request, tmp_path, output_dir, source):
-    awkward = source == "awkward"
-    data_dir = write_awkward_tables(tmp_path, 300, 8) if awkward else request.getfixturevalue(f"{source}_data")
+    if source == "awkward":
+        data_dir = write_awkward_tables(tmp_path, 300, seed=8)
+    else:
+        data_dir = request.getfixturevalue(f"{source}_data")
 
     rows = modelling.borrower_segments(spark, data_dir, output_dir).toPandas()
 
@@ -215,7 +237,9 @@ def test_segments_are_settled_and_near_the_best(spark, request, tmp_path, output
     assert len(rows) == len(outcomes(data_dir).query(f"{PLAUSIBLE} and 0 < dti_ratio <= 3"))
     assert list(means.index) == [1, 2, 3, 4, 5] and means.credit_score.is_monotonic_increasing
     assert (distances.argmin(axis=1) + 1 == rows.segment).mean() >= 0.99
-    assert distances[rows.index, rows.segment - 1].sum() <= 1.03 * least_error_found(points.to_numpy())
+    assert distances[
+        rows.index, rows.segment - 1
+    ].sum() <= 1.03 * least_error_found(points.to_numpy())
     profiles = StoredTable(spark, output_dir, "segment_profiles").read().collect()
     assert dict(row[:2] for row in profiles) == rows.segment.value_counts().to_dict()
 
@@ -235,16 +259,25 @@ def test_nearly_equal_applicants_still_fill_the_segments(spark, distinct):
     assert len({(row.ltv_ratio, row.segment) for row in segmented}) == distinct
 
 
-def test_the_forecast_beats_last_year_on_held_out_months(spark, large_data):
-    rows = country_revenue_forecast(read_table(spark, large_data, "bike_orders")).toPandas()
-    errors = rows[["forecast_revenue", "baseline_revenue"]].sub(rows.actual_revenue, axis=0).abs().sum()
+@pytest.mark.parametrize("freak_day", [None, "2022-11-05", "2023-06-01", "2024-03-09"])
+def test_the_forecast_beats_last_year_on_held_out_months(spark, large_data, freak_day):
+    freak = order("x", country="Norquell", order_date=freak_day, revenue=1e7)
+    orders = read_table(spark, large_data, "bike_orders").union(
+        frame(spark, "bike_orders", [freak])
+    )
+    rows = country_revenue_forecast(orders).toPandas()
+    errors = rows[
+        ["forecast_revenue", "baseline_revenue"]
+    ].sub(rows.actual_revenue, axis=0).abs().sum()
     assert errors.forecast_revenue < 0.8 * errors.baseline_revenue
 
 
 def test_the_forecast_sees_only_earlier_months(spark):
     def orders_in(country, months, revenue):
         days = {month: f"{2022 + month // 12}-{month % 12 + 1:02}-09" for month in months}
-        return [order("x", country=country, order_date=days[at], revenue=revenue(at)) for at in days]
+        return [
+            order("x", country=country, order_date=days[at], revenue=revenue(at)) for at in days
+        ]
 
     rows = [
         *orders_in("Growing", range(26), lambda month: (10 + month % 12) * 1.5 ** (month // 12)),

@@ -9,6 +9,7 @@ from lendwheel.catalog import runnables
 from lendwheel.operators import memos, portfolio, review, risk
 from lendwheel.operators.underwriting import underwrite
 from lendwheel.relational import ordered
+from lendwheel.relational.joins import having_keys
 from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
 from lendwheel.sources.tables import read_table
@@ -19,6 +20,12 @@ QUERIES = {name: query for name, query in runnables().items() if ".plans." in qu
 JIT_LIMIT = 8_000
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WITHOUT_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
+SKEW_AT_TEST_SIZE = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def longest_method(result):
@@ -107,27 +114,39 @@ def copies_of(spark, table, row, count, **columns):
 
 @pytest.mark.parametrize(
     "report",
-    [portfolio.default_by_tier, portfolio.delinquent_loans, risk.tier_funnel, risk.vintage_default_rates],
+    [
+        portfolio.default_by_tier,
+        portfolio.delinquent_loans,
+        risk.tier_funnel,
+        risk.vintage_default_rates,
+    ],
 )
 def test_a_hot_application_id_is_split_over_tasks(spark, report):
     number = F.col("id")
     hot = F.when(number % 3 == 0, 0).otherwise(number)
-    applications = copies_of(
-        spark, "applications", application(0), 90_000, application_id=hot, credit_tier=F.hex(F.hash(number))
+    varied = {"application_id": hot, "credit_tier": F.hex(F.hash(number))}
+    applications = copies_of(spark, "applications", application(0), 90_000, **varied)
+    loans = copies_of(
+        spark, "loan_performance", loan(0, 0, status="Default"), 30_000, application_id=number
     )
-    loans = copies_of(spark, "loan_performance", loan(0, 0, status="Default"), 30_000, application_id=number)
-    scaled_down = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, AS_IF_LARGE | scaled_down):
+    with settings(spark, AS_IF_LARGE | SKEW_AT_TEST_SIZE):
         result = report(applications, loans)
         result.collect()
     assert "skew=true" in plan_of(result)
 
 
+def test_a_hot_stored_key_is_split_when_a_large_batch_is_merged(spark):
+    number = F.col("id")
+    stored = spark.range(0, 90_000, 1, 16).select(
+        F.when(number % 3 == 0, 0).otherwise(number).alias("key"), F.hex(F.hash(number)).alias("x")
+    )
+    batch_keys = spark.range(60_000).select((number % 30_000).alias("key")).distinct()
+    with settings(spark, AS_IF_LARGE | SKEW_AT_TEST_SIZE):
+        result = having_keys(stored, batch_keys)
+        result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_an_id_that_is_hot_in_both_tables_is_counted_without_pairing(spark):
     applications = copies_of(spark, "applications", application(1), 1_000_000)
     loans = copies_of(spark, "loan_performance", loan(1, 1), 1_000_000)
@@ -137,7 +156,9 @@ def test_an_id_that_is_hot_in_both_tables_is_counted_without_pairing(spark):
 
 def test_the_search_for_a_slot_grows_with_the_logarithm_of_the_slots(spark, monkeypatch):
     monkeypatch.setattr(ordered, "TARGET_ROWS_PER_SLOT", 1)
-    rows = spark.range(ordered.MAX_SLOTS * ordered.MIN_ROWS_PER_SLOT).withColumn("team", F.col("id") % 3)
+    rows = spark.range(ordered.MAX_SLOTS * ordered.MIN_ROWS_PER_SLOT).withColumn(
+        "team", F.col("id") % 3
+    )
     with settings(spark, WITHOUT_REPLANNING):
         ranked = ordered.with_running_figures(rows, ["id"], within="team", rank="rank")
         assert f"{ordered.MAX_SLOTS}), REPARTITION" in plan_of(ranked)

@@ -10,7 +10,12 @@ from lendwheel.relational.boxplot import box_statistics
 from lendwheel.relational.histogram import histograms
 from lendwheel.relational.joins import KeyFilter, join_lookup
 from lendwheel.relational.ordered import descending, with_running_figures
-from lendwheel.relational.rows import first_per_key, last_per_key, literal_table, sort_spreading_ties
+from lendwheel.relational.rows import (
+    first_per_key,
+    last_per_key,
+    literal_table,
+    sort_spreading_ties,
+)
 from lendwheel.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from tests.support import assert_same_rows, by_key, plan_of, records, settings
 
@@ -23,7 +28,9 @@ def points(spark, teams, hot_share, size=3_000):
     rows = [
         (
             "hot" if chance.random() < 0.4 else chance.choice(names),
-            7.0 if chance.random() < hot_share else chance.choice([None, -0.0, chance.randrange(500)]),
+            7.0 if chance.random() < hot_share else chance.choice(
+                [None, -0.0, chance.randrange(500)]
+            ),
             chance.choice([None, chance.randrange(-400, 4_000) / 4]),
         )
         for _ in range(size)
@@ -43,10 +50,14 @@ def test_running_figures_equal_a_plain_window(spark, monkeypatch, within, teams,
     rows = points(spark, teams, hot_share)
     group = [within] if within else []
     window = Window.partitionBy(*group).orderBy(F.desc("x"))
-    expected = rows.withColumns({"sum": F.sum("amount").over(window), "rank": F.rank().over(window)})
+    expected = rows.withColumns(
+        {"sum": F.sum("amount").over(window), "rank": F.rank().over(window)}
+    )
 
     actual = records(
-        with_running_figures(rows, descending("x"), within=within, sums={"sum": "amount"}, rank="rank")
+        with_running_figures(
+            rows, descending("x"), within=within, sums={"sum": "amount"}, rank="rank"
+        )
     )
 
     assert_same_rows(actual, records(expected))
@@ -63,7 +74,9 @@ def test_a_running_sum_is_null_until_its_first_amount(spark):
 
 def test_a_huge_tie_is_ranked_in_several_tasks(spark, monkeypatch):
     monkeypatch.setattr(ordered, "TARGET_ROWS_PER_SLOT", 2_500)
-    rows = spark.range(0, 40_000, 1, 32).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("x"))
+    rows = spark.range(0, 40_000, 1, 32).select(
+        F.when(F.col("id") % 4 == 0, F.col("id")).alias("x")
+    )
     assert largest_partition_share(with_running_figures(rows, ["x"], rank="rank")) < 0.15
 
 
@@ -74,7 +87,9 @@ def test_identical_rows_are_sorted_in_several_tasks(spark):
 
 
 def test_one_row_per_key_keeps_its_nulls(spark):
-    rows = literal_table(spark, [("a", 1, 5), ("a", 2, None), (None, 1, None), (None, 3, 8)], POINTS)
+    rows = literal_table(
+        spark, [("a", 1, 5), ("a", 2, None), (None, 1, None), (None, 3, 8)], POINTS
+    )
     assert set(last_per_key(rows, ["team"], ["x"]).collect()) == {("a", 2, None), (None, 3, 8)}
     assert set(first_per_key(rows, ["team"], ["x"]).collect()) == {("a", 1, 5), (None, 1, None)}
 
@@ -125,7 +140,9 @@ def test_box_statistics_agree_with_numpy(spark):
         "single": np.array([5.0]),
     }
     rows = [(team, value, None) for team, values in samples.items() for value in [*values, None]]
-    boxes = by_key(box_statistics(literal_table(spark, rows, POINTS), "team", list(samples), "x"), "team")
+    boxes = by_key(
+        box_statistics(literal_table(spark, rows, POINTS), "team", list(samples), "x"), "team"
+    )
 
     for team, values in samples.items():
         q1, median, q3 = np.percentile(values, [25, 50, 75])

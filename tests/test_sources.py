@@ -45,7 +45,8 @@ LINE_FAULTS = {
 
 PAYLOAD_FAULTS = {
     ' {"request_id": 1}\n': None,
-    '{"request_id": 1, "annual_income": 1e5, "vehicle_value": 123456789012345678901234567890}': None,
+    '{"request_id": 1, "annual_income": 1e5}': None,
+    '{"request_id": 1, "vehicle_value": 123456789012345678901234567890}': None,
     '{"request_id": "x", "request_id": 1}': None,
     '{"request_id": 1, "Credit_Score": "x", "more": {"a": 1, "a": [2]}, "_seal": 3}': None,
     '{"request_id": 1, "_seal": "x", "unreadable": "x"}': None,
@@ -109,7 +110,9 @@ def test_a_line_keeps_its_values_exactly(spark):
 
 
 def test_each_message_gets_its_verdict(spark):
-    assert {row.payload: row.fault for row in parsed_messages(spark, PAYLOAD_FAULTS)} == PAYLOAD_FAULTS
+    assert {
+        row.payload: row.fault for row in parsed_messages(spark, PAYLOAD_FAULTS)
+    } == PAYLOAD_FAULTS
 
 
 def test_absent_and_null_members_take_their_defaults(spark):
@@ -136,7 +139,9 @@ def test_a_message_keeps_its_values_exactly(spark):
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_give_back_what_was_written(spark, tmp_path, file_format):
-    texts = [None, "", " a ", "\r", "a\r\nb", "\\", '\\"', '""', ",", "#", "\0", "\ufeff", "\\N", "null"]
+    texts = [
+        None, "", " a ", "\r", "a\r\nb", "\\", '\\"', '""', ",", "#", "\0", "\ufeff", "\\N", "null"
+    ]
     numbers = [None, 0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e23]
     rows = [
         order(text, customer_name=text, order_qty=at, margin_pct=numbers[at % len(numbers)])
@@ -146,7 +151,9 @@ def test_files_give_back_what_was_written(spark, tmp_path, file_format):
 
     write_files(frame(spark, "bike_orders", rows), folder, file_format)
 
-    assert records(load_table(spark, "bike_orders", folder, file_format).orderBy("order_qty")) == rows
+    assert records(
+        load_table(spark, "bike_orders", folder, file_format).orderBy("order_qty")
+    ) == rows
 
 
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):

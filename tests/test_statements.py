@@ -55,7 +55,9 @@ AWKWARD_SIZES = {"awkward": 400, "sparse": 7, "empty": 0}
 def data_dir(request, medium_data, tmp_path_factory):
     if request.param == "sample":
         return medium_data
-    return write_awkward_tables(tmp_path_factory.mktemp("data"), AWKWARD_SIZES[request.param], seed=1)
+    return write_awkward_tables(
+        tmp_path_factory.mktemp("data"), AWKWARD_SIZES[request.param], seed=1
+    )
 
 
 @pytest.mark.parametrize("name", WITH_STATEMENT)

@@ -96,7 +96,9 @@ def test_merges_give_one_table_in_any_order(spark, monkeypatch, table, batches,
         merged.merge(literal_table(spark, deliveries[batch], VERSIONS))
 
     untouched = ("b", "start", None)
-    assert sorted(merged.read().collect()) == [("a", None, 3), untouched, untouched, ("c", "newer", 2)]
+    assert sorted(merged.read().collect()) == [
+        ("a", None, 3), untouched, untouched, ("c", "newer", 2)
+    ]
     assert len(table.labels()) <= compact_after
 
 
@@ -108,7 +110,7 @@ def test_a_merge_shows_and_writes_only_what_changes(spark, table):
         assert change.added.collect() == [("a", "y", 4)]
         assert change.replaced.collect() == [("a", "x", 5)]
 
-    assert table.read(slice(1, None)).collect() == [("a", "y", 4)]
+    assert table.read_layers().added.collect() == [("a", "y", 4)]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -40,7 +40,11 @@ FILE_BY_FILE = Pacing(max_files=1)
         (stream_daily_decisions, [("daily_decisions", 1)]),
         (
             stream_monthly_sales,
-            [("live_monthly_sales_orders", 0), ("live_monthly_sales", 0), ("live_monthly_sales_orders", 1)],
+            [
+                ("live_monthly_sales_orders", 0),
+                ("live_monthly_sales", 0),
+                ("live_monthly_sales_orders", 1),
+            ],
         ),
         (
             stream_portfolio_status,
@@ -68,7 +72,9 @@ def test_compaction_during_a_stream_changes_nothing(spark, monkeypatch, tmp_path
     assert_same_rows(records(streamed), run_sql(data_dir, statement_of(job)))
 
 
-def test_each_request_is_decided_once_from_its_first_message(spark, large_data, tmp_path, output_dir):
+def test_each_request_is_decided_once_from_its_first_message(
+    spark, large_data, tmp_path, output_dir
+):
     messages = table_rows(large_data, "request_messages")
     random.Random(11).shuffle(messages)
     data_dir = deliver(tmp_path / "stream", request_messages=messages[0::3])
@@ -84,7 +90,9 @@ def test_each_request_is_decided_once_from_its_first_message(spark, large_data,
     source = {row["request_id"]: message_id for message_id, row in requests.items()}
     as_table = deliver(tmp_path / "batch", credit_requests=requests.values(), policy_scenarios=[])
     expected = run_sql(as_table, named_statement("underwrite_requests"))
-    assert_same_rows(decisions, [row | {"message_id": source[row["request_id"]]} for row in expected])
+    assert_same_rows(
+        decisions, [row | {"message_id": source[row["request_id"]]} for row in expected]
+    )
     quarantine = StoredTable(spark, output_dir, "live_decisions_quarantine").read()
     assert sorted(row.message_id for row in quarantine.collect()) == sorted(
         row["message_id"] for row in messages if not first_valid_requests([row])
@@ -115,7 +123,9 @@ def test_a_loan_joins_changes_and_leaves_the_watchlist(spark, tmp_path, output_d
     def listed_after(*updates):
         data_dir = deliver(tmp_path, loan_updates=updates)
         listed = stream_delinquency_watchlist(spark, data_dir, output_dir).collect()
-        return [(row.delinquent_since.month, row.report_date.month, row.credit_score) for row in listed]
+        return [
+            (row.delinquent_since.month, row.report_date.month, row.credit_score) for row in listed
+        ]
 
     late = {"days_past_due": 45}
     assert listed_after(update(1, 1, 1, **late), update(2, 1, 4, **late)) == [(1, 4, 610)]
@@ -125,7 +135,8 @@ def test_a_loan_joins_changes_and_leaves_the_watchlist(spark, tmp_path, output_d
 
 
 @pytest.mark.parametrize(
-    ("job", "table"), [(stream_underwriting, "request_messages"), (stream_monthly_sales, "order_feed")]
+    ("job", "table"),
+    [(stream_underwriting, "request_messages"), (stream_monthly_sales, "order_feed")],
 )
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, job, table):
     (tmp_path / f"{table}.parquet").mkdir()

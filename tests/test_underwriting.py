@@ -66,7 +66,9 @@ def requests(spark, *changes):
 
 def test_every_branch_of_the_decision(spark):
     decided = underwrite(requests(spark, *(case[0] for case in OUTCOMES))).orderBy("request_id")
-    outcomes = decided.select("decision", "decline_code", "rate", "approved_amount", "monthly_payment")
+    outcomes = decided.select(
+        "decision", "decline_code", "rate", "approved_amount", "monthly_payment"
+    )
     assert outcomes.collect() == [case[1:] for case in OUTCOMES]
 
 
@@ -80,7 +82,9 @@ def test_a_counter_offer_keeps_the_figures_of_the_request(spark):
 
 
 def test_a_decline_names_every_breach(spark):
-    (row,) = underwrite(requests(spark, {"annual_income": 20_000, "vehicle_value": 20_000})).collect()
+    (row,) = underwrite(
+        requests(spark, {"annual_income": 20_000, "vehicle_value": 20_000})
+    ).collect()
     assert [flag.code for flag in row.flags] == ["LTV", "DTI", "INCOME"]
     assert row.decline_reason == (
         "LTV of 140.0% is over the Super Prime limit of 120.0%; "
@@ -100,7 +104,9 @@ def test_an_interest_free_policy_divides_the_amount(spark):
 
 
 def test_a_higher_score_never_pays_more(spark):
-    priced = price_requests(requests(spark, *({"credit_score": score} for score in range(300, 851))))
+    priced = price_requests(
+        requests(spark, *({"credit_score": score} for score in range(300, 851)))
+    )
     rates = [row.rate for row in priced.orderBy("credit_score").collect()]
     assert rates == sorted(rates, reverse=True)
 
@@ -130,7 +136,9 @@ def test_approved_and_invalid_requests_skip_review(spark):
 
 
 def test_scenarios_give_the_same_result_over_several_scans(spark, monkeypatch, small_data):
-    tables = [read_table(spark, small_data, name) for name in ("credit_requests", "policy_scenarios")]
+    tables = [
+        read_table(spark, small_data, name) for name in ("credit_requests", "policy_scenarios")
+    ]
     in_one_scan = records(what_if.policy_what_if(*tables))
     monkeypatch.setattr(what_if, "SCENARIOS_PER_SCAN", 5)
     assert_same_rows(records(what_if.policy_what_if(*tables)), in_one_scan)
@@ -161,7 +169,9 @@ def test_the_largest_amount_equals_a_search_of_every_dollar(spark, tmp_path):
         (F.col("asked") - asked).alias("extra_down_payment"),
     )
     approvable = (F.col("decision") == "APPROVE") & (asked >= 1)
-    searched = decide(every_dollar).groupBy("request_id").agg(F.max(F.when(approvable, offer)).alias("best"))
+    searched = decide(every_dollar).groupBy("request_id").agg(
+        F.max(F.when(approvable, offer)).alias("best")
+    )
 
     solved = records(what_if.largest_approvable_amount(book))
 
@@ -171,11 +181,16 @@ def test_the_largest_amount_equals_a_search_of_every_dollar(spark, tmp_path):
 
 def test_one_dollar_above_the_largest_amount_is_not_approved(spark, medium_data):
     book = read_table(spark, medium_data, "credit_requests")
-    largest = {row.request_id: row.max_amount for row in what_if.largest_approvable_amount(book).collect()}
+    largest = {
+        row.request_id: row.max_amount for row in what_if.largest_approvable_amount(book).collect()
+    }
     breaching = [row for row in records(book) if row["request_id"] in largest]
 
     def decisions_at(amounts):
-        rows = [row | {"loan_amount_requested": amounts(largest[row["request_id"]])} for row in breaching]
+        rows = [
+            row | {"loan_amount_requested": amounts(largest[row["request_id"]])}
+            for row in breaching
+        ]
         return {row.decision for row in decide(frame(spark, "credit_requests", rows)).collect()}
 
     assert decisions_at(lambda amount: amount) <= {"APPROVE", "INVALID"}
