@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import sys
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -10,7 +11,9 @@ from pathlib import Path
 from lendwheel.catalog import Runnable, runnables
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.session import build_session
+from lendwheel.sources.tables import MissingColumnsError
 from lendwheel.storage.files import FILE_FORMATS
+from lendwheel.storage.filesystem import Location
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.runner import Pacing
 
@@ -23,7 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.pacing = Pacing(max_files=options.max_files, interval=options.every)
 
     spark = build_session(f"lendwheel {runnable.__name__}")
-    result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
+    if not Location(spark, options.data_dir).exists():
+        sys.exit(f"lendwheel: there is no input folder {options.data_dir}")
+    try:
+        result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
+    except MissingColumnsError as error:
+        sys.exit(f"lendwheel: {error}")
     if output_dir and "output_dir" not in parameters:
         table = StoredTable(spark, output_dir, runnable.__name__, file_format=options.format)
         result = table.replace(result)

@@ -8,9 +8,9 @@ function               0.125  2.675  1.005  used for
 ``round_binary``       0.12   2.67   1.00   underwriting, where a cent can move a limit
 =====================  =====  =====  =====  ==========================================
 
-Spark's ``round`` and ``bround`` print every double and parse it into a big decimal. These stay in
-machine arithmetic, and the first two also see a half through the noise that a sum or a quotient
-leaves in its last bits, so a result does not depend on the order in which rows were added.
+The first two are for computed figures. They see a half through the noise that a sum or a quotient
+leaves in its last bits, so a result does not depend on the order in which rows were added. A stored
+figure has no such noise and is taken as it is written, by Spark's own ``round``.
 """
 
 from pyspark.sql import Column

@@ -127,9 +127,9 @@ def risk_exposure_by_tier(applications: DataFrame) -> DataFrame:
         .groupBy("credit_tier")
         .agg(
             round_half_away(F.avg("ltv_ratio"), 3).alias("avg_ltv"),
-            round_half_away(F.max("ltv_ratio"), 3).alias("max_ltv"),
+            F.round(F.max("ltv_ratio"), 3).alias("max_ltv"),
             round_half_away(F.avg("dti_ratio"), 3).alias("avg_dti"),
-            round_half_away(F.max("dti_ratio"), 3).alias("max_dti"),
+            F.round(F.max("dti_ratio"), 3).alias("max_dti"),
             F.count("*").alias("approved_loans"),
         )
         .orderBy(F.avg("credit_score").desc(), "credit_tier")
@@ -147,8 +147,8 @@ def high_risk_applications(
             "application_id",
             "credit_tier",
             "credit_score",
-            round_half_away("ltv_ratio", 3).alias("ltv"),
-            round_half_away("dti_ratio", 3).alias("dti"),
+            F.round("ltv_ratio", 3).alias("ltv"),
+            F.round("dti_ratio", 3).alias("dti"),
             "loan_amount",
             "decision",
         )

@@ -169,8 +169,8 @@ def delinquent_loans(
             "credit_tier",
             "credit_score",
             "loan_amount",
-            round_half_away("ltv_ratio", 3).alias("ltv"),
-            round_half_away("dti_ratio", 3).alias("dti"),
+            F.round("ltv_ratio", 3).alias("ltv"),
+            F.round("dti_ratio", 3).alias("dti"),
             "state",
         )
         .transform(sort_spreading_ties, F.desc("days_past_due"), "loan_id")
@@ -201,7 +201,7 @@ def running_funded_total(applications: DataFrame, loans: DataFrame) -> DataFrame
     ).select(
         "funded_date",
         "loan_id",
-        round_half_away("loan_amount", 2).alias("loan_amount"),
+        F.round("loan_amount", 2).alias("loan_amount"),
         round_half_away("running", 2).alias("running_portfolio_total"),
     )
 
@@ -216,8 +216,8 @@ def above_average_ltv(applications: DataFrame, loans: DataFrame) -> DataFrame:
             "loan_id",
             "credit_tier",
             "credit_score",
-            round_half_away("ltv_ratio", 3).alias("ltv"),
-            round_half_away("loan_amount", 2).alias("loan_amount"),
+            F.round("ltv_ratio", 3).alias("ltv"),
+            F.round("loan_amount", 2).alias("loan_amount"),
             "status",
         )
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.sources.schemas import SCHEMAS
 from lendwheel.storage.files import read_files
-from lendwheel.storage.filesystem import child
+from lendwheel.storage.filesystem import Location, child, exact_pattern
 
 LOAN_BOOK = ("applications", "loan_performance")
-_TASKS_PER_SPLIT = 8
+# Compressed bytes per core: below the first Spark leaves cores idle, the second is worth a task.
+_BUSY_BYTES, _WORTHWHILE_BYTES = 2 * 2**20, 128 * 2**10
 
 
 class MissingColumnsError(ValueError):
@@ -35,14 +36,14 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def load_table(
     spark: SparkSession, name: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read the named table from Parquet, CSV or JSON files."""
+    """Read the named table from the Parquet, CSV or JSON files at a path or pattern."""
     text_schema = None if file_format == "parquet" else SCHEMAS[name]
     return conform(read_files(spark, text_schema, [path], file_format), name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table from a data folder."""
-    return load_table(spark, name, table_path(data_dir, name))
+    return load_table(spark, name, exact_pattern(table_path(data_dir, name)))
 
 
 def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -52,10 +53,11 @@ def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFra
     core. Only a table too small to fill the cores is dealt out; a larger one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    splits, cores = rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if not 0 < 2 * splits <= cores:
+    size = Location(spark, table_path(data_dir, name)).size()
+    cores = spark.sparkContext.defaultParallelism
+    if not 2 * _WORTHWHILE_BYTES <= size < cores * _BUSY_BYTES:
         return rows
-    return rows.repartition(min(cores, splits * _TASKS_PER_SPLIT), rows.columns[0])
+    return rows.repartition(min(cores, size // _WORTHWHILE_BYTES), rows.columns[0])
 
 
 def read_loan_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

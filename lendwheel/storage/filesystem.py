@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can read."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +10,11 @@ def child(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def exact_pattern(location: str) -> str:
+    """A pattern that matches only this location. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -15,6 +22,9 @@ class Location:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path)
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
@@ -24,10 +34,14 @@ class Location:
 
     def entries(self) -> list[str]:
         """The names within this folder; none if it does not exist."""
-        if not self._system.exists(self._path):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def signature(self) -> str:
         """A text that changes when files here are added, dropped or rewritten."""
         summary = self._system.getContentSummary(self._path)
@@ -36,7 +50,7 @@ class Location:
 
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._path.toString())
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

@@ -13,7 +13,10 @@ from lendwheel.relational.rows import first_per_key, last_per_key
 from lendwheel.storage.scratch import cached
 from lendwheel.storage.stored import StoredTable
 
+# After this many writes the appended ones are folded into one. Only when they have grown to this
+# share of the table is all of it rewritten, so small merges never cost a rewrite.
 COMPACT_AFTER_WRITES = 64
+REWRITE_FROM_SHARE = 0.1
 
 
 class Change(NamedTuple):
@@ -82,8 +85,12 @@ class KeyedTable:
     def put(self, winners: DataFrame, label: str | None = None) -> None:
         """Store rows, one per key, that are known to beat the stored ones."""
         self.table.append(winners, label)
-        if len(self.table.labels()) > COMPACT_AFTER_WRITES:
+        if len(self.table.labels()) <= COMPACT_AFTER_WRITES:
+            return
+        if self.table.appended_share() >= REWRITE_FROM_SHARE:
             self.compact()
+        else:
+            self.table.replace_appended(self._winners(self.table.read_layers().added))
 
     def compact(self) -> None:
         """Rewrite the table as one write in key order, in which a key's file is quick to find."""

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwheel.storage.filesystem import Location, child
+from lendwheel.storage.filesystem import Location, child, exact_pattern
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = child(scratch_folder(spark, "stage"), "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(exact_pattern(location))
 
 
 @contextmanager

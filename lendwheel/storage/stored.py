@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from lendwheel.relational.rows import literal_table
 from lendwheel.storage.files import COMPLETION_MARKER, read_files, write_files
-from lendwheel.storage.filesystem import Location, child
+from lendwheel.storage.filesystem import Location, child, exact_pattern
 
-_FULL, _ADDED = "full", "added"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED})-([\w-]+)")
+# A write holds the whole table, further rows, or a replacement for all rows added since.
+_FULL, _ADDED, _FOLDED = "full", "added", "folded"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_FOLDED})-([\w-]+)")
 
 
 class _Write(NamedTuple):
@@ -66,7 +67,7 @@ class StoredTable:
         self._folder = Location(spark, self.location)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return any(map(self._is_complete, reversed(self._attempts())))
 
     def labels(self) -> list[str]:
         """The labels of the writes that make up the table, oldest first."""
@@ -93,12 +94,24 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        self._write(rows, _FULL, label)
+        if label not in self.labels():
+            self._write(rows, _FULL, label)
         return self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to the table."""
-        self._write(rows, _ADDED, label)
+        if not any(write.label == label and self._is_complete(write) for write in self._attempts()):
+            self._write(rows, _ADDED if self.exists() else _FULL, label)
+
+    def replace_appended(self, rows: DataFrame) -> None:
+        """Put these rows in the place of all that were appended, leaving the first write alone."""
+        self._write(rows, _FOLDED, None)
+
+    def appended_share(self) -> float:
+        """The share of the table's bytes that were appended to its first write."""
+        folders = (child(self.location, write.folder) for write in self._current())
+        sizes = [Location(self.spark, folder).size() for folder in folders]
+        return sum(sizes[1:]) / max(sum(sizes), 1)
 
     def insert_new(self, rows: DataFrame, key: str) -> None:
         """Create the table from the rows, or add those whose ``key`` it does not hold yet."""
@@ -116,7 +129,7 @@ class StoredTable:
         ]
 
     def _read(self, writes: list[_Write]) -> DataFrame:
-        if folders := [child(self.location, write.folder) for write in writes]:
+        if folders := [exact_pattern(child(self.location, write.folder)) for write in writes]:
             return read_files(self.spark, self._schema, folders, self._file_format)
         if self._schema is None:
             raise FileNotFoundError(f"no complete table at {self.location}")
@@ -124,8 +137,6 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
         self._schema = rows.schema
-        if label is not None and label in self.labels():
-            return
         folder = _Write(self.next_number(), kind, label or uuid.uuid4().hex[:12]).folder
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
@@ -135,11 +146,15 @@ class StoredTable:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.entries()))
         return sorted(_Write(int(match[1]), match[2], match[3]) for match in matches)
 
+    def _is_complete(self, write: _Write) -> bool:
+        return self._folder.holds(child(write.folder, COMPLETION_MARKER))
+
     def _current(self) -> list[_Write]:
-        newest_first = []
+        newest_first, folded = [], False
         for write in reversed(self._attempts()):
-            if self._folder.holds(child(write.folder, COMPLETION_MARKER)):
+            if (write.kind == _FULL or not folded) and self._is_complete(write):
                 newest_first.append(write)
                 if write.kind == _FULL:
                     break
+                folded = write.kind == _FOLDED
         return newest_first[::-1]

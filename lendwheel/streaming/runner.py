@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.sources.schemas import SCHEMAS
 from lendwheel.sources.tables import conform, table_path
-from lendwheel.storage.filesystem import Location, child
+from lendwheel.storage.filesystem import Location, child, exact_pattern
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ UNTIL_CAUGHT_UP = Pacing()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing) -> DataFrame:
     """The named table's files as a stream, under its declared schema."""
-    path = table_path(data_dir, name)
-    location = Location(spark, path)
+    location = Location(spark, table_path(data_dir, name))
+    path = exact_pattern(table_path(data_dir, name))
     has_files = any(not entry.startswith(("_", ".")) for entry in location.entries())
     schema = spark.read.parquet(path).schema if has_files else SCHEMAS[name]
     if location.is_file():

@@ -43,7 +43,7 @@ def stream_monthly_sales(
     output_dir = output_dir or scratch_folder(spark, "monthly-sales")
     table = partial(StoredTable, spark, output_dir)
     published = table("live_monthly_sales", MONTHLY_SALES)
-    quarantine = table("live_monthly_sales_quarantine")
+    quarantine = KeyedTable(table("live_monthly_sales_quarantine"), ["line_id"], ["received_at"])
     orders = KeyedTable(table("live_monthly_sales_orders"), ["order_id"], LINE_ORDER)
     month = month_prefix(F.col("order_date").cast(TEXT))
     groups = {"year_month": month, "country": F.col("country")}
@@ -52,7 +52,7 @@ def stream_monthly_sales(
 
     def post(lines: DataFrame, label: str) -> None:
         with separated(lines, ORDER_FEED) as (valid, invalid):
-            quarantine.append(invalid, label)
+            quarantine.put(invalid, label)
             with orders.merging(valid, label) as change:
                 published.replace(_figures(ledger.post(change, label)), label)
 

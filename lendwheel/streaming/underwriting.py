@@ -46,11 +46,13 @@ def stream_underwriting(
     kept = ["request_id", *OUTCOME_COLUMNS, *MESSAGE_ORDER]
     decided = decide(parse_request_messages(messages, policy.default_term), policy, as_of)
     decisions = live_decisions(spark, output_dir, decided.select(*kept).schema)
-    quarantine = StoredTable(spark, output_dir, "live_decisions_quarantine")
+    quarantine = KeyedTable(
+        StoredTable(spark, output_dir, "live_decisions_quarantine"), ["message_id"], ["received_at"]
+    )
 
     def store(batch: DataFrame, label: str) -> None:
         with separated(batch, REQUEST_MESSAGES) as (valid, invalid):
-            quarantine.append(invalid, label)
+            quarantine.put(invalid, label)
             decisions.merge(valid, label)
 
     stream = decided.select(*kept, "payload", "fault")

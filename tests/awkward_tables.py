@@ -38,7 +38,7 @@ APPLICATION_VALUES = {
     "annual_income": [-1.0, 0.0, 30_000.5, 90_000.0, None],
     "loan_amount": MONEY,
     "ltv_ratio": [-0.1, 0.0, 0.8, 0.9, 1.0, 1.05, 1.1, 1.1125, 1.2, 99.0, 104.5, None],
-    "dti_ratio": [0.0, 0.33, 0.4, 0.4005, 0.43, 0.5, 0.6, None],
+    "dti_ratio": [0.0, 0.33, 0.4, 0.4005, 0.40349999999999997, 0.43, 0.5, 0.6, None],
     "interest_rate": [-1.0, 0.0, 5.0, 5.125, 5.25, 5.5, 5.75, 6.0, 6.125, 29.5, None],
     "term_months": [-12, 0, 1, 36, 60, None],
     "decision": ["Approved"] * 4 + ["Declined"] * 2 + ["approved", "Pending", None],

@@ -1,8 +1,10 @@
-"""Dealers' messages read one at a time with Python's JSON parser, to check the Spark jobs by."""
+"""Messages and feed lines read one at a time in plain Python, to check the Spark jobs by."""
 
 import json
 import math
+from datetime import date
 
+from lendwheel.sources.order_lines import TYPED_ORDERS
 from lendwheel.sources.schemas import CREDIT_REQUESTS
 
 _FITS = {
@@ -31,3 +33,45 @@ def first_valid_requests(messages):
             received = {"submitted_at": message["received_at"]}
             requests[message["message_id"]] = dict.fromkeys(_MEMBERS) | _DEFAULTS | given | received
     return requests
+
+
+def order_of(line):
+    """The typed order on a feed line, or ``None`` if the line is invalid."""
+    try:
+        order = {
+            field.name: _value(text, field.dataType.typeName()) if text else None
+            for field, text in zip(TYPED_ORDERS, _fields(line), strict=True)
+        }
+    except ValueError:
+        return None
+    return order if order["order_id"] else None
+
+
+def _fields(line):
+    pending = None
+    for piece in line.split(","):
+        pending = piece if pending is None else f"{pending},{piece}"
+        if pending.count('"') % 2:
+            continue
+        text = pending[1:-1].replace('""', '"') if '"' in pending else pending
+        if '"' in pending and pending != '"' + text.replace('"', '""') + '"':
+            raise ValueError("stray quote")
+        yield text
+        pending = None
+    if pending is not None:
+        raise ValueError("unclosed quote")
+
+
+def _value(text, kind):
+    if kind == "string":
+        return text
+    if kind == "date":
+        value = date.fromisoformat(text)
+        fits = value.isoformat() == text
+    else:
+        value = float(text) if kind == "double" else int(text)
+        digits = text.removeprefix("-").split(".")
+        fits = text.isascii() and all(map(str.isdigit, digits)) and _FITS[kind](value)
+    if not fits:
+        raise ValueError(text)
+    return value

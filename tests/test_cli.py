@@ -48,6 +48,11 @@ def test_a_bad_policy_file_is_reported(tmp_path, capsys):
     assert "base_rat" in capsys.readouterr().err
 
 
+def test_a_missing_input_folder_is_reported(tmp_path):
+    with pytest.raises(SystemExit, match="no input folder"):
+        cli.main(["top_customers", "--input", str(tmp_path / "absent")])
+
+
 def test_the_help_lists_everything(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

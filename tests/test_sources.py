@@ -1,16 +1,27 @@
 """The lines and messages here are made up for the tests, and most are broken on purpose."""
 
 import json
+import random
 from datetime import date
 
 import pytest
 
 from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
-from lendwheel.sources.schemas import ORDERS
+from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDERS
 from lendwheel.sources.tables import MissingColumnsError, load_table, read_table, table_path
 from lendwheel.storage.files import FILE_FORMATS, write_files
-from tests.support import assert_same_rows, csv_line, feed_line, frame, message, order, records
+from tests.by_hand import first_valid_requests, order_of
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    feed_line,
+    frame,
+    message,
+    order,
+    records,
+    table_rows,
+)
 
 GOOD_LINE = csv_line("A")
 LINE_FAULTS = {
@@ -78,7 +89,7 @@ PAYLOAD_FAULTS = {
         f'{{"request_id": 1, "{member}": {text}}}': f"BAD_VALUE:{member}"
         for member, texts in {
             "request_id": ['"1"', "1.0", "9223372036854775808"],
-            "term_months": ["60.0", "6e1", '"60"', "2147483648", "true", "[60]"],
+            "term_months": ["60.0", "6e1", '"60"', '""', "2147483648", "true", "[60]"],
             "annual_income": ['"52400"', '"NaN"', "1e999", "false", "{}"],
             "previous_repo": ['"true"', "0"],
             "applicant_name": ["5", "true", '["x"]'],
@@ -137,6 +148,38 @@ def test_a_message_keeps_its_values_exactly(spark):
     assert {name: row[name] for name in sent} == sent
 
 
+def garbled(texts, snippets, count=20_000):
+    """Copies of the texts with a few snippets put in, or over, at random places."""
+    chance = random.Random(12)
+    for _ in range(count):
+        text = chance.choice(texts)
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(snippets) + text[at + chance.randrange(3) :]
+        yield text
+
+
+def test_garbled_lines_are_read_as_by_hand(spark, small_data):
+    lines = [row["csv_line"] for row in table_rows(small_data, "order_feed")]
+    snippets = [
+        "", '"', '""', ",", '","', "\\", "\n", "\r", "\0", " ", "-", ".", "0", "9", "e", "🚲"
+    ]
+    for row in parsed_lines(spark, garbled(lines, snippets)):
+        parsed = None if row.fault else {name: row[name] for name in ORDERS.names}
+        assert parsed == order_of(row.csv_line), row.csv_line
+
+
+def test_garbled_messages_are_read_as_by_hand(spark, small_data):
+    payloads = [row["payload"] for row in table_rows(small_data, "request_messages")]
+    snippets = [
+        *'"{}[],:\\\n\t\0 -+.09e/', "", "null", '"x"', ',"term_months":1', '"term_months":[],'
+    ]
+    messages = [message(*numbered) for numbered in enumerate(garbled(payloads, snippets))]
+    for row in records(parse_request_messages(frame(spark, "request_messages", messages))):
+        parsed = None if row["fault"] else {name: row[name] for name in CREDIT_REQUESTS.names}
+        assert parsed == first_valid_requests([row]).get(row["message_id"]), row["payload"]
+
+
 @pytest.mark.parametrize("file_format", FILE_FORMATS)
 def test_files_give_back_what_was_written(spark, tmp_path, file_format):
     texts = [

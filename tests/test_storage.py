@@ -48,6 +48,20 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     assert [Path(folder).is_dir() for folder in table.superseded()] == [True, True]
 
 
+def test_appended_rows_are_replaced_without_touching_the_first_write(spark, table):
+    for start in range(3):
+        table.append(spark.range(start, start + 1), f"batch-{start}")
+    table.replace_appended(spark.range(7, 8))
+    table.append(spark.range(8, 9))
+    assert ids(table.read()) == [0, 7, 8]
+    assert table.labels()[0] == "batch-0" and len(table.superseded()) == 2
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "runs [1] {a,b}*"), "numbers")
+    assert ids(table.replace(spark.range(2))) == [0, 1]
+
+
 def test_a_labelled_write_happens_once(spark, table):
     for label in ("batch-0", "batch-1", "batch-1", "batch-0"):
         table.append(spark.range(1), label)
@@ -79,9 +93,12 @@ def test_reading_a_missing_table_fails(table):
         table.read()
 
 
-@pytest.mark.parametrize("compact_after", [2, 64])
+@pytest.mark.parametrize(("compact_after", "rewrite_from"), [(2, 0.0), (2, 1.0), (64, 0.1)])
 @pytest.mark.parametrize("batches", [(0, 1, 2), (2, 0, 1, 0)])
-def test_merges_give_one_table_in_any_order(spark, monkeypatch, table, batches, compact_after):
+def test_merges_give_one_table_in_any_order(
+    spark, monkeypatch, table, batches, compact_after, rewrite_from
+):
+    monkeypatch.setattr(keyed, "REWRITE_FROM_SHARE", rewrite_from)
     monkeypatch.setattr(keyed, "COMPACT_AFTER_WRITES", compact_after)
     deliveries = [
         [("a", "first", 1), ("c", "new", 1)],
