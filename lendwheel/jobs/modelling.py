@@ -19,7 +19,8 @@ def default_risk_scores(
     loans next to the credit score alone.
     """
     table = partial(StoredTable, spark, output_dir or scratch_folder(spark, "default-risk"))
-    rows = materialize(default_risk.with_roles(*read_loan_book(spark, data_dir)))
+    with_roles = default_risk.with_roles(*read_loan_book(spark, data_dir))
+    rows = materialize(with_roles, partition_by="role")
     model = table("default_risk_model").replace(default_risk.train(rows))
     scored = default_risk.score(rows, model)
     table("default_risk_quality").replace(default_risk.held_out_quality(scored))

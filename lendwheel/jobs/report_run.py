@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lendwheel.concurrency import run_together
 from lendwheel.functions.aggregates import total_or_zero
+from lendwheel.relational.rows import literal_table
+from lendwheel.sources.schemas import DOUBLE, INT, TEXT, schema_of
 from lendwheel.sources.tables import table_path
 from lendwheel.storage.filesystem import Location
 from lendwheel.storage.scratch import scratch_folder
@@ -60,19 +62,17 @@ class ReportRun:
 
 def control_totals(stored: Mapping[str, DataFrame], columns: Mapping[str, str | None]) -> DataFrame:
     """Each stored report's ``row_count``, and the sum of its control column or else zero."""
-    checks = (
-        stored[name].select(
-            F.lit(name).alias("report"),
-            (F.col(column) if column else F.lit(0)).cast("double").alias("figure"),
-            F.lit(1).alias("rows"),
-        )
+    spark = next(iter(stored.values())).sparkSession
+    # An opening line for each report keeps those without rows in the result.
+    opening = literal_table(
+        spark, [(name, 0, 0.0) for name in columns], schema_of(report=TEXT, rows=INT, figure=DOUBLE)
+    )
+    lines = (
+        stored[name].select(F.lit(name), F.lit(1), column or F.lit(0.0))
         for name, column in columns.items()
     )
-    spark = next(iter(stored.values())).sparkSession
-    # These keep a report without rows in the result.
-    blanks = spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))), F.lit(0.0), F.lit(0))
     return (
-        reduce(DataFrame.union, [*checks, blanks])
+        reduce(DataFrame.union, lines, opening)
         .groupBy("report")
         .agg(F.sum("rows").alias("row_count"), total_or_zero("figure").alias("control_total"))
     )

@@ -174,6 +174,7 @@ def separation(rows: DataFrame, targets: dict[str, Column], factors: Sequence[st
         within="position",
         sums={f"{target}_negatives_so_far": f"{target}_negatives" for target in targets},
     )
+    # At most one row per target and factor, like the layout that it fills.
     tallies = (
         running.groupBy(F.get(F.lit(list(factors)), "position").alias("factor"))
         .agg(F.array(*map(_tally, targets)).alias("tallies"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendwheel.relational.joins import KeyFilter, having_keys
-from lendwheel.relational.rows import first_per_key, last_per_key
+from lendwheel.relational.rows import first_per_key, last_per_key, literal_table
 from lendwheel.storage.scratch import cached
 from lendwheel.storage.stored import StoredTable
 
@@ -62,8 +62,12 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
         """Update and insert the rows that win."""
-        with self.merging(rows, label):
-            pass
+        winners = self._winners(rows)
+        if not self.table.exists():
+            self.put(winners, label)
+            return
+        with cached(winners):
+            self.put(self._beating(winners, self._stored_for(winners)), label)
 
     @contextmanager
     def merging(self, rows: DataFrame, label: str | None = None) -> Iterator[Change]:
@@ -72,15 +76,10 @@ class KeyedTable:
         Figures derived from the change are thus written first. If the job stops in between, the
         table is as it was, and a restart finds the same change again.
         """
-        with cached(self._winners(rows)) as offered:
-            if self.table.exists():
-                with cached(self._resolved(KeyFilter(offered.select(*self._key)))) as stored:
-                    added = self._beating(offered, stored)
-                    yield Change(added, having_keys(stored, added.select(*self._key)))
-                    self.put(added, label)
-            else:
-                yield Change(offered, offered.limit(0))
-                self.put(offered, label)
+        with cached(self._winners(rows)) as offered, cached(self._stored_for(offered)) as stored:
+            added = self._beating(offered, stored)
+            yield Change(added, having_keys(stored, added.select(*self._key)))
+            self.put(added, label)
 
     def put(self, winners: DataFrame, label: str | None = None) -> None:
         """Store rows, one per key, that are known to beat the stored ones."""
@@ -106,6 +105,11 @@ class KeyedTable:
         # A single merge holds each key once already.
         return (merged if appends == 1 else self._winners(merged)).unionByName(untouched)
 
+    def _stored_for(self, offered: DataFrame) -> DataFrame:
+        if not self.table.exists():
+            return literal_table(offered.sparkSession, [], offered.schema)
+        return self._resolved(KeyFilter(offered.select(*self._key)))
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         pick = first_per_key if self._keep_first else last_per_key
         return pick(rows, self._key, self._order_by)

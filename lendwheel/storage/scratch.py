@@ -31,11 +31,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write the rows to a scratch table and read from there, which cuts their lineage."""
     spark = rows.sparkSession
     location = child(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(location)
+    rows.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(exact_pattern(location))
 
 

@@ -46,7 +46,7 @@ class Layers(NamedTuple):
 
 
 class StoredTable:
-    """The table ``name`` within an output folder.
+    """The table ``name`` within an output folder. Given a ``schema``, it takes only rows that fit.
 
     A write may carry a label, such as a micro-batch's number. If the table already holds a write
     with that label it is skipped, which makes it safe to repeat after a restart.
@@ -62,7 +62,7 @@ class StoredTable:
     ):
         self.spark = spark
         self.location = child(output_dir, name)
-        self._schema = schema
+        self._declared_schema = self._schema = schema
         self._file_format = file_format
         self._folder = Location(spark, self.location)
 
@@ -136,6 +136,8 @@ class StoredTable:
         return literal_table(self.spark, [], self._schema)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        if self._declared_schema:
+            rows = rows.selectExpr(*self._declared_schema.names).to(self._declared_schema)
         self._schema = rows.schema
         folder = _Write(self.next_number(), kind, label or uuid.uuid4().hex[:12]).folder
         if not _FOLDER_NAME.fullmatch(folder):

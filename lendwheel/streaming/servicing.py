@@ -106,7 +106,7 @@ def stream_delinquency_watchlist(
         ):
             revision = F.lit(listed.table.next_number()).cast(LONG)
             entries = _entries(in_question, delinquent, applications)
-            listed.put(entries.withColumn("revision", revision).select(WATCHLIST.names), label)
+            listed.put(entries.withColumn("revision", revision), label)
 
     stream = stream_table(spark, data_dir, "loan_updates", pacing)
     remembered = stream.drop("funded_date", "monthly_payment")

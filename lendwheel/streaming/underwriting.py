@@ -45,7 +45,7 @@ def stream_underwriting(
     messages = stream_table(spark, data_dir, "request_messages", pacing)
     kept = ["request_id", *OUTCOME_COLUMNS, *MESSAGE_ORDER]
     decided = decide(parse_request_messages(messages, policy.default_term), policy, as_of)
-    decisions = live_decisions(spark, output_dir, decided.select(*kept).schema)
+    decisions = live_decisions(spark, output_dir, decided.select(*kept).schema.toNullable())
     quarantine = KeyedTable(
         StoredTable(spark, output_dir, "live_decisions_quarantine"), ["message_id"], ["received_at"]
     )

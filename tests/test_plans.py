@@ -106,6 +106,11 @@ def test_a_share_of_the_total_takes_no_second_scan(spark, small_data, name, tabl
         assert plan_of(QUERIES[name](spark, small_data)).count("FileScan") == tables
 
 
+def test_the_audit_sample_shuffles_only_each_tasks_best_lots(spark, small_data):
+    plan = plan_of(QUERIES["decision_audit_sample"](spark, small_data))
+    assert re.search(r"Exchange .*lane.*\n.*WindowGroupLimit .*Partial", plan)
+
+
 def copies_of(spark, table, row, count, **columns):
     constants = frame(spark, table, [row]).select(F.struct("*")).scalar()
     rows = spark.range(0, count, 1, 16).withColumn("row", constants).select("id", "row.*")

@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendwheel.catalog import runnables
@@ -60,9 +62,21 @@ def data_dir(request, medium_data, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Every query's rows as a future. Several run at once, since each leaves most cores idle."""
+
+    def run(name):
+        return records(QUERIES[name](spark, data_dir))
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in WITH_STATEMENT}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_STATEMENT)
-def test_query_matches_its_statement(spark, data_dir, name):
-    actual = records(QUERIES[name](spark, data_dir))
+def test_query_matches_its_statement(results, data_dir, name):
+    actual = results[name].result()
     expected = run_sql(data_dir, statement_of(QUERIES[name]))
 
     assert_same_rows(actual, expected)

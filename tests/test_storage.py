@@ -2,6 +2,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from lendwheel.relational.rows import literal_table
 from lendwheel.sources.schemas import LONG, ORDERS, TEXT, schema_of
@@ -88,6 +89,11 @@ def test_a_typed_table_is_created_once(spark, output_dir):
     assert table.read().isEmpty()
 
 
+def test_a_typed_table_refuses_other_rows(spark, output_dir):
+    with pytest.raises(AnalysisException, match="order_id"):
+        StoredTable(spark, output_dir, "orders", ORDERS).append(spark.range(1))
+
+
 def test_reading_a_missing_table_fails(table):
     with pytest.raises(FileNotFoundError):
         table.read()
