@@ -17,6 +17,8 @@ from lendwheel.policy import STANDARD_POLICY, Policy
 
 LONGEST_TERM = 480
 HIGHEST_RATE = 100
+# An absurd balance is held here, short of the infinity that no integer can represent.
+_MOST_CENTS = 1e305
 _HALF_A_CENT = 0.005 + 1e-9
 # From its upper bound, Newton's method has the rate to full precision after five steps.
 _NEWTON_STEPS = 5
@@ -95,7 +97,7 @@ def scheduled_cash_flows(applications: DataFrame, loans: DataFrame) -> DataFrame
     in_cents = (
         applications.where(usable)
         .join(fundings, "application_id")
-        .withColumn("balance", round_half_away(amount * 100, 0))
+        .withColumn("balance", round_half_away(F.least(amount * 100, F.lit(_MOST_CENTS)), 0))
         .transform(add_payments, "balance")
         .withColumn("payment", round_half_away("monthly_payment", 0))
         .select("funded_month", "copies", "balance", "payment", rate, term)
