@@ -21,7 +21,7 @@ def order_book(spark: SparkSession, output_dir: str) -> KeyedTable:
 def loan_snapshot(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that ``merge_loan_updates`` maintains."""
     table = StoredTable(spark, output_dir, "loan_snapshot")
-    return KeyedTable(table, ["loan_id"], servicing.UPDATE_ORDER)
+    return KeyedTable(table, ["loan_id"], servicing.UPDATE_ORDER, repeated_keys=True)
 
 
 def upsert_order_feed(

@@ -12,8 +12,9 @@ from lendwheel.functions.columns import ColumnOrName, as_column
 from lendwheel.functions.dates import month_label, month_number, strict_date
 from lendwheel.functions.rounding import round_half_away
 from lendwheel.operators import instalments
-from lendwheel.operators.loan_book import funded_loans
+from lendwheel.operators.loan_book import LINK, funded_loans
 from lendwheel.policy import STANDARD_POLICY, Policy
+from lendwheel.relational.joins import join_spread
 
 LONGEST_TERM = 480
 HIGHEST_RATE = 100
@@ -89,14 +90,13 @@ def scheduled_cash_flows(applications: DataFrame, loans: DataFrame) -> DataFrame
     amount, rate, term = F.col("loan_amount"), F.col("interest_rate"), F.col("term_months")
     fundings = (
         loans.withColumn("day", strict_date("funded_date"))
-        .groupBy("application_id", month_number("day").alias("funded_month"))
+        .groupBy(*LINK, month_number("day").alias("funded_month"))
         .agg(F.count("day").alias("copies"))
         .where(F.col("copies") > 0)
     )
     usable = (amount > 0) & rate.between(0, HIGHEST_RATE) & term.between(1, LONGEST_TERM)
     in_cents = (
-        applications.where(usable)
-        .join(fundings, "application_id")
+        join_spread(applications.where(usable), fundings, LINK)
         .withColumn("balance", round_half_away(F.least(amount * 100, F.lit(_MOST_CENTS)), 0))
         .transform(add_payments, "balance")
         .withColumn("payment", round_half_away("monthly_payment", 0))

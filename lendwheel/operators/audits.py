@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import is_true
-from lendwheel.operators.loan_book import is_approved
+from lendwheel.operators.loan_book import LINK, is_approved
 from lendwheel.operators.pricing import assign_tiers
 from lendwheel.policy import STANDARD_POLICY, Policy
+from lendwheel.relational.joins import join_spread
 from lendwheel.storage.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -74,7 +75,7 @@ def funding_reconciliation(applications: DataFrame, loans: DataFrame) -> DataFra
     links = loans.select("application_id", "loan_id")
     unlinked = links.where(F.isnull("application_id")).withColumn("issue", F.lit("NO_APPLICATION"))
     return (
-        links.join(troubled.where(~unfunded), "application_id")
+        join_spread(links, troubled.where(~unfunded), LINK)
         .unionByName(unlinked)
         .distinct()
         .unionByName(troubled.where(unfunded), allowMissingColumns=True)

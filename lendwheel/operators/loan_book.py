@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import is_true
-from lendwheel.relational.joins import summarize_for_join
+from lendwheel.relational.joins import join_pairs, join_spread
 
 # Recorded decisions and loan statuses, as the source systems spell them.
 APPROVED, DECLINED = "Approved", "Declined"
 CURRENT, PAID_OFF, DEFAULT = "Current", "Paid Off", "Default"
 
+LINK = ("application_id",)
 DELINQUENT_DAYS = 30
 LOWEST_SCORE, HIGHEST_SCORE = 300, 850
 HIGHEST_PLAUSIBLE_RATIO = 3.0
@@ -57,7 +58,7 @@ def has_plausible_profile() -> Column:
 
 def funded_loans(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Each loan row next to each application row with its id."""
-    return loans.join(applications, "application_id")
+    return join_pairs(loans, applications, LINK)
 
 
 def funded_applications(applications: DataFrame, loans: DataFrame, *figures: Column) -> DataFrame:
@@ -66,14 +67,10 @@ def funded_applications(applications: DataFrame, loans: DataFrame, *figures: Col
     Weighting by ``loans`` gives the same totals as aggregating ``funded_loans``. ``defaults``
     counts the loans in default.
     """
-    per_application = summarize_for_join(
-        loans,
-        "application_id",
-        F.count("*").alias("loans"),
-        F.count_if(is_default()).alias("defaults"),
-        *figures,
+    per_application = loans.groupBy(*LINK).agg(
+        F.count("*").alias("loans"), F.count_if(is_default()).alias("defaults"), *figures
     )
-    return applications.join(per_application, "application_id")
+    return join_spread(applications, per_application, LINK)
 
 
 def mean_per_loan(column: str) -> Column:
@@ -84,10 +81,8 @@ def mean_per_loan(column: str) -> Column:
 
 def with_outcomes(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Every application row, with whether it was ``funded`` and whether any loan ``defaulted``."""
-    outcomes = summarize_for_join(
-        loans, "application_id", F.max(is_true(is_default())).alias("defaulted")
-    )
-    return applications.join(outcomes, "application_id", "left").withColumns(
+    outcomes = loans.groupBy(*LINK).agg(F.max(is_true(is_default())).alias("defaulted"))
+    return join_spread(applications, outcomes, LINK, "left").withColumns(
         {"funded": F.isnotnull("defaulted"), "defaulted": is_true(F.col("defaulted"))}
     )
 

@@ -9,6 +9,7 @@ from lendwheel.functions.aggregates import percent, total_or_zero
 from lendwheel.functions.columns import first_match
 from lendwheel.functions.dates import strict_date
 from lendwheel.operators.loan_book import (
+    LINK,
     funded_applications,
     is_approved,
     is_default,
@@ -19,6 +20,7 @@ from lendwheel.operators.loan_book import (
 from lendwheel.operators.pricing import assign_tiers
 from lendwheel.policy import STANDARD_POLICY, Policy
 from lendwheel.relational.groups import grand_totals
+from lendwheel.relational.joins import join_spread
 from lendwheel.relational.ordered import with_running_figures
 from lendwheel.relational.rows import literal_table
 from lendwheel.sources.schemas import TEXT, schema_of
@@ -109,7 +111,7 @@ def vintage_default_rates(applications: DataFrame, loans: DataFrame) -> DataFram
     Loans without a real funding date have a null ``vintage``.
     """
     quarter = F.trunc(strict_date("funded_date"), "quarter").alias("quarter")
-    cohorts = loans.groupBy("application_id", quarter).agg(
+    cohorts = loans.groupBy(*LINK, quarter).agg(
         F.count("*").alias("loans"),
         F.count_if(is_default()).alias("defaults"),
         F.count_if(is_delinquent()).alias("delinquent"),
@@ -119,7 +121,7 @@ def vintage_default_rates(applications: DataFrame, loans: DataFrame) -> DataFram
     tier_rate = percent(F.sum("defaults").over(in_tier), F.sum("loans").over(in_tier))
     label = F.format_string("%04d-Q%d", F.year("quarter"), F.quarter("quarter"))
     return (
-        applications.join(cohorts, "application_id")
+        join_spread(applications, cohorts, LINK)
         .groupBy("quarter", "credit_tier")
         .agg(
             *(F.sum(count).alias(count) for count in counts),

@@ -1,52 +1,119 @@
 """Joins that stay balanced under a hot key, and that broadcast only what they have measured.
 
-Adaptive execution splits a hot key over many tasks, but only if both sides of the join come
-straight from a shuffle. A side that was just aggregated by the key needs no shuffle, and so
-silently turns that protection off for the other side. Such sides are ``detach``ed here: shuffling
-one narrow row per key again is cheap next to a third of a table in one task.
+Adaptive execution is not enough for a hot key. It goes by compressed bytes, so it overlooks a mass
+of identical rows, and it does not split a join whose other side was just aggregated by the key.
+Hot keys are therefore found by counting a sample, and salted. Without any, the join is a plain one.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwheel.relational.rows import detach
+from lendwheel.concurrency import run_together
 
 BROADCAST_MAX_BYTES = 32 * 2**20
 LOOKUP_MAX_ROWS = 50_000
 _ROW_OVERHEAD_BYTES = 32
 
+SAMPLE_SHARE = 0.01
+ROWS_PER_LANE = 1_000
+_MAX_LANES = 2**15
+_MAX_HOT_KEYS = 10_000
+
+
+class HotKeys:
+    """The keys on which a table has thousands of rows, each with the lanes to deal them into.
+
+    The sample decides only how work is shared out. A join gives the same rows whatever it finds.
+    """
+
+    def __init__(self, lanes: DataFrame | None = None):
+        self._lanes = lanes
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """Find a table's hot keys, by one scan of its key columns."""
+        lanes = F.least(F.count("*") / (SAMPLE_SHARE * ROWS_PER_LANE), F.lit(_MAX_LANES))
+        hottest = (
+            rows.select(*key)
+            .sample(SAMPLE_SHARE, seed=0)
+            .groupBy(*key)
+            .agg(lanes.cast("int").alias("_lanes"))
+            .where(F.col("_lanes") > 1)
+            .orderBy(F.desc("_lanes"), *key)
+            .limit(_MAX_HOT_KEYS)
+        )
+        found = hottest.toArrow()
+        return cls(rows.sparkSession.createDataFrame(found, hottest.schema) if found else None)
+
+    def salt(
+        self, rows: DataFrame, partners: DataFrame, on: list[str]
+    ) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides and the columns to join them on, with each hot key's ``rows`` in lanes.
+
+        Their ``partners`` are repeated for every lane. A row's lane follows from the partition it
+        is in, which parts identical rows and yet stays the same when a task is retried.
+        """
+        if self._lanes is None:
+            return rows, partners, on
+        lane, lanes = f"_lane_{len(on)}", F.coalesce("_lanes", F.lit(1))
+
+        def with_lane(side: DataFrame, number: Column) -> DataFrame:
+            marked = side.join(F.broadcast(self._lanes), self._lanes.columns[:-1], "left")
+            return marked.select(*side.columns, number.alias(lane))
+
+        return (
+            with_lane(rows, F.spark_partition_id() % lanes),
+            with_lane(partners, F.explode(F.sequence(F.lit(0), lanes - 1))),
+            [*on, lane],
+        )
+
+
+def join_spread(
+    rows: DataFrame,
+    partners: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+) -> DataFrame:
+    """An inner or left join of any kind, where ``partners`` has only a few rows per key."""
+    rows, partners, on = (hot or HotKeys.of(rows, key)).salt(rows, partners, list(key))
+    return rows.join(partners, on, how).drop(*on[len(key) :])
+
+
+def join_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join where a key may be hot on either side."""
+    searches = (partial(HotKeys.of, side, key) for side in (left, right))
+    hot_left, hot_right = run_together(left.sparkSession, searches)
+    left, right, on = hot_left.salt(left, right, list(key))
+    right, left, on = hot_right.salt(right, left, on)
+    return left.join(right, on).drop(*on[len(key) :])
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per ``key``; a null key matches null.
 
     Spark sizes an aggregate by its input, so it would shuffle a huge table to meet a dozen group
-    averages. The lookup is measured instead and broadcast if it is small. Otherwise this is a
-    shuffle join, whose hot keys adaptive execution splits.
+    averages. The lookup is measured instead, and broadcast if it is small.
     """
-    lookup = lookup.withColumnRenamed(key, "_lookup_key")
     head = lookup.limit(LOOKUP_MAX_ROWS + 1).toArrow()
     if head.num_rows <= LOOKUP_MAX_ROWS and head.nbytes <= BROADCAST_MAX_BYTES:
-        lookup = F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema))
-    return rows.join(lookup, F.equal_null(key, "_lookup_key"), "left").drop("_lookup_key")
-
-
-def summarize_for_join(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row of aggregates per non-null ``key``, ready to be joined on that key."""
-    return detach(rows.where(F.isnotnull(key)).groupBy(key).agg(*aggregates), key)
-
-
-def having_keys(rows: DataFrame, keys: DataFrame, broadcast: bool = False) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns."""
-    keys = F.broadcast(keys) if broadcast else detach(keys, keys.columns[0])
-    return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
+        small = rows.sparkSession.createDataFrame(head, lookup.schema)
+        small = F.broadcast(small.withColumnRenamed(key, "_key"))
+        return rows.join(small, F.equal_null(key, "_key"), "left").drop("_key")
+    # Within a struct, null is a key like any other.
+    rows, lookup = (side.withColumn("_key", F.struct(key)) for side in (rows, lookup))
+    return join_spread(rows, lookup.drop(key), ["_key"], "left").drop("_key")
 
 
 class KeyFilter:
     """Narrows large tables to the keys of one batch, without shuffling them if it can.
 
     The range of the keys reaches the Parquet scan and skips files outside it. The keys are
-    broadcast if their measured size allows; otherwise the semi-join shuffles. ``keys`` holds only
-    the key columns, and should be cached since it is read again for every table.
+    broadcast if their measured size allows; otherwise the semi-join shuffles. ``keys`` holds each
+    key once and no other column, and should be cached since it is read again for every table.
     """
 
     def __init__(self, keys: DataFrame):
@@ -57,5 +124,10 @@ class KeyFilter:
         self._keys = keys
         self._few = (size or 0) <= BROADCAST_MAX_BYTES
 
-    def __call__(self, rows: DataFrame) -> DataFrame:
-        return having_keys(rows.where(self._in_range), self._keys, broadcast=self._few)
+    def __call__(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+        in_range, key = rows.where(self._in_range), self._keys.columns
+        if self._few:
+            matching = in_range.join(F.broadcast(self._keys), key, "left_semi")
+        else:
+            matching = join_spread(in_range, self._keys, key, "left_semi", hot)
+        return matching.selectExpr(*rows.columns)

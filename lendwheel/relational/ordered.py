@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import join_cents, split_cents
 from lendwheel.functions.columns import ColumnOrName, as_column, first_match, literal_array
-from lendwheel.relational.rows import detach
 from lendwheel.sources.schemas import INT
 
 MIN_ROWS_PER_SLOT = 100
@@ -113,7 +112,8 @@ class _Edges:
             step = F.when(F.get(self._keys, below + (2**bit - 1)) < key, 2**bit).otherwise(0)
             searched = searched.withColumn("_edges_below", below + step)
         # Spark traces a join key back to the scan, which would triple in size with every step.
-        searched = detach(searched, "_edges_below")
+        # It stops at a generator.
+        searched = searched.withColumn("_edges_below", F.explode(F.array(below)))
 
         lower, upper = F.get(self._keys, below - 1), F.get(self._keys, below)
         kind = first_match(

@@ -37,11 +37,6 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(0))))).drop("_kept")
 
 
-def detach(rows: DataFrame, name: str) -> DataFrame:
-    """The same rows, with Spark no longer knowing how that column was computed or partitioned."""
-    return rows.withColumn(name, F.explode(F.array(name)))
-
-
 def sort_spreading_ties(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Sort a table that has no unique key.
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwheel.relational.joins import KeyFilter, having_keys
+from lendwheel.relational.joins import HotKeys, KeyFilter, join_spread
 from lendwheel.relational.rows import first_per_key, last_per_key, literal_table
 from lendwheel.storage.scratch import cached
 from lendwheel.storage.stored import StoredTable
@@ -32,8 +33,9 @@ class KeyedTable:
     The winner is the last row by ``order_by``, or the first with ``keep_first``. A merge appends
     only the rows that beat what is stored, in one write. So it costs as much as the change, is
     never half done, and gives the same table however its input is repeated, ordered or batched.
-    Reading lays the appended rows over the first write, in which keys may repeat. A winner
-    whose ``removal_mark`` column is true takes its key out of the table.
+
+    Reading lays the appended rows over the first write. With ``repeated_keys``, that write may hold
+    a key any number of times. A winner whose ``removal_mark`` column is true removes its key.
     """
 
     def __init__(
@@ -41,13 +43,16 @@ class KeyedTable:
         table: StoredTable,
         key: Sequence[str],
         order_by: Sequence[str],
+        *,
         keep_first: bool = False,
+        repeated_keys: bool = False,
         removal_mark: str | None = None,
     ):
         self.table = table
         self._key = list(key)
         self._order_by = list(order_by)
         self._keep_first = keep_first
+        self._repeated_keys = repeated_keys
         self._removal_mark = removal_mark
 
     def start_from(self, rows: DataFrame, feed_schema: StructType) -> None:
@@ -78,7 +83,7 @@ class KeyedTable:
         """
         with cached(self._winners(rows)) as offered, cached(self._stored_for(offered)) as stored:
             added = self._beating(offered, stored)
-            yield Change(added, having_keys(stored, added.select(*self._key)))
+            yield Change(added, self._match(stored, added, "left_semi"))
             self.put(added, label)
 
     def put(self, winners: DataFrame, label: str | None = None) -> None:
@@ -95,13 +100,22 @@ class KeyedTable:
         """Rewrite the table as one write in key order, in which a key's file is quick to find."""
         self.table.replace(self._resolved().orderBy(*self._key))
 
+    @cached_property
+    def _hot_keys(self) -> HotKeys:
+        return HotKeys.of(self.table.read(), self._key) if self._repeated_keys else HotKeys()
+
+    def _match(self, stored: DataFrame, merged: DataFrame, how: str) -> DataFrame:
+        return join_spread(stored, merged.select(*self._key), self._key, how, self._hot_keys)
+
     def _resolved(self, only: KeyFilter | None = None) -> DataFrame:
-        narrow = only or (lambda rows: rows)
+        def narrow(rows: DataFrame) -> DataFrame:
+            return only(rows, self._hot_keys) if only else rows
+
         base, added, appends = self.table.read_layers()
         if not appends:
             return narrow(base)
         merged = narrow(added)
-        untouched = narrow(base).join(merged.select(*self._key), self._key, "left_anti")
+        untouched = self._match(narrow(base), merged, "left_anti")
         # A single merge holds each key once already.
         return (merged if appends == 1 else self._winners(merged)).unionByName(untouched)
 

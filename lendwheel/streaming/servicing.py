@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwheel.operators.loan_book import is_delinquent
 from lendwheel.operators.portfolio import describe_statuses
 from lendwheel.operators.servicing import REPORT_KEY, UPDATE_ORDER, current_delinquencies
-from lendwheel.relational.joins import KeyFilter, summarize_for_join
+from lendwheel.relational.joins import KeyFilter, join_lookup
 from lendwheel.sources.schemas import (
     BOOLEAN,
     DATE,
@@ -59,7 +59,7 @@ def stream_portfolio_status(
     output_dir = output_dir or scratch_folder(spark, "portfolio-status")
     table = partial(StoredTable, spark, output_dir)
     published = table("live_status")
-    book = KeyedTable(table("live_status_loans"), ["loan_id"], UPDATE_ORDER)
+    book = KeyedTable(table("live_status_loans"), ["loan_id"], UPDATE_ORDER, repeated_keys=True)
     ledger = Ledger(table("live_status_ledger"), {"status": F.col("status")}, ["remaining_balance"])
     remembered = ["loan_id", "status", "remaining_balance"]
 
@@ -126,9 +126,7 @@ def _loans_in_question(updates: DataFrame, listed: DataFrame) -> DataFrame:
 def _entries(loans: DataFrame, delinquent: DataFrame, applications: DataFrame) -> DataFrame:
     """An entry with its score for each delinquent loan, and one that unlists each of the others."""
     borrowers = KeyFilter(delinquent.select("application_id").distinct())(applications)
-    scores = summarize_for_join(
-        borrowers, "application_id", F.min("credit_score").alias("credit_score")
-    )
-    listed = delinquent.join(scores, "application_id", "left").withColumn("cured", F.lit(False))
+    scores = borrowers.groupBy("application_id").agg(F.min("credit_score").alias("credit_score"))
+    listed = join_lookup(delinquent, scores, "application_id").withColumn("cured", F.lit(False))
     unlisted = loans.join(delinquent, "loan_id", "left_anti").withColumn("cured", F.lit(True))
     return listed.unionByName(unlisted, allowMissingColumns=True)

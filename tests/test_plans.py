@@ -6,26 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwheel.catalog import runnables
-from lendwheel.operators import memos, portfolio, review, risk
+from lendwheel.operators import loan_book, memos, portfolio, review, risk
 from lendwheel.operators.underwriting import underwrite
 from lendwheel.relational import ordered
-from lendwheel.relational.joins import having_keys
 from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
 from lendwheel.sources.tables import read_table
-from tests.support import application, frame, loan, plan_of, settings
+from tests.support import application, frame, largest_partition_share, loan, plan_of, settings
 
 QUERIES = {name: query for name, query in runnables().items() if ".plans." in query.__module__}
 # The JVM does not compile a method that is longer than this.
 JIT_LIMIT = 8_000
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 WITHOUT_REPLANNING = {"spark.sql.adaptive.enabled": "false"}
-SKEW_AT_TEST_SIZE = {
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
 
 
 def longest_method(result):
@@ -118,38 +111,25 @@ def copies_of(spark, table, row, count, **columns):
 
 
 @pytest.mark.parametrize(
-    "report",
+    ("link", "hot_table"),
     [
-        portfolio.default_by_tier,
-        portfolio.delinquent_loans,
-        risk.tier_funnel,
-        risk.vintage_default_rates,
+        (loan_book.funded_loans, "applications"),
+        (loan_book.funded_loans, "loan_performance"),
+        (loan_book.funded_applications, "applications"),
+        (loan_book.with_outcomes, "applications"),
     ],
 )
-def test_a_hot_application_id_is_split_over_tasks(spark, report):
+def test_a_mass_of_identical_rows_is_joined_in_many_tasks(spark, link, hot_table):
     number = F.col("id")
-    hot = F.when(number % 3 == 0, 0).otherwise(number)
-    varied = {"application_id": hot, "credit_tier": F.hex(F.hash(number))}
-    applications = copies_of(spark, "applications", application(0), 90_000, **varied)
-    loans = copies_of(
-        spark, "loan_performance", loan(0, 0, status="Default"), 30_000, application_id=number
-    )
-    with settings(spark, AS_IF_LARGE | SKEW_AT_TEST_SIZE):
-        result = report(applications, loans)
-        result.collect()
-    assert "skew=true" in plan_of(result)
 
+    def table(name, row):
+        ids = F.when(number % 3 == 0, 0).otherwise(number) if name == hot_table else number
+        return copies_of(spark, name, row, 90_000, application_id=ids)
 
-def test_a_hot_stored_key_is_split_when_a_large_batch_is_merged(spark):
-    number = F.col("id")
-    stored = spark.range(0, 90_000, 1, 16).select(
-        F.when(number % 3 == 0, 0).otherwise(number).alias("key"), F.hex(F.hash(number)).alias("x")
-    )
-    batch_keys = spark.range(60_000).select((number % 30_000).alias("key")).distinct()
-    with settings(spark, AS_IF_LARGE | SKEW_AT_TEST_SIZE):
-        result = having_keys(stored, batch_keys)
-        result.collect()
-    assert "skew=true" in plan_of(result)
+    with settings(spark, AS_IF_LARGE | WITHOUT_REPLANNING | {"spark.sql.shuffle.partitions": "32"}):
+        linked = link(table("applications", application(0)), table("loan_performance", loan(0, 0)))
+        assert linked.count() == 90_000
+        assert largest_partition_share(linked) < 0.1
 
 
 def test_an_id_that_is_hot_in_both_tables_is_counted_without_pairing(spark):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwheel.relational import joins, ordered
 from lendwheel.relational.boxplot import box_statistics
 from lendwheel.relational.histogram import histograms
-from lendwheel.relational.joins import KeyFilter, join_lookup
+from lendwheel.relational.joins import KeyFilter, join_lookup, join_pairs, join_spread
 from lendwheel.relational.ordered import descending, with_running_figures
 from lendwheel.relational.rows import (
     first_per_key,
@@ -17,7 +17,14 @@ from lendwheel.relational.rows import (
     sort_spreading_ties,
 )
 from lendwheel.sources.schemas import DOUBLE, LONG, TEXT, schema_of
-from tests.support import assert_same_rows, by_key, plan_of, records, settings
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    largest_partition_share,
+    plan_of,
+    records,
+    settings,
+)
 
 POINTS = schema_of(team=TEXT, x=DOUBLE, amount=DOUBLE)
 
@@ -38,11 +45,6 @@ def points(spark, teams, hot_share, size=3_000):
     return literal_table(spark, rows, POINTS)
 
 
-def largest_partition_share(rows):
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.mark.parametrize("within", [None, "team"])
 @pytest.mark.parametrize(("teams", "hot_share"), [(2, 0.0), (2, 0.5), (900, 0.3), (1, 1.0)])
 def test_running_figures_equal_a_plain_window(spark, monkeypatch, within, teams, hot_share):
@@ -94,6 +96,25 @@ def test_one_row_per_key_keeps_its_nulls(spark):
     assert set(first_per_key(rows, ["team"], ["x"]).collect()) == {("a", 1, 5), (None, 1, None)}
 
 
+def lopsided(spark, name, size):
+    """Rows whose keys run from very hot to unique, with some nulls."""
+    key = F.when(F.col("id") % 17 > 0, F.floor(F.try_divide(F.lit(size), "id")))
+    return spark.range(0, size, 1, 7).select(key.alias("key"), F.col("id").alias(name))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "pairs"])
+def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "SAMPLE_SHARE", 0.5)
+    monkeypatch.setattr(joins, "ROWS_PER_LANE", 5)
+    left, right = lopsided(spark, "a", 300), lopsided(spark, "b", 90).where(~F.expr("key <=> 2"))
+    if how == "pairs":
+        salted, plain = join_pairs(left, right, ["key"]), left.join(right, "key")
+    else:
+        salted, plain = join_spread(left, right, ["key"], how), left.join(right, "key", how)
+    assert "_lane" in plan_of(salted)
+    assert_same_rows(records(salted), records(plain))
+
+
 @pytest.mark.parametrize("max_rows", [1, 100])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, max_rows):
     monkeypatch.setattr(joins, "LOOKUP_MAX_ROWS", max_rows)

@@ -1,10 +1,13 @@
 """Every query that has a SQL statement returns what DuckDB computes from that statement."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+from unittest import mock
 
 import pytest
 
 from lendwheel.catalog import runnables
+from lendwheel.relational import joins
 from lendwheel.statements import statement_of
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_same_rows, records, run_sql
@@ -50,16 +53,24 @@ SEQUENCES = {
     "tier_default_report": ["credit_tier"],
     "top_customers": ["customer_name", "country"],
 }
-AWKWARD_SIZES = {"awkward": 400, "sparse": 7, "empty": 0}
+AWKWARD_SIZES = {"awkward": 400, "as if huge": 400, "sparse": 7, "empty": 0}
+# Limits so low that small tables take the ways meant for huge ones: salted and never broadcast.
+LOW_LIMITS = {
+    "SAMPLE_SHARE": 0.5,
+    "ROWS_PER_LANE": 5,
+    "LOOKUP_MAX_ROWS": 1,
+    "BROADCAST_MAX_BYTES": 1,
+}
 
 
 @pytest.fixture(scope="module", params=["sample", *AWKWARD_SIZES])
 def data_dir(request, medium_data, tmp_path_factory):
     if request.param == "sample":
-        return medium_data
-    return write_awkward_tables(
-        tmp_path_factory.mktemp("data"), AWKWARD_SIZES[request.param], seed=1
-    )
+        yield medium_data
+        return
+    with mock.patch.multiple(joins, **LOW_LIMITS) if "huge" in request.param else nullcontext():
+        folder = tmp_path_factory.mktemp("data")
+        yield write_awkward_tables(folder, AWKWARD_SIZES[request.param], seed=1)
 
 
 @pytest.fixture(scope="module")
