@@ -1,19 +1,22 @@
 """What the servicer's monthly reports say about each loan's history and the book's future.
 
-Reports arrive late, twice, or as corrections. They are first reduced to one per loan and day or
-month, so a window over a loan sees no more rows than the calendar has, however often it was sent.
+Reports arrive late, twice, or as corrections, and only one counts per loan and day or month. They
+are shuffled and sorted once, by loan. A loan with thousands of reports is reduced to the counted
+ones before that, so its task sees no more rows than the calendar has.
 """
 
 from datetime import date
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import total_or_zero
 from lendwheel.functions.columns import first_match, is_true
 from lendwheel.functions.dates import month_number
 from lendwheel.operators.loan_book import PAID_OFF, is_default, is_delinquent
+from lendwheel.relational.joins import HotKeys
 from lendwheel.relational.rows import last_per_key, literal_table
 from lendwheel.sources.schemas import DOUBLE, INT, TEXT, schema_of
 
@@ -25,9 +28,16 @@ STAGES = ("UNDER_30", "LATE_30", "LATE_60", "LATE_90", "DEFAULT", "PAID_OFF", "U
 FINAL_STAGES = ("DEFAULT", "PAID_OFF")
 
 
-def counted_reports(updates: DataFrame) -> DataFrame:
-    """The update that stands for each loan and report date."""
-    return last_per_key(updates, REPORT_KEY, UPDATE_ORDER)
+def counted_reports(updates: DataFrame, period: str = "report_date") -> DataFrame:
+    """Each loan's newest update per ``period``, a column that never falls as the date rises."""
+    newest = partial(last_per_key, key=["loan_id", period], order_by=UPDATE_ORDER)
+    return (
+        HotKeys.of(updates, ["loan_id"])
+        .thin(updates, newest)
+        .withColumn("next_period", F.lead(period).over(_history()))
+        .where(~F.equal_null("next_period", period))
+        .drop("next_period")
+    )
 
 
 def loan_status_periods(updates: DataFrame) -> DataFrame:
@@ -36,19 +46,21 @@ def loan_status_periods(updates: DataFrame) -> DataFrame:
     A loan's last period has a null ``valid_to``. A missing month does not end a period.
     """
     reports = counted_reports(updates.select("loan_id", *UPDATE_ORDER, "status", "days_past_due"))
-    history = Window.partitionBy("loan_id").orderBy("report_date")
-    changed = ~F.lag("status").over(history).eqNullSafe(F.col("status"))
-    next_start = F.lead("valid_from").over(Window.partitionBy("loan_id").orderBy("valid_from"))
+    neighbours = {
+        "changed": ~F.lag("status").over(_history()).eqNullSafe(F.col("status")),
+        "next_report": F.lead("report_date").over(_history()),
+    }
+    has_ended = F.every(F.isnotnull("next_report"))
     return (
-        reports.withColumn("changed", changed)
-        .withColumn("period", F.count_if("changed").over(history))
+        reports.withColumns(neighbours)
+        .withColumn("period", F.count_if("changed").over(_history()))
         .groupBy("loan_id", "period", "status")
         .agg(
             F.min("report_date").alias("valid_from"),
+            F.when(has_ended, F.max("next_report")).alias("valid_to"),
             F.count("*").alias("reports"),
             F.max("days_past_due").alias("max_days_past_due"),
         )
-        .withColumn("valid_to", next_start)
         .select("loan_id", "valid_from", "valid_to", "status", "reports", "max_days_past_due")
     )
 
@@ -115,6 +127,10 @@ def delinquency_projection(updates: DataFrame, months: int = 24) -> DataFrame:
     return literal_table(updates.sparkSession, rows, schema)
 
 
+def _history() -> WindowSpec:
+    return Window.partitionBy("loan_id").orderBy(*UPDATE_ORDER)
+
+
 def _stage() -> Column:
     days = F.col("days_past_due")
     return first_match(
@@ -139,9 +155,8 @@ def _monthly_stages(updates: DataFrame) -> DataFrame:
         _stage().alias("from_stage"),
         "remaining_balance",
     )
-    history = Window.partitionBy("loan_id").orderBy("month")
-    next_month, next_stage = F.lead("month").over(history), F.lead("from_stage").over(history)
-    return last_per_key(staged, ["loan_id", "month"], UPDATE_ORDER).withColumns(
+    next_month, next_stage = (F.lead(name).over(_history()) for name in ("month", "from_stage"))
+    return counted_reports(staged, "month").withColumns(
         {
             "to_stage": F.when(next_month == F.col("month") + 1, next_stage),
             "is_newest": next_month.isNull(),

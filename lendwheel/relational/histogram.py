@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.storage.scratch import materialize
+
 
 def histograms(
     rows: DataFrame, labels: Sequence[str], series: Mapping[tuple[str, ...], Column], bins: int
@@ -16,13 +18,15 @@ def histograms(
     included. A bin holds its lower edge, and the last also its upper one. A constant series spans
     half a unit either way, and one without values has no rows.
 
-    It takes two scans, and shuffles and broadcasts no more than one row per series and bin.
+    The rows are scanned once, to count each distinct value. Extremes and bins come from those
+    counts, and only the extremes, one row per series, are broadcast.
     """
     if bins < 1:
         raise ValueError("a histogram needs at least one bin")
-    values = rows.select(
-        F.posexplode(F.array(*series.values()).cast("array<double>")).alias("series", "value")
-    ).where(F.isnotnull("value"))
+    points = F.posexplode(F.array(*series.values()).cast("array<double>")).alias("series", "value")
+    values = materialize(
+        rows.select(points).where(F.isnotnull("value")).groupBy("series", "value").count()
+    )
 
     least, greatest = F.min("value"), F.max("value")
     padding = F.when(least == greatest, 0.5).otherwise(0.0)
@@ -33,7 +37,7 @@ def histograms(
         values.join(F.broadcast(spans), "series")
         .transform(_with_bin, bins)
         .groupBy("series", "low", "high", "bin")
-        .count()
+        .agg(F.sum("count").alias("count"))
     )
     all_bins = (
         filled_bins.groupBy("series", "low", "high")

@@ -5,7 +5,7 @@ of identical rows, and it does not split a join whose other side was just aggreg
 Hot keys are therefore found by counting a sample, and salted. Without any, the join is a plain one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -48,6 +48,14 @@ class HotKeys:
         found = hottest.toArrow()
         return cls(rows.sparkSession.createDataFrame(found, hottest.schema) if found else None)
 
+    def thin(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows, with those of the hot keys replaced by what ``reduce`` leaves of them."""
+        if self._lanes is None:
+            return rows
+        keys = F.broadcast(self._lanes.drop("_lanes"))
+        hot, others = (rows.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(reduce(hot))
+
     def salt(
         self, rows: DataFrame, partners: DataFrame, on: list[str]
     ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -1,9 +1,9 @@
 """Choosing rows, and making small tables of constants."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,12 +19,12 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructT
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's first row. Rows are reduced before the shuffle, so a hot key costs nothing."""
-    return _one_per_key(rows, key, order_by, F.min_by)
+    return _leading_row(rows, key, map(F.asc, order_by))
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Each key's last row. Rows are reduced before the shuffle, so a hot key costs nothing."""
-    return _one_per_key(rows, key, order_by, F.max_by)
+    return _leading_row(rows, key, map(F.desc, order_by))
 
 
 def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -47,12 +47,7 @@ def sort_spreading_ties(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return marked.orderBy(*keys, "_origin").drop("_origin")
 
 
-def _one_per_key(
-    rows: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    picked = rows.groupBy(*key).agg(pick(others, F.struct(*order_by)).alias("_row"))
-    return picked.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
+def _leading_row(rows: DataFrame, key: Sequence[str], order: Iterable[Column]) -> DataFrame:
+    # Spark runs this filter as a limit per key within every task, ahead of the shuffle.
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")

@@ -6,13 +6,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwheel.catalog import runnables
-from lendwheel.operators import loan_book, memos, portfolio, review, risk
+from lendwheel.operators import loan_book, memos, portfolio, review, risk, servicing
 from lendwheel.operators.underwriting import underwrite
 from lendwheel.relational import ordered
+from lendwheel.relational.rows import last_per_key
 from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
 from lendwheel.sources.tables import read_table
-from tests.support import application, frame, largest_partition_share, loan, plan_of, settings
+from tests.support import (
+    application,
+    frame,
+    largest_partition_share,
+    loan,
+    plan_of,
+    settings,
+    update,
+)
 
 QUERIES = {name: query for name, query in runnables().items() if ".plans." in query.__module__}
 # The JVM does not compile a method that is longer than this.
@@ -148,3 +157,25 @@ def test_the_search_for_a_slot_grows_with_the_logarithm_of_the_slots(spark, monk
         ranked = ordered.with_running_figures(rows, ["id"], within="team", rank="rank")
         assert f"{ordered.MAX_SLOTS}), REPARTITION" in plan_of(ranked)
         assert plan_of(ranked).count("CASE WHEN") < 50
+
+
+def test_each_task_keeps_one_row_per_key_ahead_of_the_shuffle(spark, small_data):
+    updates = read_table(spark, small_data, "loan_updates")
+    newest = last_per_key(updates, ["loan_id"], servicing.UPDATE_ORDER)
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(newest))
+
+
+def test_loan_histories_take_one_shuffle_and_one_sort(spark, small_data):
+    plan = plan_of(servicing.loan_status_periods(read_table(spark, small_data, "loan_updates")))
+    assert (plan.count("Exchange "), plan.count("Sort ")) == (1, 1)
+
+
+def test_a_loan_with_a_third_of_all_reports_is_thinned_ahead_of_the_shuffle(spark):
+    number = F.col("id")
+    ids = {"update_id": number, "loan_id": F.when(number % 3 == 0, 0).otherwise(number)}
+    updates = copies_of(spark, "loan_updates", update(0, 0, 1), 90_000, **ids)
+    counted = servicing.counted_reports(updates)
+
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(counted))
+    assert counted.count() == 60_001
+    assert [row.update_id for row in counted.where("loan_id = 0").collect()] == [89_997]
