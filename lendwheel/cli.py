@@ -1,14 +1,18 @@
-"""The command line: run one job or query on a data folder."""
+"""The command line: run one job or query on a data folder, or show a stored table."""
 
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+
 from lendwheel.catalog import Runnable, runnables
+from lendwheel.outputs import read_output
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.session import build_session
 from lendwheel.sources.tables import MissingColumnsError
@@ -20,6 +24,15 @@ from lendwheel.streaming.runner import Pacing
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("lendwheel").setLevel(logging.INFO)
+    try:
+        options.command(options)
+    except (FileNotFoundError, MissingColumnsError) as error:
+        sys.exit(f"lendwheel: {error}")
+
+
+def _run(options: argparse.Namespace) -> None:
     runnable, output_dir = options.runnable, options.output_dir
     parameters = inspect.signature(runnable).parameters
     if "pacing" in parameters:
@@ -27,11 +40,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(f"lendwheel {runnable.__name__}")
     if not Location(spark, options.data_dir).exists():
-        sys.exit(f"lendwheel: there is no input folder {options.data_dir}")
-    try:
-        result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
-    except MissingColumnsError as error:
-        sys.exit(f"lendwheel: {error}")
+        raise FileNotFoundError(f"there is no input folder {options.data_dir}")
+    result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
     if output_dir and "output_dir" not in parameters:
         table = StoredTable(spark, output_dir, runnable.__name__, file_format=options.format)
         result = table.replace(result)
@@ -39,9 +49,26 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.show, truncate=False)
 
 
+def _show(options: argparse.Namespace) -> None:
+    rows = read_output(build_session("lendwheel show"), options.output_dir, options.table)
+    try:
+        chosen = rows.where(options.where)
+    except AnalysisException as error:
+        sys.exit(f"lendwheel: --where: {error.getMessage()}")
+    chosen.show(options.rows, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lendwheel", description="Lending and sales analytics.")
-    commands = parser.add_subparsers(required=True, metavar="NAME", title="jobs and queries")
+    commands = parser.add_subparsers(required=True, metavar="NAME", title="commands")
+
+    show = commands.add_parser("show", help="Print rows of a table that a job has stored.")
+    show.set_defaults(command=_show)
+    show.add_argument("table", help="the table's name, such as decisions")
+    show.add_argument("--output", dest="output_dir", required=True, help="the job's output folder")
+    show.add_argument("--where", default="true", help="a SQL condition, such as 'request_id = 7'")
+    show.add_argument("--rows", type=int, default=20, help="the most rows to print (default 20)")
+
     for name, runnable in sorted(runnables().items()):
         description = inspect.getdoc(runnable)
         summary = description.splitlines()[0]
@@ -53,7 +80,7 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
     parameters = inspect.signature(runnable).parameters
     is_job = "output_dir" in parameters
     option = command.add_argument
-    command.set_defaults(runnable=runnable)
+    command.set_defaults(command=_run, runnable=runnable)
     option("--input", dest="data_dir", required=True, help="the folder that holds <table>.parquet")
     option("--output", dest="output_dir", required=is_job, help="the folder for stored tables")
     option("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")

@@ -23,6 +23,11 @@ from lendwheel.storage.stored import StoredTable
 STORED_ORDERS = StructType([*TYPED_ORDERS, *(ORDER_FEED[name] for name in LINE_ORDER)])
 
 
+def order_export(spark: SparkSession, output_dir: str, file_format: str) -> StoredTable:
+    """One of the tables that ``order_files_round_trip`` writes."""
+    return StoredTable(spark, output_dir, f"orders_{file_format}", ORDERS, file_format)
+
+
 def load_order_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,8 +107,8 @@ def order_files_round_trip(
     orders = read_for_all_cores(spark, data_dir, "bike_orders")
 
     def export(file_format: str) -> DataFrame:
-        table = StoredTable(spark, output_dir, f"orders_{file_format}", ORDERS, file_format)
-        return table.replace(orders).select(F.lit(file_format).alias("file_format"), "*")
+        stored = order_export(spark, output_dir, file_format).replace(orders)
+        return stored.select(F.lit(file_format).alias("file_format"), "*")
 
     exports = run_together(spark, (partial(export, file_format) for file_format in FILE_FORMATS))
     return reduce(DataFrame.union, exports)

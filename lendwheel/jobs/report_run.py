@@ -1,6 +1,7 @@
 """Storing a set of reports so that a restart picks up where the run stopped."""
 
 import hashlib
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -18,6 +19,8 @@ from lendwheel.storage.stored import StoredTable
 
 type Report = Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 class ReportRun:
     """One run of a report job, which is finished once its ``summary`` table is written.
@@ -47,6 +50,7 @@ class ReportRun:
         """Compute and store a report unless this run already has, and return it as stored."""
         table = StoredTable(self._spark, self._output_dir, name)
         if self._label in table.labels():
+            _log.info("keeping %s, which was complete before the restart", name)
             return table.read()
         return table.replace(report(), self._label)
 

@@ -1,4 +1,4 @@
-"""Checks on the loan book, whose sources enforce neither keys nor links."""
+"""Checks on the input tables, whose sources enforce neither keys, links nor formulas."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import is_true
+from lendwheel.functions.dates import strict_date
 from lendwheel.operators.loan_book import LINK, is_approved
 from lendwheel.operators.pricing import assign_tiers
 from lendwheel.policy import STANDARD_POLICY, Policy
@@ -14,6 +15,13 @@ from lendwheel.relational.joins import join_spread
 from lendwheel.storage.scratch import materialize
 
 PREVIEW_ROWS = 5
+# How far a stored figure may be from its formula: one step of its rounding, and a little noise.
+ORDER_TOLERANCES = {
+    "days_to_ship": 0.0,
+    "revenue": 0.011,
+    "net_revenue": 0.011,
+    "margin_pct": 0.00011,
+}
 
 
 def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,6 +72,57 @@ def tier_mismatches(applications: DataFrame, policy: Policy = STANDARD_POLICY) -
     )
 
 
+def order_discrepancies(orders: DataFrame) -> DataFrame:
+    """One row per order and ``figure`` whose ``stored`` value is not the ``expected`` one.
+
+    The sales reports trust the stored shipping days, revenue, profit and margin. Each is held
+    against the order's own dates, prices and units, wherever those are filled and readable.
+    """
+    units = F.col("order_qty")
+    formulas = {
+        "days_to_ship": F.datediff(strict_date("ship_date"), strict_date("order_date")),
+        "revenue": F.col("item_price") * units,
+        "net_revenue": F.col("revenue") - F.col("item_cost") * units,
+        "margin_pct": F.try_divide("net_revenue", "revenue"),
+    }
+    checks = [
+        F.struct(
+            F.lit(figure).alias("figure"),
+            F.col(figure).cast("double").alias("stored"),
+            formula.cast("double").alias("expected"),
+            F.lit(ORDER_TOLERANCES[figure]).alias("tolerance"),
+        )
+        for figure, formula in formulas.items()
+    ]
+    return (
+        orders.select("order_id", F.inline(F.array(*checks)))
+        .where(F.abs(F.col("stored") - F.col("expected")) > F.col("tolerance"))
+        .drop("tolerance")
+    )
+
+
+def repeated_requests(requests: DataFrame) -> DataFrame:
+    """The requests that were submitted under several ids with all inputs equal, by lowest id.
+
+    The decision reports count every id, so each further submission inflates them.
+    """
+    inputs = requests.drop("request_id", "submitted_at").columns
+    figures = {
+        "submissions": F.count("*"),
+        "first_submitted_at": F.min("submitted_at"),
+        "last_submitted_at": F.max("submitted_at"),
+    }
+    return (
+        requests.groupBy(*inputs)
+        .agg(
+            F.min("request_id").alias("request_id"),
+            *(figure.alias(name) for name, figure in figures.items()),
+        )
+        .where(F.col("submissions") > 1)
+        .select("request_id", "applicant_name", "loan_amount_requested", *figures)
+    )
+
+
 def funding_reconciliation(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Where approvals and loans disagree: one row per ``issue``, application and loan.
 

@@ -88,6 +88,34 @@ def customer_revenue_concentration(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """How many of each month's new customers order again in each later month, and their revenue.
+
+    ``retention_pct`` is their share of the ``cohort``. Only orders with a name and a real date
+    count. They are first reduced to one row per customer and month, however many a customer has.
+    """
+    month, first_month = F.col("month"), F.col("first_month")
+    customer = ["customer_name", "country"]
+    cohort_size = F.max("customers").over(Window.partitionBy("first_month"))
+    return (
+        orders.select(*customer, "revenue", strict_date("order_date").alias("day"))
+        .dropna(subset=["customer_name", "day"])
+        .groupBy(*customer, month_number("day").alias("month"))
+        .agg(total("revenue").alias("revenue"))
+        .withColumn("first_month", F.min(month).over(Window.partitionBy(*customer)))
+        .groupBy(first_month, month)
+        .agg(F.count("*").alias("customers"), total_or_zero("revenue").alias("revenue"))
+        .withColumn("retention_pct", percent("customers", cohort_size))
+        .select(
+            month_label(first_month).alias("cohort"),
+            (month - first_month).alias("months_since"),
+            "customers",
+            round_half_away("revenue", 2).alias("revenue"),
+            "retention_pct",
+        )
+    )
+
+
 def approx_active_customers(orders: DataFrame) -> DataFrame:
     """Exact orders and estimated distinct customers per country and month, with all subtotals.
 

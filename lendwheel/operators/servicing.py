@@ -1,4 +1,4 @@
-"""What the servicer's monthly reports say about each loan's history and the book's future.
+"""What the servicer's monthly reports say about the history of each loan and of the book.
 
 Reports arrive late, twice, or as corrections, and only one counts per loan and day or month. They
 are shuffled and sorted once, by loan. A loan with thousands of reports is reduced to the counted
@@ -8,17 +8,17 @@ ones before that, so its task sees no more rows than the calendar has.
 from datetime import date
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendwheel.functions.aggregates import total_or_zero
+from lendwheel.functions.aggregates import percent, total_or_zero
 from lendwheel.functions.columns import first_match, is_true
-from lendwheel.functions.dates import month_number
+from lendwheel.functions.dates import month_label, month_number
+from lendwheel.functions.rounding import round_half_away
 from lendwheel.operators.loan_book import PAID_OFF, is_default, is_delinquent
 from lendwheel.relational.joins import HotKeys
-from lendwheel.relational.rows import last_per_key, literal_table
-from lendwheel.sources.schemas import DOUBLE, INT, TEXT, schema_of
+from lendwheel.relational.rows import last_per_key
+from lendwheel.storage.scratch import materialize
 
 # An update is newer by the day it describes, then by when it was sent, then by message number.
 UPDATE_ORDER = ("report_date", "sent_at", "update_id")
@@ -89,11 +89,30 @@ def current_delinquencies(reports: DataFrame) -> DataFrame:
     )
 
 
+def monthly_stages(updates: DataFrame) -> DataFrame:
+    """Each loan's ``from_stage`` and balance in every ``month`` number that it was reported.
+
+    ``next_month`` is that of its next report. ``to_stage`` is the stage then, but only if that is
+    the very next month.
+    """
+    staged = updates.select(
+        "loan_id",
+        month_number("report_date").alias("month"),
+        *UPDATE_ORDER,
+        _stage().alias("from_stage"),
+        "remaining_balance",
+    )
+    next_month, next_stage = (F.lead(name).over(_history()) for name in ("month", "from_stage"))
+    return counted_reports(staged, "month").withColumns(
+        {"next_month": next_month, "to_stage": F.when(next_month == F.col("month") + 1, next_stage)}
+    )
+
+
 def delinquency_roll_rates(updates: DataFrame) -> DataFrame:
     """How often loans move from each stage to each other between consecutive calendar months."""
     all_moves = F.sum("moves").over(Window.partitionBy("from_stage"))
     return (
-        _monthly_stages(updates)
+        monthly_stages(updates)
         .where(F.isnotnull("to_stage"))
         .groupBy("from_stage", "to_stage")
         .agg(F.count("*").alias("moves"), total_or_zero("remaining_balance").alias("balance"))
@@ -101,30 +120,31 @@ def delinquency_roll_rates(updates: DataFrame) -> DataFrame:
     )
 
 
-def delinquency_projection(updates: DataFrame, months: int = 24) -> DataFrame:
-    """The loans expected in each stage, from now to ``months`` ahead, at the observed roll rates.
+def monthly_delinquency(updates: DataFrame) -> DataFrame:
+    """The loans, balance and share of loans in each stage, for every month that has reports.
 
-    Defaulted and paid-off loans stay so, as do those in a stage that no loan was seen to move
-    from. One pass counts both the moves and today's stages; the chain itself is seven by seven.
+    A loan that misses a month counts as it was last reported, so a gap in the reports does not
+    look like a cure. That is done for whole groups of loans with the same stage and gap.
     """
-    position = {stage: at for at, stage in enumerate(STAGES)}
-    loans, moves = np.zeros(len(STAGES)), np.zeros((len(STAGES), len(STAGES)))
-    counts = _monthly_stages(updates).groupBy("from_stage", "to_stage", "is_newest").count()
-    for from_stage, to_stage, is_newest, count in counts.collect():
-        if is_newest:
-            loans[position[from_stage]] = count
-        elif to_stage and from_stage not in FINAL_STAGES:
-            moves[position[from_stage], position[to_stage]] = count
-
-    moves += np.diag(moves.sum(axis=1) == 0)
-    roll_rates = moves / moves.sum(axis=1, keepdims=True)
-    rows = [
-        (ahead, stage, expected)
-        for ahead in range(months + 1)
-        for stage, expected in zip(STAGES, loans @ np.linalg.matrix_power(roll_rates, ahead))
-    ]
-    schema = schema_of(months_ahead=INT, stage=TEXT, expected_loans=DOUBLE)
-    return literal_table(updates.sparkSession, rows, schema)
+    spans = materialize(
+        monthly_stages(updates)
+        .groupBy(F.col("from_stage").alias("stage"), F.col("month").alias("start"), "next_month")
+        .agg(F.count("*").alias("loans"), total_or_zero("remaining_balance").alias("balance"))
+    )
+    covered = F.filter(
+        "calendar", lambda month: (month >= F.col("start")) & ~is_true(month >= F.col("next_month"))
+    )
+    whole_book = F.sum("loans").over(Window.partitionBy("year_month"))
+    return (
+        spans.withColumn("calendar", spans.agg(F.collect_set("start")).scalar())
+        .withColumn("month", F.explode(covered))
+        .groupBy(month_label("month").alias("year_month"), "stage")
+        .agg(
+            F.sum("loans").alias("loans"),
+            round_half_away(total_or_zero("balance"), 2).alias("balance"),
+        )
+        .withColumn("share_pct", percent("loans", whole_book))
+    )
 
 
 def _history() -> WindowSpec:
@@ -144,21 +164,3 @@ def _stage() -> Column:
         ],
         "LATE_90",
     )
-
-
-def _monthly_stages(updates: DataFrame) -> DataFrame:
-    """Each loan's stage per month, with that of the very next month if it was reported."""
-    staged = updates.select(
-        "loan_id",
-        month_number("report_date").alias("month"),
-        *UPDATE_ORDER,
-        _stage().alias("from_stage"),
-        "remaining_balance",
-    )
-    next_month, next_stage = (F.lead(name).over(_history()) for name in ("month", "from_stage"))
-    return counted_reports(staged, "month").withColumns(
-        {
-            "to_stage": F.when(next_month == F.col("month") + 1, next_stage),
-            "is_newest": next_month.isNull(),
-        }
-    )

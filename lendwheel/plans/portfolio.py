@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwheel.models import odds, tier_cutoffs
+from lendwheel.models import odds, roll_forward, tier_cutoffs
 from lendwheel.operators import amortization, audits, portfolio, risk, servicing
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
 
@@ -117,6 +117,11 @@ def scheduled_cash_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return amortization.scheduled_cash_flows(*read_loan_book(spark, data_dir))
 
 
+def monthly_delinquency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans and balance in each delinquency stage, month by month."""
+    return servicing.monthly_delinquency(read_table(spark, data_dir, "loan_updates"))
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loans move between delinquency stages from month to month."""
     return servicing.delinquency_roll_rates(read_table(spark, data_dir, "loan_updates"))
@@ -124,4 +129,9 @@ def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delinquency_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's delinquency stages over the next 24 months."""
-    return servicing.delinquency_projection(read_table(spark, data_dir, "loan_updates"))
+    return roll_forward.delinquency_projection(read_table(spark, data_dir, "loan_updates"))
+
+
+def balance_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balance of each delinquency stage that is expected to default within a year."""
+    return roll_forward.balance_at_risk(read_table(spark, data_dir, "loan_updates"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.models import forecast
-from lendwheel.operators import sales, sales_trends
+from lendwheel.operators import audits, sales, sales_trends
 from lendwheel.sources.tables import read_table
 
 
@@ -102,6 +102,11 @@ def customer_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFr
     return sales_trends.customer_revenue_concentration(_orders(spark, data_dir))
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers come back in each later month."""
+    return sales_trends.customer_cohorts(_orders(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per country and month, with subtotals."""
     return sales_trends.approx_active_customers(_orders(spark, data_dir))
@@ -112,5 +117,10 @@ def country_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.country_revenue_forecast(_orders(spark, data_dir))
 
 
+def order_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored order figures that disagree with the order's own dates, prices and units."""
+    return audits.order_discrepancies(_orders(spark, data_dir))
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_orders")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwheel.operators import decisions, pricing, review, underwriting, what_if
+from lendwheel.operators import audits, decisions, drift, pricing, review, underwriting, what_if
 from lendwheel.sources.tables import read_for_all_cores, read_table
 
 
@@ -103,6 +103,17 @@ def largest_approvable_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return what_if.largest_approvable_amount(_requests(spark, data_dir))
 
 
+def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that were submitted again, unchanged, under a new id."""
+    return audits.repeated_requests(_requests(spark, data_dir))
+
+
+def applicant_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the waiting requests have moved from the past applications, figure by figure."""
+    applications = read_table(spark, data_dir, "applications")
+    return drift.applicant_drift(applications, _requests(spark, data_dir))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_requests")
 

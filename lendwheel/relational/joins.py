@@ -5,6 +5,7 @@ of identical rows, and it does not split a join whose other side was just aggreg
 Hot keys are therefore found by counting a sample, and salted. Without any, the join is a plain one.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lendwheel.concurrency import run_together
 
+_log = logging.getLogger(__name__)
+
 BROADCAST_MAX_BYTES = 32 * 2**20
 LOOKUP_MAX_ROWS = 50_000
 _ROW_OVERHEAD_BYTES = 32
@@ -46,7 +49,10 @@ class HotKeys:
             .limit(_MAX_HOT_KEYS)
         )
         found = hottest.toArrow()
-        return cls(rows.sparkSession.createDataFrame(found, hottest.schema) if found else None)
+        if not found:
+            return cls()
+        _log.info("found %d hot values of %s", found.num_rows, ", ".join(key))
+        return cls(rows.sparkSession.createDataFrame(found, hottest.schema))
 
     def thin(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows, with those of the hot keys replaced by what ``reduce`` leaves of them."""

@@ -11,6 +11,7 @@ Nothing is ever deleted; ``superseded`` lists the folders that a retention rule
 A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from lendwheel.relational.rows import literal_table
 from lendwheel.storage.files import COMPLETION_MARKER, read_files, write_files
 from lendwheel.storage.filesystem import Location, child, exact_pattern
 
+_log = logging.getLogger(__name__)
+
 # A write holds the whole table, further rows, or a replacement for all rows added since.
 _FULL, _ADDED, _FOLDED = "full", "added", "folded"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_FOLDED})-([\w-]+)")
@@ -143,6 +146,7 @@ class StoredTable:
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
         write_files(rows, child(self.location, folder), self._file_format)
+        _log.info("stored %s in %s", folder, self.location)
 
     def _attempts(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.entries()))

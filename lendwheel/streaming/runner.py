@@ -1,5 +1,6 @@
 """Reading an input table as a stream, and feeding its micro-batches to a job."""
 
+import logging
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -10,6 +11,8 @@ from lendwheel.sources.schemas import SCHEMAS
 from lendwheel.sources.tables import conform, table_path
 from lendwheel.storage.filesystem import Location, child, exact_pattern
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pacing:
@@ -63,6 +66,7 @@ def run_stream(
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{number}")
+        _log.info("%s has handled batch %d", name, number)
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     query = (

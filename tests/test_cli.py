@@ -40,6 +40,23 @@ def test_a_stream_works_off_what_has_arrived(tmp_path, output_dir, capsys):
     assert "Super Prime|APPROVE" in capsys.readouterr().out
 
 
+def test_a_stored_table_is_shown_by_condition(tmp_path, output_dir, capsys):
+    data_dir = deliver(tmp_path, credit_requests=[request(1), request(2, credit_score=400)])
+    cli.main(["underwrite_requests", "--input", data_dir, "--output", output_dir, "--show", "0"])
+
+    cli.main(["show", "decisions", "--output", output_dir, "--where", "request_id = 2"])
+
+    shown = capsys.readouterr().out
+    assert "LOW_SCORE" in shown and "APPROVE" not in shown
+    with pytest.raises(SystemExit, match="--where.*request_number"):
+        cli.main(["show", "decisions", "--output", output_dir, "--where", "request_number = 2"])
+
+
+def test_a_missing_stored_table_is_reported(output_dir):
+    with pytest.raises(SystemExit, match="no table watchlist"):
+        cli.main(["show", "watchlist", "--output", output_dir])
+
+
 def test_a_bad_policy_file_is_reported(tmp_path, capsys):
     policy = tmp_path / "policy.json"
     policy.write_text(json.dumps({"base_rat": 0.07}))
