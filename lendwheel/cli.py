@@ -1,4 +1,4 @@
-"""The command line: run one job or query on a data folder, or show a stored table."""
+"""The command line: run one job or query on a data folder, or look into an output folder."""
 
 import argparse
 import inspect
@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 
 from lendwheel.catalog import Runnable, runnables
-from lendwheel.outputs import read_output
+from lendwheel.outputs import read_output, superseded_folders
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.session import build_session
 from lendwheel.sources.tables import MissingColumnsError
@@ -58,6 +58,11 @@ def _show(options: argparse.Namespace) -> None:
     chosen.show(options.rows, truncate=False)
 
 
+def _list_superseded(options: argparse.Namespace) -> None:
+    for folder in superseded_folders(build_session("lendwheel superseded"), options.output_dir):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lendwheel", description="Lending and sales analytics.")
     commands = parser.add_subparsers(required=True, metavar="NAME", title="commands")
@@ -69,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--where", default="true", help="a SQL condition, such as 'request_id = 7'")
     show.add_argument("--rows", type=int, default=20, help="the most rows to print (default 20)")
 
+    superseded = commands.add_parser("superseded", help="List the folders that no table needs.")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("--output", dest="output_dir", required=True, help="an output folder")
+
     for name, runnable in sorted(runnables().items()):
         description = inspect.getdoc(runnable)
         summary = description.splitlines()[0]
@@ -88,6 +97,7 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
         option("--format", choices=FILE_FORMATS, default="parquet", help="how to store the result")
     if "policy" in parameters:
         option("--policy", type=_policy_file, default=STANDARD_POLICY, help="a JSON policy file")
+    if "as_of" in parameters:
         option(
             "--as-of",
             type=date.fromisoformat,
@@ -97,6 +107,10 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
     if "pacing" in parameters:
         option("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
         option("--max-files", type=int, help="the most files in one batch")
+    for name, parameter in parameters.items():
+        if parameter.annotation in (int, float):
+            flag, default = f"--{name.replace('_', '-')}", parameter.default
+            option(flag, type=parameter.annotation, default=default, help=f"(default {default})")
 
 
 def _policy_file(path: str) -> Policy:

@@ -12,8 +12,7 @@ from lendwheel.concurrency import run_together
 from lendwheel.functions.aggregates import total_or_zero
 from lendwheel.relational.rows import literal_table
 from lendwheel.sources.schemas import DOUBLE, INT, TEXT, schema_of
-from lendwheel.sources.tables import table_path
-from lendwheel.storage.filesystem import Location
+from lendwheel.sources.tables import find_table
 from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
 
@@ -42,7 +41,7 @@ class ReportRun:
         self._spark = spark
         self._output_dir = output_dir or scratch_folder(spark, "reports")
         self._summary = StoredTable(spark, self._output_dir, summary)
-        files = [Location(spark, table_path(data_dir, name)).signature() for name in inputs]
+        files = [find_table(spark, data_dir, name).location.signature() for name in inputs]
         identity = repr((summary, self._summary.labels(), files, settings))
         self._label = hashlib.sha256(identity.encode()).hexdigest()[:16]
 

@@ -28,6 +28,7 @@ SCORE_BANDS = (
     (550, "550-619 (Subprime)"),
 )
 LOWEST_SCORE_BAND = "400-549 (Deep Subprime)"
+HIGH_RISK_LTV, HIGH_RISK_DTI = 1.10, 0.40
 
 
 def approval_overview(applications: DataFrame) -> DataFrame:
@@ -137,7 +138,7 @@ def risk_exposure_by_tier(applications: DataFrame) -> DataFrame:
 
 
 def high_risk_applications(
-    applications: DataFrame, max_ltv: float = 1.10, max_dti: float = 0.40
+    applications: DataFrame, max_ltv: float = HIGH_RISK_LTV, max_dti: float = HIGH_RISK_DTI
 ) -> DataFrame:
     """The applications above both limits, whatever their decision, highest LTV first."""
     return (

@@ -15,6 +15,8 @@ from lendwheel.relational.joins import join_lookup
 from lendwheel.relational.ordered import descending, with_running_figures
 from lendwheel.storage.scratch import materialize
 
+FAST_SHIPMENT_DAYS = 3
+TOP_CUSTOMERS = 10
 # Totals that agree to this many decimals are equal; further digits are floating-point noise.
 _COMPARED_PLACES = 8
 
@@ -113,7 +115,7 @@ def shipping_by_country(orders: DataFrame) -> DataFrame:
     )
 
 
-def fast_shipments(orders: DataFrame, max_days: int = 3) -> DataFrame:
+def fast_shipments(orders: DataFrame, max_days: int = FAST_SHIPMENT_DAYS) -> DataFrame:
     """The orders that shipped within ``max_days``, quickest first."""
     return (
         orders.where(F.col("days_to_ship") <= max_days)
@@ -122,7 +124,7 @@ def fast_shipments(orders: DataFrame, max_days: int = 3) -> DataFrame:
     )
 
 
-def top_customers(orders: DataFrame, count: int = 10) -> DataFrame:
+def top_customers(orders: DataFrame, count: int = TOP_CUSTOMERS) -> DataFrame:
     """The customers with the most revenue. One name in two countries is two customers."""
     return (
         orders.groupBy("customer_name", "country")

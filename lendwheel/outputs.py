@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendwheel.jobs.loading import order_export
 from lendwheel.jobs.merging import loan_snapshot, order_book
 from lendwheel.storage.files import FILE_FORMATS
+from lendwheel.storage.filesystem import Location
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.servicing import watchlist
 from lendwheel.streaming.underwriting import live_decisions
@@ -37,3 +38,9 @@ def find_memo(
     """A request's text in ``credit_memos`` or ``review_memos``, or ``None`` if it has none."""
     found = read_output(spark, output_dir, table).where(F.col("request_id") == request_id).first()
     return found.memo if found else None
+
+
+def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
+    """The replaced and abandoned writes of all tables, which a retention rule may remove."""
+    names = sorted(Location(spark, output_dir).entries())
+    return [old for name in names for old in StoredTable(spark, output_dir, name).superseded()]

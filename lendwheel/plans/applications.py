@@ -42,9 +42,14 @@ def risk_exposure_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return approvals.risk_exposure_by_tier(_applications(spark, data_dir))
 
 
-def high_risk_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_applications(
+    spark: SparkSession,
+    data_dir: str,
+    max_ltv: float = approvals.HIGH_RISK_LTV,
+    max_dti: float = approvals.HIGH_RISK_DTI,
+) -> DataFrame:
     """The applications with both a high LTV and a high DTI."""
-    return approvals.high_risk_applications(_applications(spark, data_dir))
+    return approvals.high_risk_applications(_applications(spark, data_dir), max_ltv, max_dti)
 
 
 def applications_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

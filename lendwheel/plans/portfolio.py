@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.models import odds, roll_forward, tier_cutoffs
 from lendwheel.operators import amortization, audits, portfolio, risk, servicing
+from lendwheel.operators.loan_book import DELINQUENT_DAYS
+from lendwheel.policy import STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
 
 
@@ -52,9 +54,11 @@ def ltv_default_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.ltv_default_report(*read_loan_book(spark, data_dir))
 
 
-def delinquent_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loans 30 or more days late or in default, with the borrower's profile."""
-    return portfolio.delinquent_loans(*read_loan_book(spark, data_dir))
+def delinquent_loans(
+    spark: SparkSession, data_dir: str, min_days: int = DELINQUENT_DAYS
+) -> DataFrame:
+    """The loans that are late or in default, with the borrower's profile."""
+    return portfolio.delinquent_loans(*read_loan_book(spark, data_dir), min_days)
 
 
 def projected_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +76,11 @@ def above_average_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.above_average_ltv(*read_loan_book(spark, data_dir))
 
 
-def policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_backtest(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Past applications held against today's limits, with how they turned out."""
-    return risk.policy_backtest(*read_loan_book(spark, data_dir))
+    return risk.policy_backtest(*read_loan_book(spark, data_dir), policy)
 
 
 def tier_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

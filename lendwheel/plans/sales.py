@@ -57,14 +57,18 @@ def shipping_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.shipping_by_country(_orders(spark, data_dir))
 
 
-def fast_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that shipped within three days."""
-    return sales.fast_shipments(_orders(spark, data_dir))
-
-
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the most revenue."""
-    return sales.top_customers(_orders(spark, data_dir))
+def fast_shipments(
+    spark: SparkSession, data_dir: str, max_days: int = sales.FAST_SHIPMENT_DAYS
+) -> DataFrame:
+    """The orders that shipped within a few days."""
+    return sales.fast_shipments(_orders(spark, data_dir), max_days)
+
+
+def top_customers(
+    spark: SparkSession, data_dir: str, count: int = sales.TOP_CUSTOMERS
+) -> DataFrame:
+    """The customers with the most revenue."""
+    return sales.top_customers(_orders(spark, data_dir), count)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,106 +1,197 @@
-"""Queries over a data folder's ``credit_requests``, under the standard policy and date."""
+"""Queries over a data folder's ``credit_requests``, decided under a policy as of a date."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwheel.operators import audits, decisions, drift, pricing, review, underwriting, what_if
+from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import read_for_all_cores, read_table
 
 
-def assign_credit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_credit_tiers(
+    spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY
+) -> DataFrame:
     """Every request's tier, with its premium and limits."""
-    return pricing.assign_tiers(_requests(spark, data_dir)).select(
+    return pricing.assign_tiers(_requests(spark, data_dir), policy).select(
         "request_id", "credit_score", "credit_tier", "tier_premium", "max_dti", "max_ltv"
     )
 
 
-def price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_requests(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Every request's rate, with each premium in it."""
-    priced = pricing.price_requests(_requests(spark, data_dir))
+    priced = pricing.price_requests(_requests(spark, data_dir), policy, as_of)
     return priced.select("request_id", *pricing.PREMIUMS, "rate")
 
 
-def rate_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_sheet(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """Rates by tier and term, for the standard base rate and that of each scenario."""
-    return pricing.rate_sheet(read_table(spark, data_dir, "policy_scenarios"))
+    return pricing.rate_sheet(read_table(spark, data_dir, "policy_scenarios"), policy)
 
 
-def screen_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_requests(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Every request's gate, affordability figures and breaches."""
     figures = ("rate", "ltv", "proposed_payment", "back_end_dti", "max_loan_by_income")
-    screened = underwriting.screen_requests(_requests(spark, data_dir))
+    screened = underwriting.screen_requests(_requests(spark, data_dir), policy, as_of)
     return screened.select("request_id", "gate", *figures, F.col("flag_codes").alias("flags"))
 
 
-def counter_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def counter_offers(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The reduced offer for each request that fails only on collateral."""
-    return underwriting.counter_offers(underwriting.screen_requests(_requests(spark, data_dir)))
+    screened = underwriting.screen_requests(_requests(spark, data_dir), policy, as_of)
+    return underwriting.counter_offers(screened, policy)
 
 
-def review_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_factors(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The strengths and concerns of every reviewed request."""
-    return review.review_factors(review.review_queue(_decisions(spark, data_dir)))
+    return review.review_factors(_review_queue(spark, data_dir, policy, as_of))
 
 
-def review_checklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_checklist(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The analyst's six verification items for every reviewed request."""
-    return review.review_checklist(review.review_queue(_decisions(spark, data_dir)))
+    return review.review_checklist(_review_queue(spark, data_dir, policy, as_of))
 
 
-def review_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_workload(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The review queue by automatic decision and recommendation."""
-    return review.review_workload(review.review_queue(_decisions(spark, data_dir)))
+    return review.review_workload(_review_queue(spark, data_dir, policy, as_of))
 
 
-def decline_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Declined requests and volume per tier, decline code and set of breaches."""
-    return decisions.decline_reasons(_decisions(spark, data_dir))
+    return decisions.decline_reasons(_decisions(spark, data_dir, policy, as_of))
 
 
-def decision_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_facts(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Requests and their decisions as one flat table."""
-    return decisions.decision_facts(_decisions(spark, data_dir))
+    return decisions.decision_facts(_decisions(spark, data_dir, policy, as_of))
 
 
-def decision_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_mix(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The count and share of each decision."""
-    return decisions.decision_mix(decision_facts(spark, data_dir))
+    return decisions.decision_mix(decision_facts(spark, data_dir, policy, as_of))
 
 
-def decision_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Decisions cross-tabulated by tier."""
-    return decisions.decision_matrix(decision_facts(spark, data_dir))
+    facts = decision_facts(spark, data_dir, policy, as_of)
+    return decisions.decision_matrix(facts, policy.tier_names)
 
 
-def tier_decision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_decision_summary(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """Approvals, mean rate and mean ratios per tier."""
-    return decisions.tier_decision_summary(decision_facts(spark, data_dir))
+    facts = decision_facts(spark, data_dir, policy, as_of)
+    return decisions.tier_decision_summary(facts, policy.tier_names)
 
 
-def ratio_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """DTI and LTV histograms of accepted and of declined requests."""
-    return decisions.ratio_histograms(decision_facts(spark, data_dir))
+    return decisions.ratio_histograms(decision_facts(spark, data_dir, policy, as_of))
 
 
-def rate_vs_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_vs_score(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The score and rate of every priced request."""
-    return decisions.rate_vs_score(decision_facts(spark, data_dir))
-
-
-def decision_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to 50 random decisions from every tier and outcome, the same ones on every run."""
-    return decisions.decision_audit_sample(decision_facts(spark, data_dir))
-
-
-def policy_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decisions.rate_vs_score(decision_facts(spark, data_dir, policy, as_of))
+
+
+def decision_audit_sample(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+    seed: int = 0,
+) -> DataFrame:
+    """Up to 50 random decisions from every tier and outcome, the same ones for the same seed."""
+    facts = decision_facts(spark, data_dir, policy, as_of)
+    return decisions.decision_audit_sample(facts, seed=seed)
+
+
+def policy_what_if(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """How decisions and approved volume move under each alternative policy."""
     requests = read_for_all_cores(spark, data_dir, "credit_requests")
-    return what_if.policy_what_if(requests, read_table(spark, data_dir, "policy_scenarios"))
+    scenarios = read_table(spark, data_dir, "policy_scenarios")
+    return what_if.policy_what_if(requests, scenarios, policy, as_of)
 
 
-def largest_approvable_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_approvable_amount(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
     """The largest amount that would be approved, for each priced request that was not."""
-    return what_if.largest_approvable_amount(_requests(spark, data_dir))
+    return what_if.largest_approvable_amount(_requests(spark, data_dir), policy, as_of)
 
 
 def repeated_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,5 +209,9 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "credit_requests")
 
 
-def _decisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return underwriting.decide(_requests(spark, data_dir))
+def _decisions(spark: SparkSession, data_dir: str, policy: Policy, as_of: date) -> DataFrame:
+    return underwriting.decide(_requests(spark, data_dir), policy, as_of)
+
+
+def _review_queue(spark: SparkSession, data_dir: str, policy: Policy, as_of: date) -> DataFrame:
+    return review.review_queue(_decisions(spark, data_dir, policy, as_of), policy.review)

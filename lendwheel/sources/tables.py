@@ -1,9 +1,11 @@
 """The input tables, read under their declared schemas."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.sources.schemas import SCHEMAS
-from lendwheel.storage.files import read_files
+from lendwheel.storage.files import FILE_FORMATS, read_files
 from lendwheel.storage.filesystem import Location, child, exact_pattern
 
 LOAN_BOOK = ("applications", "loan_performance")
@@ -15,9 +17,26 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that its schema declares."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: ``<name>.parquet``, a file or a folder of files."""
-    return child(data_dir, f"{name}.parquet")
+class TableFiles(NamedTuple):
+    """Where and how a data folder keeps a table."""
+
+    location: Location
+    pattern: str
+    file_format: str
+
+
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
+    """A table's place in a data folder: ``<name>.<format>``, a file or a folder of files."""
+    return child(data_dir, f"{name}.{file_format}")
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> TableFiles:
+    """The named table's files, in the first of the ``FILE_FORMATS`` that the folder has."""
+    for file_format in FILE_FORMATS:
+        path = table_path(data_dir, name, file_format)
+        if (location := Location(spark, path)).exists():
+            return TableFiles(location, exact_pattern(path), file_format)
+    raise FileNotFoundError(f"there is no table {name} in {data_dir}")
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:
@@ -37,13 +56,18 @@ def load_table(
     spark: SparkSession, name: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
     """Read the named table from the Parquet, CSV or JSON files at a path or pattern."""
-    text_schema = None if file_format == "parquet" else SCHEMAS[name]
-    return conform(read_files(spark, text_schema, [path], file_format), name)
+    return conform(as_delivered(spark, name, path, file_format), name)
+
+
+def as_delivered(spark: SparkSession, name: str, path: str, file_format: str) -> DataFrame:
+    """The files' own columns, in any order. JSON names none, and leaves out a null member."""
+    return read_files(spark, SCHEMAS[name] if file_format == "json" else None, [path], file_format)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the named table from a data folder."""
-    return load_table(spark, name, exact_pattern(table_path(data_dir, name)))
+    files = find_table(spark, data_dir, name)
+    return load_table(spark, name, files.pattern, files.file_format)
 
 
 def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,7 +77,7 @@ def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFra
     core. Only a table too small to fill the cores is dealt out; a larger one is not shuffled.
     """
     rows = read_table(spark, data_dir, name)
-    size = Location(spark, table_path(data_dir, name)).size()
+    size = find_table(spark, data_dir, name).location.size()
     cores = spark.sparkContext.defaultParallelism
     if not 2 * _WORTHWHILE_BYTES <= size < cores * _BUSY_BYTES:
         return rows

@@ -5,14 +5,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-FILE_FORMATS = ("csv", "json", "parquet")
+FILE_FORMATS = ("parquet", "csv", "json")
 COMPLETION_MARKER = "_SUCCESS"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,7 +23,7 @@ def write_files(rows: DataFrame, folder: str, file_format: str = "parquet") -> N
     """Write the rows to a folder that must not exist yet, and mark it complete at the end."""
     writer = rows.write.format(_checked(file_format))
     if file_format == "csv":
-        writer = writer.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
+        writer = writer.options(**_CSV_DIALECT, lineSep="\n", maxRecordsPerFile=_CSV_ROWS_PER_FILE)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(folder)
 
 
@@ -32,14 +31,21 @@ def read_files(
     spark: SparkSession, schema: StructType | None, paths: list[str], file_format: str = "parquet"
 ) -> DataFrame:
     """Read files under a schema. A record or CSV header that does not fit fails the read."""
-    reader = spark.read.format(_checked(file_format)).option("mode", "FAILFAST")
-    if file_format == "csv":
-        # A null is written as an empty field and empty text as a quoted one. Spark tells the two
-        # apart on reading only if its marker for null is a text that no field holds.
-        reader = reader.options(
-            **_CSV_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex
-        )
-    return reader.load(paths, schema=schema)
+    return spark.read.load(paths, _checked(file_format), schema, **read_options(file_format))
+
+
+def read_options(file_format: str) -> dict[str, object]:
+    """The options with which a batch or a stream reads files of that format."""
+    if file_format != "csv":
+        return {"mode": "FAILFAST"}
+    # A null is written as an empty field and empty text as a quoted one. Spark tells the two
+    # apart on reading only if its marker for null is a text that no field holds.
+    return _CSV_DIALECT | {
+        "mode": "FAILFAST",
+        "multiLine": True,
+        "enforceSchema": False,
+        "nullValue": uuid.uuid4().hex,
+    }
 
 
 def _checked(file_format: str) -> str:

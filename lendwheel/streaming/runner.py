@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.sources.schemas import SCHEMAS
-from lendwheel.sources.tables import conform, table_path
-from lendwheel.storage.filesystem import Location, child, exact_pattern
+from lendwheel.sources.tables import as_delivered, conform, find_table
+from lendwheel.storage.files import read_options
+from lendwheel.storage.filesystem import child
 
 _log = logging.getLogger(__name__)
 
@@ -32,10 +33,9 @@ UNTIL_CAUGHT_UP = Pacing()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing) -> DataFrame:
     """The named table's files as a stream, under its declared schema."""
-    location = Location(spark, table_path(data_dir, name))
-    path = exact_pattern(table_path(data_dir, name))
+    location, path, file_format = find_table(spark, data_dir, name)
     has_files = any(not entry.startswith(("_", ".")) for entry in location.entries())
-    schema = spark.read.parquet(path).schema if has_files else SCHEMAS[name]
+    schema = as_delivered(spark, name, path, file_format).schema if has_files else SCHEMAS[name]
     if location.is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         path = re.sub(r".$", r"[\g<0>]", path)
@@ -46,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing)
     )
     # By default the source ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(**limit, maxFileAge="36500d")
-    return conform(reader.parquet(path), name)
+    return conform(reader.load(path, file_format, **read_options(file_format)), name)
 
 
 def run_stream(

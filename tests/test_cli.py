@@ -34,6 +34,32 @@ def test_a_query_is_printed_and_stored(tmp_path, output_dir, capsys):
     assert [file.read_text() for file in tmp_path.rglob("*.csv")] == ["country\nNorland\n"]
 
 
+def test_a_query_takes_its_thresholds_as_options(tmp_path, capsys):
+    data_dir = deliver(tmp_path, bike_orders=[order("QUICK"), order("SLOW", days_to_ship=5)])
+    cli.main(["fast_shipments", "--input", data_dir, "--max-days", "4"])
+    shown = capsys.readouterr().out
+    assert "QUICK" in shown and "SLOW" not in shown
+
+
+def test_a_query_takes_a_decision_date(tmp_path, capsys):
+    data_dir = deliver(tmp_path, credit_requests=[request(1)])
+    cli.main(["price_requests", "--input", data_dir, "--as-of", "2026-03-01"])
+    assert "|0.065|" in capsys.readouterr().out
+
+
+def test_replaced_writes_are_listed_for_retention(spark, output_dir, capsys):
+    table = StoredTable(spark, output_dir, "numbers")
+    for label in ("old", "new"):
+        table.replace(spark.range(1), label)
+    cli.main(["superseded", "--output", output_dir])
+    assert capsys.readouterr().out == f"{output_dir}/numbers/00000001-full-old\n"
+
+
+def test_a_missing_input_table_is_reported(tmp_path):
+    with pytest.raises(SystemExit, match="no table bike_orders"):
+        cli.main(["top_customers", "--input", str(tmp_path)])
+
+
 def test_a_stream_works_off_what_has_arrived(tmp_path, output_dir, capsys):
     folders = ["--input", deliver(tmp_path, credit_requests=[request(1)]), "--output", output_dir]
     cli.main(["stream_daily_decisions", *folders, "--max-files", "1"])

@@ -1,10 +1,12 @@
 """The lines and messages here are made up for the tests, and most are broken on purpose."""
 
+import csv
 import json
 import random
 from datetime import date
 
 import pytest
+from pyspark.errors import NumberFormatException
 
 from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
@@ -17,6 +19,7 @@ from tests.support import (
     csv_line,
     feed_line,
     frame,
+    loan,
     message,
     order,
     records,
@@ -199,6 +202,23 @@ def test_files_give_back_what_was_written(spark, tmp_path, file_format):
     ) == rows
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_database_export_is_read_by_its_header(spark, tmp_path, line_end):
+    exported = dict(reversed(loan(1, 2, status=None, days_past_due=None).items())) | {"note": "x"}
+    with (tmp_path / "loan_performance.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([exported, exported.values()])
+
+    loans = read_table(spark, str(tmp_path), "loan_performance")
+    assert records(loans) == [loan(1, 2, status=None, days_past_due=None)]
+
+
+def test_a_csv_value_that_does_not_fit_its_column_fails_the_read(spark, tmp_path):
+    lines = [",".join(ORDERS.names), csv_line("A", order_qty="two")]
+    (tmp_path / "bike_orders.csv").write_text("\n".join(lines))
+    with pytest.raises(NumberFormatException, match="two"):
+        read_table(spark, str(tmp_path), "bike_orders").collect()
+
+
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
     orders = frame(spark, "bike_orders", [order("A")])
     orders.drop("revenue").write.parquet(table_path(str(tmp_path), "bike_orders"))

@@ -6,9 +6,10 @@ import time
 
 import pytest
 
-from lendwheel.sources.tables import table_path
+from lendwheel.sources.tables import read_table, table_path
 from lendwheel.statements import named_statement, statement_of
 from lendwheel.storage import keyed
+from lendwheel.storage.files import write_files
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.runner import Pacing
 from lendwheel.streaming.sales import stream_monthly_sales
@@ -143,6 +144,14 @@ def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, job, table
     assert job(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_a_stream_reads_text_files_too(spark, small_data, tmp_path, file_format):
+    folder = table_path(str(tmp_path), "credit_requests", file_format)
+    write_files(read_table(spark, small_data, "credit_requests"), folder, file_format)
+    expected = run_sql(small_data, statement_of(stream_daily_decisions))
+    assert_same_rows(records(stream_daily_decisions(spark, str(tmp_path))), expected)
+
+
 def test_a_job_with_an_interval_keeps_picking_up_files(spark, tmp_path, output_dir):
     data_dir = deliver(tmp_path / "data", credit_requests=[request(1)])
     table = StoredTable(spark, output_dir, "daily_decisions")
