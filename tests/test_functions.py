@@ -47,9 +47,8 @@ def test_binary_rounding_agrees_with_python(spark, places):
 
 
 def test_a_half_is_seen_through_floating_noise(spark):
-    assert evaluate(
-        spark, round_half_away("x", 3), [0.9674999999999999, 0.967499]
-    ) == [0.968, 0.967]
+    noisy_half, just_below = 0.9674999999999999, 0.967499
+    assert evaluate(spark, round_half_away("x", 3), [noisy_half, just_below]) == [0.968, 0.967]
 
 
 @pytest.mark.parametrize("function", [round_half_away, round_half_even, round_binary])

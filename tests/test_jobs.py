@@ -101,9 +101,8 @@ def test_an_invalid_message_does_not_claim_its_request(spark, tmp_path):
     data_dir = deliver(
         tmp_path, request_messages=[message(*numbered) for numbered in enumerate(sent)]
     )
-    assert [
-        row.credit_score for row in loading.load_request_messages(spark, data_dir).collect()
-    ] == [700]
+    requests = loading.load_request_messages(spark, data_dir).collect()
+    assert [row.credit_score for row in requests] == [700]
 
 
 def test_unparsable_dates_and_previews_are_stored(spark, tmp_path, output_dir):

@@ -35,9 +35,9 @@ def points(spark, teams, hot_share, size=3_000):
     rows = [
         (
             "hot" if chance.random() < 0.4 else chance.choice(names),
-            7.0 if chance.random() < hot_share else chance.choice(
-                [None, -0.0, chance.randrange(500)]
-            ),
+            7.0
+            if chance.random() < hot_share
+            else chance.choice([None, -0.0, chance.randrange(500)]),
             chance.choice([None, chance.randrange(-400, 4_000) / 4]),
         )
         for _ in range(size)

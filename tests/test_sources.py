@@ -124,9 +124,8 @@ def test_a_line_keeps_its_values_exactly(spark):
 
 
 def test_each_message_gets_its_verdict(spark):
-    assert {
-        row.payload: row.fault for row in parsed_messages(spark, PAYLOAD_FAULTS)
-    } == PAYLOAD_FAULTS
+    verdicts = {row.payload: row.fault for row in parsed_messages(spark, PAYLOAD_FAULTS)}
+    assert verdicts == PAYLOAD_FAULTS
 
 
 def test_absent_and_null_members_take_their_defaults(spark):
@@ -197,9 +196,8 @@ def test_files_give_back_what_was_written(spark, tmp_path, file_format):
 
     write_files(frame(spark, "bike_orders", rows), folder, file_format)
 
-    assert records(
-        load_table(spark, "bike_orders", folder, file_format).orderBy("order_qty")
-    ) == rows
+    read_back = load_table(spark, "bike_orders", folder, file_format)
+    assert records(read_back.orderBy("order_qty")) == rows
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
