@@ -5,17 +5,17 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
 from lendwheel.catalog import Runnable, runnables
-from lendwheel.outputs import read_output, superseded_folders
+from lendwheel.outputs import find_memo, read_output, superseded_folders
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.session import build_session
-from lendwheel.sources.tables import MissingColumnsError
+from lendwheel.sources.tables import MissingColumnsError, register_views
 from lendwheel.storage.files import FILE_FORMATS
 from lendwheel.storage.filesystem import Location
 from lendwheel.storage.stored import StoredTable
@@ -49,6 +49,16 @@ def _run(options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def _run_sql(options: argparse.Namespace) -> None:
+    spark = build_session("lendwheel sql")
+    register_views(spark, options.data_dir)
+    try:
+        result = spark.sql(options.statement)
+    except AnalysisException as error:
+        sys.exit(f"lendwheel: {error.getMessage()}")
+    result.show(options.rows, truncate=False)
+
+
 def _show(options: argparse.Namespace) -> None:
     rows = read_output(build_session("lendwheel show"), options.output_dir, options.table)
     try:
@@ -58,6 +68,15 @@ def _show(options: argparse.Namespace) -> None:
     chosen.show(options.rows, truncate=False)
 
 
+def _print_memo(options: argparse.Namespace) -> None:
+    spark = build_session("lendwheel memo")
+    table = "review_memos" if options.review else "credit_memos"
+    memo = find_memo(spark, options.output_dir, options.request_id, table)
+    if memo is None:
+        sys.exit(f"lendwheel: request {options.request_id} is not in {table}")
+    print(memo)
+
+
 def _list_superseded(options: argparse.Namespace) -> None:
     for folder in superseded_folders(build_session("lendwheel superseded"), options.output_dir):
         print(folder)
@@ -66,23 +85,37 @@ def _list_superseded(options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lendwheel", description="Lending and sales analytics.")
     commands = parser.add_subparsers(required=True, metavar="NAME", title="commands")
+    _add_tools(commands.add_parser)
+    for name, runnable in sorted(runnables().items()):
+        description = inspect.getdoc(runnable)
+        summary = description.splitlines()[0]
+        _add_options(commands.add_parser(name, help=summary, description=description), runnable)
+    return parser
+
+
+def _add_tools(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
+    sql = add_parser("sql", help="Run a Spark SQL statement of your own over the input tables.")
+    sql.set_defaults(command=_run_sql)
+    sql.add_argument("statement")
+    sql.add_argument("--input", dest="data_dir", required=True, help="the data folder")
 
-    show = commands.add_parser("show", help="Print rows of a table that a job has stored.")
+    show = add_parser("show", help="Print rows of a table that a job has stored.")
     show.set_defaults(command=_show)
     show.add_argument("table", help="the table's name, such as decisions")
-    show.add_argument("--output", dest="output_dir", required=True, help="the job's output folder")
     show.add_argument("--where", default="true", help="a SQL condition, such as 'request_id = 7'")
-    show.add_argument("--rows", type=int, default=20, help="the most rows to print (default 20)")
 
-    superseded = commands.add_parser("superseded", help="List the folders that no table needs.")
+    memo = add_parser("memo", help="Print a request's stored memo.")
+    memo.set_defaults(command=_print_memo)
+    memo.add_argument("request_id", type=int)
+    memo.add_argument("--review", action="store_true", help="the analyst's memo instead")
+
+    superseded = add_parser("superseded", help="List the output folders that no table needs.")
     superseded.set_defaults(command=_list_superseded)
-    superseded.add_argument("--output", dest="output_dir", required=True, help="an output folder")
 
-    for name, runnable in sorted(runnables().items()):
-        description = inspect.getdoc(runnable)
-        summary = description.splitlines()[0]
-        _add_options(commands.add_parser(name, help=summary, description=description), runnable)
-    return parser
+    for command in (sql, show):
+        command.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
+    for command in (show, memo, superseded):
+        command.add_argument("--output", dest="output_dir", required=True, help="a job's output")
 
 
 def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
@@ -90,7 +123,7 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
     is_job = "output_dir" in parameters
     option = command.add_argument
     command.set_defaults(command=_run, runnable=runnable)
-    option("--input", dest="data_dir", required=True, help="the folder that holds <table>.parquet")
+    option("--input", dest="data_dir", required=True, help="the data folder")
     option("--output", dest="output_dir", required=is_job, help="the folder for stored tables")
     option("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")
     if not is_job:

@@ -45,10 +45,14 @@ class ReportRun:
         identity = repr((summary, self._summary.labels(), files, settings))
         self._label = hashlib.sha256(identity.encode()).hexdigest()[:16]
 
+    def has_published(self, name: str) -> bool:
+        """Whether this run, perhaps before a restart, has stored that report."""
+        return self._label in StoredTable(self._spark, self._output_dir, name).labels()
+
     def publish(self, name: str, report: Report) -> DataFrame:
         """Compute and store a report unless this run already has, and return it as stored."""
         table = StoredTable(self._spark, self._output_dir, name)
-        if self._label in table.labels():
+        if self.has_published(name):
             _log.info("keeping %s, which was complete before the restart", name)
             return table.read()
         return table.replace(report(), self._label)

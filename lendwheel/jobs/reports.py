@@ -6,12 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendwheel.concurrency import run_together
 from lendwheel.jobs.report_run import Report, ReportRun, control_totals
 from lendwheel.operators import approvals, decisions, distributions, portfolio, pricing, sales
+from lendwheel.operators.loan_book import as_funded_applications, funded_applications, funded_loans
 from lendwheel.operators.underwriting import decide
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import cached, materialize, scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 type Operator = Callable[..., DataFrame]
@@ -69,14 +71,16 @@ def portfolio_report_run(
     """Store the fifteen loan-book reports, and return each one's row count and control total."""
     run = ReportRun(spark, data_dir, output_dir, LOAN_BOOK, "portfolio_control_totals")
     applications, loans = read_loan_book(spark, data_dir)
-    with cached(portfolio.tier_figures(applications, loans)):
-        stored = run.publish_all(
-            _bound(_FUNDED_LOAN_REPORTS, applications, loans)
-            | _bound(_APPLICATION_REPORTS, applications)
-            | _bound(_LOAN_REPORTS, loans)
-        )
+    on_one_table = _bound(_APPLICATION_REPORTS, applications) | _bound(_LOAN_REPORTS, loans)
+    linked, others = run_together(
+        spark,
+        [
+            partial(_publish_funded_loan_reports, run, applications, loans),
+            partial(run.publish_all, on_one_table),
+        ],
+    )
     columns = _by_name(_FUNDED_LOAN_REPORTS | _APPLICATION_REPORTS | _LOAN_REPORTS)
-    return run.finish(control_totals(stored, columns))
+    return run.finish(control_totals(linked | others, columns))
 
 
 def portfolio_findings_run(
@@ -93,11 +97,13 @@ def portfolio_findings_run(
         approvals.monthly_decisions,
         approvals.funded_by_state,
     )
-    stored = run.publish_all(
-        _bound(on_applications, applications)
-        | _bound([portfolio.tier_default_report, portfolio.ltv_default_report], applications, loans)
-        | _bound([portfolio.status_report], loans)
-    )
+    funded = funded_applications(applications, loans)
+    with cached(portfolio.default_counts(funded, "credit_tier", "ltv_ratio")) as defaults:
+        stored = run.publish_all(
+            _bound([portfolio.tier_default_report, portfolio.ltv_default_report], defaults)
+            | _bound(on_applications, applications)
+            | _bound([portfolio.status_report], loans)
+        )
     run.publish_all(_bound([distributions.rate_outliers], applications, stored["rate_box_stats"]))
     return run.finish(portfolio.key_findings(applications, loans, stored["tier_default_report"]))
 
@@ -134,6 +140,21 @@ def decision_report_run(
     return summary.orderBy("tier_order")
 
 
+def _publish_funded_loan_reports(
+    run: ReportRun, applications: DataFrame, loans: DataFrame
+) -> dict[str, DataFrame]:
+    """Join the two tables once for all six reports, unless a stopped run has stored them all."""
+    pairs = funded_loans(applications, loans).drop("application_date", "annual_income", "decision")
+    if not all(map(run.has_published, _by_name(_FUNDED_LOAN_REPORTS))):
+        pairs = materialize(pairs)
+    totals = (portfolio.default_by_tier, portfolio.default_by_ltv, portfolio.projected_interest)
+    return run.publish_all(
+        _bound([portfolio.running_funded_total, portfolio.delinquent_loans], pairs)
+        | _bound([portfolio.above_average_ltv], pairs, applications)
+        | _bound(totals, as_funded_applications(pairs))
+    )
+
+
 def _bound(operators: Iterable[Operator], *arguments: object) -> dict[str, Report]:
     """Each operator as a report of its own name, to be computed from these arguments."""
     return {operator.__name__: partial(operator, *arguments) for operator in operators}

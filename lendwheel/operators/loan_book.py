@@ -9,6 +9,7 @@ one row per application first.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.functions.aggregates import total
 from lendwheel.functions.columns import is_true
 from lendwheel.relational.joins import join_pairs, join_spread
 
@@ -65,14 +66,30 @@ def funded_applications(applications: DataFrame, loans: DataFrame, *figures: Col
     """Each application row that has loans, with their number and any further loan aggregates.
 
     Weighting by ``loans`` gives the same totals as aggregating ``funded_loans``. ``defaults``
-    counts the loans in default.
+    counts the loans in default, and ``payments`` sums the monthly payment of those ``paying`` one.
     """
     per_application = loans.groupBy(*LINK).agg(
-        F.count("*").alias("loans"), F.count_if(is_default()).alias("defaults"), *figures
+        F.count("*").alias("loans"),
+        F.count_if(is_default()).alias("defaults"),
+        total("monthly_payment").alias("payments"),
+        F.count("monthly_payment").alias("paying"),
+        *figures,
     )
     return join_spread(applications, per_application, LINK)
 
 
+def as_funded_applications(pairs: DataFrame) -> DataFrame:
+    """``funded_loans`` in the form of ``funded_applications``, which spares a second join."""
+    return pairs.withColumns(
+        {
+            "loans": F.lit(1),
+            "defaults": is_true(is_default()).cast("int"),
+            "payments": F.col("monthly_payment"),
+            "paying": F.isnotnull("monthly_payment").cast("int"),
+        }
+    )
+
+
 def mean_per_loan(column: str) -> Column:
     """The mean of an application's figure over ``funded_applications``, once for each loan."""
     weight = F.col("loans").cast("double")

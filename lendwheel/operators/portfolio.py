@@ -1,7 +1,9 @@
 """Default, exposure and income reports on the funded loans.
 
-A loan counts once for each application row with its id; see ``loan_book``. A loan without a status
-is not a default, and counts in the base of every default rate.
+The reports take the two tables already linked, so that several can share one join: ``pairs`` is
+``loan_book.funded_loans`` and ``funded`` is ``loan_book.funded_applications``. Either way a loan
+counts once for each application row with its id. A loan without a status is not a default, and
+counts in the base of every default rate.
 """
 
 from collections.abc import Sequence
@@ -10,14 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import mean_threshold, percent, total, total_or_zero
-from lendwheel.functions.columns import first_match
+from lendwheel.functions.columns import ColumnOrName, first_match
 from lendwheel.functions.rounding import round_half_away, round_half_even
 from lendwheel.operators.approvals import approval_percent
 from lendwheel.operators.loan_book import (
     CURRENT,
     DELINQUENT_DAYS,
-    funded_applications,
-    funded_loans,
     is_approved,
     is_default,
     is_delinquent,
@@ -36,47 +36,28 @@ REVIEW_LTV_LABELS = ("<80%", "80-89%", "90-99%", "100-109%", "110%+")
 REVIEW_HIGHEST_LTV = 99
 
 
-def tier_figures(applications: DataFrame, loans: DataFrame) -> DataFrame:
-    """The unrounded figures per stored tier behind every report on funded loans by tier.
-
-    On its own a report computes only those that it uses. While this is cached, all share one join.
-    """
-    funded = funded_applications(
-        applications,
-        loans,
-        total("monthly_payment").alias("payments"),
-        F.count("monthly_payment").alias("paying"),
-    )
-    interest = F.col("payments") * F.col("term_months") - F.col("paying") * F.col("loan_amount")
-    return funded.groupBy("credit_tier").agg(
-        *_default_counts(),
-        mean_per_loan("credit_score").alias("score"),
-        mean_per_loan("interest_rate").alias("rate"),
-        total(interest).alias("interest"),
-    )
+def default_counts(funded: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    """The ``loans`` and ``defaults`` per group. They can be summed again into coarser groups."""
+    return funded.groupBy(*groups).agg(*_default_counts())
 
 
-def default_by_tier(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def default_by_tier(funded: DataFrame) -> DataFrame:
     """Loans, defaults, default rate, mean score and mean rate per stored tier, best score first."""
-    return (
-        tier_figures(applications, loans)
-        .orderBy(F.desc("score"), "credit_tier")
-        .select(
-            "credit_tier",
-            F.col("loans").alias("funded_loans"),
-            "defaults",
-            round_half_away(_default_percent(), 1).alias("default_rate_pct"),
-            round_half_away("score", 0).alias("avg_score"),
-            round_half_away("rate", 2).alias("avg_rate"),
-        )
+    return _tiers_by_score(funded).select(
+        "credit_tier",
+        F.col("loans").alias("funded_loans"),
+        "defaults",
+        round_half_away(_default_percent(), 1).alias("default_rate_pct"),
+        round_half_away("score", 0).alias("avg_score"),
+        round_half_away("rate", 2).alias("avg_rate"),
     )
 
 
 def tier_default_report(
-    applications: DataFrame, loans: DataFrame, tiers: Sequence[str] = STANDARD_POLICY.tier_names
+    funded: DataFrame, tiers: Sequence[str] = STANDARD_POLICY.tier_names
 ) -> DataFrame:
     """Default rates for exactly the given tiers, in their order."""
-    figures = tier_figures(applications, loans).select(
+    figures = default_counts(funded, "credit_tier").select(
         "credit_tier",
         F.col("loans").alias("funded_loans"),
         "defaults",
@@ -85,27 +66,24 @@ def tier_default_report(
     return in_tier_layout(figures, "credit_tier", tiers)
 
 
-def default_by_ltv(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def default_by_ltv(funded: DataFrame) -> DataFrame:
     """The default rate per LTV band that includes its lower edge. No ratio counts as highest."""
     ltv = F.col("ltv_ratio")
     band = first_match(zip((ltv < edge for edge in LTV_EDGES), LTV_LABELS), LTV_LABELS[-1])
     return (
-        funded_applications(applications, loans)
-        .groupBy(band.alias("ltv_bucket"))
-        .agg(*_default_counts())
+        default_counts(funded, band.alias("ltv_bucket"))
         .orderBy(F.min(ltv))
         .withColumn("default_rate_pct", round_half_away(_default_percent(), 1))
     )
 
 
-def ltv_default_report(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def ltv_default_report(funded: DataFrame) -> DataFrame:
     """The default rate per LTV band that includes its upper edge, without unusable ratios."""
     ltv, labels = F.col("ltv_ratio"), REVIEW_LTV_LABELS
     band = first_match(zip((ltv <= edge for edge in LTV_EDGES), labels), labels[-1])
+    usable = funded.where((ltv > 0) & (ltv <= REVIEW_HIGHEST_LTV))
     return (
-        funded_applications(applications.where((ltv > 0) & (ltv <= REVIEW_HIGHEST_LTV)), loans)
-        .groupBy(band.alias("ltv_bucket"))
-        .agg(*_default_counts())
+        default_counts(usable, band.alias("ltv_bucket"))
         .orderBy(F.min(ltv))
         .withColumn("default_rate_pct", round_half_even(_default_percent(), 2))
     )
@@ -155,12 +133,10 @@ def status_report(loans: DataFrame) -> DataFrame:
     )
 
 
-def delinquent_loans(
-    applications: DataFrame, loans: DataFrame, min_days: int = DELINQUENT_DAYS
-) -> DataFrame:
+def delinquent_loans(pairs: DataFrame, min_days: int = DELINQUENT_DAYS) -> DataFrame:
     """The loans that are late or in default, with the borrower's profile, furthest behind first."""
     return (
-        funded_loans(applications, loans.where(is_delinquent(min_days)))
+        pairs.where(is_delinquent(min_days))
         .select(
             "loan_id",
             "status",
@@ -177,40 +153,32 @@ def delinquent_loans(
     )
 
 
-def projected_interest(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def projected_interest(funded: DataFrame) -> DataFrame:
     """Lifetime payments less principal per tier, as if no loan defaulted, best score first."""
-    return (
-        tier_figures(applications, loans)
-        .orderBy(F.desc("score"), "credit_tier")
-        .select(
-            "credit_tier",
-            "loans",
-            round_half_away("interest", 2).alias("projected_interest_income"),
-            round_half_away("rate", 2).alias("avg_rate_pct"),
-        )
+    return _tiers_by_score(funded).select(
+        "credit_tier",
+        "loans",
+        round_half_away("interest", 2).alias("projected_interest_income"),
+        round_half_away("rate", 2).alias("avg_rate_pct"),
     )
 
 
-def running_funded_total(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def running_funded_total(pairs: DataFrame) -> DataFrame:
     """Every funded loan with the principal funded up to it, by date text and then loan id."""
-    funded = materialize(
-        funded_loans(applications, loans).select("funded_date", "loan_id", "loan_amount")
-    )
-    return with_running_figures(
-        funded, ["funded_date", "loan_id"], sums={"running": "loan_amount"}
-    ).select(
-        "funded_date",
-        "loan_id",
+    order = ["funded_date", "loan_id"]
+    amounts = materialize(pairs.select(*order, "loan_amount"))
+    return with_running_figures(amounts, order, sums={"running": "loan_amount"}).select(
+        *order,
         F.round("loan_amount", 2).alias("loan_amount"),
         round_half_away("running", 2).alias("running_portfolio_total"),
     )
 
 
-def above_average_ltv(applications: DataFrame, loans: DataFrame) -> DataFrame:
+def above_average_ltv(pairs: DataFrame, applications: DataFrame) -> DataFrame:
     """The funded loans whose LTV is above the mean of all approved applications, highest first."""
     threshold = applications.where(is_approved()).agg(mean_threshold("ltv_ratio")).scalar()
     return (
-        funded_loans(applications.where(F.col("ltv_ratio") > threshold), loans)
+        pairs.where(F.col("ltv_ratio") > threshold)
         .transform(sort_spreading_ties, F.desc("ltv_ratio"), "loan_id")
         .select(
             "loan_id",
@@ -258,6 +226,20 @@ def key_findings(applications: DataFrame, loans: DataFrame, tier_defaults: DataF
     )
 
 
+def _tiers_by_score(funded: DataFrame) -> DataFrame:
+    interest = F.col("payments") * F.col("term_months") - F.col("paying") * F.col("loan_amount")
+    return (
+        funded.groupBy("credit_tier")
+        .agg(
+            *_default_counts(),
+            mean_per_loan("credit_score").alias("score"),
+            mean_per_loan("interest_rate").alias("rate"),
+            total(interest).alias("interest"),
+        )
+        .orderBy(F.desc("score"), "credit_tier")
+    )
+
+
 def _default_counts() -> list[Column]:
     return [F.sum("loans").alias("loans"), F.sum("defaults").alias("defaults")]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.models import odds, roll_forward, tier_cutoffs
 from lendwheel.operators import amortization, audits, portfolio, risk, servicing
-from lendwheel.operators.loan_book import DELINQUENT_DAYS
+from lendwheel.operators.loan_book import DELINQUENT_DAYS, funded_applications, funded_loans
 from lendwheel.policy import STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
 
@@ -36,44 +36,45 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate per stored tier."""
-    return portfolio.default_by_tier(*read_loan_book(spark, data_dir))
+    return portfolio.default_by_tier(_funded(spark, data_dir))
 
 
 def tier_default_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate for the five standard tiers."""
-    return portfolio.tier_default_report(*read_loan_book(spark, data_dir))
+    return portfolio.tier_default_report(_funded(spark, data_dir))
 
 
 def default_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate per LTV band, each including its lower edge."""
-    return portfolio.default_by_ltv(*read_loan_book(spark, data_dir))
+    return portfolio.default_by_ltv(_funded(spark, data_dir))
 
 
 def ltv_default_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default rate per LTV band, each including its upper edge."""
-    return portfolio.ltv_default_report(*read_loan_book(spark, data_dir))
+    return portfolio.ltv_default_report(_funded(spark, data_dir))
 
 
 def delinquent_loans(
     spark: SparkSession, data_dir: str, min_days: int = DELINQUENT_DAYS
 ) -> DataFrame:
     """The loans that are late or in default, with the borrower's profile."""
-    return portfolio.delinquent_loans(*read_loan_book(spark, data_dir), min_days)
+    return portfolio.delinquent_loans(_pairs(spark, data_dir), min_days)
 
 
 def projected_interest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime interest income per tier."""
-    return portfolio.projected_interest(*read_loan_book(spark, data_dir))
+    return portfolio.projected_interest(_funded(spark, data_dir))
 
 
 def running_funded_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every funded loan with the running total of principal."""
-    return portfolio.running_funded_total(*read_loan_book(spark, data_dir))
+    return portfolio.running_funded_total(_pairs(spark, data_dir))
 
 
 def above_average_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funded loans whose LTV is above the mean of approved applications."""
-    return portfolio.above_average_ltv(*read_loan_book(spark, data_dir))
+    applications, loans = read_loan_book(spark, data_dir)
+    return portfolio.above_average_ltv(funded_loans(applications, loans), applications)
 
 
 def policy_backtest(
@@ -141,3 +142,11 @@ def delinquency_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of each delinquency stage that is expected to default within a year."""
     return roll_forward.balance_at_risk(read_table(spark, data_dir, "loan_updates"))
+
+
+def _funded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funded_applications(*read_loan_book(spark, data_dir))
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funded_loans(*read_loan_book(spark, data_dir))

@@ -1,5 +1,6 @@
 """The input tables, read under their declared schemas."""
 
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,3 +89,10 @@ def read_loan_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     """Read the applications and the funded loans."""
     applications, loans = (read_table(spark, data_dir, name) for name in LOAN_BOOK)
     return applications, loans
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Offer each table that the data folder has to ``spark.sql``, as a view of its name."""
+    for name in SCHEMAS:
+        with suppress(FileNotFoundError):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -47,6 +47,14 @@ def test_a_query_takes_a_decision_date(tmp_path, capsys):
     assert "|0.065|" in capsys.readouterr().out
 
 
+def test_a_statement_runs_over_the_tables_of_a_folder(tmp_path, capsys):
+    data_dir = deliver(tmp_path, bike_orders=[order("A"), order("B")])
+    cli.main(["sql", "SELECT sum(revenue) FROM bike_orders", "--input", data_dir])
+    assert "200.0" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="applications"):
+        cli.main(["sql", "SELECT * FROM applications", "--input", data_dir])
+
+
 def test_replaced_writes_are_listed_for_retention(spark, output_dir, capsys):
     table = StoredTable(spark, output_dir, "numbers")
     for label in ("old", "new"):
@@ -78,6 +86,17 @@ def test_a_stored_table_is_shown_by_condition(tmp_path, output_dir, capsys):
         cli.main(["show", "decisions", "--output", output_dir, "--where", "request_number = 2"])
 
 
+def test_a_memo_is_printed_line_by_line(tmp_path, output_dir, capsys):
+    data_dir = deliver(tmp_path, credit_requests=[request(1)])
+    cli.main(["credit_memos", "--input", data_dir, "--output", output_dir, "--show", "0"])
+
+    cli.main(["memo", "1", "--output", output_dir])
+
+    assert "Decision: APPROVE" in capsys.readouterr().out.splitlines()
+    with pytest.raises(SystemExit, match="request 2 is not in credit_memos"):
+        cli.main(["memo", "2", "--output", output_dir])
+
+
 def test_a_missing_stored_table_is_reported(output_dir):
     with pytest.raises(SystemExit, match="no table watchlist"):
         cli.main(["show", "watchlist", "--output", output_dir])

@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -181,6 +182,17 @@ def test_a_restarted_run_writes_only_what_is_missing(spark, small_data, output_d
     assert write_counts(output_dir)["top_customers"] == 2
 
 
+def test_a_restart_does_not_join_again_for_finished_reports(spark, small_data, output_dir):
+    job = reports.portfolio_report_run
+    with stopping_at("approval_by_tier"):
+        job(spark, small_data, output_dir)
+    with mock.patch.object(reports, "materialize") as materialize:
+        resumed = records(job(spark, small_data, output_dir))
+
+    materialize.assert_not_called()
+    assert_same_rows(resumed, run_sql(small_data, statement_of(job)))
+
+
 def test_a_restart_over_changed_input_starts_afresh(spark, tmp_path, output_dir):
     with stopping_at("sales_control_totals"):
         reports.sales_report_run(spark, deliver(tmp_path, bike_orders=[order("A")]), output_dir)

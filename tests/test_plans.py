@@ -144,7 +144,8 @@ def test_a_mass_of_identical_rows_is_joined_in_many_tasks(spark, link, hot_table
 def test_an_id_that_is_hot_in_both_tables_is_counted_without_pairing(spark):
     applications = copies_of(spark, "applications", application(1), 1_000_000)
     loans = copies_of(spark, "loan_performance", loan(1, 1), 1_000_000)
-    assert portfolio.default_by_tier(applications, loans).first().funded_loans == 10**12
+    funded = loan_book.funded_applications(applications, loans)
+    assert portfolio.default_by_tier(funded).first().funded_loans == 10**12
     assert risk.exposure_cube(applications, loans).first().loans == 10**12
 
 
