@@ -19,6 +19,8 @@ from lendwheel.storage.stored import StoredTable
 COMPACT_AFTER_WRITES = 64
 REWRITE_FROM_SHARE = 0.1
 
+_OPENING_LABEL = "opening"
+
 
 class Change(NamedTuple):
     """What a merge does: the rows that come in, and the stored rows that they replace."""
@@ -58,7 +60,7 @@ class KeyedTable:
     def start_from(self, rows: DataFrame, feed_schema: StructType) -> None:
         """Fill the table with rows that no delivery has touched, so that any merged row wins."""
         untouched = {name: F.lit(None).cast(feed_schema[name].dataType) for name in self._order_by}
-        self.table.replace(rows.withColumns(untouched))
+        self.table.replace(rows.withColumns(untouched), _OPENING_LABEL)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or those of some keys."""
@@ -68,7 +70,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame, label: str | None = None) -> None:
         """Update and insert the rows that win."""
         winners = self._winners(rows)
-        if not self.table.exists():
+        if self._is_untouched():
             self.put(winners, label)
             return
         with cached(winners):
@@ -82,7 +84,7 @@ class KeyedTable:
         table is as it was, and a restart finds the same change again.
         """
         with cached(self._winners(rows)) as offered, cached(self._stored_for(offered)) as stored:
-            added = self._beating(offered, stored)
+            added = offered if self._is_untouched() else self._beating(offered, stored)
             yield Change(added, self._match(stored, added, "left_semi"))
             self.put(added, label)
 
@@ -104,6 +106,10 @@ class KeyedTable:
     def _hot_keys(self) -> HotKeys:
         return HotKeys.of(self.table.read(), self._key) if self._repeated_keys else HotKeys()
 
+    def _is_untouched(self) -> bool:
+        """Whether nothing was merged yet. If so, every row that is offered wins."""
+        return self.table.labels() in ([], [_OPENING_LABEL])
+
     def _match(self, stored: DataFrame, merged: DataFrame, how: str) -> DataFrame:
         return join_spread(stored, merged.select(*self._key), self._key, how, self._hot_keys)
 
