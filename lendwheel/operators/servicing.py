@@ -131,12 +131,14 @@ def monthly_delinquency(updates: DataFrame) -> DataFrame:
         .groupBy(F.col("from_stage").alias("stage"), F.col("month").alias("start"), "next_month")
         .agg(F.count("*").alias("loans"), total_or_zero("remaining_balance").alias("balance"))
     )
+    # The calendar has one entry per month, whatever the size of the book.
+    calendar = spans.agg(F.collect_set("start")).scalar()
     covered = F.filter(
         "calendar", lambda month: (month >= F.col("start")) & ~is_true(month >= F.col("next_month"))
     )
     whole_book = F.sum("loans").over(Window.partitionBy("year_month"))
     return (
-        spans.withColumn("calendar", spans.agg(F.collect_set("start")).scalar())
+        spans.withColumn("calendar", calendar)
         .withColumn("month", F.explode(covered))
         .groupBy(month_label("month").alias("year_month"), "stage")
         .agg(

@@ -31,23 +31,31 @@ def read_files(
     spark: SparkSession, schema: StructType | None, paths: list[str], file_format: str = "parquet"
 ) -> DataFrame:
     """Read files under a schema. A record or CSV header that does not fit fails the read."""
-    return spark.read.load(paths, _checked(file_format), schema, **read_options(file_format))
+    options = read_options(spark, paths, _checked(file_format))
+    return spark.read.load(paths, file_format, schema, **options)
 
 
-def read_options(file_format: str) -> dict[str, object]:
-    """The options with which a batch or a stream reads files of that format."""
+def read_options(spark: SparkSession, paths: list[str], file_format: str) -> dict[str, object]:
+    """The options with which a batch or a stream reads these files."""
     if file_format != "csv":
         return {"mode": "FAILFAST"}
     # A null is written as an empty field and empty text as a quoted one. Spark tells the two
     # apart on reading only if its marker for null is a text that no field holds.
     return _CSV_DIALECT | {
         "mode": "FAILFAST",
+        "lineSep": _line_end(spark, paths),
         "multiLine": True,
         "enforceSchema": False,
         "nullValue": uuid.uuid4().hex,
     }
 
 
+def _line_end(spark: SparkSession, paths: list[str]) -> str:
+    """How the first header ends. Left to guess it, Spark also alters line breaks within values."""
+    header = spark.read.text(paths, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
 def _checked(file_format: str) -> str:
     if file_format not in FILE_FORMATS:
         raise ValueError(f"unknown file format {file_format!r}; use one of {FILE_FORMATS}")

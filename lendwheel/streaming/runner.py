@@ -46,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, pacing: Pacing)
     )
     # By default the source ignores files that are a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).options(**limit, maxFileAge="36500d")
-    return conform(reader.load(path, file_format, **read_options(file_format)), name)
+    return conform(reader.load(path, file_format, **read_options(spark, [path], file_format)), name)
 
 
 def run_stream(

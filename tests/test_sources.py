@@ -202,12 +202,18 @@ def test_files_give_back_what_was_written(spark, tmp_path, file_format):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_a_database_export_is_read_by_its_header(spark, tmp_path, line_end):
-    exported = dict(reversed(loan(1, 2, status=None, days_past_due=None).items())) | {"note": "x"}
+    row = loan(1, 2, status="two\r\nlines", funded_date=None, days_past_due=None)
+    exported = {"note": "x"} | dict(reversed(row.items()))
     with (tmp_path / "loan_performance.csv").open("w", newline="") as file:
-        csv.writer(file, lineterminator=line_end).writerows([exported, exported.values()])
+        csv.writer(file, lineterminator=line_end).writerows([exported, *[exported.values()] * 2])
 
-    loans = read_table(spark, str(tmp_path), "loan_performance")
-    assert records(loans) == [loan(1, 2, status=None, days_past_due=None)]
+    assert records(read_table(spark, str(tmp_path), "loan_performance")) == [row, row]
+
+
+def test_a_carriage_return_after_the_header_belongs_to_the_first_value(spark, tmp_path):
+    rows, folder = [order("\rA"), order("B")], str(tmp_path / "orders")
+    write_files(frame(spark, "bike_orders", rows).coalesce(1), folder, "csv")
+    assert records(load_table(spark, "bike_orders", folder, "csv")) == rows
 
 
 def test_a_csv_value_that_does_not_fit_its_column_fails_the_read(spark, tmp_path):
