@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendwheel.relational.joins import HotKeys, KeyFilter, join_spread
-from lendwheel.relational.rows import first_per_key, last_per_key, literal_table
+from lendwheel.relational.rows import (
+    first_per_key,
+    last_per_key,
+    literal_table,
+    sort_spreading_ties,
+)
 from lendwheel.storage.scratch import cached
 from lendwheel.storage.stored import StoredTable
 
@@ -100,7 +105,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Rewrite the table as one write in key order, in which a key's file is quick to find."""
-        self.table.replace(self._resolved().orderBy(*self._key))
+        self.table.replace(sort_spreading_ties(self._resolved(), *self._key))
 
     @cached_property
     def _hot_keys(self) -> HotKeys:

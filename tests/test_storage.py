@@ -10,7 +10,7 @@ from lendwheel.storage import keyed
 from lendwheel.storage.keyed import KeyedTable
 from lendwheel.storage.scratch import materialize, shared_folder
 from lendwheel.storage.stored import StoredTable
-from tests.support import stopping_at
+from tests.support import settings, stopping_at
 
 VERSIONS = schema_of(key=TEXT, value=TEXT, version=LONG)
 
@@ -136,6 +136,17 @@ def test_a_merge_shows_and_writes_only_what_changes(spark, table):
     assert table.read_layers().added.collect() == [("a", "y", 4)]
 
 
+def test_compaction_spreads_a_key_that_fills_the_table(spark, table):
+    merged = KeyedTable(table, ["key"], ["version"], repeated_keys=True)
+    merged.start_from(spark.range(0, 8_000, 1, 8).selectExpr("'hot' AS key"), VERSIONS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        merged.compact()
+
+    per_file = table.read().groupBy("_metadata.file_name").count().collect()
+    assert sum(rows for _, rows in per_file) == 8_000
+    assert max(rows for _, rows in per_file) <= 4_000
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     folder = shared_folder(spark).removeprefix("file:")
