@@ -48,6 +48,14 @@ class Location:
         modified = self._system.getFileStatus(self._path).getModificationTime()
         return f"{self._path.toString()}:{summary.getFileCount()}:{summary.getLength()}:{modified}"
 
+    def write(self, content: bytes) -> None:
+        """Create this file, which must be new."""
+        stream = self._system.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
