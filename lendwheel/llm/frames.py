@@ -1,10 +1,11 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.functions.columns import ColumnOrName
 from lendwheel.session import session_settings, shuffle_partitions
 from lendwheel.storage.scratch import materialize
 
@@ -38,6 +39,13 @@ def with_fields(rows: DataFrame, result: Column, source: DataFrame | None = None
     return computed.select(*carried, f"{name}.*")
 
 
+def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let a step drop documents or change their ``text``, and return exactly their own columns."""
+    others = [_quoted(name) for name in documents.columns if name not in ("doc_id", "text")]
+    result = step(documents.select("doc_id", "text", F.struct("doc_id", *others).alias("carried")))
+    return result.select("text", "carried.*").select(*map(_quoted, documents.columns))
+
+
 def attach(
     rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame
 ) -> tuple[DataFrame, Column]:
@@ -64,7 +72,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*(key.alias(name) for name, key in document_keys().items()), "text")
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:
     """Left-join a table that has one row per ``key``, however many of ``rows`` share a key.
 
     The rows of a key are dealt into lanes by their ``spread_by`` column, and the table's row is

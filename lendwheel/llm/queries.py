@@ -2,16 +2,21 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwheel.functions.columns import is_true
 from lendwheel.llm.bpe import decode_ids, encode_texts
+from lendwheel.llm.chat import format_conversations
+from lendwheel.llm.hamming_search import nearest_codes, sign_code
+from lendwheel.llm.html_extraction import extract_main_text
 from lendwheel.llm.line_dedup import drop_repeated_lines
 from lendwheel.llm.packing import pack_pieces
 from lendwheel.llm.pieces import token_pieces
 from lendwheel.llm.repetition import apply_repetition_rules
 from lendwheel.llm.simhash import simhash_groups
 from lendwheel.llm.substring_dedup import drop_repeated_passages
+from lendwheel.llm.toxicity import TOXIC_FROM, learn_toxicity, score_toxicity
 from lendwheel.llm.words import single_spaced
 from lendwheel.sources.tables import table_path
 from lendwheel.storage.filesystem import exact_pattern
@@ -20,6 +25,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+NEIGHBOURS = 10
+QUERY_EVERY = 50
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,6 +48,12 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -54,6 +67,19 @@ def bpe_round_trip(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of learning."""
+    scored = with_toxicity(_texts(spark, data_dir), data_dir)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def with_toxicity(documents: DataFrame, data_dir: str) -> DataFrame:
+    """Add ``score``, learned from the folder's labels. A quarter is held out to measure it."""
+    labels = read_corpus_table(documents.sparkSession, data_dir, "labels").where(~_held_out())
+    return score_toxicity(documents, learn_toxicity(documents, labels))
+
+
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repetitive each document is, and whether the quality rules keep it."""
     return apply_repetition_rules(_texts(spark, data_dir)).drop("text")
@@ -65,6 +91,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash_groups(_texts(spark, data_dir)).select("doc_id", digits, "component_id")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the ten of all whose signs differ from its own least often."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    codes = embeddings.select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % QUERY_EVERY == 0), codes, NEIGHBOURS)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
     return drop_repeated_lines(_texts(spark, data_dir))
@@ -77,6 +110,15 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", checksum)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its roles repaired."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def _held_out() -> Column:
+    return is_true(F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
