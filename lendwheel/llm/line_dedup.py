@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.llm.arrays import runs, strings
-from lendwheel.llm.components import LINK_FIELDS, connected_components
+from lendwheel.llm.components import LINK_FIELDS, connected_components, unite
 from lendwheel.llm.frames import (
     attach,
     document_keys,
@@ -31,6 +31,7 @@ from lendwheel.llm.workers import Batches, Columns, map_batches, whole_groups
 from lendwheel.relational.rows import first_per_key
 
 BLOCK_LINES = 512
+_FEW_MATCHES = 1000
 _POSITION = ("nameless", "doc_id", "version", "line_number")
 
 
@@ -99,7 +100,7 @@ def _components(candidates: DataFrame, similarity: LineSimilarity, block_lines:
     blocks = sizes.select("group", F.ceil(F.col("count") / block_lines).alias("blocks"))
     large = staged(look_up(members.where("large"), blocks, "group", spread_by="node"))
     blocked = members.where("NOT large").unionByName(large, allowMissingColumns=True)
-    within_blocks = _tile(blocked, _block("blocks"), F.lit(0), settled=False)
+    within_blocks = _tile(blocked, _block("blocks"), F.lit(0))
     parents = connected_components(_matches(within_blocks, similarity))
 
     parted = large.where(F.isnotnull("blocks")).join(parents, "node", "left")
@@ -122,8 +123,8 @@ def _straggler_tiles(members: DataFrame, block_lines: int) -> DataFrame:
 
     stragglers = to_every(divided.where("root != main_root"), "blocks")
     everyone = to_every(divided, "straggler_blocks")
-    return _tile(stragglers, F.col("each"), _block("straggler_blocks"), settled=False).union(
-        _tile(everyone, _block("blocks"), F.col("each"), settled=True)
+    return _tile(stragglers, F.col("each"), _block("straggler_blocks")).union(
+        _tile(everyone, _block("blocks"), F.col("each"))
     )
 
 
@@ -132,26 +133,25 @@ def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("group", "node"), F.col(count))
 
 
-def _tile(members: DataFrame, row: Column, column: Column, *, settled: bool) -> DataFrame:
-    """Send lines to a tile of their group. ``settled`` ones are not compared with each other."""
-    tile = F.xxhash64("group", row, column).alias("tile")
-    return members.select(tile, F.lit(settled).alias("settled"), "node", "line")
+def _tile(members: DataFrame, row: Column, column: Column) -> DataFrame:
+    return members.select(F.xxhash64("group", row, column).alias("tile"), "node", "line")
 
 
 def _matches(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
     verify = partial(_verify_tiles, similarity=similarity)
-    return map_batches(grouped(tiles, "tile", "settled", "node"), verify, LINK_FIELDS)
+    return map_batches(grouped(tiles, "tile"), verify, LINK_FIELDS)
 
 
 def _verify_tiles(batches: Batches, similarity: LineSimilarity) -> Iterator[Columns]:
+    """Just enough links to connect the lines of a tile as all their matches do."""
     for batch in whole_groups(batches, "tile"):
-        lines, settled, links = strings(batch["line"]), batch["settled"].to_pylist(), []
-        starts, sizes = runs(batch["tile"].to_numpy())
-        for start, end in zip(starts.tolist(), (starts + sizes).tolist(), strict=True):
-            found = similarity.links(lines[start:end], sum(settled[start:end]))
-            links += [(start + one, start + other) for one, other in found]
-        ends = batch["node"].to_numpy()[np.array(links, int).reshape(-1, 2)]
-        yield {"node": ends[:, 0], "parent": ends[:, 1]}
+        lines, nodes, pairs = strings(batch["line"]), batch["node"].to_numpy(), []
+        for start, size in zip(*runs(batch["tile"].to_numpy()), strict=True):
+            matches = similarity.matches(lines[start : start + size])
+            if len(matches[0]) > _FEW_MATCHES:
+                matches = tuple(unite(*matches).values())
+            pairs.append(np.add(matches, start))
+        yield unite(*nodes[np.hstack(pairs)])
 
 
 def _with_only(documents: DataFrame, kept: DataFrame) -> DataFrame:

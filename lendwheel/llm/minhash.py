@@ -7,10 +7,12 @@ from functools import cache
 
 import numpy as np
 
-from lendwheel.llm.arrays import code_points, extend_hashes, offsets_of, portions, ranges, scramble
+from lendwheel.llm.arrays import code_points, extend_hashes, offsets_of, owners, portions, scramble
 
 # Characters per step, few enough for the working arrays to stay in the processor's cache.
 _CHARACTERS_AT_ONCE = 2**16
+_COLUMNS_AT_ONCE = 2**13
+_GOLDEN_RATIO = {np.uint32: np.uint32(0x9E3779B1), np.uint64: np.uint64(0x9E3779B97F4A7C15)}
 _EMPTY = np.iinfo(np.uint32).max
 
 
@@ -47,39 +49,36 @@ class LineSimilarity:
                 keys[part] = extend_hashes(keys[part], row)
         return scramble(keys)
 
-    def links(self, lines: Sequence[str], known_apart: int = 0) -> Iterator[tuple[int, int]]:
-        """Matching pairs, by position, enough to connect all lines that matches connect.
+    def matches(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the matching pairs within one block of lines.
 
-        The last ``known_apart`` lines are not compared with one another. Each line is held as its
-        difference from the first, which is small for near copies and gives the exact similarity.
+        One sort brings equal shingles together, by a hash that leaves room for the line's number.
+        A matrix product over the shingles that several lines have then counts every intersection.
         """
-        origin = self._shingles(lines[0])
-        sizes, changes = [len(origin)], [set()]
-        for shingles in map(self._shingles, lines[1:]):
-            sizes.append(len(shingles))
-            changes.append(shingles ^ origin)
-
-        def match(one: int, other: int) -> bool:
-            differing, both = len(changes[one] ^ changes[other]), sizes[one] + sizes[other]
-            return (both - differing) / (both + differing) >= self.threshold
-
-        classes: list[list[int]] = []
-        for line in range(len(lines)):
-            own, others = [], []
-            for members in classes:
-                partner = next((member for member in members if match(line, member)), None)
-                if partner is None:
-                    others.append(members)
-                else:
-                    yield line, partner
-                    own += members
-            if line < len(lines) - known_apart:
-                own.append(line)
-            classes = [own, *others] if own else others
-
-    def _shingles(self, line: str) -> set[str]:
-        width = self.shingle_chars
-        return {line[at : at + width] for at in range(max(len(line) - width + 1, 1))}
+        hashes, counts = _shingle_hashes(lines, self.shingle_chars, np.uint64)
+        line_bits = len(lines).bit_length()
+        entries = np.sort(hashes >> line_bits << line_bits | owners(counts).view(np.uint64))
+        entries = entries[np.append(True, entries[1:] != entries[:-1])]
+        line, shingle = (entries & 2**line_bits - 1).view(np.int64), entries >> line_bits
+
+        continues = np.concatenate([[False], shingle[1:] == shingle[:-1], [False]])
+        common = np.flatnonzero(continues[:-1] | continues[1:])
+        shared = _overlaps(len(lines), line[common], np.cumsum(~continues[common]) - 1)
+        sizes = np.bincount(line)
+        one, other = np.nonzero(shared / (sizes[:, None] + sizes - shared) >= self.threshold)
+        return one[one < other], other[one < other]
+
+
+def _overlaps(count: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many columns each two rows share, in a matrix given by its ones in column order."""
+    shared = np.zeros((count, count))
+    while len(columns):
+        taken = np.searchsorted(columns, _COLUMNS_AT_ONCE)
+        ones = np.zeros((count, columns[taken - 1] + 1), np.float32)
+        ones[rows[:taken], columns[:taken]] = 1
+        shared += ones @ ones.T
+        rows, columns = rows[taken:], columns[taken:] - _COLUMNS_AT_ONCE
+    return shared
 
 
 def _signatures(lines: Sequence[str], width: int, slots: int) -> np.ndarray:
@@ -89,7 +88,7 @@ def _signatures(lines: Sequence[str], width: int, slots: int) -> np.ndarray:
     filled one in a fixed random order of its own. Two lines then agree in a slot with a probability
     equal to their Jaccard similarity.
     """
-    hashes, counts = _shingle_hashes(lines, width)
+    hashes, counts = _shingle_hashes(lines, width, np.uint32)
     signatures = np.full((len(lines), slots), _EMPTY, np.uint32)
     cells = np.repeat(np.arange(len(lines), dtype=np.uint32) * np.uint32(slots), counts)
     cells += (hashes >> np.uint32(16)) * np.uint32(slots) >> np.uint32(16)
@@ -114,21 +113,20 @@ def _donors(slots: int) -> np.ndarray:
     return orders - np.arange(slots)
 
 
-def _shingle_hashes(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """One 32-bit hash per character of the lines, which are padded to ``width``, and their counts.
+def _shingle_hashes(lines: Sequence[str], width: int, word: type) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of type ``word`` per character of the lines, padded to ``width``, and their counts.
 
     Where too few characters follow for a shingle, the line's first shingle is repeated.
     """
     padded = [line.ljust(width, "\n") for line in lines]
     counts = np.fromiter(map(len, padded), np.int64)
     offsets = offsets_of(counts)
-    characters = code_points("".join(padded) + "\n" * (width - 1))
-    hashes = np.zeros(offsets[-1], np.uint32)
+    characters = code_points("".join(padded) + "\n" * (width - 1)).astype(word, copy=False)
+    hashes, factor = np.zeros(offsets[-1], word), _GOLDEN_RATIO[word]
     for step in range(width):
         hashes += characters[step : step + len(hashes)]
-        hashes *= np.uint32(0x9E3779B1)
-    hashes ^= hashes >> np.uint32(15)
-    hashes *= np.uint32(0x85EBCA6B)
-    overhang = ranges(offsets[1:] - width + 1, np.full(len(lines), width - 1))
-    hashes[overhang] = np.repeat(hashes[offsets[:-1]], width - 1)
+        hashes *= factor
+    hashes ^= hashes >> 15
+    hashes *= factor
+    hashes[offsets[1:, None] - np.arange(1, width)] = hashes[offsets[:-1, None]]
     return hashes, counts
