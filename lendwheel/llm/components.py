@@ -1,67 +1,94 @@
 """Distributed union-find: the connected components of a table of links.
 
-A link always points from a ``node`` to a smaller ``parent``. Each task unites the links that it
-holds. Between tasks, a round lets every link jump to its parent's parent and brings the links of a
-node together, until every node has one parent and no parent has another. Chains halve each round.
+Nodes are dealt into shards of a bounded size. In a round, every link goes to the shards of both its
+ends, and each shard unites what it has received. It passes that on as two-level stars: a node links
+to the least one of its component in its own shard, and only that one to the least of all (Park et
+al., 2016). So even the root of a giant component collects few links from other shards.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendwheel.llm.frames import grouped, look_up, staged
-from lendwheel.llm.workers import Batches, Columns, map_batches, whole_groups
+from lendwheel.llm.arrays import extend_hashes, scramble
+from lendwheel.llm.frames import staged
+from lendwheel.llm.workers import Batches, Columns, map_batches
 
 LINK_FIELDS = "node long, parent long"
-_LINKS_AT_ONCE = 2**20
+LINKS_PER_SHARD = 2**19
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_shard: int = LINKS_PER_SHARD) -> DataFrame:
     """Each linked ``node`` but the least of its component, with that least one as its ``parent``.
 
     ``links`` has the ``LINK_FIELDS``, in either direction and with any repeats.
     """
-    forest = staged(map_batches(links, _unite_batches, LINK_FIELDS))
-    while not _is_flat(forest):
-        above = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        jumped = look_up(forest, above, "parent", spread_by="node")
-        raised = jumped.select("node", F.coalesce("above", "parent").alias("parent"))
-        forest = staged(map_batches(grouped(raised, "node"), _unite_groups, LINK_FIELDS))
-    return forest
+    stars, disagreement = staged(links), True
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(stars.count() / links_per_shard), cores)
+    while disagreement:
+        fields = f"{LINK_FIELDS}, root long, disagreement long"
+        stars = staged(map_batches(_to_both_shards(stars, shards), _unite_shard, fields))
+        (disagreement,) = stars.agg(F.bit_xor("disagreement")).first()
+    return stars.where("node != root").select("node", F.col("root").alias("parent"))
 
 
 def unite(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
     """Links with the same components as these, each from a node to the least of its component."""
-    nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(higher := parent[parent], parent):
-            parent = higher
-        ends = parent[ends]
-    linked = nodes != nodes[parent]
-    return {"node": nodes[linked], "parent": nodes[parent[linked]]}
-
+    nodes, ends = np.unique([left, right], return_inverse=True)
+    roots = nodes[_roots(len(nodes), ends)]
+    return {"node": nodes[nodes != roots], "parent": roots[nodes != roots]}
 
-def _unite_groups(batches: Batches) -> Iterator[Columns]:
-    return _unite_batches(whole_groups(batches, "node"))
 
+def _to_both_shards(links: DataFrame, shards: int) -> DataFrame:
+    homes = {f"{end}_shard": F.pmod(F.hash(end), F.lit(shards)) for end in ("node", "parent")}
+    placed = links.select("node", "parent").withColumns(homes)
+    dealt = placed.withColumn("shard", F.explode(F.array_distinct(F.array(*homes))))
+    return dealt.repartitionById(shards, "shard")
 
-def _unite_batches(batches: Batches) -> Iterator[Columns]:
-    for first in batches:
-        held, count = [first], len(first)
-        while count < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
-            held.append(batch)
-            count += len(batch)
-        links = pa.concat_batches(held)
-        yield unite(links["node"].to_numpy(), links["parent"].to_numpy())
 
+def _unite_shard(batches: Batches) -> Iterator[Columns]:
+    """Each node's new ``parent``, and its ``root`` so far if it belongs to this shard.
 
-def _is_flat(forest: DataFrame) -> bool:
-    """Whether no node that has a parent occurs in any other link."""
-    ends = forest.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    uses = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return not uses.where("is_child = 1 AND links > 1").count()
+    Both shards of a link hash it together with the root that they see. These hashes cancel out over
+    the whole table exactly when all shards agree, and then the roots are final.
+    """
+    if not (received := list(batches)):
+        return
+    table = pa.concat_batches(received)
+    links = {name: table[name].to_numpy() for name in table.schema.names}
+    nodes, ends = np.unique([links["node"], links["parent"]], return_inverse=True)
+    home = np.empty(len(nodes), np.int64)
+    home[ends] = links["node_shard"], links["parent_shard"]
+    root = _roots(len(nodes), ends)
+
+    _, least, star = np.unique(home * len(nodes) + root, return_index=True, return_inverse=True)
+    parent = least[star]
+    parent[least] = root[least]
+
+    low, high = np.sort(ends[:, home[ends[0]] != home[ends[1]]], axis=0)
+    seen = np.unique(scramble(reduce(extend_hashes, scramble(nodes[[low, high, root[low]]]))))
+    disagreement = np.zeros(len(nodes), np.int64)
+    disagreement[0] = np.bitwise_xor.reduce(seen.view(np.int64))
+    yield {
+        "node": nodes,
+        "parent": nodes[parent],
+        "root": pa.array(nodes[root], mask=home != links["shard"][0]),
+        "disagreement": disagreement,
+    }
+
+
+def _roots(count: int, ends: np.ndarray) -> np.ndarray:
+    """The least node of each node's component, by hooking roots and halving paths."""
+    parent = np.arange(count)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := parent[parent], parent):
+            parent = higher
+        ends = parent[ends]
+    return parent

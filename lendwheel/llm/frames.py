@@ -9,6 +9,7 @@ from lendwheel.functions.columns import ColumnOrName
 from lendwheel.session import session_settings, shuffle_partitions
 from lendwheel.storage.scratch import materialize
 
+DOCUMENT = ("nameless", "doc_id", "version")
 _STAGING_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -46,30 +47,26 @@ def keeping_columns(documents: DataFrame, step: Callable[[DataFrame], DataFrame]
     return result.select("text", "carried.*").select(*map(_quoted, documents.columns))
 
 
-def attach(
-    rows: DataFrame, keys: Mapping[str, Column], facts: DataFrame
-) -> tuple[DataFrame, Column]:
-    """Left-join ``facts``, which has one row per key, under names that clash with none in ``rows``.
+def attach(rows: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, Column]:
+    """Left-join ``facts`` under names that clash with none in ``rows``.
 
-    ``keys`` maps each key column of ``facts`` to its value in ``rows``; null matches null. Returns
-    the joined rows, and the other columns of ``facts`` as a struct that is null without a match.
+    ``facts`` has two columns: a unique value of ``key``, and a fact. Returns the joined rows, and
+    the column of that fact, which is null without a match.
     """
-    names = {key: unused_name(rows, key) for key in keys}
-    found = unused_name(rows, "facts")
-    values = F.struct(*(column for column in facts.columns if column not in keys))
-    renamed = facts.select(*(F.col(key).alias(names[key]) for key in keys), values.alias(found))
-    matches = [value.eqNullSafe(F.col(names[key])) for key, value in keys.items()]
-    return rows.join(renamed, matches, "left"), F.col(found)
+    their_key, fact = unused_name(rows, "key"), unused_name(rows, "facts")
+    return rows.join(facts.toDF(their_key, fact), key == F.col(their_key), "left"), F.col(fact)
 
 
-def document_keys() -> dict[str, Column]:
-    """What tells documents apart, even if an id is null or was given to several texts."""
-    return {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")}
+def document_key() -> Column:
+    """What tells documents apart and orders them, even if an id is null or has several texts."""
+    doc_id = F.col("doc_id").cast("long")
+    parts = {"nameless": doc_id.isNull(), "doc_id": doc_id, "version": F.xxhash64("text")}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """Only the ``document_keys`` and the text of each document."""
-    return documents.select(*(key.alias(name) for name, key in document_keys().items()), "text")
+    """Only the fields of the ``document_key``, and the text."""
+    return documents.select(document_key().alias("key"), "text").select("key.*", "text")
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: ColumnOrName) -> DataFrame:

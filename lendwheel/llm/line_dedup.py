@@ -12,14 +12,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.functions.columns import ColumnOrName
 from lendwheel.llm.arrays import runs, strings
 from lendwheel.llm.components import LINK_FIELDS, connected_components, unite
 from lendwheel.llm.frames import (
+    DOCUMENT,
     attach,
-    document_keys,
+    document_key,
     grouped,
     keyed_texts,
-    look_up,
     staged,
     unused_name,
     with_fields,
@@ -28,11 +29,14 @@ from lendwheel.llm.line_candidates import candidate_groups
 from lendwheel.llm.minhash import LineSimilarity
 from lendwheel.llm.words import has_word
 from lendwheel.llm.workers import Batches, Columns, map_batches, whole_groups
+from lendwheel.relational.joins import join_lookup
 from lendwheel.relational.rows import first_per_key
 
 BLOCK_LINES = 512
+# In a block, a longer line counts as several.
+_LINE_BYTES = 4096
 _FEW_MATCHES = 1000
-_POSITION = ("nameless", "doc_id", "version", "line_number")
+_POSITION = (*DOCUMENT, "line_number")
 
 
 def drop_repeated_lines(
@@ -53,12 +57,8 @@ def drop_repeated_lines(
     candidates = staged(_candidates(documents, nodes, similarity))
     parents = _components(candidates, similarity, block_lines)
 
-    linked = candidates.join(parents, "node", "left")
-    members = linked.select("node", *_POSITION, F.coalesce("parent", "node").alias("root"))
-    losers = members.join(first_per_key(members, ["root"], _POSITION), "node", "left_anti")
-    staying = nodes.join(losers, "node", "left_anti")
-    kept = staying.groupBy(*document_keys()).agg(F.collect_list("line_number").alias("numbers"))
-    return _with_only(documents, kept)
+    rooted = nodes.join(parents, "node", "left").withColumn("root", F.coalesce("parent", "node"))
+    return _with_only(documents, _per_document(first_per_key(rooted, ["root"], _POSITION), "line_number"))
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
     Lines count as equal if they agree in two independent 64-bit hashes.
     """
     numbered = F.posexplode(F.split("text", "\n")).alias("line_number", "line")
-    lines = keyed_texts(documents).select("doc_id", "version", numbered).where(has_word("line"))
+    lines = keyed_texts(documents).select(*DOCUMENT, numbered).where(has_word("line"))
     digests = {"digest": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
-    placed = lines.withColumns(digests | {"nameless": F.isnull("doc_id")}).drop("line")
+    placed = lines.withColumns(digests).drop("line")
     firsts = first_per_key(placed, list(digests), _POSITION)
     return firsts.select("digest", *_POSITION, F.monotonically_increasing_id().alias("node"))
 
@@ -78,11 +78,9 @@ def _candidates(documents: DataFrame, nodes: DataFrame, similarity: LineSimilari
     """The nodes that share a band with another, with their ``groups`` and the text of their line."""
     groups = F.collect_set(F.struct("group", "large")).alias("groups")
     proposed = candidate_groups(documents, similarity).groupBy("digest").agg(groups)
-    wanted = F.collect_list(F.struct("node", *_POSITION, "groups")).alias("lines")
-    by_document = staged(nodes.join(proposed, "digest").groupBy(*document_keys()).agg(wanted))
-
-    joined, found = attach(documents.select("doc_id", "text"), document_keys(), by_document)
-    split = joined.where(found.isNotNull()).select(found.lines.alias("wanted"), _split_once("lines"))
+    wanted = _per_document(nodes.join(proposed, "digest"), F.struct("node", "line_number", "groups"))
+    joined, found = attach(documents.select("doc_id", "text"), document_key(), wanted)
+    split = joined.where(found.isNotNull()).select(found.alias("wanted"), _split_once("lines"))
     fetched = F.transform(
         "wanted", lambda node: node.withField("line", F.get("lines", node.line_number))
     )
@@ -95,28 +93,28 @@ def _components(candidates: DataFrame, similarity: LineSimilarity, block_lines:
     A large group is first cut into blocks. If that leaves it in several components, the lines
     outside its largest one are compared with all its blocks, so that no match is lost.
     """
-    members = candidates.select("node", "line", F.inline("groups"))
-    sizes = members.where("large").groupBy("group").count().where(F.col("count") > block_lines)
-    blocks = sizes.select("group", F.ceil(F.col("count") / block_lines).alias("blocks"))
-    large = staged(look_up(members.where("large"), blocks, "group", spread_by="node"))
-    blocked = members.where("NOT large").unionByName(large, allowMissingColumns=True)
-    within_blocks = _tile(blocked, _block("blocks"), F.lit(0))
-    parents = connected_components(_matches(within_blocks, similarity))
-
-    parted = large.where(F.isnotnull("blocks")).join(parents, "node", "left")
-    across_blocks = _straggler_tiles(parted, block_lines)
-    if (further := staged(_matches(across_blocks, similarity))).isEmpty():
+    weight = F.ceil(F.octet_length("line") / _LINE_BYTES).alias("weight")
+    members = candidates.select("node", "line", weight, F.inline("groups"))
+    blocks = F.ceil(F.sum("weight") / block_lines).alias("blocks")
+    sizes = members.where("large").groupBy("group").agg(blocks).where("blocks > 1")
+    blocked = join_lookup(members, sizes, "group")
+    parents = connected_components(_matches(_tile(blocked, _block("blocks"), F.lit(0)), similarity))
+
+    parted = blocked.where(F.isnotnull("blocks"))
+    if parted.isEmpty():
         return parents
-    return connected_components(parents.union(further))
+    across_blocks = _straggler_tiles(parted.join(parents, "node", "left"), block_lines)
+    return connected_components(parents.union(_matches(across_blocks, similarity)))
 
 
 def _straggler_tiles(members: DataFrame, block_lines: int) -> DataFrame:
     """Tiles in which each line outside its group's largest component meets all the group's lines."""
     rooted = members.withColumn("root", F.coalesce("parent", "node"))
-    outside = F.ceil((F.sum("count") - F.max("count")) / block_lines).alias("straggler_blocks")
-    main_root = F.max(F.struct("count", "root")).root.alias("main_root")
-    summary = rooted.groupBy("group", "root").count().groupBy("group").agg(main_root, outside)
-    divided = look_up(rooted, summary, "group", spread_by="node").where("straggler_blocks > 0")
+    parts = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
+    outside = F.ceil((F.sum("weight") - F.max("weight")) / block_lines).alias("straggler_blocks")
+    main_root = F.max(F.struct("weight", "root")).root.alias("main_root")
+    summary = parts.groupBy("group").agg(main_root, outside).where("straggler_blocks > 0")
+    divided = join_lookup(rooted, summary, "group").where(F.isnotnull("main_root"))
 
     def to_every(rows: DataFrame, count: str) -> DataFrame:
         return rows.withColumn("each", F.explode(F.sequence(F.lit(0), F.col(count) - 1)))
@@ -154,13 +152,17 @@ def _verify_tiles(batches: Batches, similarity: LineSimilarity) -> Iterator[Colu
         yield unite(*nodes[np.hstack(pairs)])
 
 
+def _per_document(nodes: DataFrame, fact: ColumnOrName) -> DataFrame:
+    return nodes.groupBy(F.struct(*DOCUMENT)).agg(F.collect_list(fact))
+
+
 def _with_only(documents: DataFrame, kept: DataFrame) -> DataFrame:
-    """Cut each text down to its lines without a word and those whose ``numbers`` are kept."""
-    joined, found = attach(documents, document_keys(), kept)
+    """Cut each text down to its lines without a word and those whose numbers are ``kept``."""
+    joined, found = attach(documents, document_key(), kept)
     name = unused_name(joined, "lines")
     lines = F.col(name)
     blank = F.array_compact(F.transform(lines, lambda line, at: F.when(~has_word(line), at)))
-    numbers = F.sort_array(F.concat(blank, F.coalesce(found.numbers, F.array())))
+    numbers = F.sort_array(F.concat(blank, F.coalesce(found, F.array())))
     result = F.struct(
         F.array_join(F.transform(numbers, lambda at: F.get(lines, at)), "\n").alias("text"),
         F.zeroifnull(F.array_size(lines)).cast("long").alias("n_lines"),

@@ -18,7 +18,8 @@ from xxhash import xxh64_intdigest
 from lendwheel.llm.arrays import owners, portions, ranges, runs
 from lendwheel.llm.components import LINK_FIELDS, connected_components, unite
 from lendwheel.llm.frames import (
-    document_keys,
+    DOCUMENT,
+    document_key,
     grouped,
     keyed_texts,
     look_up,
@@ -56,15 +57,15 @@ def simhash_groups(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """One row per document: its ``document_keys``, its ``fingerprint``, and its group.
+    """One row per document: its ``doc_id``, its ``fingerprint``, and its group.
 
     Fingerprints within ``max_distance`` bits are linked. ``component_id`` is the least ``doc_id``
     that links reach, and ``kept`` marks the document that has it. Among different texts with that
-    id, the least ``version`` is kept. Identical rows get identical answers. A null id comes after
+    id, a hash of the text decides. Identical rows get identical answers. A null id comes after
     all others, and null or blank texts are linked like any other. Other columns are ignored.
     """
     marked = staged(with_fingerprints(keyed_texts(documents), shingle_words).drop("text"))
-    order = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "version")
+    order = F.struct(*DOCUMENT)
     distinct = staged(marked.groupBy("fingerprint").agg(F.min(order).alias("first")))
 
     links = fingerprint_links(distinct.select("fingerprint"), max_distance)
@@ -84,10 +85,10 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The documents that ``simhash_groups`` keeps, one per group even if that row is repeated."""
-    name, keys = unused_name(documents, "key"), document_keys()
+    name = unused_name(documents, "key")
     kept = simhash_groups(documents, shingle_words, max_distance).where("kept")
-    keyed = documents.withColumn(name, F.struct(*(keys[key].alias(key) for key in keys)))
-    leaders = keyed.join(kept.select(F.struct(*keys).alias(name)), name, "left_semi")
+    keyed = documents.withColumn(name, document_key())
+    leaders = keyed.join(kept.select(F.struct(*DOCUMENT).alias(name)), name, "left_semi")
     return leaders.dropDuplicates([name]).drop(name)
 
 

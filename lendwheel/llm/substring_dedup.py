@@ -26,7 +26,7 @@ from lendwheel.llm.arrays import (
     unpack_binary,
 )
 from lendwheel.llm.buckets import bucket_count, each_bucket, sort_into_buckets
-from lendwheel.llm.frames import attach, document_keys, grouped, keyed_texts, staged, with_fields
+from lendwheel.llm.frames import attach, document_key, grouped, keyed_texts, staged, with_fields
 from lendwheel.llm.super_kmers import Minimisers, phrase_hashes, phrase_width
 from lendwheel.llm.words import Words
 from lendwheel.llm.workers import Batches, Columns, bounded, map_batches, row_function
@@ -76,11 +76,12 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORD
     spans = map_batches(
         grouped(parcels, "bucket"), count, "doc_id long, version long, start int, end int"
     )
-    keys = document_keys()
-    per_document = spans.groupBy(*keys).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    keys["doc_id"] = F.coalesce(keys["doc_id"], F.lit(_NAMELESS))
-    joined, found = attach(documents, keys, staged(per_document))
-    return with_fields(documents, row_function(spark, _cut, _RESULT)("text", found.spans), joined)
+    passages = F.collect_list(F.struct("start", "end")).alias("spans")
+    per_document = spans.groupBy(F.struct("doc_id", "version").alias("document")).agg(passages)
+    key = document_key().dropFields("nameless")
+    key = key.withField("doc_id", F.coalesce(key.doc_id, F.lit(_NAMELESS)))
+    joined, found = attach(documents, key, staged(per_document))
+    return with_fields(documents, row_function(spark, _cut, _RESULT)("text", found), joined)
 
 
 def _common_phrases(texts: DataFrame, window_words: int) -> np.ndarray:

@@ -2,10 +2,11 @@ import random
 
 import pyarrow as pa
 
+from lendwheel.llm import components
 from lendwheel.llm.components import LINK_FIELDS, connected_components
 from lendwheel.llm.workers import whole_groups
-from lendwheel.session import session_settings
 from tests.llm.support import least_reachable, table
+from tests.support import largest_partition_share
 
 
 def test_chains_stars_and_tangles_that_span_partitions(spark):
@@ -15,11 +16,24 @@ def test_chains_stars_and_tangles_that_span_partitions(spark):
     links += [(chance.randrange(6_000, 7_000), chance.randrange(6_000, 7_000)) for _ in range(600)]
     roots = least_reachable({node for link in links for node in link}, links)
 
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = connected_components(table(spark, links + links[:50], LINK_FIELDS, 8)).collect()
+    found = connected_components(table(spark, links + links[:50], LINK_FIELDS, 8)).collect()
     assert sorted(found) == sorted(link for link in roots.items() if link[0] != link[1])
 
 
+def test_the_root_of_a_giant_component_crowds_no_shard(spark, monkeypatch):
+    shares, deal = [], components._to_both_shards
+
+    def measured(links, shards):
+        shares.append(largest_partition_share(deal(links, shards)))
+        return deal(links, shards)
+
+    monkeypatch.setattr(components, "_to_both_shards", measured)
+    tree = spark.range(1, 16_001).selectExpr("id AS node", "id DIV 30 AS parent")
+    found = connected_components(tree, links_per_shard=1_000).groupBy("parent").count().collect()
+    assert found == [(0, 16_000)]
+    assert max(shares) < 0.12
+
+
 def test_no_links_and_self_links_make_no_component(spark):
     for links in ([], [(1, 1)]):
         assert connected_components(table(spark, links, LINK_FIELDS)).collect() == []
