@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -45,6 +46,11 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def text_portions(texts: pa.Array, budget: int) -> Iterator[slice]:
+    """The ``portions`` of text or binary values by their bytes."""
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Well-mixed 64-bit hashes of integers. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

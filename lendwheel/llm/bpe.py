@@ -49,6 +49,12 @@ def decode_ids(rows: DataFrame, ranks_file: str) -> DataFrame:
     return with_fields(rows, decode("ids"))
 
 
+def encode_and_decode(rows: DataFrame, ranks_file: str) -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one Python worker per task instead of two."""
+    both = _codec_function(rows, ranks_file, _Codec.round_trip, f"{_ENCODED}, decoded binary")
+    return with_fields(rows, both("text"))
+
+
 def edit_encoded(rows: DataFrame, ranks_file: str) -> DataFrame:
     """Update ``ids`` and ``n_tokens`` for an edit, encoding only the words around it again.
 
@@ -88,6 +94,10 @@ class _Codec:
         data, token_offsets = self._bytes_of(raw.view(TOKEN_ID))
         return {"decoded": pack_binary(data, token_offsets[offsets // TOKEN_ID.itemsize])}
 
+    def round_trip(self, texts: pa.Array) -> Columns:
+        encoded = self.encode(texts)
+        return encoded | self.decode(encoded["ids"])
+
     def edit(
         self, packed_ids: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array
     ) -> Columns:

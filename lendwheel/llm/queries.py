@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import is_true
-from lendwheel.llm.bpe import decode_ids, encode_texts
+from lendwheel.llm.bpe import encode_and_decode
 from lendwheel.llm.chat import format_conversations
 from lendwheel.llm.hamming_search import nearest_codes, sign_code
 from lendwheel.llm.html_extraction import extract_main_text
@@ -59,7 +59,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with checksums of its ids and of what they decode to."""
     ranks = _vocabulary(tokenizer_dir, BYTE_RANKS)
-    return decode_ids(encode_texts(_texts(spark, data_dir), ranks), ranks).select(
+    return encode_and_decode(_texts(spark, data_dir), ranks).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),

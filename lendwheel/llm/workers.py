@@ -7,14 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import lendwheel
-from lendwheel.llm.arrays import portions
+from lendwheel.llm.arrays import text_portions
 from lendwheel.storage.filesystem import Location, child
 from lendwheel.storage.scratch import scratch_folder
 
@@ -52,10 +51,12 @@ def row_function(
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
-    def apply(*columns):
-        parts = _text_portions(columns[0], budget)
-        results = (compute(*(column[part] for column in columns)) for part in parts)
-        return pa.concat_arrays([_batch(each, arrow_schema).to_struct_array() for each in results])
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in text_portions(columns[0], budget):
+                result = compute(*(column[part] for column in columns))
+                yield _batch(result, arrow_schema).to_struct_array()
 
     return F.arrow_udf(apply, schema)
 
@@ -75,7 +76,7 @@ def map_batches(
 def bounded(batches: Batches, column: str, budget: int = BATCH_BYTES) -> Batches:
     """The same rows in batches with ``budget`` bytes of that column at most, or a single row."""
     for batch in batches:
-        for part in _text_portions(batch[column], budget):
+        for part in text_portions(batch[column], budget):
             yield batch[part]
 
 
@@ -93,10 +94,6 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
-def _text_portions(texts: pa.Array, budget: int) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).fill_null(0).to_numpy(), budget)
-
-
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(columns[field.name], field.type) for field in schema]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
