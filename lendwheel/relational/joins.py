@@ -2,7 +2,11 @@
 
 Adaptive execution is not enough for a hot key. It goes by compressed bytes, so it overlooks a mass
 of identical rows, and it does not split a join whose other side was just aggregated by the key.
-Hot keys are therefore found by counting a sample, and salted. Without any, the join is a plain one.
+Hot keys are therefore found by counting a sample, and all other keys take a plain join.
+
+A hot key's rows are dealt into lanes by their hash. Identical ones are collapsed to a count, which
+is shared out over the lanes and expanded again after the join. Where the rows lie plays no part,
+and filters still reach the scan. That path reads every column it is given, so select them first.
 """
 
 import logging
@@ -13,76 +17,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.concurrency import run_together
+from lendwheel.session import shuffle_partitions
+from lendwheel.storage.scratch import materialize
 
 _log = logging.getLogger(__name__)
 
 BROADCAST_MAX_BYTES = 32 * 2**20
-LOOKUP_MAX_ROWS = 50_000
 _ROW_OVERHEAD_BYTES = 32
 
 SAMPLE_SHARE = 0.01
 ROWS_PER_LANE = 1_000
-_MAX_LANES = 2**15
-_MAX_HOT_KEYS = 10_000
+_COPIES_AT_ONCE = 100_000
+# Lanes reach partitions by a hash, so several per partition even the load out. More would not.
+_LANES_PER_PARTITION = 16
+# A key beyond this many hotter ones has less than a sixty-fourth of an average partition's rows.
+HOT_KEYS_PER_PARTITION = 64
 
 
 class HotKeys:
-    """The keys on which a table has thousands of rows, each with the lanes to deal them into.
+    """The keys on which a table has thousands of rows, as ``sizes`` with an estimate in ``_rows``.
 
     The sample decides only how work is shared out. A join gives the same rows whatever it finds.
     """
 
-    def __init__(self, lanes: DataFrame | None = None):
-        self._lanes = lanes
+    def __init__(self, sizes: DataFrame | None = None):
+        self.sizes = sizes
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Find a table's hot keys, by one scan of its key columns."""
-        lanes = F.least(F.count("*") / (SAMPLE_SHARE * ROWS_PER_LANE), F.lit(_MAX_LANES))
+        most = HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         hottest = (
             rows.select(*key)
             .sample(SAMPLE_SHARE, seed=0)
             .groupBy(*key)
-            .agg(lanes.cast("int").alias("_lanes"))
-            .where(F.col("_lanes") > 1)
-            .orderBy(F.desc("_lanes"), *key)
-            .limit(_MAX_HOT_KEYS)
+            .agg((F.count("*") / SAMPLE_SHARE).alias("_rows"))
+            .where(F.col("_rows") >= 2 * ROWS_PER_LANE)
+            .orderBy(F.desc("_rows"), *key)
+            .limit(most + 1)
         )
-        found = hottest.toArrow()
+        found, name = hottest.toArrow(), ", ".join(key)
         if not found:
             return cls()
-        _log.info("found %d hot values of %s", found.num_rows, ", ".join(key))
-        return cls(rows.sparkSession.createDataFrame(found, hottest.schema))
+        if len(found) > most:
+            largest = found["_rows"][most].as_py()
+            _log.warning(
+                "only %d values of %s are split; the next has %d rows", most, name, largest
+            )
+        return cls(rows.sparkSession.createDataFrame(found[:most], hottest.schema))
 
     def thin(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The rows, with those of the hot keys replaced by what ``reduce`` leaves of them."""
-        if self._lanes is None:
+        if self.sizes is None:
             return rows
-        keys = F.broadcast(self._lanes.drop("_lanes"))
-        hot, others = (rows.join(keys, keys.columns, how) for how in ("left_semi", "left_anti"))
-        return others.unionByName(reduce(hot))
-
-    def salt(
-        self, rows: DataFrame, partners: DataFrame, on: list[str]
-    ) -> tuple[DataFrame, DataFrame, list[str]]:
-        """Both sides and the columns to join them on, with each hot key's ``rows`` in lanes.
-
-        Their ``partners`` are repeated for every lane. A row's lane follows from the partition it
-        is in, which parts identical rows and yet stays the same when a task is retried.
-        """
-        if self._lanes is None:
-            return rows, partners, on
-        lane, lanes = f"_lane_{len(on)}", F.coalesce("_lanes", F.lit(1))
-
-        def with_lane(side: DataFrame, number: Column) -> DataFrame:
-            marked = side.join(F.broadcast(self._lanes), self._lanes.columns[:-1], "left")
-            return marked.select(*side.columns, number.alias(lane))
-
-        return (
-            with_lane(rows, F.spark_partition_id() % lanes),
-            with_lane(partners, F.explode(F.sequence(F.lit(0), lanes - 1))),
-            [*on, lane],
-        )
+        keys = self.sizes.drop("_rows")
+        return _among(rows, keys, "left_anti").unionByName(reduce(_among(rows, keys, "left_semi")))
 
 
 def join_spread(
@@ -93,55 +82,91 @@ def join_spread(
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner or left join of any kind, where ``partners`` has only a few rows per key."""
-    rows, partners, on = (hot or HotKeys.of(rows, key)).salt(rows, partners, list(key))
-    return rows.join(partners, on, how).drop(*on[len(key) :])
+    sizes = (hot or HotKeys.of(rows, key)).sizes
+    if sizes is None:
+        return rows.join(partners, list(key), how)
+    return _join_in_lanes(rows, partners, sizes.withColumn("_partners", F.lit(1.0)), list(key), how)
 
 
 def join_pairs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner join where a key may be hot on either side."""
-    searches = (partial(HotKeys.of, side, key) for side in (left, right))
-    hot_left, hot_right = run_together(left.sparkSession, searches)
-    left, right, on = hot_left.salt(left, right, list(key))
-    right, left, on = hot_right.salt(right, left, on)
-    return left.join(right, on).drop(*on[len(key) :])
+    """An inner join where a key may be hot on either side, or on both."""
+    key = list(key)
+    searches = (partial(HotKeys.of, side.dropna(subset=key), key) for side in (left, right))
+    found = zip(run_together(left.sparkSession, searches), ("_rows", "_partners"), strict=True)
+    sides = [hot.sizes.withColumnRenamed("_rows", name) for hot, name in found if hot.sizes]
+    if not sides:
+        return left.join(right, key)
+    sizes = sides[0].join(sides[1], key, "full").fillna(1.0) if len(sides) == 2 else sides[0]
+    unknown = {name: F.lit(1.0) for name in ("_rows", "_partners") if name not in sizes.columns}
+    return _join_in_lanes(left, right, sizes.withColumns(unknown), key, "inner")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Add the columns of ``lookup``, which has one row per ``key``; a null key matches null.
 
     Spark sizes an aggregate by its input, so it would shuffle a huge table to meet a dozen group
-    averages. The lookup is measured instead, and broadcast if it is small.
+    averages. The lookup is computed once and measured instead, and broadcast if it is small.
     """
-    head = lookup.limit(LOOKUP_MAX_ROWS + 1).toArrow()
-    if head.num_rows <= LOOKUP_MAX_ROWS and head.nbytes <= BROADCAST_MAX_BYTES:
-        small = rows.sparkSession.createDataFrame(head, lookup.schema)
-        small = F.broadcast(small.withColumnRenamed(key, "_key"))
+    lookup = materialize(lookup)
+    if fits_broadcast(lookup.agg(total_bytes(lookup)).first()[0]):
+        small = F.broadcast(lookup.withColumnRenamed(key, "_key"))
         return rows.join(small, F.equal_null(key, "_key"), "left").drop("_key")
     # Within a struct, null is a key like any other.
     rows, lookup = (side.withColumn("_key", F.struct(key)) for side in (rows, lookup))
     return join_spread(rows, lookup.drop(key), ["_key"], "left").drop("_key")
 
 
-class KeyFilter:
-    """Narrows large tables to the keys of one batch, without shuffling them if it can.
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about the memory that these rows take."""
+    texts = (F.col(name).cast("string") for name in rows.columns)
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *texts)) + _ROW_OVERHEAD_BYTES))
 
-    The range of the keys reaches the Parquet scan and skips files outside it. The keys are
-    broadcast if their measured size allows; otherwise the semi-join shuffles. ``keys`` holds each
-    key once and no other column, and should be cached since it is read again for every table.
-    """
 
-    def __init__(self, keys: DataFrame):
-        leading = keys.columns[0]
-        row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-        size, low, high = keys.agg(F.sum(row_bytes), F.min(leading), F.max(leading)).first()
-        self._in_range = F.col(leading).between(low, high)
-        self._keys = keys
-        self._few = (size or 0) <= BROADCAST_MAX_BYTES
-
-    def __call__(self, rows: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-        in_range, key = rows.where(self._in_range), self._keys.columns
-        if self._few:
-            matching = in_range.join(F.broadcast(self._keys), key, "left_semi")
-        else:
-            matching = join_spread(in_range, self._keys, key, "left_semi", hot)
-        return matching.selectExpr(*rows.columns)
+def fits_broadcast(size: int) -> bool:
+    """Whether every executor may be sent so many bytes."""
+    return size <= BROADCAST_MAX_BYTES
+
+
+def _join_in_lanes(
+    rows: DataFrame, partners: DataFrame, sizes: DataFrame, key: list[str], how: str
+) -> DataFrame:
+    """Join each hot key on a grid: a row fills one line of it, and a partner one column."""
+    partitions, cell = shuffle_partitions(rows.sparkSession), [*key, "_lane_lines", "_lane_columns"]
+    most = _LANES_PER_PARTITION * partitions
+    cells = F.least(F.col("_rows") * F.col("_partners") / ROWS_PER_LANE, F.lit(most))
+    lines = F.ceil(F.least(F.sqrt(cells * F.col("_rows") / F.col("_partners")), cells))
+    grid = sizes.select(*key, lines.alias("_lines"), F.ceil(cells / lines).alias("_columns"))
+
+    def dealt(side: DataFrame, copies: str, own: str, other: str) -> DataFrame:
+        """The partitions are fixed, or Spark would merge those that are small before the join."""
+        distinct = _among(side, grid, "inner", key).groupBy(*side.columns, own, other)
+        shares = _divided(distinct.agg(F.count("*").alias("_copies")), F.least("_copies", own))
+        return shares.select(
+            *side.columns,
+            F.col("_copies").alias(copies),
+            F.pmod(F.hash(*side.columns) + F.col("_part"), F.col(own)).alias(f"_lane{own}"),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"_lane{other}"),
+        ).repartition(partitions, *cell)
+
+    cold_rows, cold_partners = (_among(side, grid, "left_anti", key) for side in (rows, partners))
+    cold = cold_rows.join(cold_partners, key, how)
+    hot = dealt(rows, "_copies", "_lines", "_columns").join(
+        dealt(partners, "_partner_copies", "_columns", "_lines"), cell, how
+    )
+    if "_partner_copies" in hot.columns:
+        hot = hot.withColumn("_copies", F.col("_copies") * F.coalesce("_partner_copies", F.lit(1)))
+    chunks = _divided(hot, F.ceil(F.col("_copies") / _COPIES_AT_ONCE))
+    return cold.unionByName(_divided(chunks, F.col("_copies")).select(*cold.columns))
+
+
+def _divided(rows: DataFrame, parts: Column) -> DataFrame:
+    """Each row once for every ``_part``, with its ``_copies`` shared out evenly between them."""
+    numbered = rows.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return numbered.withColumn("_copies", F.call_function("div", F.expr("_copies + _part"), parts))
+
+
+def _among(rows: DataFrame, keys: DataFrame, how: str, key: Sequence[str] = ()) -> DataFrame:
+    """Match rows against the bounded table of hot keys, of which null may be one."""
+    names = {name: f"_hot_{name}" for name in key or keys.columns}
+    matches = [F.equal_null(*pair) for pair in names.items()]
+    return rows.join(F.broadcast(keys.withColumnsRenamed(names)), matches, how)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendwheel.relational.joins import HotKeys, KeyFilter, join_spread
+from lendwheel.relational.joins import HotKeys, join_spread
+from lendwheel.relational.key_filter import KeyFilter
 from lendwheel.relational.rows import (
     first_per_key,
     last_per_key,
@@ -41,6 +42,7 @@ class KeyedTable:
     only the rows that beat what is stored, in one write. So it costs as much as the change, is
     never half done, and gives the same table however its input is repeated, ordered or batched.
 
+    Files are written in key order, so that looking up a batch's keys skips most of their pages.
     Reading lays the appended rows over the first write. With ``repeated_keys``, that write may hold
     a key any number of times. A winner whose ``removal_mark`` column is true removes its key.
     """
@@ -65,7 +67,8 @@ class KeyedTable:
     def start_from(self, rows: DataFrame, feed_schema: StructType) -> None:
         """Fill the table with rows that no delivery has touched, so that any merged row wins."""
         untouched = {name: F.lit(None).cast(feed_schema[name].dataType) for name in self._order_by}
-        self.table.replace(rows.withColumns(untouched), _OPENING_LABEL)
+        in_key_order = sort_spreading_ties(rows, *self._key)
+        self.table.replace(in_key_order.withColumns(untouched), _OPENING_LABEL)
 
     def read(self, only: KeyFilter | None = None) -> DataFrame:
         """The current rows, or those of some keys."""
@@ -95,7 +98,7 @@ class KeyedTable:
 
     def put(self, winners: DataFrame, label: str | None = None) -> None:
         """Store rows, one per key, that are known to beat the stored ones."""
-        self.table.append(winners, label)
+        self.table.append(winners.sortWithinPartitions(*self._key), label)
         if len(self.table.labels()) <= COMPACT_AFTER_WRITES:
             return
         if self.table.appended_share() >= REWRITE_FROM_SHARE:

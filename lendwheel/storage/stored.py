@@ -53,6 +53,9 @@ class StoredTable:
 
     A write may carry a label, such as a micro-batch's number. If the table already holds a write
     with that label it is skipped, which makes it safe to repeat after a restart.
+
+    A ``sole_writer`` lists the table's folders once and then keeps track of its own writes, so the
+    thousandth batch of a stream asks no more of the file system than the first.
     """
 
     def __init__(
@@ -62,12 +65,16 @@ class StoredTable:
         name: str,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        *,
+        sole_writer: bool = False,
     ):
         self.spark = spark
         self.location = child(output_dir, name)
         self._declared_schema = self._schema = schema
         self._file_format = file_format
         self._folder = Location(spark, self.location)
+        self._known_attempts = self._list_attempts() if sole_writer else None
+        self._known_complete: set[_Write] = set()
 
     def exists(self) -> bool:
         return any(map(self._is_complete, reversed(self._attempts())))
@@ -142,18 +149,27 @@ class StoredTable:
         if self._declared_schema:
             rows = rows.selectExpr(*self._declared_schema.names).to(self._declared_schema)
         self._schema = rows.schema
-        folder = _Write(self.next_number(), kind, label or uuid.uuid4().hex[:12]).folder
+        write = _Write(self.next_number(), kind, label or uuid.uuid4().hex[:12])
+        folder = write.folder
         if not _FOLDER_NAME.fullmatch(folder):
             raise ValueError(f"label {label!r} may hold only letters, digits, '_' and '-'")
+        if self._known_attempts is not None:
+            self._known_attempts.append(write)
         write_files(rows, child(self.location, folder), self._file_format)
         _log.info("stored %s in %s", folder, self.location)
 
     def _attempts(self) -> list[_Write]:
+        return self._list_attempts() if self._known_attempts is None else self._known_attempts
+
+    def _list_attempts(self) -> list[_Write]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._folder.entries()))
         return sorted(_Write(int(match[1]), match[2], match[3]) for match in matches)
 
     def _is_complete(self, write: _Write) -> bool:
-        return self._folder.holds(child(write.folder, COMPLETION_MARKER))
+        marker = child(write.folder, COMPLETION_MARKER)
+        if write not in self._known_complete and self._folder.holds(marker):
+            self._known_complete.add(write)
+        return write in self._known_complete
 
     def _current(self) -> list[_Write]:
         newest_first, folded = [], False

@@ -41,7 +41,7 @@ def stream_monthly_sales(
     and country. Invalid lines go to ``live_monthly_sales_quarantine`` with a reason.
     """
     output_dir = output_dir or scratch_folder(spark, "monthly-sales")
-    table = partial(StoredTable, spark, output_dir)
+    table = partial(StoredTable, spark, output_dir, sole_writer=True)
     published = table("live_monthly_sales", MONTHLY_SALES)
     quarantine = KeyedTable(table("live_monthly_sales_quarantine"), ["line_id"], ["received_at"])
     orders = KeyedTable(table("live_monthly_sales_orders"), ["order_id"], LINE_ORDER)

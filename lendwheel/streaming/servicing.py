@@ -1,6 +1,6 @@
 """Keeping the loan book's status and its watchlist current from the servicer's reports."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendwheel.operators.loan_book import is_delinquent
 from lendwheel.operators.portfolio import describe_statuses
 from lendwheel.operators.servicing import REPORT_KEY, UPDATE_ORDER, current_delinquencies
-from lendwheel.relational.joins import KeyFilter, join_lookup
+from lendwheel.relational.joins import join_lookup
+from lendwheel.relational.key_filter import KeyFilter
 from lendwheel.sources.schemas import (
     BOOLEAN,
     DATE,
@@ -21,7 +22,7 @@ from lendwheel.sources.schemas import (
 )
 from lendwheel.sources.tables import read_table
 from lendwheel.storage.keyed import Change, KeyedTable
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import cached, materialize, scratch_folder
 from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.ledger import Ledger
 from lendwheel.streaming.runner import UNTIL_CAUGHT_UP, Pacing, run_stream, stream_table
@@ -39,9 +40,9 @@ WATCHLIST = schema_of(
 )
 
 
-def watchlist(spark: SparkSession, output_dir: str) -> KeyedTable:
+def watchlist(spark: SparkSession, output_dir: str, *, sole_writer: bool = False) -> KeyedTable:
     """The table that ``stream_delinquency_watchlist`` maintains."""
-    table = StoredTable(spark, output_dir, "watchlist", WATCHLIST)
+    table = StoredTable(spark, output_dir, "watchlist", WATCHLIST, sole_writer=sole_writer)
     return KeyedTable(table, ["loan_id"], ["revision"], removal_mark="cured")
 
 
@@ -57,7 +58,7 @@ def stream_portfolio_status(
     older reports that come late, change nothing.
     """
     output_dir = output_dir or scratch_folder(spark, "portfolio-status")
-    table = partial(StoredTable, spark, output_dir)
+    table = partial(StoredTable, spark, output_dir, sole_writer=True)
     published = table("live_status")
     book = KeyedTable(table("live_status_loans"), ["loan_id"], UPDATE_ORDER, repeated_keys=True)
     ledger = Ledger(table("live_status_ledger"), {"status": F.col("status")}, ["remaining_balance"])
@@ -93,19 +94,19 @@ def stream_delinquency_watchlist(
     ``watchlist_reports``. A batch revisits only the loans whose entry it can change.
     """
     output_dir = output_dir or scratch_folder(spark, "watchlist")
-    history = StoredTable(spark, output_dir, "watchlist_reports")
+    history = StoredTable(spark, output_dir, "watchlist_reports", sole_writer=True)
     reports = KeyedTable(history, REPORT_KEY, UPDATE_ORDER)
-    listed = watchlist(spark, output_dir)
-    applications = read_table(spark, data_dir, "applications")
+    listed = watchlist(spark, output_dir, sole_writer=True)
+    scores = cache(partial(_lowest_scores, read_table(spark, data_dir, "applications")))
 
     def revise(updates: DataFrame, label: str) -> None:
         reports.merge(updates, label)
         with (
-            cached(_loans_in_question(updates, listed.read())) as in_question,
+            cached(_loans_in_question(updates, listed)) as in_question,
             cached(current_delinquencies(reports.read(KeyFilter(in_question)))) as delinquent,
         ):
             revision = F.lit(listed.table.next_number()).cast(LONG)
-            entries = _entries(in_question, delinquent, applications)
+            entries = _entries(in_question, delinquent, scores())
             listed.put(entries.withColumn("revision", revision), label)
 
     stream = stream_table(spark, data_dir, "loan_updates", pacing)
@@ -114,19 +115,21 @@ def stream_delinquency_watchlist(
     return listed.read().drop("revision")
 
 
-def _loans_in_question(updates: DataFrame, listed: DataFrame) -> DataFrame:
+def _lowest_scores(applications: DataFrame) -> DataFrame:
+    """One score per application, stored in id order so that a batch reads only its own."""
+    scores = applications.groupBy("application_id").agg(F.min("credit_score").alias("credit_score"))
+    return materialize(scores.orderBy("application_id"))
+
+
+def _loans_in_question(updates: DataFrame, listed: KeyedTable) -> DataFrame:
     """The loans with a delinquent update, and the listed loans with any update."""
-    mentions = updates.select(
-        "loan_id", F.lit(True).alias("updated"), is_delinquent().alias("troubled")
-    ).union(listed.select("loan_id", F.lit(False), F.lit(True)))
-    in_question = (F.max("updated") & F.max("troubled")).alias("in_question")
-    return mentions.groupBy("loan_id").agg(in_question).where("in_question").select("loan_id")
+    on_the_list = listed.read(KeyFilter(updates.select("loan_id").distinct())).select("loan_id")
+    return updates.where(is_delinquent()).select("loan_id").union(on_the_list).distinct()
 
 
-def _entries(loans: DataFrame, delinquent: DataFrame, applications: DataFrame) -> DataFrame:
+def _entries(loans: DataFrame, delinquent: DataFrame, scores: DataFrame) -> DataFrame:
     """An entry with its score for each delinquent loan, and one that unlists each of the others."""
-    borrowers = KeyFilter(delinquent.select("application_id").distinct())(applications)
-    scores = borrowers.groupBy("application_id").agg(F.min("credit_score").alias("credit_score"))
-    listed = join_lookup(delinquent, scores, "application_id").withColumn("cured", F.lit(False))
+    borrowers = KeyFilter(delinquent.select("application_id").distinct())(scores)
+    listed = join_lookup(delinquent, borrowers, "application_id").withColumn("cured", F.lit(False))
     unlisted = loans.join(delinquent, "loan_id", "left_anti").withColumn("cured", F.lit(True))
     return listed.unionByName(unlisted, allowMissingColumns=True)

@@ -21,10 +21,14 @@ from lendwheel.streaming.runner import UNTIL_CAUGHT_UP, Pacing, run_stream, stre
 
 
 def live_decisions(
-    spark: SparkSession, output_dir: str, schema: StructType | None = None
+    spark: SparkSession,
+    output_dir: str,
+    schema: StructType | None = None,
+    *,
+    sole_writer: bool = False,
 ) -> KeyedTable:
     """The table that ``stream_underwriting`` maintains."""
-    table = StoredTable(spark, output_dir, "live_decisions", schema)
+    table = StoredTable(spark, output_dir, "live_decisions", schema, sole_writer=sole_writer)
     return KeyedTable(table, ["request_id"], MESSAGE_ORDER, keep_first=True)
 
 
@@ -45,10 +49,10 @@ def stream_underwriting(
     messages = stream_table(spark, data_dir, "request_messages", pacing)
     kept = ["request_id", *OUTCOME_COLUMNS, *MESSAGE_ORDER]
     decided = decide(parse_request_messages(messages, policy.default_term), policy, as_of)
-    decisions = live_decisions(spark, output_dir, decided.select(*kept).schema.toNullable())
-    quarantine = KeyedTable(
-        StoredTable(spark, output_dir, "live_decisions_quarantine"), ["message_id"], ["received_at"]
-    )
+    schema = decided.select(*kept).schema.toNullable()
+    decisions = live_decisions(spark, output_dir, schema, sole_writer=True)
+    refused = StoredTable(spark, output_dir, "live_decisions_quarantine", sole_writer=True)
+    quarantine = KeyedTable(refused, ["message_id"], ["received_at"])
 
     def store(batch: DataFrame, label: str) -> None:
         with separated(batch, REQUEST_MESSAGES) as (valid, invalid):
@@ -84,7 +88,7 @@ def stream_daily_decisions(
             F.avg("rate").alias("avg_rate"),
         )
     )
-    table = StoredTable(spark, output_dir, "daily_decisions", daily.schema)
+    table = StoredTable(spark, output_dir, "daily_decisions", daily.schema, sole_writer=True)
 
     def store(figures: DataFrame, _label: str) -> None:
         # A repeated batch is written again too: Spark saves its state only as it is read.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lendwheel.relational import joins, ordered
 from lendwheel.relational.boxplot import box_statistics
 from lendwheel.relational.histogram import histograms
-from lendwheel.relational.joins import KeyFilter, join_lookup, join_pairs, join_spread
+from lendwheel.relational.joins import join_lookup, join_pairs, join_spread
+from lendwheel.relational.key_filter import KeyFilter
 from lendwheel.relational.ordered import descending, with_running_figures
 from lendwheel.relational.rows import (
     first_per_key,
@@ -115,14 +116,14 @@ def test_a_salted_join_equals_a_plain_one(spark, monkeypatch, how):
     assert_same_rows(records(salted), records(plain))
 
 
-@pytest.mark.parametrize("max_rows", [1, 100])
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, max_rows):
-    monkeypatch.setattr(joins, "LOOKUP_MAX_ROWS", max_rows)
+@pytest.mark.parametrize("max_bytes", [10, 10_000])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", max_bytes)
     rows = literal_table(spark, [("a", 1, 2), ("a", 1, 4), (None, 1, 9)], POINTS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = join_lookup(rows, rows.groupBy("team").agg(F.avg("amount").alias("mean")), "team")
         assert {(row.amount, row.mean) for row in joined.collect()} == {(2, 3), (4, 3), (9, 9)}
-    assert ("BroadcastHashJoin" in plan_of(joined)) == (max_rows == 100)
+    assert ("BroadcastHashJoin" in plan_of(joined)) == (max_bytes == 10_000)
 
 
 @pytest.mark.parametrize("max_bytes", [10, 10_000])

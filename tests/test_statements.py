@@ -58,7 +58,6 @@ AWKWARD_SIZES = {"awkward": 400, "as if huge": 400, "sparse": 7, "empty": 0}
 LOW_LIMITS = {
     "SAMPLE_SHARE": 0.5,
     "ROWS_PER_LANE": 5,
-    "LOOKUP_MAX_ROWS": 1,
     "BROADCAST_MAX_BYTES": 1,
 }
 
