@@ -1,4 +1,7 @@
-"""The report runs. Each stores its reports as tables of their names, then a summary."""
+"""The report runs. Each stores its reports as tables of their names, then a summary.
+
+A run condenses a large table once into stored tallies, from which its aggregate reports come.
+"""
 
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date
@@ -6,14 +9,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwheel.concurrency import run_together
 from lendwheel.jobs.report_run import Report, ReportRun, control_totals
 from lendwheel.operators import approvals, decisions, distributions, portfolio, pricing, sales
-from lendwheel.operators.loan_book import as_funded_applications, funded_applications, funded_loans
+from lendwheel.operators.loan_book import funded_applications
 from lendwheel.operators.underwriting import decide
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
-from lendwheel.storage.scratch import cached, materialize, scratch_folder
+from lendwheel.storage.scratch import cached, scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 type Operator = Callable[..., DataFrame]
@@ -60,8 +62,13 @@ def sales_report_run(
     """Store the twelve sales reports, and return each one's row count and control total."""
     run = ReportRun(spark, data_dir, output_dir, ["bike_orders"], "sales_control_totals")
     orders = read_table(spark, data_dir, "bike_orders")
-    with cached(sales.country_figures(orders)):
-        stored = run.publish_all(_bound(_SALES_REPORTS, orders))
+    on_whole_orders = (sales.running_revenue, sales.fast_shipments, sales.top_customers)
+    condensed = run.publish("order_tallies", partial(sales.condense_orders, orders))
+    stored = run.publish_all(
+        _bound(_SALES_REPORTS, condensed)
+        | _bound(on_whole_orders, orders)
+        | _bound([sales.order_vs_country_average], orders, condensed)
+    )
     return run.finish(control_totals(stored, _by_name(_SALES_REPORTS)))
 
 
@@ -71,16 +78,20 @@ def portfolio_report_run(
     """Store the fifteen loan-book reports, and return each one's row count and control total."""
     run = ReportRun(spark, data_dir, output_dir, LOAN_BOOK, "portfolio_control_totals")
     applications, loans = read_loan_book(spark, data_dir)
-    on_one_table = _bound(_APPLICATION_REPORTS, applications) | _bound(_LOAN_REPORTS, loans)
-    linked, others = run_together(
-        spark,
-        [
-            partial(_publish_funded_loan_reports, run, applications, loans),
-            partial(run.publish_all, on_one_table),
-        ],
-    )
+    condensed = _application_tallies(run, applications)
+    listings = (approvals.loan_rank_in_tier, approvals.high_risk_applications)
+    totals = (portfolio.default_by_tier, portfolio.default_by_ltv, portfolio.projected_interest)
+    unused = ("application_date", "annual_income", "dti_ratio", "decision", "state")
+    with cached(funded_applications(applications.drop(*unused), loans)) as funded:
+        stored = run.publish_all(
+            _bound(_FUNDED_LOAN_REPORTS, applications, loans)
+            | _bound(totals, funded)
+            | _bound(_APPLICATION_REPORTS, condensed)
+            | _bound(listings, applications)
+            | _bound(_LOAN_REPORTS, loans)
+        )
     columns = _by_name(_FUNDED_LOAN_REPORTS | _APPLICATION_REPORTS | _LOAN_REPORTS)
-    return run.finish(control_totals(linked | others, columns))
+    return run.finish(control_totals(stored, columns))
 
 
 def portfolio_findings_run(
@@ -89,9 +100,8 @@ def portfolio_findings_run(
     """Store the tables behind the portfolio review's charts, and return its ``key_findings``."""
     run = ReportRun(spark, data_dir, output_dir, LOAN_BOOK, "key_findings")
     applications, loans = read_loan_book(spark, data_dir)
-    on_applications = (
-        distributions.rate_box_stats,
-        distributions.score_histogram,
+    condensed = _application_tallies(run, applications)
+    approval_reports = (
         approvals.approval_overview,
         approvals.tier_approval_report,
         approvals.monthly_decisions,
@@ -101,11 +111,12 @@ def portfolio_findings_run(
     with cached(portfolio.default_counts(funded, "credit_tier", "ltv_ratio")) as defaults:
         stored = run.publish_all(
             _bound([portfolio.tier_default_report, portfolio.ltv_default_report], defaults)
-            | _bound(on_applications, applications)
+            | _bound([distributions.rate_box_stats, distributions.score_histogram], applications)
+            | _bound(approval_reports, condensed)
             | _bound([portfolio.status_report], loans)
         )
     run.publish_all(_bound([distributions.rate_outliers], applications, stored["rate_box_stats"]))
-    return run.finish(portfolio.key_findings(applications, loans, stored["tier_default_report"]))
+    return run.finish(portfolio.key_findings(condensed, loans, stored["tier_default_report"]))
 
 
 def rate_box_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -140,19 +151,9 @@ def decision_report_run(
     return summary.orderBy("tier_order")
 
 
-def _publish_funded_loan_reports(
-    run: ReportRun, applications: DataFrame, loans: DataFrame
-) -> dict[str, DataFrame]:
-    """Join the two tables once for all six reports, unless a stopped run has stored them all."""
-    pairs = funded_loans(applications, loans).drop("application_date", "annual_income", "decision")
-    if not all(map(run.has_published, _by_name(_FUNDED_LOAN_REPORTS))):
-        pairs = materialize(pairs)
-    totals = (portfolio.default_by_tier, portfolio.default_by_ltv, portfolio.projected_interest)
-    return run.publish_all(
-        _bound([portfolio.running_funded_total, portfolio.delinquent_loans], pairs)
-        | _bound([portfolio.above_average_ltv], pairs, applications)
-        | _bound(totals, as_funded_applications(pairs))
-    )
+def _application_tallies(run: ReportRun, applications: DataFrame) -> DataFrame:
+    condense = partial(approvals.condense_applications, applications)
+    return run.publish("application_tallies", condense)
 
 
 def _bound(operators: Iterable[Operator], *arguments: object) -> dict[str, Report]:

@@ -2,6 +2,8 @@
 
 They trust the stored ``credit_tier`` and never derive it from the score. In the state reports,
 "funded" means approved; ``audits.funding_reconciliation`` shows where the two differ.
+
+The reports that do not list applications also take ``condense_applications(applications)``.
 """
 
 from collections.abc import Sequence
@@ -13,12 +15,13 @@ from lendwheel.functions.aggregates import percent, total, total_or_zero
 from lendwheel.functions.columns import first_match
 from lendwheel.functions.dates import month_prefix, strict_date
 from lendwheel.functions.rounding import round_binary, round_half_away, round_half_even
-from lendwheel.operators.loan_book import is_approved, is_declined
+from lendwheel.operators.loan_book import RISK_PROFILE, is_approved, is_declined
 from lendwheel.policy import STANDARD_POLICY
 from lendwheel.relational.groups import in_tier_layout
 from lendwheel.relational.joins import join_lookup
 from lendwheel.relational.ordered import descending, with_running_figures
 from lendwheel.relational.rows import sort_spreading_ties
+from lendwheel.relational.tallies import Tally, condense
 
 # The reporting bands as (lowest score, label). The top one starts higher than the policy's tier.
 SCORE_BANDS = (
@@ -31,12 +34,24 @@ LOWEST_SCORE_BAND = "400-549 (Deep Subprime)"
 HIGH_RISK_LTV, HIGH_RISK_DTI = 1.10, 0.40
 
 
+def condense_applications(applications: DataFrame) -> DataFrame:
+    """One row per tier, state, decision, score band and month, for reports to share."""
+    score, day = F.col("credit_score"), strict_date("application_date")
+    groups = {name: F.col(name) for name in ("credit_tier", "state", "decision")} | {
+        "credit_score": first_match((score >= floor, floor) for floor, _ in SCORE_BANDS),
+        "application_date": F.trunc(day, "month").cast("string"),
+    }
+    terms = ("annual_income", "loan_amount", "interest_rate")
+    return condense(applications, groups, summed=(*RISK_PROFILE, *terms), ranged=RISK_PROFILE)
+
+
 def approval_overview(applications: DataFrame) -> DataFrame:
     """Approvals and declines in one row. ``not_approved`` includes other and null decisions."""
+    tally = Tally(applications)
     counts = applications.agg(
-        F.count("*").alias("total_applications"),
-        F.sum(F.when(is_approved(), 1).otherwise(0)).alias("approved"),
-        F.sum(F.when(is_declined(), 1).otherwise(0)).alias("declined"),
+        tally.count().alias("total_applications"),
+        F.when(tally.count() > 0, tally.count(is_approved())).alias("approved"),
+        F.when(tally.count() > 0, tally.count(is_declined())).alias("declined"),
     )
     everything = F.col("total_applications")
     not_approved = everything - F.col("approved")
@@ -65,27 +80,29 @@ def approval_split(applications: DataFrame) -> DataFrame:
 
 def approved_profile(applications: DataFrame) -> DataFrame:
     """The average approved applicant and loan, in one row."""
+    tally = Tally(applications)
     return applications.where(is_approved()).agg(
-        round_half_away(F.avg("credit_score"), 0).alias("avg_credit_score"),
-        round_half_away(F.avg("annual_income"), 0).alias("avg_annual_income"),
-        round_half_away(F.avg("loan_amount"), 2).alias("avg_loan_amount"),
-        round_half_away(F.avg("ltv_ratio"), 3).alias("avg_ltv"),
-        round_half_away(F.avg("dti_ratio"), 3).alias("avg_dti"),
-        round_half_away(F.avg("interest_rate"), 2).alias("avg_interest_rate"),
+        round_half_away(tally.mean("credit_score"), 0).alias("avg_credit_score"),
+        round_half_away(tally.mean("annual_income"), 0).alias("avg_annual_income"),
+        round_half_away(tally.mean("loan_amount"), 2).alias("avg_loan_amount"),
+        round_half_away(tally.mean("ltv_ratio"), 3).alias("avg_ltv"),
+        round_half_away(tally.mean("dti_ratio"), 3).alias("avg_dti"),
+        round_half_away(tally.mean("interest_rate"), 2).alias("avg_interest_rate"),
     )
 
 
 def approval_by_tier(applications: DataFrame) -> DataFrame:
     """Approvals, declines, mean score and mean rate per stored tier, best score first."""
+    tally = Tally(applications)
     return (
         applications.groupBy("credit_tier")
         .agg(
-            F.count("*").alias("total_apps"),
-            F.count_if(is_approved()).alias("approved"),
-            F.count_if(is_declined()).alias("declined"),
-            round_half_away(approval_percent(), 1).alias("approval_rate_pct"),
-            round_half_away(F.avg("credit_score"), 0).alias("avg_score"),
-            round_half_away(F.avg("interest_rate"), 2).alias("avg_rate_pct"),
+            tally.count().alias("total_apps"),
+            tally.count(is_approved()).alias("approved"),
+            tally.count(is_declined()).alias("declined"),
+            round_half_away(approval_percent(tally), 1).alias("approval_rate_pct"),
+            round_half_away(tally.mean("credit_score"), 0).alias("avg_score"),
+            round_half_away(tally.mean("interest_rate"), 2).alias("avg_rate_pct"),
         )
         .orderBy(F.desc("avg_score"), "credit_tier")
     )
@@ -95,45 +112,48 @@ def tier_approval_report(
     applications: DataFrame, tiers: Sequence[str] = STANDARD_POLICY.tier_names
 ) -> DataFrame:
     """Approval figures for exactly the given tiers, in their order."""
+    tally = Tally(applications)
     figures = applications.groupBy("credit_tier").agg(
-        F.count("*").alias("total"),
-        F.count_if(is_approved()).alias("approved"),
-        round_half_even(approval_percent(), 2).alias("approval_pct"),
-        round_half_even(F.avg("credit_score"), 2).alias("avg_score"),
-        round_half_even(F.avg("interest_rate"), 2).alias("avg_rate"),
+        tally.count().alias("total"),
+        tally.count(is_approved()).alias("approved"),
+        round_half_even(approval_percent(tally), 2).alias("approval_pct"),
+        round_half_even(tally.mean("credit_score"), 2).alias("avg_score"),
+        round_half_even(tally.mean("interest_rate"), 2).alias("avg_rate"),
     )
     return in_tier_layout(figures, "credit_tier", tiers)
 
 
 def approval_by_score_band(applications: DataFrame) -> DataFrame:
     """Approval rate and mean rate per score band, highest first. No score counts as lowest."""
+    tally = Tally(applications)
     score = F.col("credit_score")
     band = first_match(((score >= floor, label) for floor, label in SCORE_BANDS), LOWEST_SCORE_BAND)
     return (
         applications.groupBy(band.alias("score_bucket"))
         .agg(
-            F.count("*").alias("total"),
-            F.count_if(is_approved()).alias("approved"),
-            round_half_away(approval_percent(), 1).alias("approval_pct"),
-            round_half_away(F.avg("interest_rate"), 2).alias("avg_rate"),
+            tally.count().alias("total"),
+            tally.count(is_approved()).alias("approved"),
+            round_half_away(approval_percent(tally), 1).alias("approval_pct"),
+            round_half_away(tally.mean("interest_rate"), 2).alias("avg_rate"),
         )
-        .orderBy(F.min(score).desc())
+        .orderBy(tally.min("credit_score").desc())
     )
 
 
 def risk_exposure_by_tier(applications: DataFrame) -> DataFrame:
     """Mean and greatest LTV and DTI of the approved applications per tier, best score first."""
+    tally = Tally(applications)
     return (
         applications.where(is_approved())
         .groupBy("credit_tier")
         .agg(
-            round_half_away(F.avg("ltv_ratio"), 3).alias("avg_ltv"),
-            F.round(F.max("ltv_ratio"), 3).alias("max_ltv"),
-            round_half_away(F.avg("dti_ratio"), 3).alias("avg_dti"),
-            F.round(F.max("dti_ratio"), 3).alias("max_dti"),
-            F.count("*").alias("approved_loans"),
+            round_half_away(tally.mean("ltv_ratio"), 3).alias("avg_ltv"),
+            F.round(tally.max("ltv_ratio"), 3).alias("max_ltv"),
+            round_half_away(tally.mean("dti_ratio"), 3).alias("avg_dti"),
+            F.round(tally.max("dti_ratio"), 3).alias("max_dti"),
+            tally.count().alias("approved_loans"),
         )
-        .orderBy(F.avg("credit_score").desc(), "credit_tier")
+        .orderBy(tally.mean("credit_score").desc(), "credit_tier")
     )
 
 
@@ -158,13 +178,14 @@ def high_risk_applications(
 
 def applications_by_state(applications: DataFrame) -> DataFrame:
     """Applications, approvals, mean score and approved principal per state, largest first."""
-    approved_amount = F.when(is_approved(), F.col("loan_amount")).otherwise(0.0)
+    tally = Tally(applications)
+    approved_amount = F.when(is_approved(), tally.amount("loan_amount")).otherwise(0.0)
     return (
         applications.groupBy("state")
         .agg(
-            F.count("*").alias("total_apps"),
-            F.count_if(is_approved()).alias("approved"),
-            round_half_away(F.avg("credit_score"), 0).alias("avg_score"),
+            tally.count().alias("total_apps"),
+            tally.count(is_approved()).alias("approved"),
+            round_half_away(tally.mean("credit_score"), 0).alias("avg_score"),
             round_half_away(total(approved_amount), 2).alias("total_funded"),
         )
         .orderBy(F.desc("total_funded"), "state")
@@ -173,10 +194,14 @@ def applications_by_state(applications: DataFrame) -> DataFrame:
 
 def funded_by_state(applications: DataFrame) -> DataFrame:
     """The number and principal of approvals per known state that has any, smallest first."""
+    tally = Tally(applications)
     return (
         applications.where(is_approved() & F.isnotnull("state"))
         .groupBy("state")
-        .agg(F.count("*").alias("funded_loans"), total_or_zero("loan_amount").alias("total_funded"))
+        .agg(
+            tally.count().alias("funded_loans"),
+            total_or_zero(tally.amount("loan_amount")).alias("total_funded"),
+        )
         .orderBy("total_funded", "state")
     )
 
@@ -199,19 +224,20 @@ def loan_rank_in_tier(applications: DataFrame) -> DataFrame:
 
 def monthly_decisions(applications: DataFrame) -> DataFrame:
     """Decided applications with a real date, counted per month and kind of decision."""
+    tally = Tally(applications)
     return (
         applications.where(F.isnotnull("decision") & strict_date("application_date").isNotNull())
         .groupBy(month_prefix("application_date").alias("month"))
         .agg(
-            F.count_if(is_approved()).alias("approved"),
-            F.count_if(is_declined()).alias("declined"),
-            F.count_if(~is_approved() & ~is_declined()).alias("other_decisions"),
+            tally.count(is_approved()).alias("approved"),
+            tally.count(is_declined()).alias("declined"),
+            tally.count(~is_approved() & ~is_declined()).alias("other_decisions"),
         )
         .orderBy("month")
     )
 
 
-def approval_percent(among: Column | None = None) -> Column:
+def approval_percent(tally: Tally, among: Column | None = None) -> Column:
     """The unrounded percent of a group's applications, or of some of them, that were approved."""
     among = F.lit(True) if among is None else among
-    return percent(F.count_if(among & is_approved()), F.count_if(among))
+    return percent(tally.count(among & is_approved()), tally.count(among))

@@ -1,17 +1,18 @@
 """Checks on the input tables, whose sources enforce neither keys, links nor formulas."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendwheel.concurrency import run_together
 from lendwheel.functions.columns import is_true
 from lendwheel.functions.dates import strict_date
 from lendwheel.operators.loan_book import LINK, is_approved
 from lendwheel.operators.pricing import assign_tiers
 from lendwheel.policy import STANDARD_POLICY, Policy
-from lendwheel.relational.joins import join_spread
+from lendwheel.relational.joins import join_lookup, join_spread
 from lendwheel.storage.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -42,14 +43,23 @@ def key_violations(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The values of each key column that repeat or are null. The columns must share a type.
 
     ``distinct_rows`` counts the different whole rows with that value, so 1 means plain copies.
+    Keys are counted on their own first, and only the rows of offending ones are compared.
     """
-    distinct = table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
-    return (
-        distinct.unpivot("copies", list(keys), "key_column", "key_value")
-        .groupBy("key_column", "key_value")
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where((F.col("row_count") > 1) | F.isnull("key_value"))
-    )
+
+    def audit(key: str) -> DataFrame:
+        counts = table.groupBy(key).agg(F.count("*").alias("row_count"))
+        offending = counts.where((F.col("row_count") > 1) | F.isnull(key))
+        return (
+            join_lookup(table, offending, key)
+            .where(F.isnotnull("row_count"))
+            .distinct()
+            .groupBy(F.col(key).alias("key_value"), "row_count")
+            .agg(F.count("*").alias("distinct_rows"))
+            .select(F.lit(key).alias("key_column"), "*")
+        )
+
+    audits = run_together(table.sparkSession, (partial(audit, key) for key in keys))
+    return reduce(DataFrame.union, audits)
 
 
 def loan_book_key_violations(applications: DataFrame, loans: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
-"""The vocabulary of the loan book, and the three ways of linking applications to loans.
+"""The vocabulary of the loan book, and the ways of linking applications to loans.
 
 Neither table enforces a key, and a loan is linked to its application whatever decision that
 records. One id can therefore sit on many rows of both tables. Only ``funded_loans``, which lists
-each loan next to each of its application rows, multiplies them. The other two reduce the loans to
+each loan next to each of its application rows, multiplies them. The others reduce one table to
 one row per application first.
 """
 
@@ -36,6 +36,11 @@ def is_default() -> Column:
     return F.col("status") == DEFAULT
 
 
+def is_closed() -> Column:
+    """Defaulted or paid off. A loan without a status is open."""
+    return is_true(F.col("status").isin(DEFAULT, PAID_OFF))
+
+
 def is_delinquent(min_days: int = DELINQUENT_DAYS) -> Column:
     """Far enough behind, or in default; a default can show no days past due."""
     return (F.col("days_past_due") >= min_days) | is_default()
@@ -57,8 +62,32 @@ def has_plausible_profile() -> Column:
     return has_plausible_score() & ratios
 
 
-def funded_loans(applications: DataFrame, loans: DataFrame) -> DataFrame:
-    """Each loan row next to each application row with its id."""
+def positions(loans: DataFrame) -> DataFrame:
+    """One row per ``loan_id``: its greatest ``balance`` and least application id, and its standing.
+
+    It has ``defaulted`` if any of its rows says so, and is ``open`` unless one closes it.
+    """
+    return loans.groupBy("loan_id").agg(
+        F.min("application_id").alias("application_id"),
+        F.max("remaining_balance").alias("balance"),
+        F.max(is_true(is_default())).alias("defaulted"),
+        F.min(~is_closed()).alias("open"),
+    )
+
+
+def with_tiers(loans: DataFrame, applications: DataFrame, *figures: Column) -> DataFrame:
+    """Add to each loan its application's least ``credit_tier``, and any further aggregates."""
+    tier = F.min("credit_tier").alias("credit_tier")
+    return join_spread(loans, applications.groupBy(*LINK).agg(tier, *figures), LINK, "left")
+
+
+def funded_loans(applications: DataFrame, loans: DataFrame, *columns: str) -> DataFrame:
+    """Each loan row next to each application row with its id, in all columns or the given ones."""
+    if columns:
+        applications, loans = (
+            side.select(*LINK, *(name for name in side.columns if name in columns))
+            for side in (applications, loans)
+        )
     return join_pairs(loans, applications, LINK)
 
 
@@ -78,18 +107,6 @@ def funded_applications(applications: DataFrame, loans: DataFrame, *figures: Col
     return join_spread(applications, per_application, LINK)
 
 
-def as_funded_applications(pairs: DataFrame) -> DataFrame:
-    """``funded_loans`` in the form of ``funded_applications``, which spares a second join."""
-    return pairs.withColumns(
-        {
-            "loans": F.lit(1),
-            "defaults": is_true(is_default()).cast("int"),
-            "payments": F.col("monthly_payment"),
-            "paying": F.isnotnull("monthly_payment").cast("int"),
-        }
-    )
-
-
 def mean_per_loan(column: str) -> Column:
     """The mean of an application's figure over ``funded_applications``, once for each loan."""
     weight = F.col("loans").cast("double")

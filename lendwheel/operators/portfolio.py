@@ -1,9 +1,9 @@
 """Default, exposure and income reports on the funded loans.
 
-The reports take the two tables already linked, so that several can share one join: ``pairs`` is
-``loan_book.funded_loans`` and ``funded`` is ``loan_book.funded_applications``. Either way a loan
-counts once for each application row with its id. A loan without a status is not a default, and
-counts in the base of every default rate.
+The aggregate reports take ``loan_book.funded_applications`` as ``funded``, so that several can
+share one join. The listings filter each table before they link them. Either way a loan counts once
+for each application row with its id. A loan without a status is not a default, and counts in the
+base of every default rate.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,8 @@ from lendwheel.operators.approvals import approval_percent
 from lendwheel.operators.loan_book import (
     CURRENT,
     DELINQUENT_DAYS,
+    LINK,
+    funded_loans,
     is_approved,
     is_default,
     is_delinquent,
@@ -27,6 +29,7 @@ from lendwheel.policy import STANDARD_POLICY
 from lendwheel.relational.groups import grand_totals, in_tier_layout
 from lendwheel.relational.ordered import with_running_figures
 from lendwheel.relational.rows import sort_spreading_ties
+from lendwheel.relational.tallies import Tally
 from lendwheel.storage.scratch import materialize
 
 # The LTV bands: their edges, and their labels in the loan-book report and in the review.
@@ -36,6 +39,12 @@ REVIEW_LTV_LABELS = ("<80%", "80-89%", "90-99%", "100-109%", "110%+")
 REVIEW_HIGHEST_LTV = 99
 
 
+def ltv_band() -> Column:
+    """The band that holds ``ltv_ratio`` from its lower edge on; the highest for null."""
+    below = (F.col("ltv_ratio") < edge for edge in LTV_EDGES)
+    return first_match(zip(below, LTV_LABELS), LTV_LABELS[-1])
+
+
 def default_counts(funded: DataFrame, *groups: ColumnOrName) -> DataFrame:
     """The ``loans`` and ``defaults`` per group. They can be summed again into coarser groups."""
     return funded.groupBy(*groups).agg(*_default_counts())
@@ -68,11 +77,9 @@ def tier_default_report(
 
 def default_by_ltv(funded: DataFrame) -> DataFrame:
     """The default rate per LTV band that includes its lower edge. No ratio counts as highest."""
-    ltv = F.col("ltv_ratio")
-    band = first_match(zip((ltv < edge for edge in LTV_EDGES), LTV_LABELS), LTV_LABELS[-1])
     return (
-        default_counts(funded, band.alias("ltv_bucket"))
-        .orderBy(F.min(ltv))
+        default_counts(funded, ltv_band().alias("ltv_bucket"))
+        .orderBy(F.min("ltv_ratio"))
         .withColumn("default_rate_pct", round_half_away(_default_percent(), 1))
     )
 
@@ -133,18 +140,17 @@ def status_report(loans: DataFrame) -> DataFrame:
     )
 
 
-def delinquent_loans(pairs: DataFrame, min_days: int = DELINQUENT_DAYS) -> DataFrame:
+def delinquent_loans(
+    applications: DataFrame, loans: DataFrame, min_days: int = DELINQUENT_DAYS
+) -> DataFrame:
     """The loans that are late or in default, with the borrower's profile, furthest behind first."""
+    standing = ("loan_id", "status", "days_past_due", "remaining_balance")
+    shown = (*standing, "credit_tier", "credit_score", "loan_amount")
+    late = loans.where(is_delinquent(min_days))
     return (
-        pairs.where(is_delinquent(min_days))
+        funded_loans(applications, late, *shown, "ltv_ratio", "dti_ratio", "state")
         .select(
-            "loan_id",
-            "status",
-            "days_past_due",
-            "remaining_balance",
-            "credit_tier",
-            "credit_score",
-            "loan_amount",
+            *shown,
             F.round("ltv_ratio", 3).alias("ltv"),
             F.round("dti_ratio", 3).alias("dti"),
             "state",
@@ -163,10 +169,10 @@ def projected_interest(funded: DataFrame) -> DataFrame:
     )
 
 
-def running_funded_total(pairs: DataFrame) -> DataFrame:
+def running_funded_total(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """Every funded loan with the principal funded up to it, by date text and then loan id."""
     order = ["funded_date", "loan_id"]
-    amounts = materialize(pairs.select(*order, "loan_amount"))
+    amounts = materialize(funded_loans(applications, loans, *order, "loan_amount").drop(*LINK))
     return with_running_figures(amounts, order, sums={"running": "loan_amount"}).select(
         *order,
         F.round("loan_amount", 2).alias("loan_amount"),
@@ -174,16 +180,16 @@ def running_funded_total(pairs: DataFrame) -> DataFrame:
     )
 
 
-def above_average_ltv(pairs: DataFrame, applications: DataFrame) -> DataFrame:
+def above_average_ltv(applications: DataFrame, loans: DataFrame) -> DataFrame:
     """The funded loans whose LTV is above the mean of all approved applications, highest first."""
-    threshold = applications.where(is_approved()).agg(mean_threshold("ltv_ratio")).scalar()
+    (threshold,) = applications.where(is_approved()).agg(mean_threshold("ltv_ratio")).first()
+    above = applications.where(F.col("ltv_ratio") > F.lit(threshold))
+    shown = ("loan_id", "credit_tier", "credit_score")
     return (
-        pairs.where(F.col("ltv_ratio") > threshold)
+        funded_loans(above, loans, *shown, "ltv_ratio", "loan_amount", "status")
         .transform(sort_spreading_ties, F.desc("ltv_ratio"), "loan_id")
         .select(
-            "loan_id",
-            "credit_tier",
-            "credit_score",
+            *shown,
             F.round("ltv_ratio", 3).alias("ltv"),
             F.round("loan_amount", 2).alias("loan_amount"),
             "status",
@@ -193,7 +199,7 @@ def above_average_ltv(pairs: DataFrame, applications: DataFrame) -> DataFrame:
 
 def key_findings(applications: DataFrame, loans: DataFrame, tier_defaults: DataFrame) -> DataFrame:
     """The headline figures of the book in one unrounded row, given its ``tier_default_report``."""
-    tier, tiers = F.col("credit_tier"), STANDARD_POLICY.tier_names
+    tally, tier, tiers = Tally(applications), F.col("credit_tier"), STANDARD_POLICY.tier_names
     current_balance = F.when(F.col("status") == CURRENT, F.col("remaining_balance"))
     book = loans.agg(
         F.struct(
@@ -207,10 +213,10 @@ def key_findings(applications: DataFrame, loans: DataFrame, tier_defaults: DataF
     )
     return (
         applications.agg(
-            F.count("*").alias("total_applications"),
-            approval_percent().alias("approval_rate_pct"),
-            approval_percent(tier == tiers[0]).alias("super_prime_approval_pct"),
-            approval_percent(tier == tiers[-1]).alias("deep_subprime_approval_pct"),
+            tally.count().alias("total_applications"),
+            approval_percent(tally).alias("approval_rate_pct"),
+            approval_percent(tally, tier == tiers[0]).alias("super_prime_approval_pct"),
+            approval_percent(tally, tier == tiers[-1]).alias("deep_subprime_approval_pct"),
         )
         .withColumn("book", book.scalar())
         .select(

@@ -2,6 +2,8 @@
 
 Returns are negative amounts and count as such. ``order_date`` is compared as the text it is, so
 an order with a malformed date still shows up in every total.
+
+The reports by country, model and month, and the overview, also take ``condense_orders(orders)``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +15,7 @@ from lendwheel.functions.rounding import round_half_away
 from lendwheel.relational.groups import grand_totals
 from lendwheel.relational.joins import join_lookup
 from lendwheel.relational.ordered import descending, with_running_figures
+from lendwheel.relational.tallies import Tally, condense
 from lendwheel.storage.scratch import materialize
 
 FAST_SHIPMENT_DAYS = 3
@@ -21,18 +24,30 @@ TOP_CUSTOMERS = 10
 _COMPARED_PLACES = 8
 
 
+def condense_orders(orders: DataFrame) -> DataFrame:
+    """The orders reduced to one row per country, model and month, for reports to share."""
+    groups = {name: F.col(name) for name in ("country", "model")}
+    return condense(
+        orders,
+        groups | {"order_date": month_prefix("order_date")},
+        summed=("order_qty", "revenue", "net_revenue", "days_to_ship", "margin_pct"),
+        ranged=("order_date", "days_to_ship", "margin_pct"),
+    )
+
+
 def sales_overview(orders: DataFrame) -> DataFrame:
     """All orders in one row: their count, date range, shipping times and margins."""
+    tally = Tally(orders)
     return orders.agg(
-        F.count("*").alias("total_orders"),
-        F.min("order_date").alias("earliest_order"),
-        F.max("order_date").alias("latest_order"),
-        round_half_away(F.avg("days_to_ship"), 1).alias("avg_days_to_ship"),
-        F.min("days_to_ship").alias("fastest_shipment"),
-        F.max("days_to_ship").alias("slowest_shipment"),
-        _margin_percent(F.avg("margin_pct")).alias("avg_margin_pct"),
-        _margin_percent(F.min("margin_pct")).alias("min_margin_pct"),
-        _margin_percent(F.max("margin_pct")).alias("max_margin_pct"),
+        tally.count().alias("total_orders"),
+        tally.min("order_date").alias("earliest_order"),
+        tally.max("order_date").alias("latest_order"),
+        round_half_away(tally.mean("days_to_ship"), 1).alias("avg_days_to_ship"),
+        tally.min("days_to_ship").alias("fastest_shipment"),
+        tally.max("days_to_ship").alias("slowest_shipment"),
+        _margin_percent(tally.mean("margin_pct")).alias("avg_margin_pct"),
+        _margin_percent(tally.min("margin_pct")).alias("min_margin_pct"),
+        _margin_percent(tally.max("margin_pct")).alias("max_margin_pct"),
     )
 
 
@@ -57,16 +72,14 @@ def margin_summary(orders: DataFrame) -> DataFrame:
 
 
 def country_figures(orders: DataFrame) -> DataFrame:
-    """The unrounded figures per country behind every report by country.
-
-    On its own a report computes only those that it uses. While this is cached, all share one scan.
-    """
+    """The unrounded figures behind every report by country. Spark computes only those used."""
+    tally = Tally(orders)
     return orders.groupBy("country").agg(
-        *_volume(),
-        F.avg("revenue").alias("order_value"),
-        F.avg("days_to_ship").alias("days_to_ship"),
-        F.min("days_to_ship").alias("fastest"),
-        F.max("days_to_ship").alias("slowest"),
+        *_volume(tally),
+        tally.mean("revenue").alias("order_value"),
+        tally.mean("days_to_ship").alias("days_to_ship"),
+        tally.min("days_to_ship").alias("fastest"),
+        tally.max("days_to_ship").alias("slowest"),
     )
 
 
@@ -142,7 +155,7 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
     """Orders, units, revenue and profit per month that has orders, ascending."""
     return (
         orders.groupBy(month_prefix("order_date").alias("year_month"))
-        .agg(*_volume())
+        .agg(*_volume(Tally(orders)))
         .select("year_month", *_rounded_volume(profit_as="total_profit"))
         .orderBy("year_month")
     )
@@ -166,9 +179,10 @@ def country_revenue_rank(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_vs_country_average(orders: DataFrame) -> DataFrame:
+def order_vs_country_average(orders: DataFrame, condensed: DataFrame | None = None) -> DataFrame:
     """Every order next to its country's mean revenue, by country and then largest lead."""
-    means = country_figures(orders).select("country", F.col("order_value").alias("mean"))
+    countries = country_figures(orders if condensed is None else condensed)
+    means = countries.select("country", F.col("order_value").alias("mean"))
     return (
         join_lookup(orders, means, "country")
         .select(
@@ -193,12 +207,12 @@ def above_average_countries(orders: DataFrame) -> DataFrame:
     )
 
 
-def _volume() -> list[Column]:
+def _volume(tally: Tally) -> list[Column]:
     return [
-        F.count("*").alias("total_orders"),
-        F.sum("order_qty").alias("total_units"),
-        total("revenue").alias("revenue"),
-        total("net_revenue").alias("profit"),
+        tally.count().alias("total_orders"),
+        tally.sum("order_qty").alias("total_units"),
+        tally.sum("revenue").alias("revenue"),
+        tally.sum("net_revenue").alias("profit"),
     ]
 
 
@@ -216,9 +230,10 @@ def _margin_percent(fraction: Column) -> Column:
 
 
 def _model_figures(orders: DataFrame) -> DataFrame:
-    margin = _margin_percent(F.avg("margin_pct")).alias("avg_margin_pct")
+    tally = Tally(orders)
+    margin = _margin_percent(tally.mean("margin_pct")).alias("avg_margin_pct")
     return (
         orders.groupBy("model")
-        .agg(*_volume(), margin)
+        .agg(*_volume(tally), margin)
         .select("model", *_rounded_volume(profit_as="total_net_revenue"), "avg_margin_pct")
     )

@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import join_cents, split_cents
 from lendwheel.functions.columns import ColumnOrName, as_column, first_match, literal_array
+from lendwheel.session import shuffle_partitions
 from lendwheel.sources.schemas import INT
 
 MIN_ROWS_PER_SLOT = 100
 TARGET_ROWS_PER_SLOT = 1_000_000
-# These two bound the sample and the offsets, whatever the size of the table.
+# These two bound the sample and the offsets. A session with more shuffle partitions raises both.
 MAX_SLOTS = 2**15
 MAX_SAMPLE = 1_000_000
 SAMPLES_PER_SLOT = 200
@@ -69,7 +70,8 @@ def with_running_figures(
     edges = _Edges(keyed.select("_key"))
     placed = edges.place(keyed)
 
-    in_slot = Window.partitionBy("_slot", *filter(None, [within])).orderBy(*order_by)
+    slot_and_group = ["_slot", *filter(None, [within])]
+    in_slot = Window.partitionBy(*slot_and_group).orderBy(*order_by)
     combined = (
         placed.repartitionById(edges.slots, "_slot")
         .withColumns(
@@ -77,6 +79,7 @@ def with_running_figures(
             | {"_rank_in_slot": F.rank().over(in_slot)}
         )
         .join(F.broadcast(_offsets(placed, edges, parts)), "_cell", "left")
+        .sortWithinPartitions(*slot_and_group, *order_by)
     )
 
     figures = [
@@ -142,8 +145,9 @@ def _sample_edges(keys: DataFrame) -> list[dict]:
     row_count = keys.count()
     cores = keys.sparkSession.sparkContext.defaultParallelism
     wanted = max(cores, math.ceil(row_count / TARGET_ROWS_PER_SLOT))
-    slots = max(2, min(wanted, MAX_SLOTS, row_count // MIN_ROWS_PER_SLOT))
-    sample_size = min(slots * SAMPLES_PER_SLOT, MAX_SAMPLE)
+    most_slots = max(MAX_SLOTS, shuffle_partitions(keys.sparkSession))
+    slots = max(2, min(wanted, most_slots, row_count // MIN_ROWS_PER_SLOT))
+    sample_size = min(slots * SAMPLES_PER_SLOT, MAX_SAMPLE * most_slots // MAX_SLOTS)
     sample = keys.sample(sample_size / max(row_count, sample_size), seed=0)
     in_order = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     spaced = F.transform(

@@ -186,10 +186,10 @@ def test_a_restart_does_not_join_again_for_finished_reports(spark, small_data, o
     job = reports.portfolio_report_run
     with stopping_at("approval_by_tier"):
         job(spark, small_data, output_dir)
-    with mock.patch.object(reports, "materialize") as materialize:
+    with mock.patch.object(reports.portfolio, "funded_loans") as join:
         resumed = records(job(spark, small_data, output_dir))
 
-    materialize.assert_not_called()
+    join.assert_not_called()
     assert_same_rows(resumed, run_sql(small_data, statement_of(job)))
 
 
