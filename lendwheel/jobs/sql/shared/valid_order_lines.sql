@@ -16,7 +16,8 @@ SELECT line_id, received_at, f[1] AS order_id,
        try_cast(f[18] AS DOUBLE) AS margin_pct
 FROM split
 WHERE f[1] IS NOT NULL
-  AND list_bool_and([x IS NULL OR regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?')
+  AND list_bool_and([x IS NULL OR (regexp_full_match(x, '-?[0-9]+(\.[0-9]+)?')
+                                   AND isfinite(try_cast(x AS DOUBLE)) IS TRUE)
                      FOR x IN [f[2], f[3], f[16], f[17], f[18]]])
   AND list_bool_and([x IS NULL
                      OR (regexp_full_match(x, '-?[0-9]+') AND try_cast(x AS INT) IS NOT NULL)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lendwheel.operators import memos, review
 from lendwheel.operators.underwriting import OUTCOME_COLUMNS, decide, underwrite
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
-from lendwheel.sources.tables import read_for_all_cores
-from lendwheel.storage.scratch import scratch_folder
+from lendwheel.sources.tables import read_table
+from lendwheel.storage.scratch import materialize, scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 
@@ -20,7 +20,7 @@ def underwrite_requests(
     as_of: date = STANDARD_AS_OF,
 ) -> DataFrame:
     """Store every request's full decision record as ``decisions``, and return the outcomes."""
-    decisions = underwrite(read_for_all_cores(spark, data_dir, "credit_requests"), policy, as_of)
+    decisions = underwrite(read_table(spark, data_dir, "credit_requests"), policy, as_of)
     return _store(decisions, output_dir, "decisions").select("request_id", *OUTCOME_COLUMNS)
 
 
@@ -44,11 +44,10 @@ def manual_review_run(
     as_of: date = STANDARD_AS_OF,
 ) -> DataFrame:
     """Store the analysts' ``review_queue``, and return every request with its recommendation."""
-    requests = read_for_all_cores(spark, data_dir, "credit_requests")
-    decisions = decide(requests, policy, as_of)
-    queue = review.review_queue(decisions, policy.review).selectExpr(
-        *requests.columns, *OUTCOME_COLUMNS, *review.REVIEW_COLUMNS
-    )
+    requests = read_table(spark, data_dir, "credit_requests")
+    decided = [*requests.columns, *OUTCOME_COLUMNS]
+    decisions = materialize(decide(requests, policy, as_of).selectExpr(*decided, "exact_ltv"))
+    queue = review.review_queue(decisions, policy.review).select(*decided, *review.REVIEW_COLUMNS)
     return review.review_recommendations(decisions, _store(queue, output_dir, "review_queue"))
 
 
@@ -67,7 +66,7 @@ def review_memos(
 
 def _requests_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted within each file, so that Parquet's page index leads straight to a request's memo."""
-    requests = read_for_all_cores(spark, data_dir, "credit_requests")
+    requests = read_table(spark, data_dir, "credit_requests")
     return requests.sortWithinPartitions("request_id")
 
 

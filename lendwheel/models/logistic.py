@@ -37,6 +37,7 @@ def fit_logistic(
 
     Returns ``None`` if there is no unique finite fit: one class is absent, the figures are
     collinear, or they separate the classes. ``ridge`` penalises the weights but not the intercept.
+    A fit that merely runs out of passes raises ``ArithmeticError``.
     """
     if not 0 < positive_share < 1:
         return None
@@ -58,7 +59,7 @@ def fit_logistic(
         step = np.linalg.solve(hessian + penalty, gradient - penalty @ trial)
         if np.abs(step).max() < _FINAL_STEP:
             return accepted + step
-    return None
+    raise ArithmeticError(f"the fit of {label} has not converged after {MAX_PASSES} passes")
 
 
 class _Likelihood:

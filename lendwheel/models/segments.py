@@ -109,9 +109,9 @@ def _refine(points: DataFrame, centres: np.ndarray, segments: int) -> tuple[np.n
         regrouped = _groups(points, means, centres[[group.group for group in groups]])
         moved = sum(group.moved for group in regrouped) / sum(group.size for group in regrouped)
         if moved <= _UNSETTLED_SHARE:
-            break
+            return centres, groups
         centres, groups = means, regrouped
-    return centres, groups
+    raise ArithmeticError(f"the segments have not settled after {_MAX_STEPS} steps")
 
 
 def _groups(points: DataFrame, centres: np.ndarray, former_centres: np.ndarray) -> list[Row]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwheel.functions.annuity import discount_share, level_payment, present_value
-from lendwheel.functions.columns import ColumnOrName, as_column
+from lendwheel.functions.columns import ColumnOrName, as_column, first_match
 from lendwheel.functions.dates import month_label, month_number, strict_date
 from lendwheel.functions.rounding import round_half_away
 from lendwheel.operators import instalments
@@ -18,11 +18,11 @@ from lendwheel.relational.joins import join_spread
 
 LONGEST_TERM = 480
 HIGHEST_RATE = 100
-# An absurd balance is held here, short of the infinity that no integer can represent.
-_MOST_CENTS = 1e305
+_PAYMENT_TERMS = ("loan_amount", "monthly_payment", "term_months")
 _HALF_A_CENT = 0.005 + 1e-9
 # From its upper bound, Newton's method has the rate to full precision after five steps.
 _NEWTON_STEPS = 5
+_SOLVED_WITHIN = 1e-9
 
 # Executors then need only NumPy and Arrow, and not this package.
 cloudpickle.register_pickle_by_value(instalments)
@@ -58,14 +58,14 @@ def implied_loan_rate(applications: DataFrame, loans: DataFrame, margin: float =
     ``above_stated`` marks loans more than ``margin`` points over their stated rate. The rate is
     zero if the payments add up to the principal, and null if they fall short of it.
     """
-    amount, payment, term = F.col("loan_amount"), F.col("monthly_payment"), F.col("term_months")
+    amount, payment, term = map(F.col, _PAYMENT_TERMS)
     interest, ratio = F.col("interest"), F.col("payment_ratio")
     usable = (amount > 0) & (payment > 0) & (term > 0)
     # The payment per dollar is convex in the rate, so it lies above both the rate itself and its
     # tangent at zero. That bounds the rate from above, from where Newton's method cannot overshoot.
     upper_bound = F.least(ratio, (ratio * term - 1) * 2 / (term + 1.0))
     solving = (
-        funded_loans(applications, loans)
+        funded_loans(applications, loans, "loan_id", "interest_rate", *_PAYMENT_TERMS)
         .withColumn("interest", F.when(usable, payment * term - amount))
         .withColumn("payment_ratio", F.when(interest > _HALF_A_CENT, payment / amount))
         .withColumn("guess", upper_bound)
@@ -74,7 +74,11 @@ def implied_loan_rate(applications: DataFrame, loans: DataFrame, margin: float =
     for _ in range(_NEWTON_STEPS):
         solving = solving.withColumn("share", share).withColumn("guess", improved)
 
-    implied = F.when(F.abs(interest) <= _HALF_A_CENT, 0.0).otherwise(F.col("guess") * 1200)
+    residual = F.try_divide(F.try_divide("guess", share), ratio) - 1
+    unsolved = F.nanvl(F.abs(residual), F.lit(0.0)) > _SOLVED_WITHIN
+    failure = F.raise_error(F.format_string("the rate of loan %d has not converged", "loan_id"))
+    cases = [(F.abs(interest) <= _HALF_A_CENT, 0.0), (unsolved, failure)]
+    implied = first_match(cases, F.col("guess") * 1200)
     return solving.select(
         "loan_id", "application_id", "interest_rate", implied.alias("implied_rate_pct")
     ).withColumn("above_stated", F.col("implied_rate_pct") - F.col("interest_rate") > margin)
@@ -97,17 +101,17 @@ def scheduled_cash_flows(applications: DataFrame, loans: DataFrame) -> DataFrame
     usable = (amount > 0) & rate.between(0, HIGHEST_RATE) & term.between(1, LONGEST_TERM)
     in_cents = (
         join_spread(applications.where(usable), fundings, LINK)
-        .withColumn("balance", round_half_away(F.least(amount * 100, F.lit(_MOST_CENTS)), 0))
+        .withColumn("balance", round_half_away(amount * 100, 0))
         .transform(add_payments, "balance")
         .withColumn("payment", round_half_away("monthly_payment", 0))
-        .select("funded_month", "copies", "balance", "payment", rate, term)
+        .select("funded_month", "copies", "balance", "payment", amount, rate, term)
     )
     return (
         in_cents.mapInArrow(instalments.monthly_totals, instalments.SCHEMA)
         .groupBy("month")
         .agg(
             F.sum("instalments").cast("long").alias("instalments"),
-            *((F.sum(cents) / 100).alias(cents) for cents in instalments.AMOUNTS),
+            *((F.sum(name) / instalments.DOLLAR).alias(name) for name in instalments.AMOUNTS),
         )
         .orderBy("month")
         .select(month_label("month").alias("due_month"), "instalments", *instalments.AMOUNTS)

@@ -17,7 +17,9 @@ from lendwheel.policy import STANDARD_POLICY
 from lendwheel.relational.groups import grand_totals, in_tier_layout
 from lendwheel.relational.histogram import histograms
 from lendwheel.relational.rows import keep_where
+from lendwheel.storage.scratch import materialize
 
+RATIO_BINS = 25
 _SAMPLE_LANES = 256
 
 
@@ -104,7 +106,7 @@ def tier_decision_summary(
     return in_tier_layout(figures, "tier", tiers)
 
 
-def ratio_histograms(facts: DataFrame, bins: int = 25) -> DataFrame:
+def ratio_histograms(facts: DataFrame, bins: int = RATIO_BINS) -> DataFrame:
     """DTI and LTV histograms in percent, for accepted and for declined requests."""
     outcomes = {"accepted": _is_accepted(), "declined": F.col("decision") == DECLINE}
     series = {
@@ -135,14 +137,12 @@ def decision_audit_sample(facts: DataFrame, per_stratum: int = 50, seed: int = 0
         draw = F.row_number().over(Window.partitionBy(*group).orderBy("lot", "request_id"))
         return rows.withColumn("draw", draw).where(F.col("draw") <= per_stratum)
 
-    lots = facts.select(
-        *stratum,
-        "request_id",
-        F.xxhash64(F.lit(seed), "request_id").alias("lot"),
-        (F.spark_partition_id() % _SAMPLE_LANES).alias("lane"),
+    lot = F.xxhash64(F.lit(seed), "request_id")
+    lots = materialize(facts.select(*stratum, "request_id")).withColumns(
+        {"lot": lot, "lane": F.spark_partition_id() % _SAMPLE_LANES}
     )
     # There are no more strata than tiers times decisions.
-    sizes = facts.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
+    sizes = lots.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
     return (
         best_lots(best_lots(lots, *stratum, "lane"), *stratum)

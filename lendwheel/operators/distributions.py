@@ -13,6 +13,7 @@ from lendwheel.relational.histogram import histograms
 from lendwheel.relational.joins import join_lookup
 
 RISK_METRICS = ("annual_income", "loan_amount", "ltv_ratio", "dti_ratio", "interest_rate")
+SCORE_BINS = 20
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -35,7 +36,7 @@ def rate_outliers(applications: DataFrame, box_stats: DataFrame) -> DataFrame:
     )
 
 
-def score_histogram(applications: DataFrame, bins: int = 20) -> DataFrame:
+def score_histogram(applications: DataFrame, bins: int = SCORE_BINS) -> DataFrame:
     """Credit-score histograms of approved and of declined applications, each over its own range."""
     series = {
         (decision,): F.when(F.col("decision") == decision, F.col("credit_score"))

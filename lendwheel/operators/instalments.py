@@ -1,5 +1,6 @@
 """The task-side part of ``scheduled_cash_flows``: amortising Arrow batches of loans in cents."""
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -8,6 +9,9 @@ import pyarrow as pa
 
 AMOUNTS = ("interest", "principal", "closing_balance")
 SCHEMA = "month long, instalments double, interest double, principal double, closing_balance double"
+# Totals are counted in units of 128 cents. That is exact, and no finite amount overflows in them.
+_CENTS_PER_UNIT = 128
+DOLLAR = 100 / _CENTS_PER_UNIT
 
 # Up to these, balance times rate fits 64 bits. Other loans use Python's unbounded integers.
 _RATE_SCALE = 10**6
@@ -33,16 +37,22 @@ def _machine_integers(loans: pa.RecordBatch) -> tuple[np.ndarray, ...]:
 
 
 def _unbounded_integers(loans: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    rates = [Fraction(repr(rate)) / 1200 for rate in loans["interest_rate"].to_pylist()]
-    columns = (
-        [int(cents) for cents in loans["balance"].to_pylist()],
-        [int(cents) for cents in loans["payment"].to_pylist()],
-        [rate.numerator for rate in rates],
-        [rate.denominator for rate in rates],
-    )
+    columns = zip(*map(_exact_terms, loans.to_pylist()), strict=True)
     return tuple(np.array(column, dtype=object) for column in columns)
 
 
+def _exact_terms(loan: dict[str, float]) -> tuple[int, int, int, int]:
+    """One loan's integers. Cents too many for a double are worked out from the amount itself."""
+    rate, term = Fraction(repr(loan["interest_rate"])) / 1200, loan["term_months"]
+    balance, payment = loan["balance"], loan["payment"]
+    if math.isinf(balance):
+        balance = int(loan["loan_amount"]) * 100
+    if math.isinf(payment):
+        per_cent = rate / (1 - (1 + rate) ** -term) if rate else Fraction(1, term)
+        payment = int(balance) * per_cent + Fraction(1, 2)
+    return int(balance), int(payment), rate.numerator, rate.denominator
+
+
 def _amortise(
     loans: pa.RecordBatch,
     balance: np.ndarray,
@@ -63,7 +73,8 @@ def _amortise(
         regular = np.minimum(np.maximum(payment[:due] - interest, 0), balance)
         principal = np.where(term[:due] == number, balance, regular)
         balance = balance - principal
-        for sums, figure in zip(totals, (np.ones(due), interest, principal, balance)):
+        amounts = (cents / _CENTS_PER_UNIT for cents in (interest, principal, balance))
+        for sums, figure in zip(totals, (np.ones(due), *amounts)):
             sums[funded_months - first_month + number] += np.bincount(
                 cohort[:due], figure.astype(float) * copies[:due], len(funded_months)
             )

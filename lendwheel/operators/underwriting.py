@@ -105,6 +105,8 @@ def screen_requests(
     """Assess the requests, and add the figures as they are reported and the ``flag_codes``.
 
     The codes are joined by commas: ``LOW_SCORE``, or any of ``LTV``, ``DTI`` and ``INCOME``.
+    The last means that the amount is above the unrounded ``max_loan_by_income``. A decision tests
+    the payment instead, which can differ from that in the last bit.
     """
     passed = F.col("passed")
     affordable = present_value(
@@ -113,14 +115,14 @@ def screen_requests(
         F.col("term"),
         F.col("discount"),
     )
-    codes = (F.when(raised, code) for code, raised in _flags().items())
+    flags = _flags() | {"INCOME": F.col("loan_amount_requested") > affordable}
     unrounded = assess_requests(requests, policy, as_of).withColumns(
         {
             "credit_tier": F.when(passed, F.col("credit_tier")),
             "rate": F.when(passed, F.col("exact_rate")),
             "ltv": F.when(passed, F.col("exact_ltv")),
             "max_loan_by_income": affordable,
-            "flag_codes": F.concat_ws(",", *codes),
+            "flag_codes": _joined_codes(flags),
         }
     )
     return unrounded.withColumns(
@@ -191,6 +193,7 @@ def decide(
                 "decision": first_match(decision, DECLINE),
                 "decline_code": first_match(decline_code),
                 "approved_amount": first_match(amount),
+                "flag_codes": _joined_codes(_flags()),
             }
         )
         .withColumn("monthly_payment", _payment_on(F.col("approved_amount")))
@@ -243,6 +246,10 @@ def _flags() -> dict[str, Column]:
     }
 
 
+def _joined_codes(flags: dict[str, Column]) -> Column:
+    return F.concat_ws(",", *(F.when(raised, code) for code, raised in flags.items()))
+
+
 def _flag_messages(policy: Policy) -> dict[str, Column]:
     def over_limit(ratio: str, figure: str, limit: str) -> Column:
         template = ratio + " of {} is over the {} limit of {}"

@@ -19,6 +19,7 @@ from lendwheel.relational.rows import keep_where
 # The settings of a policy that a scenario replaces.
 LEVERS = ("base_rate", "min_score", "payment_cap", "dti_shift", "ltv_shift")
 SCENARIOS_PER_SCAN = 1_000
+MAX_SCENARIOS = 100_000
 
 
 def policy_what_if(
@@ -31,6 +32,7 @@ def policy_what_if(
 
     The scenarios become constants of the plan, a bounded number per scan of the requests. Each
     request is decided under all of them and counted on the spot, so only the totals are shuffled.
+    A table of more than ``MAX_SCENARIOS`` is refused.
     """
     settings = scenarios.select("scenario_id", *LEVERS)
     standard = decide(requests, policy, as_of).select(
@@ -53,7 +55,9 @@ def policy_what_if(
             )
         )
 
-    scans = list(batched(settings.toLocalIterator(), SCENARIOS_PER_SCAN)) or [()]
+    if len(listed := settings.take(MAX_SCENARIOS + 1)) > MAX_SCENARIOS:
+        raise ValueError(f"one run compares at most {MAX_SCENARIOS:,} scenarios")
+    scans = list(batched(listed, SCENARIOS_PER_SCAN)) or [()]
     return reduce(DataFrame.union, map(movements, scans))
 
 

@@ -77,9 +77,11 @@ def tier_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.tier_mismatches(_applications(spark, data_dir))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(
+    spark: SparkSession, data_dir: str, bins: int = distributions.SCORE_BINS
+) -> DataFrame:
     """Credit-score histograms of approved and of declined applications."""
-    return distributions.score_histogram(_applications(spark, data_dir))
+    return distributions.score_histogram(_applications(spark, data_dir), bins)
 
 
 def approx_risk_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries over a data folder's ``credit_requests``, decided under a policy as of a date."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwheel.operators import audits, decisions, drift, pricing, review, underwriting, what_if
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
-from lendwheel.sources.tables import read_for_all_cores, read_table
+from lendwheel.sources.tables import read_table
 
 
 def assign_credit_tiers(
@@ -30,9 +31,14 @@ def price_requests(
     return priced.select("request_id", *pricing.PREMIUMS, "rate")
 
 
-def rate_sheet(spark: SparkSession, data_dir: str, policy: Policy = STANDARD_POLICY) -> DataFrame:
+def rate_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = STANDARD_POLICY,
+    terms: Sequence[int] = pricing.RATE_SHEET_TERMS,
+) -> DataFrame:
     """Rates by tier and term, for the standard base rate and that of each scenario."""
-    return pricing.rate_sheet(read_table(spark, data_dir, "policy_scenarios"), policy)
+    return pricing.rate_sheet(read_table(spark, data_dir, "policy_scenarios"), policy, terms)
 
 
 def screen_requests(
@@ -145,9 +151,10 @@ def ratio_histograms(
     data_dir: str,
     policy: Policy = STANDARD_POLICY,
     as_of: date = STANDARD_AS_OF,
+    bins: int = decisions.RATIO_BINS,
 ) -> DataFrame:
     """DTI and LTV histograms of accepted and of declined requests."""
-    return decisions.ratio_histograms(decision_facts(spark, data_dir, policy, as_of))
+    return decisions.ratio_histograms(decision_facts(spark, data_dir, policy, as_of), bins)
 
 
 def rate_vs_score(
@@ -179,7 +186,7 @@ def policy_what_if(
     as_of: date = STANDARD_AS_OF,
 ) -> DataFrame:
     """How decisions and approved volume move under each alternative policy."""
-    requests = read_for_all_cores(spark, data_dir, "credit_requests")
+    requests = read_table(spark, data_dir, "credit_requests")
     scenarios = read_table(spark, data_dir, "policy_scenarios")
     return what_if.policy_what_if(requests, scenarios, policy, as_of)
 

@@ -4,6 +4,8 @@ Spark's CSV reader is forgiving: it accepts stray quotes, ``1e3`` or ``NaN`` for
 timestamp for a date. A feed that is loaded under a primary key needs a clear verdict on each line.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -23,8 +25,7 @@ LINE_ORDER = ("received_at", "line_id")
 # One field and its comma, right where the previous one ended: quoted, or free of quotes.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
 _INTEGER = r"\A-?[0-9]++\z"
-# A number with more than 308 digits before the point is too large for a double.
-_DECIMAL = r"\A-?(?=[0-9])0*+[0-9]{0,308}+(?:\.[0-9]++)?\z"
+_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
 def parse_order_lines(feed: DataFrame) -> DataFrame:
@@ -67,5 +68,6 @@ def _typed(text: Column, data_type: DataType) -> Column:
     if data_type == INT:
         return F.when(text.rlike(_INTEGER), text.try_cast(INT))
     if data_type == DOUBLE:
-        return F.when(text.rlike(_DECIMAL), text.try_cast(DOUBLE))
+        number = text.try_cast(DOUBLE)
+        return F.when(text.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
     return text

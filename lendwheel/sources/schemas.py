@@ -82,6 +82,10 @@ LOAN_UPDATES = StructType(
     [*schema_of(update_id=LONG), *LOANS, *schema_of(report_date=DATE, sent_at=TIMESTAMP)]
 )
 
+LOAN_RECOVERIES = schema_of(
+    recovery_id=LONG, loan_id=LONG, recovery_date=DATE, amount=DOUBLE, source=TEXT
+)
+
 CREDIT_REQUESTS = schema_of(
     request_id=LONG,
     applicant_name=TEXT,
@@ -118,6 +122,7 @@ SCHEMAS = {
     "applications": APPLICATIONS,
     "loan_performance": LOANS,
     "loan_updates": LOAN_UPDATES,
+    "loan_recoveries": LOAN_RECOVERIES,
     "credit_requests": CREDIT_REQUESTS,
     "request_messages": REQUEST_MESSAGES,
     "policy_scenarios": POLICY_SCENARIOS,

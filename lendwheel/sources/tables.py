@@ -10,8 +10,6 @@ from lendwheel.storage.files import FILE_FORMATS, read_files
 from lendwheel.storage.filesystem import Location, child, exact_pattern
 
 LOAN_BOOK = ("applications", "loan_performance")
-# Compressed bytes per core: below the first Spark leaves cores idle, the second is worth a task.
-_BUSY_BYTES, _WORTHWHILE_BYTES = 2 * 2**20, 128 * 2**10
 
 
 class MissingColumnsError(ValueError):
@@ -71,20 +69,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, name, files.pattern, files.file_format)
 
 
-def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose first column is unique and whose rows each take much work.
-
-    Spark gives a task at least a few megabytes, so a day's delivery would be worked off by one
-    core. Only a table too small to fill the cores is dealt out; a larger one is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    size = find_table(spark, data_dir, name).location.size()
-    cores = spark.sparkContext.defaultParallelism
-    if not 2 * _WORTHWHILE_BYTES <= size < cores * _BUSY_BYTES:
-        return rows
-    return rows.repartition(min(cores, size // _WORTHWHILE_BYTES), rows.columns[0])
-
-
 def read_loan_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Read the applications and the funded loans."""
     applications, loans = (read_table(spark, data_dir, name) for name in LOAN_BOOK)
@@ -92,7 +76,7 @@ def read_loan_book(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Offer each table that the data folder has to ``spark.sql``, as a view of its name."""
-    for name in SCHEMAS:
+    """Offer each table that the data folder has to ``spark.sql``; the orders also as ``sales``."""
+    for view, name in ({name: name for name in SCHEMAS} | {"sales": "bike_orders"}).items():
         with suppress(FileNotFoundError):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+            read_table(spark, data_dir, name).createOrReplaceTempView(view)

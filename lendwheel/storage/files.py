@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 
 FILE_FORMATS = ("parquet", "csv", "json")
 COMPLETION_MARKER = "_SUCCESS"
+# Set to false where no CSV value holds a line break. Many tasks can then read one large file.
+CSV_LINE_BREAKS_SETTING = "spark.lendwheel.csv.lineBreaks"
 
 # RFC 4180: quotes are doubled, backslashes are ordinary and spaces belong to the value.
 _CSV_DIALECT = {
@@ -41,13 +43,10 @@ def read_options(spark: SparkSession, paths: list[str], file_format: str) -> dic
         return {"mode": "FAILFAST"}
     # A null is written as an empty field and empty text as a quoted one. Spark tells the two
     # apart on reading only if its marker for null is a text that no field holds.
-    return _CSV_DIALECT | {
-        "mode": "FAILFAST",
-        "lineSep": _line_end(spark, paths),
-        "multiLine": True,
-        "enforceSchema": False,
-        "nullValue": uuid.uuid4().hex,
-    }
+    options = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
+    if spark.conf.get(CSV_LINE_BREAKS_SETTING, "true").lower() != "false":
+        options |= {"multiLine": True, "lineSep": _line_end(spark, paths)}
+    return _CSV_DIALECT | options
 
 
 def _line_end(spark: SparkSession, paths: list[str]) -> str:

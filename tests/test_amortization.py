@@ -4,7 +4,9 @@ from datetime import date
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
+from lendwheel.operators import amortization
 from lendwheel.operators.amortization import (
     add_borrowing_capacity,
     add_payments,
@@ -112,3 +114,20 @@ def loan_book(request, medium_data, tmp_path):
 def test_cash_flows_equal_a_schedule_worked_by_hand(spark, loan_book):
     scheduled = scheduled_cash_flows(*read_loan_book(spark, loan_book))
     assert by_key(scheduled, "due_month") == schedule_by_hand(loan_book)
+
+
+def test_the_largest_amount_is_scheduled_as_it_is(spark):
+    absurd = application(1, loan_amount=1.5e308, interest_rate=12.0, term_months=2)
+    tables = frame(spark, "applications", [absurd]), frame(spark, "loan_performance", [loan(1, 1)])
+    first, last = scheduled_cash_flows(*tables).collect()
+    assert (first.interest, first.principal + last.principal) == pytest.approx((1.5e306, 1.5e308))
+    assert first.interest + first.principal == pytest.approx(last.interest + last.principal)
+
+
+def test_an_unsolved_rate_is_not_passed_off_as_solved(spark, monkeypatch):
+    monkeypatch.setattr(amortization, "_NEWTON_STEPS", 0)
+    tables = frame(spark, "applications", [application(1)]), frame(
+        spark, "loan_performance", [loan(7, 1)]
+    )
+    with pytest.raises(SparkRuntimeException, match="loan 7 has not converged"):
+        implied_loan_rate(*tables).collect()

@@ -297,3 +297,16 @@ def test_the_forecast_sees_only_earlier_months(spark):
 
 def test_no_orders_give_no_forecast(spark):
     assert country_revenue_forecast(frame(spark, "bike_orders", [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (modelling.default_risk_scores, "logistic.MAX_PASSES"),
+        (modelling.borrower_segments, "segments._MAX_STEPS"),
+    ],
+)
+def test_a_fit_that_runs_out_of_steps_says_so(spark, small_data, monkeypatch, job, limit):
+    monkeypatch.setattr(f"lendwheel.models.{limit}", 0)
+    with pytest.raises(ArithmeticError, match="after 0"):
+        job(spark, small_data)

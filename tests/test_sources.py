@@ -12,7 +12,7 @@ from lendwheel.sources.order_lines import parse_order_lines
 from lendwheel.sources.request_messages import parse_request_messages
 from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDERS
 from lendwheel.sources.tables import MissingColumnsError, load_table, read_table, table_path
-from lendwheel.storage.files import FILE_FORMATS, write_files
+from lendwheel.storage.files import CSV_LINE_BREAKS_SETTING, FILE_FORMATS, write_files
 from tests.by_hand import first_valid_requests, order_of
 from tests.support import (
     assert_same_rows,
@@ -23,6 +23,7 @@ from tests.support import (
     message,
     order,
     records,
+    settings,
     table_rows,
 )
 
@@ -234,3 +235,22 @@ def test_a_partitioned_table_with_further_columns_is_read_as_declared(spark, tmp
     orders = frame(spark, "bike_orders", [order("A")]).selectExpr("1 AS extra", "*")
     orders.write.partitionBy("order_date").parquet(table_path(str(tmp_path), "bike_orders"))
     assert_same_rows(records(read_table(spark, str(tmp_path), "bike_orders")), [order("A")])
+
+
+def test_a_number_may_have_any_digits_while_it_is_finite(spark):
+    numbers = {"1" + "0" * 308: 1e308, "0" * 400 + "7." + "0" * 400: 7.0, "-2" + "0" * 308: None}
+    lines = [feed_line(at, csv_line("A", revenue=digits)) for at, digits in enumerate(numbers)]
+    parsed = parse_order_lines(frame(spark, "order_feed", lines)).orderBy("line_id").collect()
+    assert [row.revenue for row in parsed] == list(numbers.values())
+    assert [row.fault for row in parsed] == [None, None, "BAD_VALUE:revenue"]
+
+
+def test_a_csv_file_without_inner_line_breaks_is_read_by_many_tasks(spark, small_data, tmp_path):
+    loans = read_table(spark, small_data, "loan_performance")
+    write_files(loans, table_path(str(tmp_path), "loan_performance", "csv"), "csv")
+    with settings(
+        spark, {CSV_LINE_BREAKS_SETTING: "false", "spark.sql.files.maxPartitionBytes": "1k"}
+    ):
+        read_back = read_table(spark, str(tmp_path), "loan_performance")
+        assert read_back.rdd.getNumPartitions() > 5
+        assert_same_rows(records(read_back), records(loans))

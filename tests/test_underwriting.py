@@ -1,5 +1,6 @@
 """Hand-worked requests, made up for the tests, through every branch of the policy."""
 
+import math
 from dataclasses import asdict, replace
 from datetime import date
 
@@ -10,7 +11,7 @@ from lendwheel.operators import what_if
 from lendwheel.operators.decisions import decision_audit_sample, decision_facts
 from lendwheel.operators.pricing import price_requests
 from lendwheel.operators.review import review_queue
-from lendwheel.operators.underwriting import decide, underwrite
+from lendwheel.operators.underwriting import assess_requests, decide, screen_requests, underwrite
 from lendwheel.policy import STANDARD_POLICY, Ladder, Policy
 from lendwheel.sources.tables import read_table
 from tests.awkward_tables import write_awkward_tables
@@ -217,3 +218,26 @@ def test_the_audit_sample_is_stratified_repeatable_and_even(spark, medium_data):
     reshuffled = decision_facts(decide(book.repartition(13)))
     assert by_key(decision_audit_sample(reshuffled), "request_id") == sample
     assert by_key(decision_audit_sample(facts, seed=1), "request_id").keys() != sample.keys()
+
+
+def test_an_amount_at_the_income_cap_has_no_flag_and_the_next_double_has(spark):
+    def asking(amounts):
+        common = {"existing_monthly_debt": 0, "vehicle_value": 1e6}
+        rows = [
+            request(at, annual_income=50_000 + 135 * at, loan_amount_requested=amount, **common)
+            for at, amount in enumerate(amounts)
+        ]
+        return frame(spark, "credit_requests", rows)
+
+    cap = "annual_income / 12 * 0.15D * discount / monthly_rate"
+    caps = [row[0] for row in assess_requests(asking([1.0] * 400)).selectExpr(cap).collect()]
+    just_above = [math.nextafter(each, math.inf) for each in caps]
+    for amounts, flag in ((caps, ""), (just_above, "INCOME")):
+        assert {row.flag_codes for row in screen_requests(asking(amounts)).collect()} == {flag}
+
+
+def test_too_many_scenarios_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(what_if, "MAX_SCENARIOS", 1)
+    scenarios = frame(spark, "policy_scenarios", [scenario(1), scenario(2)])
+    with pytest.raises(ValueError, match="at most 1 scenarios"):
+        what_if.policy_what_if(frame(spark, "credit_requests", []), scenarios)
