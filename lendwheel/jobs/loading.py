@@ -13,9 +13,10 @@ from lendwheel.operators.audits import preview
 from lendwheel.relational.rows import first_per_key
 from lendwheel.sources.order_lines import LINE_ORDER, TYPED_ORDERS, parse_order_lines
 from lendwheel.sources.request_messages import MESSAGE_ORDER, parse_request_messages
-from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDER_FEED, ORDERS, REQUEST_MESSAGES
-from lendwheel.sources.tables import read_for_all_cores, read_loan_book
+from lendwheel.sources.schemas import CREDIT_REQUESTS, ORDER_FEED, REQUEST_MESSAGES
+from lendwheel.sources.tables import read_loan_book, read_table
 from lendwheel.sources.validation import separated
+from lendwheel.storage.exports import export
 from lendwheel.storage.files import FILE_FORMATS
 from lendwheel.storage.scratch import scratch_folder
 from lendwheel.storage.stored import StoredTable
@@ -23,11 +24,6 @@ from lendwheel.storage.stored import StoredTable
 STORED_ORDERS = StructType([*TYPED_ORDERS, *(ORDER_FEED[name] for name in LINE_ORDER)])
 
 
-def order_export(spark: SparkSession, output_dir: str, file_format: str) -> StoredTable:
-    """One of the tables that ``order_files_round_trip`` writes."""
-    return StoredTable(spark, output_dir, f"orders_{file_format}", ORDERS, file_format)
-
-
 def load_order_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,7 +33,7 @@ def load_order_table(
     ``order_quarantine`` with a reason, so every line ends up in exactly one of the two tables.
     """
     output_dir = output_dir or scratch_folder(spark, "orders")
-    feed = read_for_all_cores(spark, data_dir, "order_feed")
+    feed = read_table(spark, data_dir, "order_feed")
     orders = StoredTable(spark, output_dir, "orders", STORED_ORDERS)
     orders.create_unless_exists()
     with separated(parse_order_lines(feed), ORDER_FEED) as (valid, invalid):
@@ -57,7 +53,7 @@ def load_request_messages(
     Invalid messages go to ``message_quarantine`` with a reason.
     """
     output_dir = output_dir or scratch_folder(spark, "requests")
-    messages = read_for_all_cores(spark, data_dir, "request_messages")
+    messages = read_table(spark, data_dir, "request_messages")
     requests = StoredTable(spark, output_dir, "requests")
     with separated(parse_request_messages(messages), REQUEST_MESSAGES) as (valid, invalid):
         repeats = _insert_first(requests, valid, CREDIT_REQUESTS.names, MESSAGE_ORDER)
@@ -99,18 +95,18 @@ def load_portfolio_tables(
 def order_files_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the orders as ``orders_csv``, ``orders_json`` and ``orders_parquet``.
+    """Export the orders to a plain folder ``orders_<format>`` each for CSV, JSON and Parquet.
 
     Returns what is read back from each ``file_format``, which is exactly what was written.
     """
     output_dir = output_dir or scratch_folder(spark, "export")
-    orders = read_for_all_cores(spark, data_dir, "bike_orders")
+    orders = read_table(spark, data_dir, "bike_orders")
 
-    def export(file_format: str) -> DataFrame:
-        stored = order_export(spark, output_dir, file_format).replace(orders)
-        return stored.select(F.lit(file_format).alias("file_format"), "*")
+    def round_trip(file_format: str) -> DataFrame:
+        read_back = export(orders, output_dir, f"orders_{file_format}", file_format)
+        return read_back.select(F.lit(file_format).alias("file_format"), "*")
 
-    exports = run_together(spark, (partial(export, file_format) for file_format in FILE_FORMATS))
+    exports = run_together(spark, (partial(round_trip, each) for each in FILE_FORMATS))
     return reduce(DataFrame.union, exports)
 
 

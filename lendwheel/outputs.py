@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwheel.jobs.loading import order_export
 from lendwheel.jobs.merging import loan_snapshot, order_book
+from lendwheel.sources.schemas import ORDERS
+from lendwheel.storage.exports import read_export, replaced_exports
 from lendwheel.storage.files import FILE_FORMATS
 from lendwheel.storage.filesystem import Location
 from lendwheel.storage.stored import StoredTable
@@ -23,12 +24,12 @@ _EXPORT_FORMATS = {f"orders_{file_format}": file_format for file_format in FILE_
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """The current rows of the named table, as of its last complete write."""
+    if name in _EXPORT_FORMATS:
+        return read_export(spark, output_dir, name, ORDERS, _EXPORT_FORMATS[name])
     if not StoredTable(spark, output_dir, name).exists():
         raise FileNotFoundError(f"there is no table {name} in {output_dir}")
     if name in _UPDATED_BY_KEY:
         return _UPDATED_BY_KEY[name](spark, output_dir).read()
-    if name in _EXPORT_FORMATS:
-        return order_export(spark, output_dir, _EXPORT_FORMATS[name]).read()
     return StoredTable(spark, output_dir, name).read()
 
 
@@ -43,4 +44,5 @@ def find_memo(
 def superseded_folders(spark: SparkSession, output_dir: str) -> list[str]:
     """The replaced and abandoned writes of all tables, which a retention rule may remove."""
     names = sorted(Location(spark, output_dir).entries())
-    return [old for name in names for old in StoredTable(spark, output_dir, name).superseded()]
+    writes = [old for name in names for old in StoredTable(spark, output_dir, name).superseded()]
+    return writes + replaced_exports(spark, output_dir)

@@ -19,7 +19,8 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(location)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -56,6 +57,13 @@ class Location:
         finally:
             stream.close()
 
+    def move_to(self, location: str) -> None:
+        """Give this file or folder another place, which must be free."""
+        target = self._new_path(location)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path, target):
+            raise OSError(f"cannot move {self._path.toString()} to {location}")
+
     def create_until_exit(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

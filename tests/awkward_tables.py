@@ -12,6 +12,7 @@ from tests.support import (
     message,
     minute,
     order,
+    recovery,
     scenario,
 )
 
@@ -22,6 +23,7 @@ MONEY = [0.0, 0.1, 0.2, 0.3, 0.125, 1.005, 2.675, -2.675, -40.0, 999.99, 20_000.
 
 ORDER_VALUES = {
     "order_date": DAYS * 3 + NOT_DAYS,
+    "ship_date": [*DAYS, "2023-02-03", "2024-01-03", "2024-01-04", None, None, "soon"],
     "days_to_ship": [-2, 0, 3, 4, 5, None],
     "customer_name": NAMES,
     "country": NAMES + ["Norland"] * 6,
@@ -128,6 +130,12 @@ def write_awkward_tables(data_dir, size, seed):
             scenario(2, base_rate=0.0, min_score=0, payment_cap=0.1, ltv_shift=-0.125),
             scenario(3, base_rate=0.07125, min_score=900, dti_shift=0.05),
         ][:size],
+        "loan_recoveries": with_copies(
+            [
+                recovery(number, loan()["application_id"], 1 + sometime(), chance.choice(MONEY))
+                for number in numbers
+            ]
+        ),
     }
     for rows in tables.values():
         chance.shuffle(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lendwheel.sources.schemas import SCHEMAS
-from lendwheel.storage import stored
+from lendwheel.storage import exports, stored
 
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -107,6 +107,11 @@ def update(update_id, loan_id, month, **changes):
     return loan(loan_id, loan_id) | sent | changes
 
 
+def recovery(recovery_id, loan_id, month, amount):
+    day = date(2025, month, 1)
+    return {"recovery_id": recovery_id, "loan_id": loan_id, "recovery_date": day, "amount": amount}
+
+
 def request(request_id, **changes):
     """A request that the standard policy approves at 6%, unless it is changed."""
     return {
@@ -231,14 +236,18 @@ def stopping_at(table_name, skip=0):
     write_files, writes = stored.write_files, itertools.count()
 
     def failing(rows, folder, file_format):
-        if Path(folder).parent.name != table_name or next(writes) < skip:
+        names = Path(folder).parent.name, Path(folder).name.partition("-")[0]
+        if table_name not in names or next(writes) < skip:
             return write_files(rows, folder, file_format)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
         raise Stopped(f"stopped while writing {table_name}")
 
-    with mock.patch.object(stored, "write_files", failing):
-        with pytest.raises((Stopped, StreamingQueryException), match="stopped while writing"):
-            yield
+    with (
+        mock.patch.object(stored, "write_files", failing),
+        mock.patch.object(exports, "write_files", failing),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped while writing"),
+    ):
+        yield
 
 
 @contextmanager
