@@ -10,17 +10,28 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from lendwheel.catalog import Runnable, runnables
+from lendwheel.jobs.scripts import StatementError
+from lendwheel.models.default_risk import ModelError
 from lendwheel.outputs import find_memo, read_output, superseded_folders
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.session import build_session
 from lendwheel.sources.tables import MissingColumnsError, register_views
+from lendwheel.storage.exports import export
 from lendwheel.storage.files import FILE_FORMATS
 from lendwheel.storage.filesystem import Location
-from lendwheel.storage.stored import StoredTable
 from lendwheel.streaming.runner import Pacing
 
+_USER_ERRORS = (FileNotFoundError, FileExistsError, MissingColumnsError, ModelError, StatementError)
+_NUMERIC_OPTIONS = {
+    int: {"type": int},
+    float: {"type": float},
+    float | None: {"type": float},
+    Sequence[int]: {"type": int, "nargs": "+"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -28,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("lendwheel").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except _USER_ERRORS as error:
         sys.exit(f"lendwheel: {error}")
 
 
@@ -43,8 +54,7 @@ def _run(options: argparse.Namespace) -> None:
         raise FileNotFoundError(f"there is no input folder {options.data_dir}")
     result = runnable(spark, **{name: getattr(options, name) for name in list(parameters)[1:]})
     if output_dir and "output_dir" not in parameters:
-        table = StoredTable(spark, output_dir, runnable.__name__, file_format=options.format)
-        result = table.replace(result)
+        result = export(result, output_dir, runnable.__name__, options.format)
     if options.show:
         result.show(options.show, truncate=False)
 
@@ -56,7 +66,7 @@ def _run_sql(options: argparse.Namespace) -> None:
         result = spark.sql(options.statement)
     except AnalysisException as error:
         sys.exit(f"lendwheel: {error.getMessage()}")
-    result.show(options.rows, truncate=False)
+    _deliver(result, "result", options)
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -65,7 +75,13 @@ def _show(options: argparse.Namespace) -> None:
         chosen = rows.where(options.where)
     except AnalysisException as error:
         sys.exit(f"lendwheel: --where: {error.getMessage()}")
-    chosen.show(options.rows, truncate=False)
+    _deliver(chosen, options.table, options)
+
+
+def _deliver(rows: DataFrame, name: str, options: argparse.Namespace) -> None:
+    if options.export:
+        rows = export(rows, options.export, name, options.format)
+    rows.show(options.rows, truncate=False)
 
 
 def _print_memo(options: argparse.Namespace) -> None:
@@ -114,6 +130,8 @@ def _add_tools(add_parser: Callable[..., argparse.ArgumentParser]) -> None:
 
     for command in (sql, show):
         command.add_argument("--rows", type=int, default=20, help="rows to print (default 20)")
+        command.add_argument("--export", metavar="FOLDER", help="where to write all rows as well")
+        command.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     for command in (show, memo, superseded):
         command.add_argument("--output", dest="output_dir", required=True, help="a job's output")
 
@@ -128,6 +146,11 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
     option("--show", type=int, default=20, metavar="ROWS", help="result rows to print (default 20)")
     if not is_job:
         option("--format", choices=FILE_FORMATS, default="parquet", help="how to store the result")
+    if "script" in parameters:
+        option("--script", type=_text_file, default=parameters["script"].default, help="a SQL file")
+        option("--format", dest="file_format", choices=FILE_FORMATS, default="parquet")
+    if "model_dir" in parameters:
+        option("--model", dest="model_dir", help="the output folder of default_risk_scores")
     if "policy" in parameters:
         option("--policy", type=_policy_file, default=STANDARD_POLICY, help="a JSON policy file")
     if "as_of" in parameters:
@@ -141,13 +164,20 @@ def _add_options(command: argparse.ArgumentParser, runnable: Runnable) -> None:
         option("--every", metavar="INTERVAL", help="keep running, such as every '5 minutes'")
         option("--max-files", type=int, help="the most files in one batch")
     for name, parameter in parameters.items():
-        if parameter.annotation in (int, float):
+        if parsing := _NUMERIC_OPTIONS.get(parameter.annotation):
             flag, default = f"--{name.replace('_', '-')}", parameter.default
-            option(flag, type=parameter.annotation, default=default, help=f"(default {default})")
+            option(flag, default=default, help=f"(default {default})", **parsing)
+
+
+def _text_file(path: str) -> str:
+    try:
+        return Path(path).read_text(encoding="utf-8")
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"{path}: {error}") from error
 
 
 def _policy_file(path: str) -> Policy:
     try:
-        return Policy.from_settings(json.loads(Path(path).read_text(encoding="utf-8")))
-    except (OSError, ValueError, TypeError, KeyError) as error:
+        return Policy.from_settings(json.loads(_text_file(path)))
+    except (ValueError, TypeError, KeyError) as error:
         raise argparse.ArgumentTypeError(f"{path}: {error}") from error

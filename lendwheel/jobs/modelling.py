@@ -1,14 +1,21 @@
 """Fitting the models of the loan book, storing them, and scoring with the stored copy."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwheel.models import default_risk, segments, usual_rate
+from lendwheel.models import credit_loss, default_risk, segments, usual_rate
+from lendwheel.operators import recoveries
+from lendwheel.operators.loan_book import positions
+from lendwheel.operators.underwriting import decide
+from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import read_loan_book, read_table
 from lendwheel.storage.scratch import materialize, scratch_folder
 from lendwheel.storage.stored import StoredTable
 
+DEFAULT_MODEL = "default_risk_model"
+
 
 def default_risk_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -21,12 +28,60 @@ def default_risk_scores(
     table = partial(StoredTable, spark, output_dir or scratch_folder(spark, "default-risk"))
     with_roles = default_risk.with_roles(*read_loan_book(spark, data_dir))
     rows = materialize(with_roles, partition_by="role")
-    model = table("default_risk_model").replace(default_risk.train(rows))
+    model = table(DEFAULT_MODEL).replace(default_risk.train(rows))
     scored = default_risk.score(rows, model)
     table("default_risk_quality").replace(default_risk.held_out_quality(scored))
     return scored.select("application_id", "role", "defaulted", "default_probability")
 
 
+def score_new_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    policy: Policy = STANDARD_POLICY,
+    as_of: date = STANDARD_AS_OF,
+) -> DataFrame:
+    """Store each waiting request's default probability beside its decision, as ``request_scores``.
+
+    ``model_dir`` is where ``default_risk_scores`` has stored its model; only that and the requests
+    are then read. Without it, a model is learned from the loan book and stored first.
+    """
+    output_dir = output_dir or scratch_folder(spark, "request-scores")
+    decisions = decide(read_table(spark, data_dir, "credit_requests"), policy, as_of)
+    model = _default_model(spark, data_dir, output_dir, model_dir)
+    scores = default_risk.score_requests(decisions, model)
+    return StoredTable(spark, output_dir, "request_scores").replace(scores).drop("model_id")
+
+
+def expected_loss(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    recovery_rate: float | None = None,
+) -> DataFrame:
+    """Store each open loan's expected loss as ``loan_losses``, and per tier as ``expected_loss``.
+
+    ``recovery_rate`` is the share of a defaulted balance that comes back; by default it is measured
+    on the defaulted loans. ``model_dir`` is as for ``score_new_requests``.
+    """
+    if recovery_rate is not None and not 0 <= recovery_rate <= 1:
+        raise ValueError("the recovery rate must lie between 0 and 1")
+    output_dir = output_dir or scratch_folder(spark, "expected-loss")
+    table = partial(StoredTable, spark, output_dir)
+    applications, loans = read_loan_book(spark, data_dir)
+    book = materialize(positions(loans))
+    if recovery_rate is None:
+        entries = read_table(spark, data_dir, "loan_recoveries")
+        recovery_rate = recoveries.recovery_rate(book, entries)
+
+    model = _default_model(spark, data_dir, output_dir, model_dir)
+    scored = default_risk.score(applications, model)
+    losses = table("loan_losses").replace(credit_loss.loan_losses(book, scored, recovery_rate))
+    return table("expected_loss").replace(credit_loss.loss_by_tier(losses, recovery_rate))
+
+
 def rate_model_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,3 +99,13 @@ def borrower_segments(
     segmented = segments.borrower_segments(read_table(spark, data_dir, "applications"))
     table.replace(segments.segment_profiles(segmented))
     return segmented
+
+
+def _default_model(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None
+) -> DataFrame:
+    table = StoredTable(spark, model_dir or output_dir, DEFAULT_MODEL)
+    if model_dir is None:
+        rows = default_risk.with_roles(*read_loan_book(spark, data_dir))
+        table.replace(default_risk.train(materialize(rows.where(rows.role == default_risk.TRAIN))))
+    return default_risk.load(table)

@@ -1,9 +1,12 @@
 """A default-probability model: learned on older funded applications, checked on newer ones."""
 
+import hashlib
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lendwheel.functions.columns import clamp, first_match
@@ -14,6 +17,7 @@ from lendwheel.operators.loan_book import has_plausible_ratio, has_plausible_sco
 from lendwheel.operators.risk import separation
 from lendwheel.relational.rows import literal_table
 from lendwheel.sources.schemas import DOUBLE, TEXT, schema_of
+from lendwheel.storage.stored import StoredTable
 
 TRAIN, TEST, UNFUNDED = "train", "test", "unfunded"
 TRAIN_BEFORE = date(2024, 1, 1)
@@ -28,6 +32,10 @@ _MOST_DEVIATIONS = 4.0
 _STORED_DIGITS = 9
 
 
+class ModelError(ValueError):
+    """A stored model cannot be read, or is not a default model."""
+
+
 def with_roles(
     applications: DataFrame, loans: DataFrame, train_before: date = TRAIN_BEFORE
 ) -> DataFrame:
@@ -71,10 +79,17 @@ def train(rows: DataFrame) -> DataFrame:
     return literal_table(rows.sparkSession, stable, MODEL_SCHEMA)
 
 
+def load(table: StoredTable) -> DataFrame:
+    """A stored model, once it has proved readable and whole."""
+    try:
+        return literal_table(table.spark, _terms(table.read()).values(), MODEL_SCHEMA)
+    except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        raise ModelError(f"there is no readable default model at {table.location}") from error
+
+
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``default_probability`` under a trained model to any rows that have its inputs."""
-    terms = {term.feature: term for term in model.collect()}
-    features = _features()
+    terms, features = _terms(model), _features()
     figures = [
         _prepared(feature, Scale(0, terms[name].mean, terms[name].deviation))
         for name, feature in features.items()
@@ -84,6 +99,22 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     return rows.withColumn("default_probability", probability(log_odds))
 
 
+def score_requests(decisions: DataFrame, model: DataFrame) -> DataFrame:
+    """Each decided request's probability, with the ``model_id`` that tells which model gave it."""
+    as_application = {
+        "loan_amount": F.col("loan_amount_requested"),
+        "ltv_ratio": F.col("ltv"),
+        "dti_ratio": F.col("back_end_dti"),
+        "term_months": F.col("term"),
+    }
+    identity = hashlib.sha256(repr(sorted(map(tuple, _terms(model).values()))).encode())
+    return (
+        score(decisions.withColumns(as_application), model)
+        .select("request_id", "decision", "credit_tier", "default_probability")
+        .withColumn("model_id", F.lit(identity.hexdigest()[:16]))
+    )
+
+
 def held_out_quality(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve on the test rows, of the model and of the credit score alone."""
     rankings = {
@@ -99,6 +130,14 @@ def held_out_quality(scored: DataFrame) -> DataFrame:
     )
 
 
+def _terms(model: DataFrame) -> dict[str, Row]:
+    expected = sorted([_INTERCEPT, *_features()])
+    terms = model.select(*MODEL_SCHEMA.names).dropna().take(len(expected) + 1)
+    if sorted(term.feature for term in terms) != expected:
+        raise ModelError(f"a default model has one whole row for each of {', '.join(expected)}")
+    return {term.feature: term for term in terms}
+
+
 def _features() -> dict[str, Column]:
     """What the model sees of the inputs. An implausible value counts as missing."""
     return {

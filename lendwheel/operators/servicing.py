@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendwheel.functions.aggregates import percent, total_or_zero
-from lendwheel.functions.columns import first_match, is_true
+from lendwheel.functions.columns import ColumnOrName, first_match, is_true
 from lendwheel.functions.dates import month_label, month_number
 from lendwheel.functions.rounding import round_half_away
 from lendwheel.operators.loan_book import PAID_OFF, is_default, is_delinquent
@@ -40,6 +40,12 @@ def counted_reports(updates: DataFrame, period: str = "report_date") -> DataFram
     )
 
 
+def monthly_reports(updates: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Those columns of each loan's newest update in every ``month`` number."""
+    month = month_number("report_date").alias("month")
+    return counted_reports(updates.select("loan_id", month, *UPDATE_ORDER, *columns), "month")
+
+
 def loan_status_periods(updates: DataFrame) -> DataFrame:
     """Each loan's runs of equal status, valid from their first report until the next run's.
 
@@ -95,15 +101,9 @@ def monthly_stages(updates: DataFrame) -> DataFrame:
     ``next_month`` is that of its next report. ``to_stage`` is the stage then, but only if that is
     the very next month.
     """
-    staged = updates.select(
-        "loan_id",
-        month_number("report_date").alias("month"),
-        *UPDATE_ORDER,
-        _stage().alias("from_stage"),
-        "remaining_balance",
-    )
+    reports = monthly_reports(updates, _stage().alias("from_stage"), "remaining_balance")
     next_month, next_stage = (F.lead(name).over(_history()) for name in ("month", "from_stage"))
-    return counted_reports(staged, "month").withColumns(
+    return reports.withColumns(
         {"next_month": next_month, "to_stage": F.when(next_month == F.col("month") + 1, next_stage)}
     )
 

@@ -2,11 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwheel.models import odds, roll_forward, tier_cutoffs
-from lendwheel.operators import amortization, audits, portfolio, risk, servicing
-from lendwheel.operators.loan_book import DELINQUENT_DAYS, funded_applications, funded_loans
+from lendwheel.models import credit_loss, odds, roll_forward, tier_cutoffs
+from lendwheel.operators import (
+    amortization,
+    audits,
+    portfolio,
+    recoveries,
+    risk,
+    servicing,
+    survival,
+)
+from lendwheel.operators.loan_book import (
+    DELINQUENT_DAYS,
+    funded_applications,
+    positions,
+    with_tiers,
+)
 from lendwheel.policy import STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
+from lendwheel.storage.scratch import materialize
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +72,7 @@ def delinquent_loans(
     spark: SparkSession, data_dir: str, min_days: int = DELINQUENT_DAYS
 ) -> DataFrame:
     """The loans that are late or in default, with the borrower's profile."""
-    return portfolio.delinquent_loans(_pairs(spark, data_dir), min_days)
+    return portfolio.delinquent_loans(*read_loan_book(spark, data_dir), min_days)
 
 
 def projected_interest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +82,12 @@ def projected_interest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_funded_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every funded loan with the running total of principal."""
-    return portfolio.running_funded_total(_pairs(spark, data_dir))
+    return portfolio.running_funded_total(*read_loan_book(spark, data_dir))
 
 
 def above_average_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funded loans whose LTV is above the mean of approved applications."""
-    applications, loans = read_loan_book(spark, data_dir)
-    return portfolio.above_average_ltv(funded_loans(applications, loans), applications)
+    return portfolio.above_average_ltv(*read_loan_book(spark, data_dir))
 
 
 def policy_backtest(
@@ -144,9 +157,29 @@ def balance_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_forward.balance_at_risk(read_table(spark, data_dir, "loan_updates"))
 
 
-def _funded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funded_applications(*read_loan_book(spark, data_dir))
+def loan_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier, the share of loans that has defaulted or been paid off by each month of age."""
+    tables = (read_table(spark, data_dir, name) for name in ("loan_updates", "applications"))
+    return survival.loan_survival_curves(*tables)
+
+
+def loss_severity_by_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a defaulted balance is lost after recoveries, per LTV band."""
+    applications, loans = read_loan_book(spark, data_dir)
+    entries = read_table(spark, data_dir, "loan_recoveries")
+    defaulted = recoveries.defaulted_loans(positions(loans), entries)
+    return recoveries.loss_severity_by_ltv(materialize(defaulted), applications)
 
 
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funded_loans(*read_loan_book(spark, data_dir))
+def portfolio_tail_loss(
+    spark: SparkSession, data_dir: str, correlation: float = credit_loss.CORRELATION
+) -> DataFrame:
+    """The open book's value at risk and expected shortfall when defaults come together."""
+    applications, loans = read_loan_book(spark, data_dir)
+    book = materialize(positions(loans))
+    rate = recoveries.recovery_rate(book, read_table(spark, data_dir, "loan_recoveries"))
+    return credit_loss.tail_loss(with_tiers(book, applications), rate, correlation)
+
+
+def _funded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funded_applications(*read_loan_book(spark, data_dir))

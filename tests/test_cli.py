@@ -55,6 +55,28 @@ def test_a_statement_runs_over_the_tables_of_a_folder(tmp_path, capsys):
         cli.main(["sql", "SELECT * FROM applications", "--input", data_dir])
 
 
+def test_whole_results_are_exported_as_plain_folders(spark, tmp_path, output_dir):
+    data_dir = deliver(tmp_path, bike_orders=[order("A"), order("B")])
+    (script := tmp_path / "script.sql").write_text("SELECT 1; SELECT * FROM sales;")
+    StoredTable(spark, data_dir, "numbers").replace(spark.range(2))
+
+    cli.main(["sql", "SELECT * FROM sales", "--input", data_dir, "--export", output_dir])
+    cli.main(["show", "numbers", "--output", data_dir, "--export", output_dir, "--rows", "1"])
+    cli.main(
+        ["sql_script_run", "--script", str(script), "--input", data_dir, "--output", output_dir]
+    )
+
+    for name in ("result", "numbers", "statement_2"):
+        assert spark.read.parquet(f"{output_dir}/{name}").count() == 2
+
+
+def test_the_rate_sheet_takes_its_terms(tmp_path, capsys):
+    cli.main(
+        ["rate_sheet", "--input", deliver(tmp_path, policy_scenarios=[]), "--terms", "24", "84"]
+    )
+    assert "|rate_24|rate_84|" in capsys.readouterr().out
+
+
 def test_replaced_writes_are_listed_for_retention(spark, output_dir, capsys):
     table = StoredTable(spark, output_dir, "numbers")
     for label in ("old", "new"):
