@@ -1 +1 @@
-"""Column expressions shared by the operators. All of them are built-in Spark expressions."""
+"""Column expressions shared by the operators. All but ``match_form`` are built into Spark."""

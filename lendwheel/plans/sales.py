@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwheel.models import forecast
-from lendwheel.operators import audits, sales, sales_trends
+from lendwheel.operators import audits, sales, sales_movements, sales_trends
 from lendwheel.sources.tables import read_table
 
 
@@ -126,5 +126,17 @@ def order_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.order_discrepancies(_orders(spark, data_dir))
 
 
+def profit_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's yearly change in profit, split into volume, mix and margin."""
+    return sales_movements.profit_bridge(_orders(spark, data_dir))
+
+
+def shipping_backlog(
+    spark: SparkSession, data_dir: str, overdue_days: int = sales.FAST_SHIPMENT_DAYS
+) -> DataFrame:
+    """Each country's orders that are placed but not yet shipped, day by day."""
+    return sales_movements.shipping_backlog(_orders(spark, data_dir), overdue_days)
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bike_orders")
