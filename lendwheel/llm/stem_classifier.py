@@ -12,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendwheel.llm.arrays import code_points, offsets_of, scramble, window_hashes
+from lendwheel.llm.arrays import code_points, offsets_of, scramble, text_portions
 from lendwheel.llm.character_model import BOUNDARY, symbols_of
+from lendwheel.llm.super_kmers import phrase_hashes
 from lendwheel.llm.words import SPACE, Words
+from lendwheel.llm.workers import BATCH_BYTES
 
 _STEM_LENGTHS = range(3, 13)
 # A telling stem is taken to be so many times as frequent under the label, and this rare.
@@ -23,7 +25,7 @@ _LEAST_WEIGHT = 0.05
 _SMOOTHING_WORDS = 50
 _FOLDS = 10
 _RIDGE = 0.1
-_COPY_SHINGLE_WORDS, _COPY_SKETCH_SIZE = 3, 8
+_COPY_WORDS, _COPY_SKETCH_SIZE = 3, 8
 
 
 class StemClassifier(NamedTuple):
@@ -36,12 +38,13 @@ class StemClassifier(NamedTuple):
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, base_rate: float) -> "StemClassifier":
         """Learn from ``plain_words`` texts, drawn from a corpus with that share of true labels."""
-        originals = ~_near_copies(Words(texts))
-        bags, labels = _Bags(texts.filter(originals)), labels[originals]
+        originals = ~_near_copies(texts)
+        texts, labels = texts.filter(originals), labels[originals]
         if labels.all() or not labels.any():
             constant = np.array([np.log(base_rate / (1 - base_rate)), 0, 0])
             return cls(pa.array([], pa.string()), np.zeros(0), constant)
 
+        bags = _Bags(texts)
         stems, features = _StemTree(bags.stems()), np.zeros((len(labels), 3))
         for fold in range(_FOLDS):
             held = np.arange(len(labels)) % _FOLDS == fold
@@ -77,12 +80,13 @@ class _Bags:
     """Which distinct words each text has, and how often."""
 
     def __init__(self, texts: pa.Array):
-        words = Words(texts)
-        coded = words.values.dictionary_encode()
-        pairs, repeats = np.unique(words.text_of << 32 | coded.indices.to_numpy(), return_counts=True)
-        self.vocabulary = coded.dictionary.cast(pa.string())
-        self.text, self.word = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        self._repeats, self._lengths = repeats.astype(np.int32), words.counts
+        parts = (_count_words(texts[part], part.start) for part in text_portions(texts, BATCH_BYTES))
+        vocabularies, words, *figures = zip(*parts, strict=True)
+        self.text, self._repeats, self._lengths = map(np.concatenate, figures)
+        merged = pa.concat_arrays(vocabularies).dictionary_encode()
+        numbers, firsts = merged.indices.to_numpy(), offsets_of(list(map(len, vocabularies)))
+        self.word = np.concatenate([numbers[first:][own] for first, own in zip(firsts, words)])
+        self.vocabulary = merged.dictionary.cast(pa.string())
 
     def stems(self) -> pa.Array:
         """The stems of the vocabulary, one length after the other. A space ends a whole word."""
@@ -128,6 +132,15 @@ class _StemTree:
         return counts
 
 
+def _count_words(texts: pa.Array, first_text: int) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
+    """A vocabulary, the word, text and count of each pair that occurs, and the texts' lengths."""
+    words = Words(texts)
+    coded = words.values.dictionary_encode()
+    pairs, repeats = np.unique(words.text_of << 32 | coded.indices.to_numpy(), return_counts=True)
+    figures = pairs, (pairs >> 32) + first_text, repeats, words.counts
+    return coded.dictionary, *(figure.astype(np.int32) for figure in figures)
+
+
 def _stem_weights(
     bags: _Bags, stems: _StemTree, positive: np.ndarray, negative: np.ndarray
 ) -> np.ndarray:
@@ -146,17 +159,18 @@ def _stem_weights(
     return np.where(weights < _LEAST_WEIGHT, 0, weights)
 
 
-def _near_copies(words: Words) -> np.ndarray:
+def _near_copies(texts: pa.Array) -> np.ndarray:
     """Texts that mostly repeat earlier ones. They would make their every rare word look telling."""
-    counts = words.window_counts(_COPY_SHINGLE_WORDS)
-    shingles = window_hashes(scramble(words.ids()), _COPY_SHINGLE_WORDS)
-    hashes, texts = shingles[words.windows(_COPY_SHINGLE_WORDS)], np.flatnonzero(counts)
-    seen_before = np.zeros(len(counts), int)
-    for _ in range(_COPY_SKETCH_SIZE):
-        hashes = scramble(hashes)
-        least = np.minimum.reduceat(hashes, offsets_of(counts)[texts])
-        seen_before[np.delete(texts, np.unique(least, return_index=True)[1])] += 1
-    return 2 * seen_before > _COPY_SKETCH_SIZE
+    sketches = np.tile(np.arange(len(texts), dtype=np.uint64), (_COPY_SKETCH_SIZE, 1))
+    for part in text_portions(texts, BATCH_BYTES):
+        words = Words(texts[part])
+        counts = words.window_counts(_COPY_WORDS)
+        hashes = phrase_hashes(*words.spaced(), _COPY_WORDS)[words.windows(_COPY_WORDS)]
+        for sketch in sketches[:, part]:
+            hashes = scramble(hashes)
+            sketch[counts > 0] = np.minimum.reduceat(hashes, offsets_of(counts[counts > 0])[:-1])
+    firsts = np.concatenate([np.unique(sketch, return_index=True)[1] for sketch in sketches])
+    return 2 * np.bincount(firsts, minlength=len(texts)) < _COPY_SKETCH_SIZE
 
 
 def _logistic_fit(features: np.ndarray, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
