@@ -54,7 +54,9 @@ def attach(rows: DataFrame, key: Column, facts: DataFrame) -> tuple[DataFrame, C
     the column of that fact, which is null without a match.
     """
     their_key, fact = unused_name(rows, "key"), unused_name(rows, "facts")
-    return rows.join(facts.toDF(their_key, fact), key == F.col(their_key), "left"), F.col(fact)
+    # Facts grow with the corpus, and their files understate them many times over: no broadcast.
+    renamed = facts.toDF(their_key, fact).hint("merge")
+    return rows.join(renamed, key == F.col(their_key), "left"), F.col(fact)
 
 
 def document_key() -> Column:

@@ -44,7 +44,7 @@ def extract_main_text(
     figures = F.collect_set(F.struct("node", *NodeFigures._fields)).alias("figures")
     per_page = look_up(visits, shared, "node", "page").dropna().groupBy("page").agg(figures)
 
-    joined, found = attach(pages, _page_key(), per_page)
+    joined, found = attach(pages, _page_key(), staged(per_page))
     prune = partial(_main_texts, threshold=threshold, trust_markup=trust_markup)
     extract = row_function(pages.sparkSession, prune, "text string")
     return with_fields(pages, extract("html", "url", found), joined)
