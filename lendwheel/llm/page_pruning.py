@@ -37,11 +37,12 @@ def main_text(
     peaks = _peak_importance(branches, tree, site_pages, plain, linked)
     cutoff = threshold * peaks[branches[0]]
     branches = _below(branches[0], (each for each in branches if peaks[each] >= cutoff))
-    if trust_markup and not branches[0].markup.article:
-        branches = _below(_titled_content(branches, plain), branches)
+    if trust_markup and not branches[0].markup.label.startswith("article"):
+        branches = _below(_story(branches, plain), branches)
 
     kept = set(branches)
-    return " ".join("".join(run.text for run in page.runs if run is BREAK or run.branch in kept).split())
+    text = "".join(run.text for run in page.runs if run is BREAK or run.branch in kept)
+    return " ".join(text.split())
 
 
 def _peak_importance(
@@ -76,7 +77,8 @@ def _declared_content(branches: list[Branch], plain: Counter[Branch]) -> list[Br
     root, sizes, titles = branches[0], _totals(branches, plain), _titles(branches)
 
     def is_furniture(branch: Branch) -> bool:
-        wraps_page = 2 * sizes[branch] > sizes[root] and (titles[branch] or not titles[root])
+        share = sizes[branch] / max(sizes[root], 1)
+        wraps_page = share > 0.5 if titles[branch] else share > 0.9 and not titles[root]
         return branch.markup.furniture or (branch.markup.suspect and not wraps_page)
 
     branches = _below(root, (each for each in branches if not is_furniture(each)))
@@ -89,12 +91,25 @@ def _declared_content(branches: list[Branch], plain: Counter[Branch]) -> list[Br
     return _below(largest if titles[largest] or 3 * sizes[largest] >= sizes[root] else root, branches)
 
 
-def _titled_content(branches: list[Branch], plain: Counter[Branch]) -> Branch:
-    """The smallest branch with the title and most of the text, unless a like sibling continues it."""
+def _story(branches: list[Branch], plain: Counter[Branch]) -> Branch:
+    """The smallest branch with the title and the longest text, unless a like sibling continues it.
+
+    That leaves out readers' comments, which are as particular to a page as its article. Without a
+    title, the branch must hold two thirds of all text.
+    """
     root, sizes, titles = branches[0], _totals(branches, plain), _titles(branches)
-    alike = Counter((each.parent, each.markup.label) for each in branches)
-    holders = (each for each in reversed(branches) if titles[each] and 2 * sizes[each] > sizes[root])
-    return next((each for each in holders if alike[each.parent, each.markup.label] == 1), root)
+
+    def kind(branch: Branch) -> tuple:
+        return branch.parent, branch.markup.label, 2 * plain[branch] > sizes[branch]
+
+    def is_whole(branch: Branch) -> bool:
+        complete = titles[branch] if titles[root] else 3 * sizes[branch] > 2 * sizes[root]
+        return branch is root or (complete and kinds[kind(branch)] == 1)
+
+    kinds, story = Counter(map(kind, branches)), max(branches, key=plain.__getitem__)
+    while not is_whole(story):
+        story = story.parent
+    return story
 
 
 def _below(top: Branch, candidates: Iterable[Branch]) -> list[Branch]:

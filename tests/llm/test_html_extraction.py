@@ -22,14 +22,17 @@ SINGLE_PAGES = {
     "<p>one<p>two<br>three</p>\n\t<ul><li>four<li>five</ul>six": "one two three four five six",
     "<title>T</title><script>a='</p>'</SCRIPT><!-- <p>x --><p title='a>b'>y</b></div><style>z": "y",
     "<header><h1>Site</h1></header><nav>Menu</nav><main><article><header><h1>Head</h1></header>"
-    "<p>Body <a href=x>link</a> text<span class='ad'>Buy</span></p><form>Mail <button>Go</button></form>"
+    "<p>Body <a href=x>link</a> text<span class='ad'>Buy</span></p>"
+    "<form>Mail <button>Go</button></form>"
     "<section id=comments><article>Nice</article></section></article><aside>More</aside></main>"
     "<div class='cookie-notice'>OK?</div><footer>Foot</footer>": "Head Body link text",
     f"<form><div class='layout sidebar-left'><div class=a><h1>Head</h1><p>{STORY}</p></div>"
     "<div class=b><p>A reader's remark</p></div><div hidden>x</div></div></form>": f"Head {STORY}",
     f"<div><a href=1>Home</a> | <a href=2>News</a></div><div>{STORY}</div>": STORY,
+    f"<div><h1>Head</h1>{STORY}</div><div>{'<div>I agree</div>' * 99}</div>": f"Head {STORY}",
+    f"<section><h1>Head</h1>{STORY}</section><section>End</section>": f"Head {STORY} End",
     "<article><h1></h1></article><div class=ad>Buy</div>": "",
-    "<div>" * 20_000 + "deep &#" + "1" * 5_000: "deep �",
+    "<div>" * 20_000 + "deep &#" + "1" * 5_000: "deep \ufffd",
 }
 
 
@@ -37,7 +40,8 @@ def unlabelled_page(article, number):
     """A template whose markup gives nothing away."""
     return (
         f"<div><div>Home News About</div><div>Page {number} of our fine site</div></div>"
-        f"<div><div><p>{article}</p><p>Thanks for reading.</p></div><div>{prose(80, number % 2)}</div></div>"
+        f"<div><div><p>{article}</p><p>Thanks for reading.</p></div>"
+        f"<div>{prose(80, number % 2)}</div></div>"
         "<div>All rights reserved</div>"
     )
 
