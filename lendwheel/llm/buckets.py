@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from lendwheel.llm.arrays import runs
 from lendwheel.llm.workers import Batches, whole_groups
@@ -17,9 +17,10 @@ from lendwheel.session import shuffle_partitions
 BUCKETS_PER_PARTITION = 16
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets, which grows with ``spark.sql.shuffle.partitions``."""
-    return shuffle_partitions(spark) * BUCKETS_PER_PARTITION
+def bucket_count(documents: DataFrame) -> int:
+    """The number of buckets. It follows the input, so few shuffle partitions cost no memory."""
+    partitions = max(shuffle_partitions(documents.sparkSession), documents.rdd.getNumPartitions())
+    return partitions * BUCKETS_PER_PARTITION
 
 
 def sort_into_buckets(hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -28,7 +28,7 @@ def candidate_groups(documents: DataFrame, similarity: LineSimilarity) -> DataFr
     A group of up to ``SMALL_GROUP`` lines is named after its members, so that all bands which find
     the same lines make one group. A larger one is named after its band key and marked ``large``.
     """
-    buckets = bucket_count(documents.sparkSession)
+    buckets = bucket_count(documents)
     sign = partial(_band_parcels, similarity=similarity, buckets=buckets)
     parcels = map_batches(documents.select("text"), sign, "bucket int, large boolean, entries binary")
     return map_batches(grouped(parcels, "bucket"), _groups, "group long, digest long, large boolean")

@@ -64,7 +64,7 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORD
     """
     spark, texts = documents.sparkSession, keyed_texts(documents)
     common = spark.sparkContext.broadcast(_common_phrases(texts, window_words))
-    buckets = bucket_count(spark)
+    buckets = bucket_count(documents)
 
     def send(batches: Batches) -> Iterator[Columns]:
         minimisers = Minimisers(window_words, common.value)

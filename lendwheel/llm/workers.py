@@ -1,6 +1,7 @@
 """Running vectorised Python on the executors, over batches of a bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
@@ -20,6 +21,7 @@ from lendwheel.storage.scratch import scratch_folder
 # Working arrays take some tens of bytes for each byte of text.
 BATCH_BYTES = 2 * 2**20
 _ARCHIVE = "lendwheel-library.zip"
+_SHIPPING = threading.Lock()
 
 type Columns = Mapping[str, object]
 type Batches = Iterator[pa.RecordBatch]
@@ -27,16 +29,11 @@ type Batches = Iterator[pa.RecordBatch]
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    package, content = Path(lendwheel.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in package.rglob("*.py"):
-            archive.write(module, module.relative_to(package.parent))
-    location = child(scratch_folder(spark, "library"), _ARCHIVE)
-    Location(spark, location).write(content.getvalue())
-    context.addPyFile(location)
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
+            location = child(scratch_folder(spark, "library"), _ARCHIVE)
+            Location(spark, location).write(_library_archive())
+            spark.sparkContext.addPyFile(location)
 
 
 def row_function(
@@ -94,6 +91,14 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield pa.concat_batches(held)
 
 
+def _library_archive() -> bytes:
+    package, content = Path(lendwheel.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
+
+
 def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [pa.array(columns[field.name], field.type) for field in schema]
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
