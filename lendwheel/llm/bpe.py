@@ -28,6 +28,7 @@ from lendwheel.llm.workers import Columns, row_function
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The first bytes of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 _ENCODED = "ids binary, n_tokens long"
 
 
@@ -71,7 +72,7 @@ class _Codec:
     def __init__(self, rank_file_content: bytes):
         ranks = parse_ranks(rank_file_content)
         tokens = {rank: token for token, rank in ranks.items()}
-        by_id = [tokens.get(rank, "\N{REPLACEMENT CHARACTER}".encode()) for rank in range(max(tokens) + 2)]
+        by_id = [tokens.get(rank, _UNKNOWN) for rank in range(max(tokens) + 2)]
         self._tokens = pa.array(by_id, pa.large_binary())
         # This engine knows the same Unicode version as tiktoken's, so they agree on every letter.
         self._split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
@@ -102,8 +103,8 @@ class _Codec:
         self, packed_ids: pa.Array, starts: pa.Array, ends: pa.Array, replacements: pa.Array
     ) -> Columns:
         ids = (np.frombuffer(each or b"", TOKEN_ID) for each in packed_ids.to_pylist())
-        spliced = map(self._splice, ids, starts.to_pylist(), ends.to_pylist(), strings(replacements))
-        edited = list(spliced)
+        edits = starts.to_pylist(), ends.to_pylist(), strings(replacements)
+        edited = list(map(self._splice, ids, *edits))
         return {"ids": [each.tobytes() for each in edited], "n_tokens": list(map(len, edited))}
 
     def _splice(self, ids: np.ndarray, start: int | None, end: int | None, new: str) -> np.ndarray:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain, groupby, pairwise
-from operator import itemgetter
+from operator import itemgetter, ne
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def format_conversations(
     template: ChatTemplate | None = None,
     part_turns: int = PART_TURNS,
 ) -> DataFrame:
-    """One row per conversation of ``turns``, which has ``conv_id``, ``turn``, ``role`` and ``text``.
+    """One row per conversation of turns with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row has the rendered ``text``, the repaired ``roles``, the character ranges of the assistant's
     own words as ``assistant_spans``, and the number and cost of the repairs. A conversation of over
@@ -120,18 +120,20 @@ def _cut(turns: DataFrame, costs: RepairCosts, part_turns: int) -> DataFrame:
 
     def summarise(records: list[Record]) -> Iterator[Record]:
         steps = [costs.steps[record["role"]] for record in records]
-        table = [[cheapest_path(enter, steps, only(leave))[0] for leave in STATES] for enter in STATES]
+        table = [
+            [cheapest_path(enter, steps, only(leave))[0] for leave in STATES] for enter in STATES
+        ]
         yield records[0] | {"step": table}
 
     def connect(records: list[Record]) -> Iterator[Record]:
         _, states = cheapest_path(START, [each["step"] for each in records], costs.closing_costs)
-        for record, (enter, leave) in zip(records, pairwise([START, *states[:-1], None]), strict=True):
+        borders = pairwise([START, *states[:-1], None])
+        for record, (enter, leave) in zip(records, borders, strict=True):
             yield record | {"enter": enter, "leave": leave}
 
     keys = "chat struct<conv_id: long>, part long"
-    steps = _map_groups(
-        parted.drop("text"), ["chat", "part"], _ORDER, summarise, f"{keys}, step array<array<double>>"
-    )
+    step_fields = f"{keys}, step array<array<double>>"
+    steps = _map_groups(parted.drop("text"), ["chat", "part"], _ORDER, summarise, step_fields)
     states = _map_groups(steps, ["chat"], ["part"], connect, f"{keys}, enter int, leave int")
     return parted.join(states, ["chat", "part"])
 
@@ -140,7 +142,8 @@ def _render(records: list[Record], costs: RepairCosts, template: ChatTemplate) -
     turns = list(dict.fromkeys(map(itemgetter("turn", "role", "text"), records)))
     chat, part, state, leave = itemgetter("chat", "part", "enter", "leave")(records[0])
     end_costs = costs.closing_costs if leave is None else only(leave)
-    cost, given = cheapest_path(state, [costs.steps[role] for _, role, _ in turns], end_costs)
+    claimed = [role for _, role, _ in turns]
+    cost, given = cheapest_path(state, [costs.steps[role] for role in claimed], end_costs)
 
     page, roles, spans, merged = io.StringIO(), [], [], 0
 
@@ -169,7 +172,7 @@ def _render(records: list[Record], costs: RepairCosts, template: ChatTemplate) -
         "roles": roles,
         "assistant_spans": spans,
         "n_merged": merged,
-        "n_relabelled": sum(claimed != role for (_, claimed, _), role in zip(turns, given, strict=True)),
+        "n_relabelled": sum(map(ne, claimed, given)),
         "n_inserted": len(roles) + merged - len(turns),
         "repair_cost": cost,
     }

@@ -60,7 +60,9 @@ class Deobfuscator:
         self._kinds = np.where(symbols == BOUNDARY, 0, _LETTER).astype(np.uint8)
         for kind, characters in ((_LOOKALIKE, LOOKALIKES), (_SPACER, SPACERS), (_SPACE, " ")):
             self._kinds[list(map(ord, characters))] = kind
-        self._symbol_of = {chr(code): symbol for code, symbol in enumerate(symbols.tolist()) if symbol}
+        self._symbol_of = {
+            chr(code): symbol for code, symbol in enumerate(symbols.tolist()) if symbol
+        }
         self._remembered = lru_cache(_REMEMBERED_FRAGMENTS)(self._decode)
 
     def restore(self, texts: list[str]) -> list[str]:

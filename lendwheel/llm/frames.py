@@ -1,6 +1,6 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def grouped(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """The rows with those of each ``key`` next to each other in one partition, in that ``order``."""
+    """The rows with those of each ``key`` together in one partition, in that ``order``."""
     return rows.repartition(key).sortWithinPartitions(key, *order)
 
 

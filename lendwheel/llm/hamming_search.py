@@ -50,7 +50,7 @@ def nearest_codes(
     """Each query's ``k`` nearest rows: ``query_id``, ``rank`` from 1, ``vec_id`` and ``distance``.
 
     Both tables have ``vec_id`` and the binary ``code``; other columns are ignored. The distance
-    counts differing bits, and ties go to the smaller id. A query that is in the corpus finds itself.
+    counts differing bits, and ties go to the smaller id. A query from the corpus finds itself.
 
     Only codes of one length are compared, and a query gets fewer rows if there are fewer. Rows with
     a null id, or a null or empty code, take no part. Repeated rows count once, and an id with

@@ -72,7 +72,11 @@ def _merge(outlines: DataFrame) -> DataFrame:
         visits.groupBy("node", "style")
         .count()
         .groupBy("node")
-        .agg(F.sum(count).alias("pages"), F.count("*").alias("styles"), entropy.alias("style_entropy"))
+        .agg(
+            F.sum(count).alias("pages"),
+            F.count("*").alias("styles"),
+            entropy.alias("style_entropy"),
+        )
     )
     # A run that n pages have, each once, is spread with an entropy of log n.
     weight = F.col("size") * count
@@ -98,7 +102,7 @@ def _outline(page: PageTree) -> list[tuple]:
     """Each branch's node, with hashes of its layout and of its runs of text."""
     runs = defaultdict(dict)
     for run in page.runs:
-        # Dates and counters make a template's text differ from page to page, so digits are left out.
+        # Dates and counters make a template differ from page to page, so digits are left out.
         if text := run.text.encode().translate(None, b"0123456789").strip():
             runs[run.branch][stable_hash(text)] = len(text)
     return [
@@ -111,8 +115,10 @@ def _main_texts(
     htmls: pa.Array, urls: pa.Array, figures: pa.Array, threshold: float, trust_markup: bool
 ) -> Columns:
     pages = map(_parse, strings(htmls), strings(urls))
-    trees = (
-        {each.pop("node"): NodeFigures(**each) for each in nodes or ()} for nodes in figures.to_pylist()
-    )
+    trees = map(_by_node, figures.to_pylist())
     prune = partial(main_text, threshold=threshold, trust_markup=trust_markup)
     return {"text": list(map(prune, pages, trees))}
+
+
+def _by_node(figures: list[dict] | None) -> dict[int, NodeFigures]:
+    return {each.pop("node"): NodeFigures(**each) for each in figures or ()}

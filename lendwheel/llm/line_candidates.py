@@ -18,6 +18,8 @@ from lendwheel.llm.workers import Batches, Columns, bounded, map_batches
 # The seed of Spark's xxhash64, so that a line has the same digest here and there.
 _DIGEST_SEED = 42
 _ENTRY = np.dtype([("key", np.uint64), ("digest", np.uint64)])
+_PARCEL_FIELDS = "bucket int, large boolean, entries binary"
+_GROUP_FIELDS = "group long, digest long, large boolean"
 _BATCH_BYTES = 8 * 2**20
 SMALL_GROUP = 16
 
@@ -30,8 +32,8 @@ def candidate_groups(documents: DataFrame, similarity: LineSimilarity) -> DataFr
     """
     buckets = bucket_count(documents)
     sign = partial(_band_parcels, similarity=similarity, buckets=buckets)
-    parcels = map_batches(documents.select("text"), sign, "bucket int, large boolean, entries binary")
-    return map_batches(grouped(parcels, "bucket"), _groups, "group long, digest long, large boolean")
+    parcels = map_batches(documents.select("text"), sign, _PARCEL_FIELDS)
+    return map_batches(grouped(parcels, "bucket"), _groups, _GROUP_FIELDS)
 
 
 def _band_parcels(batches: Batches, similarity: LineSimilarity, buckets: int) -> Iterator[Columns]:

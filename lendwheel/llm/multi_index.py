@@ -32,7 +32,7 @@ class MultiIndex:
         ]
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, the positions of its k nearest codes and their distances, nearest first."""
+        """The positions of each query's k nearest codes and their distances, nearest first."""
         count, keys, words = len(self._rows), self._keys(queries), _as_words(queries)
         # A find is held as distance * count + row. The first ones are beyond any real distance.
         best = np.tile((self._bits + 1) * count + np.arange(self._k), (len(queries), 1))
@@ -47,10 +47,11 @@ class MultiIndex:
         return self._rows[best % count], best // count
 
     def _keys(self, codes: np.ndarray) -> list[np.ndarray]:
-        return [
-            sum((codes[:, bit // 8] >> bit % 8 & 1).astype(np.int32) << at for at, bit in enumerate(bits))
-            for bits in map(np.ndarray.tolist, self._segments)
-        ]
+        def bit(at: int) -> np.ndarray:
+            return (codes[:, at // 8] >> at % 8 & 1).astype(np.int32)
+
+        segments = map(np.ndarray.tolist, self._segments)
+        return [sum(bit(at) << (at - bits[0]) for at in bits) for bits in segments]
 
     def _probe(
         self, table: int, radius: int, keys: np.ndarray, queries: np.ndarray
@@ -60,7 +61,8 @@ class MultiIndex:
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(offsets) - 1)) == radius)
         for some in portions(np.full(len(queries), len(flips)), _LOOKUPS_AT_ONCE):
             slots = (keys[queries[some], None] ^ flips).ravel()
-            asking, sizes = np.repeat(queries[some], len(flips)), offsets[slots + 1] - offsets[slots]
+            asking = np.repeat(queries[some], len(flips))
+            sizes = offsets[slots + 1] - offsets[slots]
             for part in portions(sizes, _LOOKUPS_AT_ONCE):
                 found = rows[ranges(offsets[slots[part]], sizes[part])]
                 yield np.repeat(asking[part], sizes[part]), found

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwheel.llm.frames import staged, with_fields
+from lendwheel.llm.frames import staged
 from lendwheel.llm.packing_plan import Placement, plan_packing
 from lendwheel.relational.rows import literal_table
 from lendwheel.session import shuffle_partitions
@@ -35,7 +35,9 @@ def pack_pieces(
     spark = pieces.sparkSession
     lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(spark)))
     size = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    stored = staged(pieces.select(F.struct("*").alias("row"), size.alias("size"), lane.alias("lane")))
+    stored = staged(
+        pieces.select(F.struct("*").alias("row"), size.alias("size"), lane.alias("lane"))
+    )
 
     counts = dict(stored.where(F.col("size") > 0).groupBy("size").count().collect())
     placements = plan_packing(counts, capacity, groups, large_share)
@@ -51,17 +53,13 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids``, and its pieces' ``doc_ids``, ``offsets``."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(in_order.alias("ids"))
-    parts = F.col("ids")
-    return with_fields(
-        sequences,
-        F.struct(
-            F.aggregate(parts.ids, F.lit(b""), lambda head, tail: F.concat(head, tail)).alias("ids"),
-            parts.doc_id.alias("doc_ids"),
-            parts.offset.alias("offsets"),
-        ),
+    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate(pieces.ids, F.lit(b""), lambda head, tail: F.concat(head, tail))
+    return (
+        packed.dropna(subset="sequence_id")
+        .groupBy("sequence_id")
+        .agg(ids.alias("ids"), pieces.doc_id.alias("doc_ids"), pieces.offset.alias("offsets"))
     )
 
 

@@ -17,7 +17,7 @@ _NOISE = 1e-9
 
 
 class Placement(NamedTuple):
-    """Each of some consecutive sequences takes ``copies`` pieces of a length, from ``offset`` on."""
+    """Consecutive sequences that each take ``copies`` pieces of a length, from ``offset`` on."""
 
     length: int
     first_sequence: int

@@ -27,7 +27,7 @@ class NodeFigures(NamedTuple):
 def main_text(
     page: PageTree, tree: Mapping[int, NodeFigures], threshold: float, trust_markup: bool
 ) -> str:
-    """The text of the branches whose importance reaches ``threshold`` times that of the best one."""
+    """The text of the branches whose importance reaches ``threshold`` times the greatest."""
     plain, linked = Counter(), Counter()
     for run in page.runs:
         (linked if run.linked else plain)[run.branch] += len(run.text.strip())
@@ -83,12 +83,15 @@ def _declared_content(branches: list[Branch], plain: Counter[Branch]) -> list[Br
 
     branches = _below(root, (each for each in branches if not is_furniture(each)))
     sizes, titles = _totals(branches, plain), _titles(branches)
-    articles = [each for each in branches if each.markup.article and (titles[each] or not titles[root])]
+    articles = [
+        each for each in branches if each.markup.article and (titles[each] or not titles[root])
+    ]
     # Of articles within one another, such as <main> and <article>, the inner one is meant.
     nested = _totals(branches, Counter(articles))
     innermost = [each for each in articles if nested[each] == 1]
     largest = max(innermost, key=sizes.__getitem__, default=root)
-    return _below(largest if titles[largest] or 3 * sizes[largest] >= sizes[root] else root, branches)
+    is_the_story = titles[largest] or 3 * sizes[largest] >= sizes[root]
+    return _below(largest if is_the_story else root, branches)
 
 
 def _story(branches: list[Branch], plain: Counter[Branch]) -> Branch:

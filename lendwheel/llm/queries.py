@@ -51,7 +51,9 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def bpe_round_trip(

@@ -80,14 +80,16 @@ class RepairCosts:
         options = [
             Bridge(self.insert * len(filler), False, filler)
             for filler in fillers
-            if all(later in FOLLOWERS[earlier] for earlier, later in pairwise((state, *filler, role)))
+            if all(
+                later in FOLLOWERS[earlier] for earlier, later in pairwise((state, *filler, role))
+            )
         ]
         merge_cost = self.merge if state == role != START else math.inf
         return min([*options, Bridge(merge_cost, True, ())])
 
 
 def cheapest_path(start: int, steps: Sequence[Step], end_costs: Costs) -> tuple[float, list[int]]:
-    """The least total cost, and the state after each step. Ties go to the earlier of the ``ROLES``."""
+    """The least total cost, and the state after each step. Ties go to the earlier role."""
     remaining = [end_costs]
     for step in reversed(steps):
         remaining.append([min(map(add, costs, remaining[-1])) for costs in step])

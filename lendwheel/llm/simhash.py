@@ -122,7 +122,10 @@ def _finer_masks(masks: list[int], parts: int) -> Column:
     for mask in masks:
         open_bits = np.array([bit for bit in range(BITS) if not mask >> bit & 1])
         finer = (mask | int(np.sum(1 << part)) for part in np.array_split(open_bits, parts))
-        entries += [F.lit(mask).cast("long"), F.array(*(F.lit(each).cast("long") for each in finer))]
+        entries += [
+            F.lit(mask).cast("long"),
+            F.array(*(F.lit(each).cast("long") for each in finer)),
+        ]
     return F.create_map(*entries)[F.col("fixed_bits")]
 
 
@@ -149,7 +152,9 @@ def _majority_bits(texts: pa.Array, width: int) -> np.ndarray:
     text, first = owners(shingles), ranges(words.first[:-1], shingles)
     ends = offsets[np.minimum(first + width, words.first[text + 1])] - 1
     spans = zip(offsets[first].tolist(), ends.tolist(), strict=True)
-    hashes = np.array([xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in spans], "<u8")
+    hashes = np.array(
+        [xxh64_intdigest(joined[start:end], HASH_SEED) for start, end in spans], "<u8"
+    )
 
     # Counting byte values takes an eighth of the steps of counting bits.
     votes = [

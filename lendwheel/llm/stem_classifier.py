@@ -80,7 +80,9 @@ class _Bags:
     """Which distinct words each text has, and how often."""
 
     def __init__(self, texts: pa.Array):
-        parts = (_count_words(texts[part], part.start) for part in text_portions(texts, BATCH_BYTES))
+        parts = (
+            _count_words(texts[part], part.start) for part in text_portions(texts, BATCH_BYTES)
+        )
         vocabularies, words, *figures = zip(*parts, strict=True)
         self.text, self._repeats, self._lengths = map(np.concatenate, figures)
         merged = pa.concat_arrays(vocabularies).dictionary_encode()
@@ -124,7 +126,9 @@ class _StemTree:
 
         A stem must earn its generality: "worthless" alone makes neither "wor" nor "work" telling.
         """
-        counts = np.array([np.bincount(self._stems, n[self._words]) for n in (word_hits, word_misses)])
+        counts = np.array(
+            [np.bincount(self._stems, n[self._words]) for n in (word_hits, word_misses)]
+        )
         with_hits = np.flatnonzero(counts[0, self._longer])
         ranked = with_hits[np.argsort(-counts[0, self._longer[with_hits]], kind="stable")]
         leading = ranked[np.unique(self._shorter[ranked], return_index=True)[1]]

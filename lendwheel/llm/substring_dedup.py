@@ -151,7 +151,7 @@ def _contested(headers: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _later_windows(headers: np.ndarray, strings: pa.Array, window_words: int) -> Columns:
-    """Sort all windows as sequences of word numbers, and report those not in their first document."""
+    """Sort all windows as sequences of word numbers, and report the later copies."""
     words = Words(strings)
     starts = words.windows(window_words)
     kmer = words.text_of[starts]

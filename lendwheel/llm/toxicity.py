@@ -79,7 +79,10 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(rows, row_function(rows.sparkSession, score, "score double")("text"))
 
 
-def _sample(documents: DataFrame, verdicts: DataFrame, most_rows: int, most_bytes: int) -> DataFrame:
+def _sample(
+    documents: DataFrame, verdicts: DataFrame, most_rows: int, most_bytes: int
+) -> DataFrame:
+    """The first documents of each label by lot. Both broadcasts have ``most_rows`` per label."""
     drawn = verdicts.withColumn("draw", F.xxhash64("doc_id"))
     toxic, clean = (
         drawn.where(F.col("toxic") == label).orderBy("draw").limit(most_rows)
@@ -90,8 +93,9 @@ def _sample(documents: DataFrame, verdicts: DataFrame, most_rows: int, most_byte
 
     sizes = chosen.groupBy("toxic", "draw").agg(F.sum("bytes").alias("bytes"))
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-    fitting = sizes.where(F.col("bytes") <= most_bytes).withColumn("bytes", so_far)
-    return chosen.join(F.broadcast(fitting.where(F.col("bytes") <= most_bytes)), "draw", "left_semi")
+    fits = F.col("bytes") <= most_bytes
+    fitting = sizes.where(fits).withColumn("bytes", so_far).where(fits)
+    return chosen.join(F.broadcast(fitting), "draw", "left_semi")
 
 
 def _simplify(restored: pa.Array) -> Columns:

@@ -27,7 +27,8 @@ class BinaryTries:
         while len(inner := np.flatnonzero(np.subtract(*levels[-1]))):
             first, last = (bound[inner] for bound in levels[-1])
             candidates = forks[ranges(first, last - first)]
-            fork = np.maximum.reduceat(candidates, offsets_of(last - first)[:-1]) % 2**_POSITION_BITS
+            highest = np.maximum.reduceat(candidates, offsets_of(last - first)[:-1])
+            fork = highest % 2**_POSITION_BITS
             levels.append((_interleave(first, fork + 1), _interleave(fork, last)))
 
         first, last = map(np.concatenate, zip(*levels, strict=True))

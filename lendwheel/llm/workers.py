@@ -78,7 +78,7 @@ def bounded(batches: Batches, column: str, budget: int = BATCH_BYTES) -> Batches
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:
-    """Batches that are sorted by a non-null integer ``key``, cut again so that none parts a group."""
+    """Batches sorted by a non-null integer ``key``, cut again so that none parts a group."""
     held = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()

@@ -13,7 +13,7 @@ from lendwheel.llm.prefix_bpe import PrefixEncoder, parse_ranks
 from lendwheel.llm.token_memo import TokenMemo
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashes
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "the", "a", "é", "漢", "1", "!", "🙂"]
+FRAGMENTS = [*"  \n\t\u00a0\u2003'aé漢1!🙂", "'s", "the"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.tiktoken"])
@@ -59,7 +59,8 @@ def test_every_character_splits_as_in_the_library(spark, tokenizer_dir):
 
 def test_the_table_encodes_every_prefix_as_bytes_come_and_go(ranks_file):
     encode = library_encoder(ranks_file, "(?s).+")
-    encoder, text = PrefixEncoder(parse_ranks(Path(ranks_file).read_bytes())), "thethereaaaaandining"
+    encoder = PrefixEncoder(parse_ranks(Path(ranks_file).read_bytes()))
+    text = "thethereaaaaandining"
     for size in range(1, len(text) + 1):
         encoder.append(text[size - 1].encode())
         assert encoder.ids() == encode(text[:size])
@@ -82,7 +83,8 @@ def test_an_edit_gives_the_encoding_of_the_edited_text(spark, ranks_file):
 
 def test_null_and_unknown_ids(spark, ranks_file):
     rows = table(spark, [(None,), (packed([4_000_000_000]),)], "ids binary")
-    assert sorted(row.decoded for row in decode_ids(rows, ranks_file).collect()) == [b"", "\ufffd".encode()]
+    decoded = decode_ids(rows, ranks_file).collect()
+    assert sorted(row.decoded for row in decoded) == [b"", "\ufffd".encode()]
     assert encode_texts(documents(spark, []), ranks_file).collect() == []
 
 
@@ -100,7 +102,11 @@ def test_the_memo_stays_right_while_it_forgets():
 def test_the_round_trip_of_the_sample(spark, medium_data, sample_texts, tokenizer_dir):
     encode = library_encoder(f"{tokenizer_dir}/{queries.BYTE_RANKS}")
     expected = [
-        (doc_id, len(ids), *(hashlib.sha256(each).hexdigest() for each in (packed(ids), text.encode())))
+        (
+            doc_id,
+            len(ids),
+            *(hashlib.sha256(each).hexdigest() for each in (packed(ids), text.encode())),
+        )
         for doc_id, text in sample_texts
         for ids in [encode(text)]
     ]

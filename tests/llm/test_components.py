@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 
 import pyarrow as pa
 
@@ -12,7 +13,7 @@ from tests.support import largest_partition_share
 def test_chains_stars_and_tangles_that_span_partitions(spark):
     chance = random.Random(0)
     chain = chance.sample(range(-300, 300), 600)
-    links = list(zip(chain, chain[1:], strict=False)) + [(5_000, leaf) for leaf in range(1_000, 2_000)]
+    links = [*pairwise(chain), *((5_000, leaf) for leaf in range(1_000, 2_000))]
     links += [(chance.randrange(6_000, 7_000), chance.randrange(6_000, 7_000)) for _ in range(600)]
     roots = least_reachable({node for link in links for node in link}, links)
 

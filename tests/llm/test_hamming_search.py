@@ -22,9 +22,13 @@ def plain_search(asked, corpus, k):
             yield query_id, rank, vec_id, distance
 
 
-@pytest.mark.parametrize(("rows", "size", "k"), [(1, 1, 3), (300, 1, 7), (3_000, 8, 10), (200, 21, 1)])
+@pytest.mark.parametrize(
+    ("rows", "size", "k"), [(1, 1, 3), (300, 1, 7), (3_000, 8, 10), (200, 21, 1)]
+)
 def test_the_index_agrees_with_a_full_scan(rows, size, k):
-    codes, asked = np.vsplit(np.random.default_rng(0).integers(0, 256, (rows + 40, size), "u1"), [rows])
+    codes, asked = np.vsplit(
+        np.random.default_rng(0).integers(0, 256, (rows + 40, size), "u1"), [rows]
+    )
     distances = np.bitwise_count(asked[:, None] ^ codes).sum(axis=2)
     found, found_distances = MultiIndex(codes, k).search(asked)
     assert np.array_equal(found, np.argsort(distances, axis=1, kind="stable")[:, :k])
@@ -46,7 +50,7 @@ def test_shards_and_blocks_with_a_hot_code_and_odd_rows(spark):
 def test_sign_codes_of_odd_vectors(spark):
     vectors = [None, [], [1.0, -1.0, None, math.nan, 0.0, 2.0, -0.0, 3.0, 4.0]]
     rows = table(spark, enumerate(vectors), "at int, vector array<float>").orderBy("at")
-    assert [code for (code,) in rows.select(sign_code("vector")).collect()] == [None, None, b"\x85\x80"]
+    assert rows.select(sign_code("vector")).collect() == [(None,), (None,), (b"\x85\x80",)]
 
 
 def test_the_sample_has_full_recall(spark, large_data):

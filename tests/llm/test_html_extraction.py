@@ -17,6 +17,7 @@ from tests.llm.support import prose, table, unordered, with_clashes
 
 FIELDS = "page_id long, url string, html string"
 STORY = prose(40, 1)
+SCRAPS = [*"<>/=\"' &x", "<p>", "<li>", "<div", "</div>", "<h1>", "<article>", "<nav>"]
 SINGLE_PAGES = {
     "plain &amp; <i>si</i>mple&#33; 1 < 2": "plain & simple! 1 < 2",
     "<p>one<p>two<br>three</p>\n\t<ul><li>four<li>five</ul>six": "one two three four five six",
@@ -52,7 +53,7 @@ def test_a_page_on_its_own(page):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &x", "<p>", "<li>", "<div", "</div>", "<h1>", "<article>", "<nav>"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_tidy_text(parts):
     text = main_text(PageTree("".join(parts), "host"), {}, 0.5, trust_markup=True)
     assert text == " ".join(text.split())
@@ -73,14 +74,22 @@ def test_entropy_alone_removes_the_template_of_a_host(spark, trust_markup):
 def test_the_figures_of_a_small_tree(spark):
     bodies = ["<p>a", "<p>b", "<p>c<p>d", "<p>e<p>f"]
     rows = [(at, "http://x.example", f"<div>same</div>{body}") for at, body in enumerate(bodies)]
-    template, body = sorted(row[1:] for row in site_style_tree(table(spark, rows, FIELDS)).collect())
+    template, body = sorted(
+        row[1:] for row in site_style_tree(table(spark, rows, FIELDS)).collect()
+    )
     assert template == pytest.approx((4, 1, 0, math.log(4)))
     assert body == pytest.approx((4, 2, math.log(2), 0))
 
 
 def test_odd_rows(spark):
     long_text = prose(50_000, 1)
-    rows = [(None, None, None), (1, "", ""), (2, None, "<p>x"), (2, None, "<p>x"), (3, "::", long_text)]
+    rows = [
+        (None, None, None),
+        (1, "", ""),
+        (2, None, "<p>x"),
+        (2, None, "<p>x"),
+        (3, "::", long_text),
+    ]
     result = extract_main_text(with_clashes(table(spark, rows, FIELDS), "page", "text", "_page"))
     expected = [(None, ""), (1, ""), (2, "x"), (2, "x"), (3, long_text)]
     assert unordered(result.select("page_id", "text").collect()) == unordered(expected)

@@ -44,7 +44,9 @@ def plain_dedup(rows, may_meet=lambda one, other: True):
     staying = set(least_reachable(places.values(), links).values())
     for doc_id, text in rows:
         lines = [] if text is None else text.split("\n")
-        left = [line for at, line in enumerate(lines) if (doc_id, at) in staying or not words_of(line)]
+        left = [
+            line for at, line in enumerate(lines) if (doc_id, at) in staying or not words_of(line)
+        ]
         yield doc_id, text and "\n".join(left), len(lines), len(lines) - len(left)
 
 

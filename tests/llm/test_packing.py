@@ -76,7 +76,11 @@ def test_a_plan_for_trillions_of_pieces_stays_small_and_tight():
     ("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_pieces_hold_the_tokenizers_own_ids(spark, tokenizer_dir, name, by_word):
-    rows = [*enumerate([*ODD_TEXTS, "a " * 15, "a " * 16, prose(20_000, 1)]), (None, "x"), (3, "one")]
+    rows = [
+        *enumerate([*ODD_TEXTS, "a " * 15, "a " * 16, prose(20_000, 1)]),
+        (None, "x"),
+        (3, "one"),
+    ]
     path = f"{tokenizer_dir}/{name}"
     pieces = token_pieces(with_clashes(documents(spark, rows), "ids"), path, 16, 1, by_word=by_word)
     assert unordered(pieces.collect()) == unordered(plain_pieces(rows, path, 16))
@@ -95,7 +99,9 @@ def test_the_sample_is_packed_within_a_sequence_of_the_least_possible(
 
 def test_repeated_and_unplaceable_pieces(spark):
     rows = [(1, 0, 4)] * 5 + [(None, None, 6), (2, 0, None), (3, 0, 11), (4, 0, 0)]
-    pieces = with_clashes(table(spark, rows, "doc_id long, piece int, length long"), "size", "offset")
+    pieces = with_clashes(
+        table(spark, rows, "doc_id long, piece int, length long"), "size", "offset"
+    )
     packed = pack_pieces(pieces, 10).collect()
     placed = [(row.sequence_id, row.offset, row.length) for row in packed if row.offset is not None]
     assert count_sequences(placed, 10) == 3

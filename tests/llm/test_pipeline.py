@@ -20,8 +20,12 @@ PLANTED = {
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
-    planted = table(spark, [(doc_id, text, None, "test", 0) for doc_id, text in PLANTED.items()], FIELDS)
-    docs = with_clashes(read_corpus_table(spark, small_data, "documents").union(planted), "score", "carried")
+    planted = table(
+        spark, [(doc_id, text, None, "test", 0) for doc_id, text in PLANTED.items()], FIELDS
+    )
+    docs = with_clashes(
+        read_corpus_table(spark, small_data, "documents").union(planted), "score", "carried"
+    )
     columns, left, dropped = docs.dtypes, PLANTED, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = staged(stage(spark, docs, small_data))
@@ -30,7 +34,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_data):
         left = {row.doc_id: row.text for row in rows}
         assert docs.dtypes == columns
 
-    assert dropped == {"toxicity": {-7}, "line_dedup": {-5}, "simhash_near_dedup": {-4, -1}, "substring_dedup": set()}
+    assert dropped == {
+        "toxicity": {-7},
+        "line_dedup": {-5},
+        "simhash_near_dedup": {-4, -1},
+        "substring_dedup": set(),
+    }
     assert left == {-9: STORY, -8: PLANTED[-8], -6: prose(40, 6), -3: prose(100, 7), -2: None}
     assert docs.where("NOT n_chars <=> length(text) OR score != 'mine'").isEmpty()
     packed = corpus_pipeline.pack(spark, docs, small_data).where("piece = 0")

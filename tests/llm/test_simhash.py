@@ -35,7 +35,9 @@ def close_pairs(values, distance):
 def plain_groups(rows):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 3]
-    return [(doc_id, prints[doc_id], root) for doc_id, root in least_reachable(prints, links).items()]
+    return [
+        (doc_id, prints[doc_id], root) for doc_id, root in least_reachable(prints, links).items()
+    ]
 
 
 def clustered_fingerprints(count):
@@ -55,7 +57,9 @@ def test_the_trie_join_finds_exactly_the_close_pairs_of_each_trie(distance):
         for one, other in tries.close_pairs(distance)
         for pair in zip(one.tolist(), other.tolist(), strict=True)
     ]
-    assert sorted(found) == sorted(pair for each in stretches for pair in close_pairs(each, distance))
+    assert sorted(found) == sorted(
+        pair for each in stretches for pair in close_pairs(each, distance)
+    )
 
 
 def test_parting_crowded_subtrees_loses_no_link(spark):

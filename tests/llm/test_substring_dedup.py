@@ -15,7 +15,9 @@ from tests.llm.support import ODD_TEXTS, documents, prose, unordered, with_clash
 
 def plain_dedup(rows, width):
     """Each row's id, word count, removed count and kept words, from a table of all windows."""
-    split = [(doc_id, math.inf if doc_id is None else doc_id, words_of(text)) for doc_id, text in rows]
+    split = [
+        (doc_id, math.inf if doc_id is None else doc_id, words_of(text)) for doc_id, text in rows
+    ]
     first = {}
     for _, rank, words in sorted(split, key=lambda each: each[1]):
         for at in range(len(words) - width + 1):
@@ -25,7 +27,8 @@ def plain_dedup(rows, width):
         for at in range(len(words) - width + 1):
             if first[" ".join(words[at : at + width])] < rank:
                 gone.update(range(at, at + width))
-        yield doc_id, len(words), len(gone), [word for at, word in enumerate(words) if at not in gone]
+        kept = [word for at, word in enumerate(words) if at not in gone]
+        yield doc_id, len(words), len(gone), kept
 
 
 def summary(result):
@@ -36,7 +39,9 @@ def summary(result):
 def test_texts_of_very_few_distinct_words(spark, width):
     chance = random.Random(width)
     words = ["a ", "b\n", "long-word-A-long-word\t ", "long-word-B-long-word "]
-    texts = ("".join(chance.choices(words, [9, 3, 1, 1], k=chance.randint(0, 80))) for _ in range(150))
+    texts = (
+        "".join(chance.choices(words, [9, 3, 1, 1], k=chance.randint(0, 80))) for _ in range(150)
+    )
     rows = [(chance.randrange(100), text) for text in texts]
     result = drop_repeated_passages(documents(spark, rows), width).collect()
     assert summary(result) == unordered(plain_dedup(rows, width))
@@ -44,10 +49,20 @@ def test_texts_of_very_few_distinct_words(spark, width):
 
 def test_odd_texts_and_a_passage_that_most_documents_share(spark):
     passage, long_text = prose(70, 1), prose(30_000, 2)
-    texts = [*ODD_TEXTS, long_text, long_text, "la " * 5_000, "la " * 3_000, prose(49, 1), prose(50, 1)]
+    texts = [
+        *ODD_TEXTS,
+        long_text,
+        long_text,
+        "la " * 5_000,
+        "la " * 3_000,
+        prose(49, 1),
+        prose(50, 1),
+    ]
     texts += [f"{prose(seed % 60, seed)} {passage} {prose(9, -seed)}" for seed in range(10, 400)]
     rows = [*enumerate(texts), (None, passage), (-1, prose(55, 3)), (-1, prose(55, 3))]
-    result = drop_repeated_passages(with_clashes(documents(spark, rows), "spans", "removed")).collect()
+    result = drop_repeated_passages(
+        with_clashes(documents(spark, rows), "spans", "removed")
+    ).collect()
     assert summary(result) == unordered(plain_dedup(rows, 50))
     assert {(row.spans, row.version) for row in result} == {("mine", "mine")}
     assert [row.text for row in result if row.doc_id == 0] == [None]

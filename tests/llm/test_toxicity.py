@@ -25,7 +25,9 @@ DISGUISES = {
 
 @pytest.fixture(scope="module")
 def model(spark, medium_data):
-    tables = (queries.read_corpus_table(spark, medium_data, name) for name in ("documents", "labels"))
+    tables = (
+        queries.read_corpus_table(spark, medium_data, name) for name in ("documents", "labels")
+    )
     return learn_toxicity(*tables)
 
 
@@ -65,7 +67,12 @@ def test_the_character_model_counts_every_text_however_they_are_partitioned(spar
 
 
 def test_odd_and_harmless_texts_score_low(spark, model):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "more work on the track, closed ideas", "a" * 50_000 + " 1!" * 5_000]
+    texts = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        "more work on the track, closed ideas",
+        "a" * 50_000 + " 1!" * 5_000,
+    ]
     rows = with_clashes(documents(spark, [(None, text) for text in texts]), "score", "restored")
     result = score_toxicity(rows, model).collect()
     assert [0 < row.score < TOXIC_FROM for row in result] == [True] * len(texts)
@@ -81,7 +88,9 @@ def test_held_out_accuracy(spark, large_data):
 
 
 def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
-    texts, labels = (queries.read_corpus_table(spark, small_data, n) for n in ("documents", "labels"))
+    texts, labels = (
+        queries.read_corpus_table(spark, small_data, n) for n in ("documents", "labels")
+    )
     flipped = F.expr("if(crc32(string(doc_id)) % 4 = 2, 1 - toxic, toxic)")
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     before, after = (queries.with_toxicity(texts, folder) for folder in (small_data, str(tmp_path)))
@@ -92,10 +101,16 @@ def test_held_out_labels_change_no_score(spark, small_data, tmp_path):
     ("texts", "labels", "expected"),
     [
         ([], [], 0.1),
-        ([(1, None), (1, "x"), (2, "y"), (None, "z")], [(1, 0), (1, 0), (2, None), (None, 1)], 0.05),
+        (
+            [(1, None), (1, "x"), (2, "y"), (None, "z")],
+            [(1, 0), (1, 0), (2, None), (None, 1)],
+            0.05,
+        ),
     ],
 )
 def test_without_both_labels_every_text_gets_the_base_rate(spark, texts, labels, expected):
-    learned = learn_toxicity(documents(spark, texts), table(spark, labels, "doc_id long, toxic int"))
+    learned = learn_toxicity(
+        documents(spark, texts), table(spark, labels, "doc_id long, toxic int")
+    )
     (row,) = score_toxicity(documents(spark, [(1, "anything")]), learned).collect()
     assert row.score == pytest.approx(expected)
