@@ -5,6 +5,8 @@ with ``n_chars`` following any change to ``text``. Null and empty texts are docu
 other: they are scored, count as copies of one another, and are packed as a lone end token.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all lines that are nearly equal. A document that loses every word goes."""
-    return _recounted(keeping_columns(docs, lambda rows: _not_emptied(drop_repeated_lines(rows))))
+    return _cut(docs, drop_repeated_lines)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has. A document that loses every word goes."""
-    return _recounted(keeping_columns(docs, lambda rows: _not_emptied(drop_repeated_passages(rows))))
+    return _cut(docs, drop_repeated_passages)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +64,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _not_emptied(cut: DataFrame) -> DataFrame:
-    return keep_where(cut, has_word("text") | (F.col("n_removed") == 0))
-
-
-def _recounted(docs: DataFrame) -> DataFrame:
+def _cut(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    not_emptied = has_word("text") | (F.col("n_removed") == 0)
+    cut = keeping_columns(docs, lambda rows: keep_where(operator(rows), not_emptied))
     if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
