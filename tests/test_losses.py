@@ -87,9 +87,8 @@ def test_requests_are_scored_without_the_training_tables(spark, tmp_path, model_
             modelling.score_new_requests(spark, data_dir, output_dir, model_dir).collect()
         )
         assert scores == [(1, "APPROVE", "Prime", pytest.approx(0.25)), (2, "INVALID", None, 0.5)]
-    assert len(
-        {row.model_id for row in read_output(spark, output_dir, "request_scores").collect()}
-    ) == 1
+    stored = read_output(spark, output_dir, "request_scores").collect()
+    assert len({row.model_id for row in stored}) == 1
 
     with pytest.raises(default_risk.ModelError, match="no readable"):
         modelling.score_new_requests(spark, data_dir, output_dir, model_dir=output_dir)

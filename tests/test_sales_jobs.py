@@ -35,9 +35,8 @@ def test_spellings_merge_apart_from_accents(spark, tmp_path, output_dir):
         ]
     links = sorted(read_output(spark, output_dir, "customer_orders").collect())
     assert [key for _, key in links] == ["W-10"] * 3 + ["W-4"] * 2
-    assert sorted(
-        read_output(spark, output_dir, "nameless_orders").collect()
-    ) == [("W-6",), ("W-7",)]
+    nameless = read_output(spark, output_dir, "nameless_orders")
+    assert sorted(nameless.collect()) == [("W-6",), ("W-7",)]
 
 
 def test_the_profit_bridge_needs_consecutive_years(spark):
@@ -91,9 +90,8 @@ def test_other_readers_see_each_exported_order_once_after_a_rerun(spark, tmp_pat
         order_files_round_trip(spark, data_dir, output_dir)
     assert len(pq.read_table(f"{output_dir}/orders_parquet")) == 2
     for file_format in FILE_FORMATS:
-        assert spark.read.load(
-            f"{output_dir}/orders_{file_format}", file_format, header=True
-        ).count() == 2
+        folder = f"{output_dir}/orders_{file_format}"
+        assert spark.read.load(folder, file_format, header=True).count() == 2
     assert len(superseded_folders(spark, output_dir)) == len(FILE_FORMATS)
 
 
