@@ -35,7 +35,6 @@ from lendwheel.relational.rows import first_per_key
 BLOCK_LINES = 512
 # In a block, a longer line counts as several.
 _LINE_BYTES = 4096
-_FEW_MATCHES = 1000
 _POSITION = (*DOCUMENT, "line_number")
 
 
@@ -58,7 +57,8 @@ def drop_repeated_lines(
     parents = _components(candidates, similarity, block_lines)
 
     rooted = nodes.join(parents, "node", "left").withColumn("root", F.coalesce("parent", "node"))
-    return _with_only(documents, _per_document(first_per_key(rooted, ["root"], _POSITION), "line_number"))
+    staying = first_per_key(rooted, ["root"], _POSITION)
+    return _with_only(documents, _per_document(staying, "line_number"))
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
@@ -75,10 +75,12 @@ def _distinct_lines(documents: DataFrame) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, nodes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The nodes that share a band with another, with their ``groups`` and the text of their line."""
+    """The nodes that share a band with another, with their ``groups`` and their ``line``."""
     groups = F.collect_set(F.struct("group", "large")).alias("groups")
     proposed = candidate_groups(documents, similarity).groupBy("digest").agg(groups)
-    wanted = _per_document(nodes.join(proposed, "digest"), F.struct("node", "line_number", "groups"))
+    wanted = _per_document(
+        nodes.join(proposed, "digest"), F.struct("node", "line_number", "groups")
+    )
     joined, found = attach(documents.select("doc_id", "text"), document_key(), wanted)
     split = joined.where(found.isNotNull()).select(found.alias("wanted"), _split_once("lines"))
     fetched = F.transform(
@@ -108,7 +110,7 @@ def _components(candidates: DataFrame, similarity: LineSimilarity, block_lines:
 
 
 def _straggler_tiles(members: DataFrame, block_lines: int) -> DataFrame:
-    """Tiles in which each line outside its group's largest component meets all the group's lines."""
+    """Tiles in which each line outside its group's largest component meets the whole group."""
     rooted = members.withColumn("root", F.coalesce("parent", "node"))
     parts = rooted.groupBy("group", "root").agg(F.sum("weight").alias("weight"))
     outside = F.ceil((F.sum("weight") - F.max("weight")) / block_lines).alias("straggler_blocks")
@@ -143,13 +145,10 @@ def _matches(tiles: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _verify_tiles(batches: Batches, similarity: LineSimilarity) -> Iterator[Columns]:
     """Just enough links to connect the lines of a tile as all their matches do."""
     for batch in whole_groups(batches, "tile"):
-        lines, nodes, pairs = strings(batch["line"]), batch["node"].to_numpy(), []
-        for start, size in zip(*runs(batch["tile"].to_numpy()), strict=True):
-            matches = similarity.matches(lines[start : start + size])
-            if len(matches[0]) > _FEW_MATCHES:
-                matches = tuple(unite(*matches).values())
-            pairs.append(np.add(matches, start))
-        yield unite(*nodes[np.hstack(pairs)])
+        _, sizes = runs(batch["tile"].to_numpy())
+        found = similarity.matches(strings(batch["line"]), sizes)
+        pairs = [np.stack(list(unite(*each).values())) for each in found]
+        yield unite(*batch["node"].to_numpy()[np.hstack(pairs)])
 
 
 def _per_document(nodes: DataFrame, fact: ColumnOrName) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 
@@ -49,36 +50,71 @@ class LineSimilarity:
                 keys[part] = extend_hashes(keys[part], row)
         return scramble(keys)
 
-    def matches(self, lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the matching pairs within one block of lines.
-
-        One sort brings equal shingles together, by a hash that leaves room for the line's number.
-        A matrix product over the shingles that several lines have then counts every intersection.
-        """
-        hashes, counts = _shingle_hashes(lines, self.shingle_chars, np.uint64)
-        line_bits = len(lines).bit_length()
-        entries = np.sort(hashes >> line_bits << line_bits | owners(counts).view(np.uint64))
-        entries = entries[np.append(True, entries[1:] != entries[:-1])]
-        line, shingle = (entries & 2**line_bits - 1).view(np.int64), entries >> line_bits
-
-        continues = np.concatenate([[False], shingle[1:] == shingle[:-1], [False]])
-        common = np.flatnonzero(continues[:-1] | continues[1:])
-        shared = _overlaps(len(lines), line[common], np.cumsum(~continues[common]) - 1)
-        sizes = np.bincount(line)
-        one, other = np.nonzero(shared / (sizes[:, None] + sizes - shared) >= self.threshold)
-        return one[one < other], other[one < other]
-
-
-def _overlaps(count: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """How many columns each two rows share, in a matrix given by its ones in column order."""
-    shared = np.zeros((count, count))
-    while len(columns):
-        taken = np.searchsorted(columns, _COLUMNS_AT_ONCE)
-        ones = np.zeros((count, columns[taken - 1] + 1), np.float32)
-        ones[rows[:taken], columns[:taken]] = 1
-        shared += ones @ ones.T
-        rows, columns = rows[taken:], columns[taken:] - _COLUMNS_AT_ONCE
-    return shared
+    def matches(self, lines: Sequence[str], blocks: np.ndarray) -> Iterator[np.ndarray]:
+        """The matching pairs within consecutive ``blocks`` of lines, as two rows of positions."""
+        firsts, lengths = offsets_of(blocks), np.fromiter(map(len, lines), np.int64)
+        for part in portions(np.add.reduceat(lengths, firsts[:-1]), _CHARACTERS_AT_ONCE):
+            first, end = firsts[part.start], firsts[part.stop]
+            yield first + np.hstack(list(self._compare(lines[first:end], blocks[part])))
+
+    def _compare(self, lines: Sequence[str], blocks: np.ndarray) -> Iterator[np.ndarray]:
+        shingles, firsts = _SortedShingles(lines, blocks, self.shingle_chars), offsets_of(blocks)
+        twos = np.flatnonzero(blocks == 2)
+        pairs = np.array([firsts[twos], firsts[twos] + 1])
+        yield pairs[:, self._similar(shingles.recurring()[twos], *shingles.set_sizes[pairs])]
+        for block in np.flatnonzero(blocks > 2).tolist():
+            sizes = shingles.set_sizes[firsts[block] : firsts[block + 1]]
+            similar = self._similar(shingles.shared(block), sizes[:, None], sizes)
+            pairs = np.array(similar.nonzero())
+            yield firsts[block] + pairs[:, pairs[0] < pairs[1]]
+
+    def _similar(self, shared: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return shared / (one + other - shared) >= self.threshold
+
+
+class _SortedShingles:
+    """The shingles of blocks of lines, sorted within each block so that equal ones are neighbours.
+
+    An entry is a shingle's 64-bit hash with its line's number in the last few bits.
+    """
+
+    def __init__(self, lines: Sequence[str], blocks: np.ndarray, width: int):
+        hashes, counts = _shingle_hashes(lines, width, np.uint64)
+        line_mask = np.uint64(2 ** len(lines).bit_length() - 1)
+        entries = hashes & ~line_mask | owners(counts).view(np.uint64)
+        self._first_lines = offsets_of(blocks)
+        self._bounds = offsets_of(counts)[self._first_lines]
+        for start, end in pairwise(self._bounds.tolist()):
+            entries[start:end].sort()
+
+        change = np.empty(len(entries) + 1, np.uint64)
+        np.bitwise_xor(entries[1:], entries[:-1], out=change[1:-1])
+        change[self._bounds] = line_mask + 1
+        self._same_shingle, self._same_entry = change <= line_mask, change[:-1] == 0
+        self._line = (entries & line_mask).view(np.int64)
+        self.set_sizes = counts - np.bincount(self._line[self._same_entry], minlength=len(lines))
+
+    def recurring(self) -> np.ndarray:
+        """Per block, how often a further line has a shingle: for two lines, their intersection."""
+        further = np.flatnonzero(self._same_shingle[:-1] & ~self._same_entry)
+        return np.diff(np.searchsorted(further, self._bounds))
+
+    def shared(self, block: int) -> np.ndarray:
+        """The intersection of every two lines, as a matrix product over the shingles that recur."""
+        start, end = self._bounds[block : block + 2]
+        first, after = self._first_lines[block : block + 2]
+        same = self._same_shingle[start : end + 1]
+        (common,) = (same[:-1] | same[1:]).nonzero()
+        rows, columns = self._line[start + common] - first, (~same[common]).cumsum() - 1
+
+        shared = np.zeros((after - first, after - first))
+        while len(columns):
+            taken = columns.searchsorted(_COLUMNS_AT_ONCE)
+            ones = np.zeros((len(shared), columns[taken - 1] + 1), np.float32)
+            ones[rows[:taken], columns[:taken]] = 1
+            shared += ones @ ones.T
+            rows, columns = rows[taken:], columns[taken:] - _COLUMNS_AT_ONCE
+        return shared
 
 
 def _signatures(lines: Sequence[str], width: int, slots: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """The words of a batch of texts, found without making a Python object per word."""
 
+import string
 from functools import cached_property
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendwheel.functions.columns import ColumnOrName
+from lendwheel.functions.columns import ColumnOrName, is_true
 from lendwheel.llm.arrays import offsets_of, owners, pack_binary, ranges, unpack_binary
 
 SPACE = ord(" ")
@@ -15,7 +16,7 @@ SPACE = ord(" ")
 
 def has_word(text: ColumnOrName) -> Column:
     """Whether a text holds anything but ASCII white space. A null text does not."""
-    return F.coalesce(F.rlike(text, F.lit(r"[^\x20\x09-\x0D]")), F.lit(False))
+    return is_true(F.ltrim(text, F.lit(string.whitespace)) != "")
 
 
 def single_spaced(column: str) -> Column:
