@@ -81,7 +81,7 @@ def _candidates(documents: DataFrame, nodes: DataFrame, similarity: LineSimilari
     wanted = _per_document(
         nodes.join(proposed, "digest"), F.struct("node", "line_number", "groups")
     )
-    joined, found = attach(documents.select("doc_id", "text"), document_key(), wanted)
+    joined, found = attach(documents.select("doc_id", "text"), document_key(), staged(wanted))
     split = joined.where(found.isNotNull()).select(found.alias("wanted"), _split_once("lines"))
     fetched = F.transform(
         "wanted", lambda node: node.withField("line", F.get("lines", node.line_number))
