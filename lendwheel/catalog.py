@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +20,13 @@ def runnables() -> dict[str, Runnable]:
         for package in (jobs, plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
+    return {name: each for module in modules for name, each in runnables_of(module).items()}
+
+
+def runnables_of(module: ModuleType) -> dict[str, Runnable]:
+    """The functions of that kind which one module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_runnable(function)
     }
