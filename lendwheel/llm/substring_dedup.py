@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already has, by super-k-mer partitioning.
 
 Super-k-mers travel to the bucket of their minimiser, where the windows themselves are sorted, so
-no hash decides whether two are equal. A batch sends each distinct super-k-mer once: its copies in
+no hash decides whether two are equal. A task sends a recurring super-k-mer once: its copies in
 later documents are repeats anyway, and a mass of copies therefore crowds no bucket.
 """
 
@@ -41,7 +41,7 @@ _HEADER = np.dtype(
     }
 )
 _NAMELESS = np.iinfo(np.int64).max
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 5 * 2**20
 _WINDOWS_AT_ONCE = 2**17
 _RESULT = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
@@ -67,9 +67,9 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORD
     buckets = bucket_count(documents)
 
     def send(batches: Batches) -> Iterator[Columns]:
-        minimisers = Minimisers(window_words, common.value)
+        minimisers, seen = Minimisers(window_words, common.value), _Copies()
         for batch in bounded(batches, "text", _BATCH_BYTES):
-            yield from _parcels(batch, minimisers, buckets)
+            yield from _parcels(batch, minimisers, seen, buckets)
 
     parcels = map_batches(texts, send, "bucket int, headers binary, strings binary")
     count = partial(_repeated_spans, window_words=window_words)
@@ -99,7 +99,28 @@ def _common_phrases(texts: DataFrame, window_words: int) -> np.ndarray:
     return common.limit(_MOST_COMMON).toArrow()["phrase"].to_numpy()
 
 
-def _parcels(batch: pa.RecordBatch, minimisers: Minimisers, buckets: int) -> Iterator[Columns]:
+class _Copies:
+    """Finds the super-k-mers that a task has also seen in a document with a smaller id.
+
+    It remembers from one batch to the next only those that recur, which the hot ones do.
+    """
+
+    def __init__(self):
+        self._strings, self._doc_ids = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+
+    def among(self, strings: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+        coded = pa.concat_arrays([strings, self._strings]).dictionary_encode()
+        keys, first = coded.indices.to_numpy(), np.full(len(coded.dictionary), _NAMELESS)
+        np.minimum.at(first, keys, np.append(doc_ids, self._doc_ids))
+        is_copy = doc_ids > first[keys[: len(strings)]]
+        recurring = np.unique(keys[: len(strings)][is_copy])
+        self._strings, self._doc_ids = coded.dictionary.take(recurring), first[recurring]
+        return is_copy
+
+
+def _parcels(
+    batch: pa.RecordBatch, minimisers: Minimisers, seen: _Copies, buckets: int
+) -> Iterator[Columns]:
     """Parcels of super-k-mers to compare, and parcels without strings of those known to repeat."""
     kmers = minimisers.cut(batch["text"])
     headers = np.empty(len(kmers.text), _HEADER)
@@ -108,7 +129,7 @@ def _parcels(batch: pa.RecordBatch, minimisers: Minimisers, buckets: int) -> Ite
     headers["start"], headers["windows"] = kmers.start, kmers.windows
     headers["bytes"] = pc.binary_length(kmers.strings)
     headers["tag"] = kmers.minimiser >> np.uint64(32)
-    is_copy = _after_first(kmers.strings.dictionary_encode().indices.to_numpy(), headers["doc_id"])
+    is_copy = seen.among(kmers.strings, headers["doc_id"])
 
     firsts = np.flatnonzero(~is_copy)
     order, numbers, offsets = sort_into_buckets(kmers.minimiser[firsts], buckets)

@@ -11,6 +11,7 @@ from lendwheel.llm.substring_dedup import drop_repeated_passages
 from lendwheel.llm.super_kmers import Minimisers, phrase_hashes
 from lendwheel.llm.words import Words
 from tests.llm.support import ODD_TEXTS, documents, prose, unordered, with_clashes, words_of
+from tests.support import settings
 
 
 def plain_dedup(rows, width):
@@ -43,7 +44,8 @@ def test_texts_of_very_few_distinct_words(spark, width):
         "".join(chance.choices(words, [9, 3, 1, 1], k=chance.randint(0, 80))) for _ in range(150)
     )
     rows = [(chance.randrange(100), text) for text in texts]
-    result = drop_repeated_passages(documents(spark, rows), width).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        result = drop_repeated_passages(documents(spark, rows), width).collect()
     assert summary(result) == unordered(plain_dedup(rows, width))
 
 
