@@ -5,6 +5,7 @@ an unseen form of a known word counts too. A logistic regression turns a text's
 probability. It is fitted on hits of lexicons that have not seen the text.
 """
 
+import math
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from lendwheel.llm.arrays import code_points, offsets_of, scramble, text_portion
 from lendwheel.llm.character_model import BOUNDARY, symbols_of
 from lendwheel.llm.super_kmers import phrase_hashes
 from lendwheel.llm.words import SPACE, Words
-from lendwheel.llm.workers import BATCH_BYTES
+from lendwheel.llm.workers import BATCH_BYTES, release_memory
 
 _STEM_LENGTHS = range(3, 13)
 # A telling stem is taken to be so many times as frequent under the label, and this rare.
@@ -39,13 +40,14 @@ class StemClassifier(NamedTuple):
     def fit(cls, texts: pa.Array, labels: np.ndarray, base_rate: float) -> "StemClassifier":
         """Learn from ``plain_words`` texts, drawn from a corpus with that share of true labels."""
         originals = ~_near_copies(texts)
-        texts, labels = texts.filter(originals), labels[originals]
+        labels = labels[originals]
         if labels.all() or not labels.any():
             constant = np.array([np.log(base_rate / (1 - base_rate)), 0, 0])
             return cls(pa.array([], pa.string()), np.zeros(0), constant)
 
-        bags = _Bags(texts)
+        bags = _Bags(texts.filter(originals))
         stems, features = _StemTree(bags.stems()), np.zeros((len(labels), 3))
+        release_memory()
         for fold in range(_FOLDS):
             held = np.arange(len(labels)) % _FOLDS == fold
             weights = _stem_weights(bags, stems, labels & ~held, ~labels & ~held)
@@ -114,7 +116,7 @@ class _StemTree:
         self.of_words = coded.indices.to_numpy().reshape(len(_STEM_LENGTHS), -1)
         # A short word is its own stem at several lengths, but counts once.
         is_new = np.diff(self.of_words, axis=0, prepend=-1) != 0
-        self._stems, self._words = self.of_words[is_new], np.nonzero(is_new)[1]
+        self._stems, self._words = self.of_words[is_new], is_new.nonzero()[1].astype(np.int32)
         parents = np.full(len(self.names), -1)
         parents[self.of_words[1:]] = self.of_words[:-1]
         is_whole_word = pc.ends_with(self.names, " ").to_numpy(zero_copy_only=False)
@@ -133,7 +135,7 @@ class _StemTree:
         ranked = with_hits[np.argsort(-counts[0, self._longer[with_hits]], kind="stable")]
         leading = ranked[np.unique(self._shorter[ranked], return_index=True)[1]]
         counts[:, self._shorter[leading]] -= counts[:, self._longer[leading]]
-        return counts
+        return counts.astype(np.float32)
 
 
 def _count_words(texts: pa.Array, first_text: int) -> tuple[pa.Array, *tuple[np.ndarray, ...]]:
@@ -154,12 +156,13 @@ def _stem_weights(
         for chosen in (positive, negative)
     ]
     hits, misses = stems.own_counts(*by_word)
-    odds = (by_word[0].sum() + 1) / (by_word[1].sum() + 1)
+    odds = float((by_word[0].sum() + 1) / (by_word[1].sum() + 1))
 
-    dilution = np.log((1 + _TELLING_RATIO * odds) / (1 + odds))
-    evidence = hits * np.log(_TELLING_RATIO) - (hits + misses) * dilution + np.log(_TELLING_SHARE)
+    dilution = math.log((1 + _TELLING_RATIO * odds) / (1 + odds))
+    evidence = hits * math.log(_TELLING_RATIO) - (hits + misses) * dilution
     ratio = np.clip(hits / ((misses + 0.5) * odds), 1, _TELLING_RATIO)
-    weights = _sigmoid(evidence) * np.log(ratio) / np.log(_TELLING_RATIO)
+    certainty = _sigmoid(evidence + math.log(_TELLING_SHARE))
+    weights = certainty * np.log(ratio) / math.log(_TELLING_RATIO)
     return np.where(weights < _LEAST_WEIGHT, 0, weights)
 
 

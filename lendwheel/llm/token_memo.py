@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from lendwheel.llm.arrays import offsets_of, ranges, strings
 
 TOKEN_ID = np.dtype("<u4")
-MEMO_BYTES = 96 * 2**20
+MEMO_BYTES = 64 * 2**20
 # Every batch is held against the whole memo, so batches are larger here than elsewhere.
-MEMO_BATCH_BYTES = 4 * 2**20
+MEMO_BATCH_BYTES = 5 * 2**20
 
 
 class TokenMemo:

@@ -13,7 +13,7 @@ from lendwheel.llm.character_model import SYMBOLS, learn_character_model
 from lendwheel.llm.deobfuscation import Deobfuscator
 from lendwheel.llm.frames import staged, with_fields
 from lendwheel.llm.stem_classifier import StemClassifier, plain_words
-from lendwheel.llm.workers import Columns, row_function
+from lendwheel.llm.workers import Columns, release_memory, row_function
 
 TOXIC_FROM = 0.3
 
@@ -45,12 +45,9 @@ def learn_toxicity(
     toxic, total = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
 
     sample = _sample(documents, verdicts, rows_per_label, bytes_per_label)
-    restored = restore_texts(sample, spelling)
-    simplify = row_function(documents.sparkSession, _simplify, "words string")
-    examples = restored.select("draw", simplify("restored").words.alias("words"), "toxic").toArrow()
-    examples = examples.sort_by([("draw", "ascending"), ("words", "ascending")])
-    texts, flags = examples["words"].combine_chunks(), examples["toxic"].to_numpy()
-    return ToxicityModel(spelling, StemClassifier.fit(texts, flags, (toxic + 0.1) / (total + 1)))
+    classifier = StemClassifier.fit(*_examples(sample, spelling), (toxic + 0.1) / (total + 1))
+    release_memory()
+    return ToxicityModel(spelling, classifier)
 
 
 def restore_texts(rows: DataFrame, spelling: np.ndarray) -> DataFrame:
@@ -98,6 +95,14 @@ def _sample(
     return chosen.join(F.broadcast(fitting), "draw", "left_semi")
 
 
+def _examples(sample: DataFrame, spelling: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The sample's restored words and its labels, in an order that is the same in every run."""
+    words = row_function(sample.sparkSession, _simplify, "words string")("restored").words
+    examples = restore_texts(sample, spelling).select("draw", words.alias("words"), "toxic")
+    in_order = examples.toArrow().sort_by([("draw", "ascending"), ("words", "ascending")])
+    return in_order["words"].combine_chunks(), in_order["toxic"].to_numpy()
+
+
 def _simplify(restored: pa.Array) -> Columns:
     return {"words": plain_words(strings(restored))}
 

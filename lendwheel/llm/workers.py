@@ -19,7 +19,9 @@ from lendwheel.storage.filesystem import Location, child
 from lendwheel.storage.scratch import scratch_folder
 
 # Working arrays take some tens of bytes for each byte of text.
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
+# Spark and the worker each hold several copies of what is in transit, 64 MB by default.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _ARCHIVE = "lendwheel-library.zip"
 _SHIPPING = threading.Lock()
 
@@ -27,8 +29,10 @@ type Columns = Mapping[str, object]
 type Batches = Iterator[pa.RecordBatch]
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this library to the executors, and keep transfers small unless their size was chosen."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     with _SHIPPING:
         if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
             location = child(scratch_folder(spark, "library"), _ARCHIVE)
@@ -44,7 +48,7 @@ def row_function(
     ``compute`` takes one Arrow array per argument and returns the fields by name. Its first array
     is text or binary and holds ``budget`` bytes at most, unless it is a single longer value.
     """
-    ship_library(spark)
+    prepare_session(spark)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -54,6 +58,7 @@ def row_function(
             for part in text_portions(columns[0], budget):
                 result = compute(*(column[part] for column in columns))
                 yield _batch(result, arrow_schema).to_struct_array()
+        release_memory()
 
     return F.arrow_udf(apply, schema)
 
@@ -62,12 +67,21 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows with the ``fields``, given in DDL."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_batch(each, arrow_schema) for each in compute(batches)), schema
-    )
+
+    def apply(batches: Batches) -> Batches:
+        for result in compute(batches):
+            yield _batch(result, arrow_schema)
+        release_memory()
+
+    return rows.mapInArrow(apply, schema)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed but kept, which NumPy and Python could not use."""
+    pa.default_memory_pool().release_unused()
 
 
 def bounded(batches: Batches, column: str, budget: int = BATCH_BYTES) -> Batches:
