@@ -1,6 +1,6 @@
 """The report runs. Each stores its reports as tables of their names, then a summary.
 
-A run condenses a large table once into stored tallies, from which its aggregate reports come.
+A run condenses a large table once, and all its aggregate reports are computed from that.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -15,7 +15,7 @@ from lendwheel.operators.loan_book import funded_applications
 from lendwheel.operators.underwriting import decide
 from lendwheel.policy import STANDARD_AS_OF, STANDARD_POLICY, Policy
 from lendwheel.sources.tables import LOAN_BOOK, read_loan_book, read_table
-from lendwheel.storage.scratch import cached, scratch_folder
+from lendwheel.storage.scratch import cached, materialize, scratch_folder
 from lendwheel.storage.stored import StoredTable
 
 type Operator = Callable[..., DataFrame]
@@ -63,7 +63,7 @@ def sales_report_run(
     run = ReportRun(spark, data_dir, output_dir, ["bike_orders"], "sales_control_totals")
     orders = read_table(spark, data_dir, "bike_orders")
     on_whole_orders = (sales.running_revenue, sales.fast_shipments, sales.top_customers)
-    condensed = run.publish("order_tallies", partial(sales.condense_orders, orders))
+    condensed = materialize(sales.condense_orders(orders))
     stored = run.publish_all(
         _bound(_SALES_REPORTS, condensed)
         | _bound(on_whole_orders, orders)
@@ -78,7 +78,7 @@ def portfolio_report_run(
     """Store the fifteen loan-book reports, and return each one's row count and control total."""
     run = ReportRun(spark, data_dir, output_dir, LOAN_BOOK, "portfolio_control_totals")
     applications, loans = read_loan_book(spark, data_dir)
-    condensed = _application_tallies(run, applications)
+    condensed = materialize(approvals.condense_applications(applications))
     listings = (approvals.loan_rank_in_tier, approvals.high_risk_applications)
     totals = (portfolio.default_by_tier, portfolio.default_by_ltv, portfolio.projected_interest)
     unused = ("application_date", "annual_income", "dti_ratio", "decision", "state")
@@ -100,7 +100,7 @@ def portfolio_findings_run(
     """Store the tables behind the portfolio review's charts, and return its ``key_findings``."""
     run = ReportRun(spark, data_dir, output_dir, LOAN_BOOK, "key_findings")
     applications, loans = read_loan_book(spark, data_dir)
-    condensed = _application_tallies(run, applications)
+    condensed = materialize(approvals.condense_applications(applications))
     approval_reports = (
         approvals.approval_overview,
         approvals.tier_approval_report,
@@ -151,11 +151,6 @@ def decision_report_run(
     return summary.orderBy("tier_order")
 
 
-def _application_tallies(run: ReportRun, applications: DataFrame) -> DataFrame:
-    condense = partial(approvals.condense_applications, applications)
-    return run.publish("application_tallies", condense)
-
-
 def _bound(operators: Iterable[Operator], *arguments: object) -> dict[str, Report]:
     """Each operator as a report of its own name, to be computed from these arguments."""
     return {operator.__name__: partial(operator, *arguments) for operator in operators}

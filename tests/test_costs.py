@@ -120,33 +120,31 @@ def test_folder_listings_do_not_grow_with_the_batches_of_a_stream(spark, tmp_pat
         (
             reports.sales_report_run,
             "bike_orders",
-            "order_tallies running_revenue order_vs_country_average fast_shipments top_customers",
+            "tallies running_revenue order_vs_country_average fast_shipments top_customers",
         ),
         (
             reports.portfolio_report_run,
             "applications",
-            "application_tallies loan_rank_in_tier high_risk_applications delinquent_loans"
-            " above_average_ltv",
+            "tallies loan_rank_in_tier high_risk_applications delinquent_loans above_average_ltv",
         ),
-        (reports.portfolio_findings_run, "applications", "application_tallies rate_outliers"),
+        (reports.portfolio_findings_run, "applications", "tallies rate_outliers"),
         (underwriting.manual_review_run, "credit_requests", ""),
     ],
 )
 def test_only_the_tallies_and_listings_scan_the_input(
     spark, small_data, output_dir, run, table, on_whole_rows
 ):
-    scanning, write_files = set(), stored.write_files
-
-    def noting(rows, folder, file_format):
-        if any(f"{table}." in name for name in rows.inputFiles()):
-            scanning.add(folder.split("/")[-2])
-        write_files(rows, folder, file_format)
-
-    with mock.patch.object(stored, "write_files", noting):
-        assert not any(
-            f"{table}." in name for name in run(spark, small_data, output_dir).inputFiles()
-        )
-    assert scanning == set(on_whole_rows.split())
+    def scans(rows):
+        return any(f"{table}." in name for name in rows.inputFiles())
+
+    with (
+        mock.patch.object(stored, "write_files", wraps=stored.write_files) as write,
+        mock.patch.object(reports, "materialize", wraps=reports.materialize) as condense,
+    ):
+        assert not scans(run(spark, small_data, output_dir))
+    scanning = [call.args[1].split("/")[-2] for call in write.mock_calls if scans(call.args[0])]
+    scanning += ["tallies" for call in condense.mock_calls if scans(call.args[0])]
+    assert sorted(scanning) == sorted(on_whole_rows.split())
 
 
 def test_the_audit_sample_decides_once(spark, small_data):
