@@ -134,16 +134,18 @@ def test_folder_listings_do_not_grow_with_the_batches_of_a_stream(spark, tmp_pat
 def test_only_the_tallies_and_listings_scan_the_input(
     spark, small_data, output_dir, run, table, on_whole_rows
 ):
-    def scans(rows):
-        return any(f"{table}." in name for name in rows.inputFiles())
+    scanning = []
+
+    def note(rows, folder="tallies/", *_):
+        if any(f"{table}." in name for name in rows.inputFiles()):
+            scanning.append(folder.split("/")[-2])
+        return mock.DEFAULT
 
     with (
-        mock.patch.object(stored, "write_files", wraps=stored.write_files) as write,
-        mock.patch.object(reports, "materialize", wraps=reports.materialize) as condense,
+        mock.patch.object(stored, "write_files", wraps=stored.write_files, side_effect=note),
+        mock.patch.object(reports, "materialize", wraps=reports.materialize, side_effect=note),
     ):
-        assert not scans(run(spark, small_data, output_dir))
-    scanning = [call.args[1].split("/")[-2] for call in write.mock_calls if scans(call.args[0])]
-    scanning += ["tallies" for call in condense.mock_calls if scans(call.args[0])]
+        note(run(spark, small_data, output_dir), "result/")
     assert sorted(scanning) == sorted(on_whole_rows.split())
 
 
