@@ -87,8 +87,10 @@ def drop_near_duplicates(
     """The documents that ``simhash_groups`` keeps, one per group even if that row is repeated."""
     name = unused_name(documents, "key")
     kept = simhash_groups(documents, shingle_words, max_distance).where("kept")
-    keyed = documents.withColumn(name, document_key())
-    leaders = keyed.join(kept.select(F.struct(*DOCUMENT).alias(name)), name, "left_semi")
+    keys = kept.select(F.struct(*DOCUMENT).alias(name))
+    # With exactly the same type on both sides, the join's shuffle also serves to drop repeats.
+    keyed = documents.withColumn(name, document_key().cast(keys.schema[name].dataType))
+    leaders = keyed.join(keys, name, "left_semi")
     return leaders.dropDuplicates([name]).drop(name)
 
 

@@ -18,6 +18,7 @@ from tests.llm.support import (
     with_clashes,
     words_of,
 )
+from tests.support import plan_of, settings
 
 
 def plain_fingerprint(text):
@@ -93,3 +94,10 @@ def test_one_document_of_each_group_stays(spark):
     assert unordered(row[:2] for row in kept.collect()) == unordered(expected)
     assert kept.columns[-2:] == ["_key", "kept"]
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_once_to_drop_near_duplicates(spark, small_data):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(queries.read_corpus_table(spark, small_data, "documents"))
+        above_the_texts, _, _ = plan_of(kept).partition("FileScan")
+    assert above_the_texts.count("Exchange") == 1
