@@ -37,17 +37,25 @@ def candidate_groups(documents: DataFrame, similarity: LineSimilarity) -> DataFr
 
 
 def _band_parcels(batches: Batches, similarity: LineSimilarity, buckets: int) -> Iterator[Columns]:
+    """The band keys of a task's lines, by bucket.
+
+    A hot line or key is in every batch, so remembering one batch is enough to send it only once.
+    """
+    lines_before, large_keys = {}, np.zeros(0, np.uint64)
     for batch in bounded(batches, "text", _BATCH_BYTES):
-        lines = list(dict.fromkeys("\n".join(strings(batch["text"])).split("\n")))
+        distinct = dict.fromkeys("\n".join(strings(batch["text"])).split("\n"))
+        lines, lines_before = [line for line in distinct if line not in lines_before], distinct
         digests = [xxh64_intdigest(line.encode(), _DIGEST_SEED) for line in lines]
         entries = np.empty((len(lines), similarity.bands), _ENTRY)
         entries["key"] = similarity.band_keys(lines)
         entries["digest"] = np.array(digests, np.uint64)[:, None]
         entries = entries.ravel()
 
-        # A key's bucket needs only enough of a batch's lines to see that the group is large. The
+        # A key's bucket needs only enough of a task's lines to see that the group is large. The
         # others are known members already and go to any bucket, so that a hot key crowds none.
-        surplus = _beyond_first(entries["key"], SMALL_GROUP + 1)
+        keys = entries["key"]
+        surplus = _beyond_first(keys, SMALL_GROUP + 1) | _among(keys, large_keys)
+        large_keys = np.unique(keys[surplus])
         for large, route in ((False, "key"), (True, "digest")):
             chosen = entries[surplus == large]
             order, numbers, offsets = sort_into_buckets(chosen[route], buckets)

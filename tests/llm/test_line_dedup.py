@@ -1,11 +1,13 @@
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import batched, combinations
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lendwheel.llm import queries
+from lendwheel.llm import line_candidates, queries
 from lendwheel.llm.line_dedup import drop_repeated_lines
 from lendwheel.llm.minhash import LineSimilarity
 from tests.llm.support import (
@@ -88,6 +90,29 @@ def test_a_group_of_many_blocks_loses_no_match(spark):
     assert unordered(found) == unordered(expected)
 
 
+def test_a_task_sends_a_hot_line_or_key_to_its_bucket_once_and_loses_no_member():
+    similarity, hot, base = LineSimilarity(), prose(10, 1), prose(200, 2)
+    near_copies = [f"{base} {prose(2, seed)}" for seed in range(1_200)]
+    batches = [[hot, *some] for some in batched(near_copies, 40)]
+    texts = (pa.record_batch({"text": lines}) for lines in [*batches, batches[-1]])
+    parcels = map(pa.record_batch, line_candidates._band_parcels(texts, similarity, 1_024))
+    by_bucket = pa.concat_batches(list(parcels)).sort_by("bucket")
+
+    by_key = by_bucket.filter(~by_bucket["large"].to_numpy(zero_copy_only=False))
+    entries = np.frombuffer(b"".join(by_key["entries"].to_pylist()), line_candidates._ENTRY)
+    sent = Counter(entries["key"].tolist())
+    hot_keys, base_keys = similarity.band_keys([hot, base]).tolist()
+    assert {sent[key] for key in hot_keys} == {1}
+    assert {sent[key] for key in base_keys} == {line_candidates.SMALL_GROUP + 1}
+
+    members = defaultdict(set)
+    for found in line_candidates._groups([by_bucket]):
+        for group, digest in zip(found["group"].view(np.uint64), found["digest"], strict=True):
+            members[int(group)].add(digest)
+    sizes = Counter(similarity.band_keys(near_copies).ravel().tolist())
+    assert [len(members[key]) for key in base_keys] == [sizes[key] for key in base_keys]
+
+
 def test_repeated_rows_and_ids(spark):
     rows = [(1, "first\nshared"), (1, "first\nshared"), (1, "other"), (None, "shared\nown")]
     found = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text").collect()
