@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwheel.llm.arrays import (
@@ -48,7 +48,7 @@ _RESULT = "text string, n_words long, n_removed long, removed array<struct<start
 # Common phrases are found from a sample. They decide which bucket does the work, never a result.
 _SAMPLED_DOCUMENTS, _SAMPLED_PHRASES = 0.1, 0.1
 _COMMON_FROM_HITS = 4
-_MOST_COMMON = 2**18
+_PHRASE_LANES, _MOST_COMMON_PER_LANE = 2**9, 2**9
 
 
 def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -85,6 +85,8 @@ def drop_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORD
 
 
 def _common_phrases(texts: DataFrame, window_words: int) -> np.ndarray:
+    """The commonest phrases of each lane. One ranking of all would gather them in one task."""
+
     def some_phrases(batches: Batches) -> Iterator[Columns]:
         random = np.random.default_rng(0)
         for batch in bounded(batches, "text"):
@@ -95,8 +97,10 @@ def _common_phrases(texts: DataFrame, window_words: int) -> np.ndarray:
 
     sample = texts.select("text").sample(_SAMPLED_DOCUMENTS, seed=0)
     hits = map_batches(sample, some_phrases, "phrase long").groupBy("phrase").count()
-    common = hits.where(F.col("count") >= _COMMON_FROM_HITS).orderBy(F.desc("count"), "phrase")
-    return common.limit(_MOST_COMMON).toArrow()["phrase"].to_numpy()
+    in_lane = Window.partitionBy(F.col("phrase") % _PHRASE_LANES).orderBy(F.desc("count"), "phrase")
+    common = hits.where(F.col("count") >= _COMMON_FROM_HITS)
+    ranked = common.select("phrase", F.row_number().over(in_lane).alias("rank"))
+    return ranked.where(F.col("rank") <= _MOST_COMMON_PER_LANE).toArrow()["phrase"].to_numpy()
 
 
 class _Copies:
