@@ -16,6 +16,7 @@ from lendwheel.llm.stem_classifier import StemClassifier, plain_words
 from lendwheel.llm.workers import Columns, release_memory, row_function
 
 TOXIC_FROM = 0.3
+_SPARE_DRAWS = 100
 
 
 class ToxicityModel(NamedTuple):
@@ -44,7 +45,9 @@ def learn_toxicity(
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     toxic, total = verdicts.agg(F.count_if("toxic"), F.count("*")).first()
 
-    sample = _sample(documents, verdicts, rows_per_label, bytes_per_label)
+    drawn_toxic = _first_by_lot(verdicts.where("toxic"), toxic, rows_per_label)
+    drawn_clean = _first_by_lot(verdicts.where("NOT toxic"), total - toxic, rows_per_label)
+    sample = _sample(documents, drawn_toxic.union(drawn_clean), bytes_per_label)
     classifier = StemClassifier.fit(*_examples(sample, spelling), (toxic + 0.1) / (total + 1))
     release_memory()
     return ToxicityModel(spelling, classifier)
@@ -76,17 +79,21 @@ def score_toxicity(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(rows, row_function(rows.sparkSession, score, "score double")("text"))
 
 
-def _sample(
-    documents: DataFrame, verdicts: DataFrame, most_rows: int, most_bytes: int
-) -> DataFrame:
-    """The first documents of each label by lot. Both broadcasts have ``most_rows`` per label."""
+def _first_by_lot(verdicts: DataFrame, count: int, most: int) -> DataFrame:
+    """Of ``count`` rows, the ``most`` with the least ``draw``.
+
+    Only the lowest draws are ranked, over twice as many as are wanted, so the task that merges the
+    partitions' rankings does not grow with the labels.
+    """
+    share = (2 * most + _SPARE_DRAWS) / max(count, 1)
     drawn = verdicts.withColumn("draw", F.xxhash64("doc_id"))
-    toxic, clean = (
-        drawn.where(F.col("toxic") == label).orderBy("draw").limit(most_rows)
-        for label in (True, False)
-    )
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(most)
+
+
+def _sample(documents: DataFrame, drawn: DataFrame, most_bytes: int) -> DataFrame:
+    """The drawn documents that fit ``most_bytes`` per label. The draw bounds both broadcasts."""
     texts = documents.select("doc_id", "text", F.zeroifnull(F.octet_length("text")).alias("bytes"))
-    chosen = staged(texts.join(F.broadcast(toxic.union(clean)), "doc_id"))
+    chosen = staged(texts.join(F.broadcast(drawn), "doc_id"))
 
     sizes = chosen.groupBy("toxic", "draw").agg(F.sum("bytes").alias("bytes"))
     so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendwheel.llm import queries
+from lendwheel.llm import queries, toxicity
 from lendwheel.llm.arrays import code_points
 from lendwheel.llm.character_model import learn_character_model, symbols_of
 from lendwheel.llm.deobfuscation import Deobfuscator
@@ -114,3 +114,10 @@ def test_without_both_labels_every_text_gets_the_base_rate(spark, texts, labels,
     )
     (row,) = score_toxicity(documents(spark, [(1, "anything")]), learned).collect()
     assert row.score == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("count", "most"), [(0, 5), (3, 5), (200_000, 1), (200_000, 4_000)])
+def test_ranking_only_the_lowest_draws_gives_the_same_sample(spark, count, most):
+    ids = spark.range(count).toDF("doc_id")
+    drawn = toxicity._first_by_lot(ids, count, most).select("doc_id")
+    assert drawn.collect() == ids.orderBy(F.xxhash64("doc_id")).limit(most).collect()
